@@ -49,8 +49,10 @@ def assert_matches_sql(result: DataFrame, statement: str, data_dir: Path | str)
 
 def _close(value, other) -> bool:
     if isinstance(value, float) and isinstance(other, int | float):
+        # Amounts that cancel leave a residue that depends on the order in which they were added.
+        cancelled = abs(value) < 1e-7 and abs(other) < 1e-7
         both_nan = math.isnan(value) and math.isnan(other)
-        return both_nan or math.isclose(value, other, rel_tol=1e-9, abs_tol=1e-6 * (not other) + 1e-9)
+        return cancelled or both_nan or math.isclose(value, other, rel_tol=1e-9)
     return value == other
 
 

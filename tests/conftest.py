@@ -15,7 +15,7 @@ def spark(tmp_path_factory):
         "spark.sql.shuffle.partitions": "4",
         "spark.driver.memory": "4g",
     }
-    session = build_session("local[4]", **settings)
+    session = build_session("local[*]", **settings)
     session.sparkContext.setLogLevel("OFF")
     yield session
     session.stop()

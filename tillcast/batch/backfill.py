@@ -3,9 +3,8 @@
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from tillcast.functions.times import utc_day, utc_month
+from tillcast.functions.times import utc_month, within_days
 from tillcast.models.basic import Model
 from tillcast.operators.sales import Grain, dated, sale_totals, usable_sales
 from tillcast.sources.versioned_table import VersionedTable
@@ -31,13 +30,9 @@ def backfill(
     base = table.current()
     rows = model.forecast(sale_totals(dated(usable_sales(sales), first, last), Grain.DAY))
 
-    first, last = first or date.min, last or date.max
-    months = [name for name in base.folders if first.replace(day=1) <= date.fromisoformat(name) <= last]
+    earliest, latest = (first or date.min).replace(day=1), last or date.max
+    months = [name for name in base.folders if earliest <= date.fromisoformat(name) <= latest]
     if months:
-        in_range = F.unix_date(utc_day("create_date")).between(_day_number(first), _day_number(last))
-        rows = rows.unionByName(table.read(months).where(~in_range), allowMissingColumns=True)
+        other_days = table.read(months).where(~within_days("create_date", first, last))
+        rows = rows.unionByName(other_days, allowMissingColumns=True)
     table.replace(rows, months, base=base)
-
-
-def _day_number(day: date) -> int:
-    return (day - date(1970, 1, 1)).days

@@ -2,11 +2,12 @@
 
 import logging
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillcast.operators.ledger import ledger_entries, not_in_ledger
 from tillcast.operators.messages import read_sales
-from tillcast.operators.sales import daily_revenue, usable_sales
+from tillcast.operators.sales import add_days, daily_revenue, usable_sales
 from tillcast.sources import files
 from tillcast.sources.scratch import materialize
 from tillcast.sources.versioned_table import VersionedTable
@@ -19,18 +20,12 @@ def daily_table(spark: SparkSession, path: str) -> VersionedTable:
     return VersionedTable(spark, path, F.trunc("sale_date", "month"))
 
 
-def add_days(rows: DataFrame) -> DataFrame:
-    """Add up the rows that share a salon and day."""
-    key = ("id_salon", "sale_date")
-    return rows.groupBy(*key).agg(*(F.sum(name).alias(name) for name in rows.columns if name not in key))
-
-
 class DailyTotals:
     """Counts and sums per salon and day, in which every message counts exactly once.
 
-    A ledger records the merged offsets, 64 to a row as bits, so messages may be offered again or
-    in any order. Its new part is named in the same version file as the new totals: an interrupted
-    merge changes neither.
+    A ledger records the merged positions, so messages may be offered again or in any order. Its
+    new part is named in the same version file as the new totals: an interrupted merge changes
+    neither.
     """
 
     def __init__(self, spark: SparkSession, path: str) -> None:
@@ -41,43 +36,38 @@ class DailyTotals:
         """Create the table from the archive's usable sales."""
         if self.table.exists():
             raise FileExistsError(f"{self.table.path} holds totals already")
-        self.table.replace(daily_revenue(usable_sales(receipts), F.lit(0).cast("long").alias("merged_count")))
+        none_merged = F.lit(0).cast("long").alias("merged_count")
+        self.table.replace(daily_revenue(usable_sales(receipts), none_merged))
 
     def merge(self, messages: DataFrame) -> int:
         """Add the usable sales among ``messages`` that are new, and return their number."""
         base = self.table.current()
-        ledger = list(base.notes.get("ledger", []))
-        sales = materialize(read_sales(self._not_in(ledger, messages)).distinct())
+        parts = list(base.notes.get("ledger", []))
+        if parts:
+            ledger = self.spark.read.parquet(*(f"{self.table.path}/{part}" for part in parts))
+            messages = not_in_ledger(messages, ledger)
+        sales = materialize(read_sales(messages).distinct())
         count = sales.count()
         if count:
-            ledger.append(f"ledger/{files.unique_name()}")
-            entries = sales.groupBy("msg_partition", _word().alias("word")).agg(F.bit_or(_bit()).alias("bits"))
-            entries.write.parquet(f"{self.table.path}/{ledger[-1]}")
+            parts.append(f"ledger/{files.unique_name()}")
+            ledger_entries(sales).write.parquet(f"{self.table.path}/{parts[-1]}")
             changes = daily_revenue(sales, F.count("*").alias("merged_count"))
-            self.table.merge(changes, add_days, base=base, notes={"ledger": ledger})
+            self.table.merge(changes, add_days, base=base, notes={"ledger": parts})
         log.info("merged %d new sales into %s", count, self.table.path)
         return count
 
     def read(self) -> DataFrame:
         """The totals, with what merging did to each: ``kept``, ``inserted`` or ``updated``."""
         merged = F.col("merged_count")
-        action = F.when(merged == 0, "kept").when(merged == F.col("sale_count"), "inserted").otherwise("updated")
+        action = (
+            F.when(merged == 0, "kept")
+            .when(merged == F.col("sale_count"), "inserted")
+            .otherwise("updated")
+        )
         return self.table.read().select(
-            "id_salon", "sale_date", "sale_count", F.col("revenue").alias("total"), action.alias("merge_action")
+            "id_salon",
+            "sale_date",
+            "sale_count",
+            F.col("revenue").alias("total"),
+            action.alias("merge_action"),
         )
-
-    def _not_in(self, ledger: list[str], messages: DataFrame) -> DataFrame:
-        if not ledger:
-            return messages
-        entries = self.spark.read.parquet(*(f"{self.table.path}/{part}" for part in ledger))
-        entries = entries.withColumnRenamed("msg_partition", "partition")
-        same_word = (F.col("msg_partition") == F.col("partition")) & (_word() == F.col("word"))
-        return messages.join(entries, same_word & (F.col("bits").bitwiseAND(_bit()) != 0), "left_anti")
-
-
-def _word() -> Column:
-    return F.shiftright("msg_offset", 6)
-
-
-def _bit() -> Column:
-    return F.call_function("shiftleft", F.lit(1).cast("long"), F.pmod("msg_offset", 64).cast("int"))

@@ -6,10 +6,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillcast.batch.daily_totals import add_days
 from tillcast.functions.times import utc_day, utc_month
 from tillcast.models.release_training import TRIAL_SCHEMA, retrain
-from tillcast.operators.sales import usable_sales
+from tillcast.operators.sales import add_days, usable_sales
 from tillcast.sources.scratch import materialize
 
 

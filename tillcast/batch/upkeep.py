@@ -3,18 +3,28 @@
 from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
+from tillcast.functions.times import day_start, within_days
 from tillcast.operators.history import compact
 from tillcast.operators.sales import dated, usable_sales
 from tillcast.operators.sketches import daily_activity
 from tillcast.sources.versioned_table import VersionedTable
 
 
-def compact_history(history: VersionedTable, keep_revisions_from: datetime) -> None:
-    """Replace a stored history by its compacted form. Until that is complete, the old one stays."""
+def compact_history(
+    history: VersionedTable, keep_revisions_from: datetime, additions: DataFrame | None = None
+) -> None:
+    """Replace a stored history by its compacted form. Until that is complete, the old one stays.
+
+    ``additions``, such as the log that the forecast job writes, are taken in on the way. Rows
+    that were taken in before are copies or superseded, so offering them again does no harm.
+    """
     base = history.current()
-    history.replace(compact(history.read(), keep_revisions_from), base=base)
+    if additions is None:
+        rows = history.read()
+    else:
+        rows = history.read_or_empty(additions.schema).unionByName(additions)
+    history.replace(compact(rows, keep_revisions_from), base=base)
 
 
 def summarize_days(
@@ -25,12 +35,8 @@ def summarize_days(
     base = table.current()
     summaries = daily_activity(dated(usable_sales(receipts), first, last))
     if base.folders:
-        outside = F.lit(False)
-        if first:
-            outside |= F.col("sale_date") < first
-        if last:
-            outside |= F.col("sale_date") > last
-        summaries = summaries.unionByName(table.read().where(outside))
+        other_days = table.read().where(~within_days(day_start("sale_date"), first, last))
+        summaries = summaries.unionByName(other_days)
     table.replace(summaries, base=base)
 
 

@@ -44,6 +44,13 @@ def midnight(day: date) -> Column:
     return instant(datetime(day.year, day.month, day.day))
 
 
+def within_days(time: Column | str, first: date | None, last: date | None) -> Column:
+    """Whether ``time`` lies on a UTC day from ``first`` through ``last``; None sets no limit."""
+    time = F.col(time) if isinstance(time, str) else time
+    from_first = time >= midnight(first) if first else F.lit(True)
+    return from_first & (time < midnight(last + DAY) if last else F.lit(True))
+
+
 def bucket_number(time: Column | str, width: timedelta) -> Column:
     """Number the back-to-back spans of length ``width``, counting from 1970."""
     return floor_div(F.unix_micros(time), micros(width))
@@ -92,4 +99,4 @@ def second_label(time: Column | str) -> Column:
 
 def local_day(time: Column | str, zone: str) -> Column:
     """The date of a timestamp in ``zone``: an offset such as ``+07:00`` or a region name."""
-    return F.convert_timezone(F.lit("UTC"), F.lit(zone), utc_clock(time)).cast("date")
+    return utc_day(F.from_utc_timestamp(time, zone))

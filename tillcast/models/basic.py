@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from tillcast.functions.numbers import finite_or_null
 from tillcast.functions.times import day_label, second_label
+from tillcast.operators.sales import HORIZONS
 
 # The ranges that the placeholder draws its factors from, per horizon.
 PLACEHOLDER_FACTORS = {"month": (20, 30), "week": (5, 7)}
@@ -20,7 +21,7 @@ class Model(ABC):
 
     @abstractmethod
     def score(self, totals: DataFrame) -> DataFrame:
-        """Add ``revenue_month`` and ``revenue_week`` from ``id_salon``, ``create_date``, ``total``."""
+        """Add ``revenue_month`` and ``revenue_week`` to rows that have a salon, time and total."""
 
     def forecast(self, totals: DataFrame) -> DataFrame:
         """Score ``totals`` and label them with ``date_predict``, the day of the sales scored.
@@ -40,11 +41,12 @@ class Multipliers(Model):
     month: float
     week: float
 
+    def factor(self, horizon: str) -> Column:
+        return F.lit(float(getattr(self, horizon)))
+
     def score(self, totals: DataFrame) -> DataFrame:
         total = F.col("total")
-        return totals.withColumns(
-            {"revenue_month": total * self.month, "revenue_week": total * self.week}
-        )
+        return totals.withColumns({f"revenue_{h}": total * self.factor(h) for h in HORIZONS})
 
 
 # The placeholder without its noise: the middle of both ranges.

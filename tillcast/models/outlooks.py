@@ -7,7 +7,7 @@ from datetime import date
 import numpy as np
 import pyarrow as pa
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillcast.functions.numbers import not_negative, or_zero, sum_where
@@ -46,7 +46,7 @@ def trend_outlook(sales: DataFrame, run_date: date, min_days: int = 28) -> DataF
     )
     slope = F.try_divide(F.sum("sxy"), F.sum("sxx"))
 
-    def ahead(days: int):
+    def ahead(days: int) -> Column:
         coming = range(1, days + 1)
         times = F.get(F.lit([sum(d % 7 == n for d in coming) for n in WEEKDAYS]), "weekday")
         constants = F.sum(times * F.col("mean_revenue")) - slope * F.sum(times * F.col("mean_day"))
@@ -108,7 +108,8 @@ def new_salon_outlook(
     established = recent.where(opened < since)
     mean_day = (F.avg("own_revenue") / recent_days).alias("regional")
     peer_daily = F.coalesce("regional", established.agg(mean_day).scalar())
-    blend = (F.col("own_revenue") + peer_days * F.col("peer_daily")) / (F.col("days_open") + peer_days)
+    topped_up = F.col("own_revenue") + peer_days * F.col("peer_daily")
+    blend = topped_up / (F.col("days_open") + peer_days)
     return (
         recent.where(opened >= since)
         .join(established.groupBy("region").agg(mean_day), "region", "left")

@@ -17,17 +17,18 @@ from pyspark.sql import functions as F
 from tillcast.functions.times import DAY, WEEKDAYS
 from tillcast.models.releases import NO_RELEASE, Release, read_releases, release_in_force
 from tillcast.operators.evaluation import cases, release_errors
-from tillcast.operators.sales import HORIZONS, with_outcomes
+from tillcast.operators.sales import HORIZONS
 from tillcast.sources.scratch import materialize
 from tillcast.sources.tables import SCHEMAS
 
 log = logging.getLogger(__name__)
 
 
-def daily_moments(daily: DataFrame) -> DataFrame:
+def daily_moments(days: DataFrame) -> DataFrame:
     """Per ``sale_date`` and ``horizon``: weighted sums of the day's revenue x and its outcome y.
 
-    A day weighs less the more sales it has, since a larger salon's outcome also varies more.
+    ``days`` is a daily frame with outcomes. A day weighs less the more sales it has, since a
+    larger salon's outcome also varies more.
     """
     outcomes = (
         F.struct(F.lit(h).alias("horizon"), F.col(f"actual_{h}").alias("y")) for h in HORIZONS
@@ -35,8 +36,7 @@ def daily_moments(daily: DataFrame) -> DataFrame:
     x, y, weight = F.col("revenue"), F.col("y"), 1 / F.col("sale_count")
     terms = {"w": F.lit(1), "x": x, "y": y, "xx": x * x, "xy": x * y, "yy": y * y}
     return (
-        with_outcomes(daily)
-        .select("*", F.inline(F.array(*outcomes)))
+        days.select("*", F.inline(F.array(*outcomes)))
         .groupBy("sale_date", "horizon")
         .agg(
             F.count("*").alias("case_count"),
@@ -53,8 +53,10 @@ class Moments:
 
     @classmethod
     def collect(cls, moments: DataFrame) -> "Moments":
-        known_on = F.date_add("sale_date", F.when(F.col("horizon") == "week", HORIZONS["week"]).otherwise(HORIZONS["month"]))
-        rows = moments.withColumns({"weekday": F.weekday("sale_date"), "outcome_end": known_on})
+        length = F.coalesce(*(F.when(F.col("horizon") == h, days) for h, days in HORIZONS.items()))
+        rows = moments.withColumns(
+            {"weekday": F.weekday("sale_date"), "outcome_end": F.date_add("sale_date", length)}
+        )
         return cls(rows.toPandas().sort_values(["sale_date", "horizon"]))
 
     def known(self, through: date, after: date = date.min) -> "Moments":
@@ -87,7 +89,8 @@ class Moments:
         """A release's weighted root mean square error on these days; None without any."""
         w, x, y, xx, xy, yy = self._sums(horizon, release.weekday_factors)
         base, slope = getattr(release, f"{horizon}_base"), getattr(release, f"{horizon}_slope")
-        squares = yy - 2 * (base * y + slope * xy) + base * base * w + 2 * base * slope * x + slope * slope * xx
+        fitted_squares = base * base * w + 2 * base * slope * x + slope * slope * xx
+        squares = yy - 2 * (base * y + slope * xy) + fitted_squares
         return float(np.sqrt(max(squares, 0) / w)) if w else None
 
     def _of(self, horizon: str) -> pd.DataFrame:
@@ -150,9 +153,9 @@ def retrain(
     spark = known_daily.sparkSession
     last_test_day = run_date - (HORIZONS["month"] + 1) * DAY
     last_training_day = last_test_day - test_days * DAY
-    daily = materialize(known_daily.where(F.col("sale_date") < run_date))
-    training_days = daily.where(F.col("sale_date") <= last_training_day)
-    moments = Moments.collect(daily_moments(training_days)).known(last_training_day)
+    is_held_out = F.col("sale_date") > last_training_day
+    examples = materialize(cases(known_daily.where(F.col("sale_date") < run_date), last_test_day))
+    moments = Moments.collect(daily_moments(examples.where(~is_held_out))).known(last_training_day)
     if not moments.case_count("month"):
         return None
 
@@ -160,8 +163,7 @@ def retrain(
     now = datetime.combine(run_date, time(), UTC)
     current = release_in_force(read_releases(table), now)
     candidate = moments.fit((table.agg(F.max("release_id")).first()[0] or 0) + 1, now)
-    held_out = cases(daily.where(F.col("sale_date") > last_training_day), last_test_day)
-    errors = release_errors(held_out, [current, candidate]).collect()
+    errors = release_errors(examples.where(is_held_out), [current, candidate]).collect()
     if not errors:
         return None
 

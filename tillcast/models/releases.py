@@ -50,7 +50,15 @@ class Release(Model):
 
 
 # What is in force before the first release.
-NO_RELEASE = Release(None, from_epoch_micros(0), 0.0, MID_RANGE.month, 0.0, MID_RANGE.week, (1.0,) * 7)
+NO_RELEASE = Release(
+    release_id=None,
+    released_at=from_epoch_micros(0),
+    month_base=0.0,
+    month_slope=MID_RANGE.month,
+    week_base=0.0,
+    week_slope=MID_RANGE.week,
+    weekday_factors=(1.0,) * 7,
+)
 
 
 @dataclass(frozen=True)
@@ -95,7 +103,8 @@ def read_releases(table: DataFrame) -> list[Release]:
         if _is_usable(row):
             coefficients = (row[name] for name in COEFFICIENTS)
             released_at = from_epoch_micros(row.released_at)
-            releases.append(Release(row.release_id, released_at, *coefficients, tuple(row.weekday_factors)))
+            factors = tuple(row.weekday_factors)
+            releases.append(Release(row.release_id, released_at, *coefficients, factors))
         else:
             log.warning("release %d is damaged and is skipped", row.release_id)
     return releases

@@ -11,7 +11,13 @@ from datetime import date
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillcast.functions.numbers import SMALLEST_AMOUNT, not_negative, per_amount, sum_where
+from tillcast.functions.numbers import (
+    SMALLEST_AMOUNT,
+    not_negative,
+    or_zero,
+    per_amount,
+    sum_where,
+)
 from tillcast.functions.times import DAY
 from tillcast.models.basic import MID_RANGE, Model, Multipliers
 from tillcast.operators.evaluation import cases
@@ -33,7 +39,7 @@ class SalonMultipliers(Model):
         names = [f"{horizon}_factor" for horizon in HORIZONS]
         factors = totals.sparkSession.read.parquet(self.table).select("id_salon", *names)
         forecasts = {
-            f"revenue_{h}": F.col("total") * F.coalesce(f"{h}_factor", F.lit(getattr(self.unseen, h)))
+            f"revenue_{h}": F.col("total") * F.coalesce(f"{h}_factor", self.unseen.factor(h))
             for h in HORIZONS
         }
         return totals.join(factors, "id_salon", "left").withColumns(forecasts).drop(*names)
@@ -57,7 +63,7 @@ class SalonLevels(Model):
             f"revenue_{h}": not_negative(
                 F.coalesce(
                     days * (level + self.day_weights[h] * (total - level)),
-                    total * getattr(self.unseen, h),
+                    total * self.unseen.factor(h),
                 )
             )
             for h, days in HORIZONS.items()
@@ -72,23 +78,17 @@ def fit_multipliers(sales: DataFrame, through: date, min_cases: int = 14) -> Dat
     """
     total = F.col("total")
     salon = Window.partitionBy("id_salon")
-    fitted = (
-        cases(daily_revenue(sales), through)
-        .where(total >= SMALLEST_AMOUNT)
-        .withColumns(
-            {
-                h: F.sum(total * F.col(f"actual_{h}")).over(salon) / F.sum(total * total).over(salon)
-                for h in HORIZONS
-            }
-        )
-    )
+    squares = F.sum(total * total).over(salon)
+    factors = {h: F.sum(total * F.col(f"actual_{h}")).over(salon) / squares for h in HORIZONS}
+    usable = cases(daily_revenue(sales), through).where(total >= SMALLEST_AMOUNT)
     figures = []
     for horizon in HORIZONS:
         residual = F.col(f"actual_{horizon}") - F.col(horizon) * total
         figures.append(F.max(horizon).alias(f"{horizon}_factor"))
         figures.append(F.sqrt(F.avg(residual * residual)).alias(f"{horizon}_rmse"))
     return (
-        fitted.groupBy("id_salon")
+        usable.withColumns(factors)
+        .groupBy("id_salon")
         .agg(F.count("*").alias("case_count"), *figures)
         .where(F.col("case_count") >= min_cases)
     )
@@ -115,12 +115,13 @@ def train_levels(
     figures = []
     for horizon, days in HORIZONS.items():
         actual = F.col(f"actual_{horizon}")
-        weight = F.try_divide(F.sum(surprise * (actual / days - level)), F.sum(surprise * (total - level)))
+        followed = F.sum(surprise * (actual / days - level))
+        weight = F.try_divide(followed, F.sum(surprise * (total - level)))
         factor = per_amount(sum_where(level.isNull(), actual), sum_where(level.isNull(), total))
-        figures.append(F.least(F.greatest(weight, F.lit(0.0)), F.lit(1.0)).alias(f"{horizon}_weight"))
-        figures.append(F.coalesce(factor, F.lit(getattr(MID_RANGE, horizon))).alias(horizon))
+        figures.append(or_zero(weight).alias(f"{horizon}_weight"))
+        figures.append(F.coalesce(factor, MID_RANGE.factor(horizon)).alias(horizon))
     fit = rehearsal.agg(*figures).first()
-    day_weights = {horizon: fit[f"{horizon}_weight"] for horizon in HORIZONS}
+    day_weights = {h: min(max(fit[f"{h}_weight"], 0.0), 1.0) for h in HORIZONS}
     return SalonLevels(table, day_weights, Multipliers(fit["month"], fit["week"]))
 
 

@@ -65,9 +65,11 @@ class WeeklyModel:
 
 def weekly_features(daily: DataFrame) -> DataFrame:
     """Add the outcomes, ``benchmark_week`` and the features, which use no later day."""
-    days_known = F.datediff("sale_date", F.min("sale_date").over(salon_days())) + 1
+    # A young salon is averaged over the weeks that it has had, and over at least one.
+    age = F.datediff("sale_date", F.min("sale_date").over(salon_days())) + 1
+    weeks = F.greatest(age / 7, F.lit(1))
     averages = {
-        f"average_{span}": trailing_revenue(span) * 7 / F.least(F.greatest(days_known, F.lit(7)), F.lit(span))
+        f"average_{span}": trailing_revenue(span) / F.least(weeks, F.lit(span / 7))
         for span in _SPANS
     }
     smallness = _HALFWAY_SALES / (_HALFWAY_SALES + sum_over_days(-27, 0, "sale_count"))
@@ -75,7 +77,8 @@ def weekly_features(daily: DataFrame) -> DataFrame:
     features = gaps | {f"small_{name}": gap * F.col("smallness") for name, gap in gaps.items()}
     return (
         with_outcomes(daily)
-        .withColumns({"benchmark_week": trailing_revenue(28) / 4, "smallness": smallness, **averages})
+        .withColumns(averages)
+        .withColumns({"benchmark_week": trailing_revenue(28) / 4, "smallness": smallness})
         .select(
             "id_salon",
             "sale_date",
@@ -100,12 +103,12 @@ def tune(daily: DataFrame, through: date, folds: int = 3, fold_days: int = 14) -
     starts = [last_case + DAY - fold * fold_days * DAY for fold in range(1, folds + 1)]
 
     def validation_error(name: str) -> Column:
-        forecasts = (
-            F.when(day >= start, _fit(name, moments, start - WEEK - DAY).forecast()) for start in starts
-        )
+        fits = {start: _fit(name, moments, through=start - WEEK - DAY) for start in starts}
+        forecasts = (F.when(day >= start, fit.forecast()) for start, fit in fits.items())
         return F.avg(F.abs(F.coalesce(*forecasts) - F.col("actual_week"))).alias(name)
 
-    errors = examples.where(day >= starts[-1]).agg(*map(validation_error, CANDIDATES)).first().asDict()
+    validated = examples.where(day >= starts[-1]).agg(*map(validation_error, CANDIDATES))
+    errors = validated.first().asDict()
     best = min(errors, key=lambda name: errors[name] or 0.0)
     log.info("chose the weekly model %s; validation errors were %s", best, errors)
     return WeeklyModel(best, _fit(best, moments, last_case).weights, errors)

@@ -80,7 +80,7 @@ def weekly_intervals(
 def method_backtest(sales: DataFrame, through: date) -> DataFrame:
     """The errors of three simple rules per horizon and month: the bar for any real model."""
     methods: dict[str, Mapping[str, Column]] = {
-        "placeholder": {h: F.col("revenue") * getattr(MID_RANGE, h) for h in HORIZONS},
+        "placeholder": {h: F.col("revenue") * MID_RANGE.factor(h) for h in HORIZONS},
         "last_period": {h: F.col(f"last_{days}") for h, days in HORIZONS.items()},
         "mean_28": {h: F.col("last_28") * days / 28 for h, days in HORIZONS.items()},
     }

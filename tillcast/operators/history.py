@@ -85,9 +85,9 @@ def forecast_revisions(history: DataFrame) -> DataFrame:
         .agg(_latest())
         .select(*day_key, "batch_id", F.col("latest.revenue_month").alias("month"))
     )
-    step = F.abs(F.col("month") - F.lag("month").over(Window.partitionBy(*day_key).orderBy("batch_id")))
+    in_order = Window.partitionBy(*day_key).orderBy("batch_id")
     return (
-        versions.withColumn("step", step)
+        versions.withColumn("step", F.abs(F.col("month") - F.lag("month").over(in_order)))
         .groupBy(*day_key)
         .agg(
             F.count("*").alias("version_count"),

@@ -48,7 +48,7 @@ def with_running(
     """
     if not keys:
         return _fold_in_chunks(rows, name, fold, value, keys, order)
-    tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    tasks = _task_count(rows)
     bucket = F.pmod(F.xxhash64(*keys), tasks * _BUCKETS_PER_TASK)
     sizes = dict(rows.groupBy(bucket).count().collect())
     task_rows = max(min_split_rows, sum(sizes.values()) / tasks)
@@ -96,6 +96,12 @@ def exact_percentiles(
     )
 
 
+def _task_count(rows: DataFrame) -> int:
+    session = rows.sparkSession
+    configured = int(session.conf.get("spark.sql.shuffle.partitions"))
+    return max(configured, session.sparkContext.defaultParallelism)
+
+
 def _preceding(keys: Sequence[str], order: Sequence[Column | str]) -> WindowSpec:
     return Window.partitionBy(*keys).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
 
@@ -110,9 +116,11 @@ def _fold_in_chunks(
 ) -> DataFrame:
     # The source partition breaks ties, so that even a mass of identical rows is split. Chunk
     # borders come from a sample, so the chunks are stored before two branches depend on them.
+    # Fixed task counts stop Spark from merging chunks that merely compress well.
+    tasks = _task_count(rows)
     chunks = materialize(
         rows.withColumn("_source", F.spark_partition_id())
-        .repartitionByRange(*keys, *order, "_source")
+        .repartitionByRange(tasks, *keys, *order, "_source")
         .select(*rows.columns, F.spark_partition_id().alias("_chunk"))
     )
     chunk_key = ["_chunk", *keys]
@@ -127,7 +135,8 @@ def _fold_in_chunks(
         .where(F.col("_carried").isNotNull())
     )
     return (
-        chunks.withColumn("_inside", fold.aggregate(value).over(_preceding(chunk_key, order)))
+        chunks.repartitionById(tasks, "_chunk")
+        .withColumn("_inside", fold.aggregate(value).over(_preceding(chunk_key, order)))
         .join(F.broadcast(carried), F.struct(*chunk_key) == F.col("_chunk_key"), "left")
         .select(*rows.columns, fold.combine(F.col("_carried"), F.col("_inside")).alias(name))
     )

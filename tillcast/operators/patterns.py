@@ -2,7 +2,7 @@
 
 from itertools import pairwise
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillcast.functions.numbers import (
@@ -35,11 +35,12 @@ def weekday_profile(sales: DataFrame, min_days: int = 28) -> DataFrame:
     Days without sales between a salon's first and last sale count as zero.
     """
     day = utc_day("create_date")
+    sums = (or_zero(sum_where(F.weekday(day) == n, "total")) for n in WEEKDAYS)
     per_salon = sales.groupBy("id_salon").agg(
         F.weekday(F.min(day)).alias("first_weekday"),
         (F.datediff(F.max(day), F.min(day)) + 1).alias("days"),
         F.sum("total").alias("revenue"),
-        F.array(*(or_zero(sum_where(F.weekday(day) == n, "total")) for n in WEEKDAYS)).alias("sums"),
+        F.array(*sums).alias("sums"),
     )
     days_until_first = F.pmod(F.col("n") - F.col("first_weekday"), 7)
     day_count = floor_div(F.col("days") - days_until_first + 6, 7)
@@ -94,8 +95,8 @@ def level_shifts(sales: DataFrame, min_days: int = 56, min_side: int = 14) -> Da
     days_before, days_after = F.col("days_before"), F.col("days_after")
     mean_before = F.col("sum_before") / days_before
     mean_after = (F.col("sum") - F.col("sum_before")) / days_after
-    between = days_before * days_after * ((mean_after - mean_before) / (days_before + days_after)) ** 2
-    explained = F.try_divide(between, "variance")
+    step_per_day = (mean_after - mean_before) / (days_before + days_after)
+    explained = F.try_divide(days_before * days_after * step_per_day**2, "variance")
     best = F.min(
         F.struct(
             (-F.round(explained, _TIE_DIGITS)).alias("rank"),
@@ -104,12 +105,12 @@ def level_shifts(sales: DataFrame, min_days: int = 56, min_side: int = 14) -> Da
             mean_after.alias("mean_after"),
             explained.alias("explained"),
         )
-    )
-    return splits.groupBy("id_salon").agg(best.alias("best")).select("id_salon", "best.*").drop("rank")
+    ).alias("best")
+    return splits.groupBy("id_salon").agg(best).select("id_salon", "best.*").drop("rank")
 
 
 def amount_drift(sales: DataFrame, min_sales: int = 30) -> DataFrame:
-    """How far each month's amounts are from the salon's earlier ones (population stability index)."""
+    """The population stability index of each month's amounts against the salon's earlier ones."""
     total = F.col("total")
     borders = pairwise([float("-inf"), *AMOUNT_BORDERS, float("inf")])
     bands = {f"band_{n}": (total >= low) & (total < high) for n, (low, high) in enumerate(borders)}
@@ -128,7 +129,7 @@ def amount_drift(sales: DataFrame, min_sales: int = 30) -> DataFrame:
         *(F.sum(band).over(earlier).alias(f"earlier_{band}") for band in bands),
     ).where((F.col("sale_count") >= min_sales) & (F.col("earlier_count") >= min_sales))
 
-    def share(count: str, size: str):
+    def share(count: str, size: str) -> Column:
         return (F.col(count) + _BAND_PRIOR) / (F.col(size) + _BAND_PRIOR * len(bands))
 
     shares = ((share(b, "sale_count"), share(f"earlier_{b}", "earlier_count")) for b in bands)

@@ -53,10 +53,16 @@ def placeholder_audit(receipts: DataFrame, history: DataFrame) -> DataFrame:
     Each forecast is held against its key's total as known when it was written. That is a running
     sum over one timeline of receipts and forecasts, so the two are never joined row by row.
     """
-    sales = receipts.select(*FORECAST_KEY, F.col("received_at").alias("time"), "total")
     forecasts = usable_forecasts(history).select(
         *FORECAST_KEY, F.col("written_at").alias("time"), *REVENUES
     )
+    # A history usually covers a small part of the archive, and the scan can skip the rest.
+    moment = F.unix_micros("create_date")
+    bounds = forecasts.agg(F.min(moment), F.max(moment)).first()
+    first, last = (F.timestamp_micros(F.lit(bound or 0)) for bound in bounds)
+    sales = receipts.where(F.col("create_date").between(first, last)).select(
+        *FORECAST_KEY, F.col("received_at").alias("time"), "total"
+    )
     timeline = with_running(
         sales.unionByName(forecasts, allowMissingColumns=True).withColumn(
             "is_forecast", F.col("total").isNull()

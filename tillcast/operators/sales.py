@@ -9,11 +9,11 @@ windows only ever run over daily rows, so the calendar limits what one busy salo
 from datetime import date
 from enum import StrEnum
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from tillcast.functions.numbers import is_plausible_amount, or_zero
-from tillcast.functions.times import DAY, bucket_start, local_day, midnight, utc_day
+from tillcast.functions.times import DAY, bucket_start, local_day, utc_day, within_days
 
 # The two forecast horizons, and the number of days that each looks ahead.
 HORIZONS = {"month": 30, "week": 7}
@@ -37,11 +37,7 @@ def usable_sales(sales: DataFrame) -> DataFrame:
 
 def dated(sales: DataFrame, first: date | None = None, last: date | None = None) -> DataFrame:
     """The sales made from the UTC day ``first`` through ``last``; either end may be open."""
-    if first:
-        sales = sales.where(F.col("create_date") >= midnight(first))
-    if last:
-        sales = sales.where(F.col("create_date") < midnight(last + DAY))
-    return sales
+    return sales.where(within_days("create_date", first, last))
 
 
 def sale_totals(sales: DataFrame, grain: Grain = Grain.INSTANT, *extra: Column) -> DataFrame:
@@ -63,6 +59,13 @@ def daily_revenue(sales: DataFrame, *extra: Column) -> DataFrame:
     )
 
 
+def add_days(daily: DataFrame) -> DataFrame:
+    """Add up the rows of one or more daily frames that share a salon and day."""
+    key = ("id_salon", "sale_date")
+    sums = (F.sum(name).alias(name) for name in daily.columns if name not in key)
+    return daily.groupBy(*key).agg(*sums)
+
+
 def trading_days(sales: DataFrame, zone: str) -> DataFrame:
     """Count, sum, first and last sale per salon and local day in the time zone ``zone``."""
     return sales.groupBy("id_salon", local_day("create_date", zone).alias("sale_date")).agg(
@@ -73,7 +76,7 @@ def trading_days(sales: DataFrame, zone: str) -> DataFrame:
     )
 
 
-def salon_days() -> Window:
+def salon_days() -> WindowSpec:
     """Each salon's daily rows in calendar order."""
     return Window.partitionBy("id_salon").orderBy(F.unix_date("sale_date"))
 

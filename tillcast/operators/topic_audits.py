@@ -172,9 +172,10 @@ def without_answer(sales: DataFrame, forecasts: DataFrame, wait: timedelta) -> D
             F.min(F.when(~own_slot, time)).alias("first_in_next"),
         )
     )
-    in_time = (F.col("last_in_slot") >= time) | (micros_between(time, "first_in_next") <= micros(wait))
     same_slot = F.struct(*ANSWER_KEY, slot.alias("slot")) == F.col("slot_key")
-    return sales.join(nearby, same_slot & in_time, "left_anti")
+    answered_here = F.col("last_in_slot") >= time
+    answered_next = micros_between(time, "first_in_next") <= micros(wait)
+    return sales.join(nearby, same_slot & (answered_here | answered_next), "left_anti")
 
 
 def _join_runs(runs: DataFrame, *keys: str) -> DataFrame:

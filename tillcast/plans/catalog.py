@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillcast.plans import (
     dashboard_streams,
+    drills,
     forecast_streams,
     forecasts,
     history,
@@ -17,7 +18,16 @@ from tillcast.plans import (
 
 Query = Callable[[SparkSession, str], DataFrame]
 
-_MODULES = (forecast_streams, sale_streams, dashboard_streams, messages, forecasts, history, revenue)
+_MODULES = (
+    forecast_streams,
+    sale_streams,
+    dashboard_streams,
+    drills,
+    messages,
+    forecasts,
+    history,
+    revenue,
+)
 
 # Every public function that one of these modules defines is a query.
 QUERIES: dict[str, Query] = {

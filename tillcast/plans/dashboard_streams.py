@@ -7,51 +7,44 @@ from pyspark.sql import functions as F
 
 from tillcast.functions.times import instant
 from tillcast.operators.messages import FORECAST_FIELDS
-from tillcast.plans.inputs import Workspace, in_arrival_order, stored_topic
+from tillcast.plans.inputs import in_arrival_order, run_to_table, stored_topic
 from tillcast.sources.batch_log import BatchLog
 from tillcast.sources.topics import POSITION, next_offsets
 from tillcast.streaming import alerts, dashboard
-from tillcast.streaming.replay import play
 
 SUBSCRIBED_AT = datetime(2025, 8, 1, tzinfo=UTC)
+_TOPIC = "forecast_messages"
 
 
 def stream_forecast_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every forecast that was delivered, with its arrival position."""
-    work = Workspace(spark, "history")
-    source = stored_topic(data_dir, "forecast_messages")
-    play(dashboard.start_history(spark, source, work.path("history"), work.run()))
-    return BatchLog(spark, work.path("history")).read().select(*POSITION, "broker_time", *FORECAST_FIELDS)
+    table = run_to_table(spark, dashboard.start_history, stored_topic(data_dir, _TOPIC))
+    return BatchLog(spark, table).read().select(*POSITION, "broker_time", *FORECAST_FIELDS)
 
 
-def stream_forecast_tail(spark: SparkSession, data_dir: str, subscribed_at: datetime = SUBSCRIBED_AT) -> DataFrame:
-    """What a reader gets that joins at the topic's end as of ``subscribed_at``, each record once."""
-    work = Workspace(spark, "tail")
-    source = stored_topic(data_dir, "forecast_messages")
+def stream_forecast_tail(
+    spark: SparkSession, data_dir: str, subscribed_at: datetime = SUBSCRIBED_AT
+) -> DataFrame:
+    """What a reader gets that joins the topic at its end as of a given time, each record once."""
+    source = stored_topic(data_dir, _TOPIC)
     end = next_offsets(source.read(spark).where(F.col("broker_time") < instant(subscribed_at)))
-    play(dashboard.start_history(spark, source, work.path("history"), work.run(), start=end, once_per_record=True))
-    return BatchLog(spark, work.path("history")).read().select(*POSITION, *FORECAST_FIELDS)
+    table = run_to_table(spark, dashboard.start_history, source, start=end, once_per_record=True)
+    return BatchLog(spark, table).read().select(*POSITION, *FORECAST_FIELDS)
 
 
 def stream_current_forecasts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The serving table of the newest forecast per salon and day."""
-    work = Workspace(spark, "serving")
-    source = stored_topic(data_dir, "forecast_messages")
-    play(dashboard.start_current_forecasts(spark, source, work.path("current"), work.run()))
-    return dashboard.current_forecasts(spark, work.path("current")).read()
+    table = run_to_table(spark, dashboard.start_current_forecasts, stored_topic(data_dir, _TOPIC))
+    return dashboard.current_forecasts(spark, table).read()
 
 
 def stream_forecast_chart(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hourly chart points for both forecasts."""
-    work = Workspace(spark, "chart")
-    source = stored_topic(data_dir, "forecast_messages")
-    play(dashboard.start_chart(spark, source, work.path("points"), work.run()))
-    return dashboard.chart_points(spark, work.path("points")).read()
+    table = run_to_table(spark, dashboard.start_chart, stored_topic(data_dir, _TOPIC))
+    return dashboard.chart_points(spark, table).read()
 
 
 def stream_forecast_jumps(spark: SparkSession, data_dir: str) -> DataFrame:
     """Monthly forecasts that more than doubled or halved from a salon's message before."""
-    work = Workspace(spark, "jumps")
-    replay = in_arrival_order(spark, data_dir, "forecast_messages")
-    play(alerts.start_jump_alerts(spark, replay.topic, work.path("alerts"), work.run()), replay)
-    return BatchLog(spark, work.path("alerts")).read().drop("batch_id")
+    table = run_to_table(spark, alerts.start_jump_alerts, in_arrival_order(spark, data_dir, _TOPIC))
+    return BatchLog(spark, table).read().drop("batch_id")

@@ -1,18 +1,16 @@
 """Queries that run the forecast job over stored input and return what it published."""
 
-from datetime import UTC, datetime
 from itertools import pairwise
 
-from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillcast.batch.sending import publish_sales
-from tillcast.functions.times import DAY, instant, utc_day
-from tillcast.models.basic import MID_RANGE
+from tillcast.functions.times import instant, utc_day
+from tillcast.models.basic import MID_RANGE, Model
 from tillcast.models.releases import newest_release
 from tillcast.models.store import save_model
-from tillcast.operators.history import FORECAST_KEY, REVENUES
+from tillcast.operators.history import REVENUES
 from tillcast.operators.sales import Grain
 from tillcast.plans.forecasts import FORECAST_COLUMNS
 from tillcast.plans.inputs import (
@@ -22,9 +20,8 @@ from tillcast.plans.inputs import (
     stored_topic,
     usable_releases,
 )
-from tillcast.sources.batch_log import BatchId, BatchLog
+from tillcast.sources.batch_log import BatchLog
 from tillcast.sources.tables import read_table, table_path
-from tillcast.sources.topics import FolderTopic
 from tillcast.streaming import dashboard
 from tillcast.streaming.forecasting import (
     Outlet,
@@ -33,85 +30,56 @@ from tillcast.streaming.forecasting import (
     store_starting_totals,
 )
 from tillcast.streaming.learning import start_online_learning
-from tillcast.streaming.replay import Replay, even_cuts, play, running
+from tillcast.streaming.replay import even_cuts, play, running
 
-DRILL_STOPS_AT = datetime(2025, 7, 24, tzinfo=UTC)
+_DAY_NAMES = ("monday", "tuesday", "wednesday", "thursday", "friday", "saturday", "sunday")
 
 
 def stream_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """The main job with no model file, so with the placeholder: each key's last forecast."""
-    work, outlet = _workspace(spark)
+    work = Workspace(spark, "forecasts")
     replay = in_arrival_order(spark, data_dir, "sale_messages")
-    play(start_forecasts(spark, replay.topic, outlet, work.run(), work.path("model.pkl")), replay)
-    return outlet.latest(spark).select(*FORECAST_COLUMNS)
+    job = start_forecasts(spark, replay.topic, work.outlet(), work.run(), work.path("model.pkl"))
+    play(job, replay)
+    return work.outlet().latest(spark).select(*FORECAST_COLUMNS)
 
 
 def stream_forecast_stored_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """The main job with the newest usable release as its model file: each key's last forecast."""
-    work, outlet = _workspace(spark)
+    work = Workspace(spark, "forecasts")
     if releases := usable_releases(spark, data_dir):
         save_model(spark, newest_release(releases), work.path("model.pkl"))
-    source = stored_topic(data_dir, "sale_messages")
-    play(start_forecasts(spark, source, outlet, work.run(), work.path("model.pkl")))
-    return outlet.latest(spark).select(*FORECAST_COLUMNS)
+    return _last_forecasts(spark, data_dir, work, work.path("model.pkl")).select(*FORECAST_COLUMNS)
 
 
 def stream_forecast_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     """The main job on daily totals, with bad messages quarantined: each day's last forecast."""
-    work, outlet = _workspace(spark)
-    source = stored_topic(data_dir, "sale_messages")
-    play(start_forecasts(spark, source, outlet, work.run(), MID_RANGE, grain=Grain.DAY, quarantine=work.path("quarantine")))
-    return outlet.latest(spark).select("id_salon", "date_predict", "sale_count", "total", *REVENUES)
+    work = Workspace(spark, "forecasts")
+    forecasts = _last_forecasts(
+        spark, data_dir, work, MID_RANGE, grain=Grain.DAY, quarantine=work.path("quarantine")
+    )
+    return forecasts.select("id_salon", "date_predict", "sale_count", "total", *REVENUES)
 
 
 def stream_forecast_warm_start(spark: SparkSession, data_dir: str) -> DataFrame:
     """The daily job on top of the archive's totals, so that a late sale revises a whole day."""
-    work, outlet = _workspace(spark)
+    work = Workspace(spark, "forecasts")
     archive = work.path("starting_totals")
     store_starting_totals(read_table(spark, data_dir, "salon_receipts"), archive, Grain.DAY)
-    source = stored_topic(data_dir, "sale_messages")
-    play(start_forecasts(spark, source, outlet, work.run(), MID_RANGE, grain=Grain.DAY, skip_unusable=True, starting_totals=archive))
-    return outlet.latest(spark).select("id_salon", "date_predict", "starting_total", "total", *REVENUES)
-
-
-def stream_forecast_restart(spark: SparkSession, data_dir: str, stop_at: datetime = DRILL_STOPS_AT) -> DataFrame:
-    """A drill: the job dies in mid-batch and is restarted. Each key's sum then and at the end.
-
-    The output topic goes down for the last batch before ``stop_at``. That batch is in the history
-    by then but not recorded as done, so the restart has to repeat it without counting it twice.
-    """
-    work, outlet = _workspace(spark)
-    replay = Replay(read_table(spark, data_dir, "sale_messages"), "broker_time", [stop_at - 7 * DAY, stop_at])
-    before_stop = [instalment for instalment in replay.instalments if instalment < 2]
-    history = BatchLog(spark, outlet.history)
-
-    def start(through: Outlet):
-        return start_forecasts(spark, replay.topic, through, work.run(), MID_RANGE, skip_unusable=True)
-
-    failing = Outlet(_Outage(outlet.topic, from_batch=len(before_stop) - 1), outlet.history)
-    try:
-        play(start(failing), replay.only(before_stop))
-    except StreamingQueryException as failure:
-        if _Outage.MESSAGE not in str(failure):
-            raise
-    written_at_stop = F.col("batch_id") <= max(history.batch_numbers(), default=-1)
-    play(start(outlet), replay.only(replay.instalments[len(before_stop) :]))
-
-    batch = F.col("batch_id")
-    return history.read().groupBy(*FORECAST_KEY).agg(
-        F.max_by("total", F.when(written_at_stop, batch)).alias("total_at_stop"),
-        *(F.max_by(name, batch).alias(name) for name in ("total", *REVENUES)),
+    forecasts = _last_forecasts(
+        spark, data_dir, work, MID_RANGE, grain=Grain.DAY, strict=True, starting_totals=archive
     )
+    return forecasts.select("id_salon", "date_predict", "starting_total", "total", *REVENUES)
 
 
 def stream_model_rollover(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the receipts while releases come into force: each day's last forecast and release."""
-    work, outlet = _workspace(spark)
+    work = Workspace(spark, "rollover")
     replay = in_arrival_order(spark, data_dir, "salon_receipts")
     releases = table_path(data_dir, "model_releases")
-    play(start_rollover_forecasts(replay.stream(), releases, outlet, work.run()), replay)
-    sale_date = utc_day("create_date").alias("sale_date")
-    return outlet.latest(spark).select("id_salon", sale_date, "total", "release_id", *REVENUES)
+    play(start_rollover_forecasts(replay.stream(), releases, work.outlet(), work.run()), replay)
+    forecasts = work.outlet().latest(spark).withColumn("sale_date", utc_day("create_date"))
+    return forecasts.select("id_salon", "sale_date", "total", "release_id", *REVENUES)
 
 
 def stream_online_learning(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -120,47 +88,32 @@ def stream_online_learning(spark: SparkSession, data_dir: str) -> DataFrame:
     replay = in_arrival_order(spark, data_dir, "salon_receipts")
     play(start_online_learning(replay.stream(), work.path("releases"), work.run()), replay)
     releases = BatchLog(spark, work.path("releases")).read()
-    days = ("monday", "tuesday", "wednesday", "thursday", "friday", "saturday", "sunday")
-    factors = {f"{day}_factor": F.col("weekday_factors")[n] for n, day in enumerate(days)}
+    factors = {f"{day}_factor": F.col("weekday_factors")[n] for n, day in enumerate(_DAY_NAMES)}
     return releases.withColumns(factors).drop("weekday_factors", "batch_id")
 
 
 def receipts_to_dashboard(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Sender, forecast job and dashboard reader together: the current forecast per salon and day."""
+    """Sender, forecast job and dashboard reader together: each salon and day's last forecast."""
     work = Workspace(spark, "end-to-end")
-    sales, forecasts, history = work.topic("input"), work.topic("output"), work.path("history")
+    sales, outlet, history = work.topic("input"), Outlet(work.topic("output")), work.path("history")
     receipts = read_table(spark, data_dir, "salon_receipts")
     arrived = F.col("received_at")
     cuts = [instant(cut) for cut in even_cuts(receipts, "received_at", INSTALMENTS)]
 
-    with (
-        running(dashboard.start_history(spark, forecasts, history, work.run("reader"))),
-        running(start_forecasts(spark, sales, Outlet(forecasts), work.run(), MID_RANGE, grain=Grain.DAY)) as job,
-    ):
-        for start, end in pairwise([None, *cuts, None]):
-            part = receipts if start is None else receipts.where(arrived >= start)
-            publish_sales(part if end is None else part.where(arrived < end), sales)
-            job.processAllAvailable()
+    # The forecast job is the inner block, so it finishes before the reader does.
+    with running(dashboard.start_history(spark, outlet.topic, history, work.run("reader"))):
+        job = start_forecasts(spark, sales, outlet, work.run(), MID_RANGE, grain=Grain.DAY)
+        with running(job):
+            for start, end in pairwise([None, *cuts, None]):
+                part = receipts if start is None else receipts.where(arrived >= start)
+                publish_sales(part if end is None else part.where(arrived < end), sales)
+                job.processAllAvailable()
     return dashboard.last_per_day(BatchLog(spark, history).read())
 
 
-class _Outage:
-    """A destination that stops accepting messages from a given batch on."""
-
-    MESSAGE = "the restart drill took the output topic down"
-
-    def __init__(self, topic: FolderTopic, from_batch: int) -> None:
-        self._topic, self._from_batch = topic, from_batch
-
-    def __str__(self) -> str:
-        return str(self._topic)
-
-    def write(self, messages: DataFrame, batch: BatchId) -> None:
-        if batch.number >= self._from_batch:
-            raise ConnectionError(self.MESSAGE)
-        self._topic.write(messages, batch)
-
-
-def _workspace(spark: SparkSession) -> tuple[Workspace, Outlet]:
-    work = Workspace(spark, "forecasts")
-    return work, Outlet(work.topic("output"), work.path("history"))
+def _last_forecasts(
+    spark: SparkSession, data_dir: str, work: Workspace, model: Model | str, **options
+) -> DataFrame:
+    source = stored_topic(data_dir, "sale_messages")
+    play(start_forecasts(spark, source, work.outlet(), work.run(), model, **options))
+    return work.outlet().latest(spark)

@@ -1,7 +1,6 @@
 """Queries that score the archive, train models and test them."""
 
 from datetime import date
-from functools import reduce
 
 import numpy as np
 from pyspark.sql import DataFrame, SparkSession
@@ -9,14 +8,14 @@ from pyspark.sql import functions as F
 
 from tillcast.batch.backfill import backfill, forecast_table
 from tillcast.batch.retraining import retrain_monthly
-from tillcast.functions.times import DAY, utc_day
+from tillcast.functions.times import DAY
 from tillcast.models import outlooks, salon_models, weekly
-from tillcast.models.basic import MID_RANGE, Placeholder
+from tillcast.models.basic import Placeholder
 from tillcast.models.releases import newest_release
-from tillcast.models.store import load_model, load_model_or_placeholder, save_model
+from tillcast.models.store import load_model, save_model
 from tillcast.operators import evaluation
 from tillcast.operators.history import FORECAST_KEY, REVENUES
-from tillcast.operators.sales import Grain, daily_revenue, dated, sale_totals
+from tillcast.operators.sales import daily_revenue, dated, sale_totals
 from tillcast.plans.inputs import (
     LAST_MONTH_CASE,
     LAST_WEEK_CASE,
@@ -25,7 +24,6 @@ from tillcast.plans.inputs import (
     archived_sales,
     usable_releases,
 )
-from tillcast.sources import files
 from tillcast.sources.scratch import materialize
 from tillcast.sources.tables import read_table
 
@@ -59,27 +57,6 @@ def forecast_model(spark: SparkSession, data_dir: str, model_path: str | None =
     return load_model(spark, model_path).forecast(totals).select(*FORECAST_COLUMNS)
 
 
-def forecast_fallback(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A drill: score the daily sums with a good, a missing and a damaged model file."""
-    work = Workspace(spark, "fallback")
-    save_model(spark, MID_RANGE, work.path("good"))
-    files.create_file(spark, work.path("damaged"), b"\x00 not a model")
-    totals = sale_totals(archived_sales(spark, data_dir), Grain.DAY)
-
-    def scored(scenario: str) -> DataFrame:
-        model = load_model_or_placeholder(spark, work.path(scenario))
-        return model.forecast(totals).select(
-            F.lit(scenario).alias("scenario"),
-            "id_salon",
-            utc_day("create_date").alias("sale_date"),
-            "total",
-            F.lit(model.scored_by).alias("scored_by"),
-            *REVENUES,
-        )
-
-    return reduce(DataFrame.unionByName, map(scored, ("good", "missing", "damaged")))
-
-
 def backfill_forecasts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write daily forecasts for the archive with the newest release, then redo the last month."""
     release = newest_release(usable_releases(spark, data_dir))
@@ -115,8 +92,10 @@ def train_revenue_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train and save a model for the forecast job, and test the reloaded file on later days."""
     work = Workspace(spark, "training")
     sales = archived_sales(spark, data_dir)
-    save_model(spark, salon_models.train_levels(sales, TRAIN_THROUGH, work.path("levels")), work.path("model.pkl"))
-    held_out = evaluation.cases(daily_revenue(dated(sales, first=TRAIN_THROUGH + DAY)), LAST_MONTH_CASE)
+    model = salon_models.train_levels(sales, TRAIN_THROUGH, work.path("levels"))
+    save_model(spark, model, work.path("model.pkl"))
+    later_days = daily_revenue(dated(sales, first=TRAIN_THROUGH + DAY))
+    held_out = evaluation.cases(later_days, LAST_MONTH_CASE)
     scored = load_model(spark, work.path("model.pkl")).score(held_out)
     return scored.select("id_salon", "sale_date", "total", "actual_month", "actual_week", *REVENUES)
 
@@ -126,11 +105,11 @@ def tune_weekly_model(spark: SparkSession, data_dir: str) -> DataFrame:
     path = Workspace(spark, "tuning").path("weekly.json")
     daily = materialize(daily_revenue(archived_sales(spark, data_dir)))
     weekly.tune(daily, TRAIN_THROUGH).save(spark, path)
-    forecast = weekly.WeeklyModel.load(spark, path).forecast()
+    forecast = weekly.WeeklyModel.load(spark, path).forecast().alias("revenue_week")
     return (
         weekly.weekly_features(daily)
         .where(F.col("sale_date").between(TRAIN_THROUGH + DAY, LAST_WEEK_CASE))
-        .select("id_salon", "sale_date", "actual_week", "benchmark_week", forecast.alias("revenue_week"))
+        .select("id_salon", "sale_date", "actual_week", "benchmark_week", forecast)
     )
 
 

@@ -65,8 +65,8 @@ def forecast_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def forecast_intervals(spark: SparkSession, data_dir: str) -> DataFrame:
     """An 80% range around each weekly forecast, calibrated on earlier ones."""
-    sales = archived_sales(spark, data_dir)
-    return evaluation.weekly_intervals(_log(spark, data_dir), sales, CALIBRATE_THROUGH, LAST_WEEK_CASE)
+    log, sales = _log(spark, data_dir), archived_sales(spark, data_dir)
+    return evaluation.weekly_intervals(log, sales, CALIBRATE_THROUGH, LAST_WEEK_CASE)
 
 
 def forecast_gaps(spark: SparkSession, data_dir: str) -> DataFrame:

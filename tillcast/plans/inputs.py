@@ -12,9 +12,10 @@ from tillcast.operators.sales import HORIZONS, usable_sales
 from tillcast.sources import files
 from tillcast.sources.scratch import scratch_folder
 from tillcast.sources.tables import read_table, table_path
-from tillcast.sources.topics import FolderTopic, batch_bytes
-from tillcast.streaming.replay import Replay, even_cuts
-from tillcast.streaming.runner import Run
+from tillcast.sources.topics import FolderTopic, Topic, batch_bytes
+from tillcast.streaming.forecasting import Outlet
+from tillcast.streaming.replay import Replay, even_cuts, play
+from tillcast.streaming.runner import Run, TableJob
 
 # The last day in the archive of receipts, and the last days whose outcomes it holds in full.
 RUN_DATE = date(2025, 6, 30)
@@ -68,3 +69,15 @@ class Workspace:
 
     def run(self, name: str = "progress") -> Run:
         return Run(self.path(name))
+
+    def outlet(self) -> Outlet:
+        return Outlet(self.topic("output"), self.path("history"))
+
+
+def run_to_table(spark: SparkSession, job: TableJob, source: Topic | Replay, **options) -> str:
+    """Run a job that keeps one table until ``source`` is used up, and return the table's path."""
+    work = Workspace(spark, "job")
+    replays = [source] if isinstance(source, Replay) else []
+    topic = source.topic if replays else source
+    play(job(spark, topic, work.path("table"), work.run(), **options), *replays)
+    return work.path("table")

@@ -1,6 +1,6 @@
 """Queries that write, read and check the two topics."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillcast.batch.sending import publish_history, publish_sales
@@ -46,7 +46,8 @@ def rejected_records(spark: SparkSession, data_dir: str) -> DataFrame:
     bad = messages.rejected(messages.decode_sales(read_table(spark, data_dir, "sale_messages")))
     bad.write.parquet(quarantine)
     stored = spark.read.schema(bad.schema).parquet(quarantine)
-    return stored.select(*POSITION, "reason", F.length("payload").cast("long").alias("payload_bytes"))
+    payload_bytes = F.octet_length("payload").cast("long").alias("payload_bytes")
+    return stored.select(*POSITION, "reason", payload_bytes)
 
 
 def publish_receipts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -55,15 +56,15 @@ def publish_receipts(spark: SparkSession, data_dir: str) -> DataFrame:
     topic = work.topic("input")
     publish_sales(read_table(spark, data_dir, "salon_receipts"), topic, work.path("set_aside"))
     as_sent = "Id_salon STRING, create_date STRING, total DOUBLE"
-    return _with_fields(topic.read(spark), as_sent, SALE_FIELDS)
+    return _with_fields(topic.read(spark).select("payload"), as_sent, SALE_FIELDS)
 
 
 def publish_forecasts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the forecast history to an output topic as keyed messages, and read them back."""
     topic = Workspace(spark, "publisher").topic("output")
     publish_history(read_table(spark, data_dir, "forecast_log"), topic)
-    key = F.col("message_key").cast("string")
-    return _with_fields(topic.read(spark), wire.FORECAST_SCHEMA, FORECAST_FIELDS, key)
+    published = topic.read(spark).select(F.col("message_key").cast("string"), "payload")
+    return _with_fields(published, wire.FORECAST_SCHEMA, FORECAST_FIELDS)
 
 
 def replay_forecast_topic(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -89,11 +90,12 @@ def resent_messages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def topic_offset_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Skipped offsets, repeated deliveries and backward clocks in each partition of both topics."""
-    inbound, outbound = (
-        topic_audits.offset_audit(read_table(spark, data_dir, table)).select(F.lit(topic).alias("topic"), "*")
-        for topic, table in (("input", "sale_messages"), ("output", "forecast_messages"))
-    )
-    return inbound.unionByName(outbound)
+
+    def audit(topic: str, table: str) -> DataFrame:
+        findings = topic_audits.offset_audit(read_table(spark, data_dir, table))
+        return findings.select(F.lit(topic).alias("topic"), "*")
+
+    return audit("input", "sale_messages").unionByName(audit("output", "forecast_messages"))
 
 
 def payload_field_profile(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -107,7 +109,8 @@ def forecast_latency(spark: SparkSession, data_dir: str) -> DataFrame:
     return topic_audits.forecast_latency(messaged_sales(spark, data_dir), forecasts)
 
 
-def _with_fields(published: DataFrame, schema: str, names: tuple[str, ...], *first: Column) -> DataFrame:
+def _with_fields(published: DataFrame, schema: str, names: tuple[str, ...]) -> DataFrame:
     """Each message's text next to the values that a plain JSON reader finds in it."""
-    parsed = published.select(*first, F.col("payload").cast("string"), F.from_json(F.col("payload").cast("string"), schema).alias("fields"))
-    return parsed.select("*", *(F.col("fields")[name].alias(name) for name in names)).drop("fields")
+    text = F.col("payload").cast("string")
+    parsed = published.withColumns({"payload": text, "fields": F.from_json(text, schema)})
+    return parsed.select(*published.columns, "fields.*").toDF(*published.columns, *names)

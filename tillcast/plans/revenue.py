@@ -29,7 +29,7 @@ def revenue_daily(spark: SparkSession, data_dir: str, zone: str = "+07:00") -> D
 
 
 def merge_daily_totals(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store the archive's daily totals and merge the input topic in; twice, to no further effect."""
+    """Store the archive's daily totals and merge in the input topic, which is offered twice."""
     totals = DailyTotals(spark, Workspace(spark, "daily-totals").path("table"))
     totals.load_archive(read_table(spark, data_dir, "salon_receipts"))
     arrivals = read_table(spark, data_dir, "sale_messages")
@@ -55,7 +55,8 @@ def revenue_as_known(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def region_revenue_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Monthly revenue per salon, per region and for the chain."""
-    return revenue.region_rollup(archived_sales(spark, data_dir), read_table(spark, data_dir, "salons"))
+    salons = read_table(spark, data_dir, "salons")
+    return revenue.region_rollup(archived_sales(spark, data_dir), salons)
 
 
 def top_salons_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -85,7 +86,7 @@ def amount_drift(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def nowcast_open_days(spark: SparkSession, data_dir: str) -> DataFrame:
     """The likely final revenue of the last eight days, whose sales are still arriving."""
-    return lateness.nowcast(archived_sales(spark, data_dir), RUN_DATE, mature_through=LAST_MONTH_CASE)
+    return lateness.nowcast(archived_sales(spark, data_dir), RUN_DATE, LAST_MONTH_CASE)
 
 
 def late_restatements(spark: SparkSession, data_dir: str) -> DataFrame:

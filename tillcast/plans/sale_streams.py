@@ -6,85 +6,91 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillcast.batch.daily_totals import daily_table
 from tillcast.functions.times import DAY
-from tillcast.operators import sketches
 from tillcast.operators.history import FORECAST_KEY
 from tillcast.operators.lateness import USUAL_DELAY_DAYS
-from tillcast.operators.messages import SALE_FIELDS, decode_sales, read_sales
-from tillcast.operators.sales import sale_totals
-from tillcast.plans.inputs import INSTALMENTS, Workspace, in_arrival_order, stored_topic
+from tillcast.operators.messages import SALE_FIELDS
+from tillcast.operators.sketches import hot_salons
+from tillcast.plans.inputs import (
+    INSTALMENTS,
+    Workspace,
+    in_arrival_order,
+    run_to_table,
+    stored_topic,
+)
 from tillcast.sources.batch_log import BatchLog
 from tillcast.sources.tables import read_table
 from tillcast.sources.topics import POSITION
 from tillcast.streaming import alerts, totals
 from tillcast.streaming.ingest import start_ingest
 from tillcast.streaming.replay import Replay, even_cuts, play
-from tillcast.streaming.runner import start_changelog
 
-# Halfway between the 2% of traffic that must be reported and the 1% that must not.
-HOT_SHARE = 0.015
+_TOPIC = "sale_messages"
 
 
 def stream_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Land the topic in a typed sales table, with bad messages quarantined."""
     work = Workspace(spark, "ingest")
-    source = stored_topic(data_dir, "sale_messages")
+    source = stored_topic(data_dir, _TOPIC)
     play(start_ingest(spark, source, work.path("sales"), work.path("quarantine"), work.run()))
-    return BatchLog(spark, work.path("sales")).read().select(*POSITION, "broker_time", *SALE_FIELDS, "sale_date")
+    sales = BatchLog(spark, work.path("sales")).read()
+    return sales.select(*POSITION, "broker_time", *SALE_FIELDS, "sale_date")
 
 
 def stream_running_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """The totals that each of three equally long batches emits: cumulative, for touched keys."""
-    messages = read_table(spark, data_dir, "sale_messages")
+    messages = read_table(spark, data_dir, _TOPIC)
     replay = Replay(messages, "broker_time", even_cuts(messages, "broker_time", INSTALMENTS))
-    log = _changelog(sale_totals(decode_sales(replay.topic.follow(spark))), replay)
-    return log.read().select("batch_id", *FORECAST_KEY, "sale_count", "total")
+    changes = BatchLog(spark, run_to_table(spark, totals.start_running_totals, replay))
+    return changes.read().select("batch_id", *FORECAST_KEY, "sale_count", "total")
 
 
 def stream_late_data(spark: SparkSession, data_dir: str) -> DataFrame:
     """The final totals when the newest messages come first: with no limit, none is too late."""
-    replay = in_arrival_order(spark, data_dir, "sale_messages", newest_first=True)
-    return _changelog(sale_totals(decode_sales(replay.topic.follow(spark))), replay).latest(FORECAST_KEY)
+    replay = in_arrival_order(spark, data_dir, _TOPIC, newest_first=True)
+    changes = BatchLog(spark, run_to_table(spark, totals.start_running_totals, replay))
+    return changes.latest(FORECAST_KEY)
 
 
-def stream_closed_days(spark: SparkSession, data_dir: str, limit: timedelta = USUAL_DELAY_DAYS * DAY) -> DataFrame:
+def stream_closed_days(
+    spark: SparkSession, data_dir: str, limit: timedelta = USUAL_DELAY_DAYS * DAY
+) -> DataFrame:
     """Daily totals with a limit on lateness, and whether each day has closed."""
     work = Workspace(spark, "closed-days")
     table, set_aside, lateness = work.path("totals"), work.path("set_aside"), totals.Lateness(limit)
-    replay = in_arrival_order(spark, data_dir, "sale_messages")
-    play(totals.start_closed_days(spark, replay.topic, table, set_aside, work.run(), lateness), replay)
+    replay = in_arrival_order(spark, data_dir, _TOPIC)
+    job = totals.start_closed_days(spark, replay.topic, table, set_aside, work.run(), lateness)
+    play(job, replay)
     return totals.read_closed_days(spark, table, set_aside, lateness)
 
 
 def stream_deduplicated_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily totals in which a resent sale counts once."""
-    work = Workspace(spark, "deduplicated")
-    source = stored_topic(data_dir, "sale_messages")
-    play(totals.start_deduplicated_totals(spark, source, work.path("totals"), work.run()))
-    return daily_table(spark, work.path("totals")).read().withColumnRenamed("revenue", "total")
+    table = run_to_table(spark, totals.start_deduplicated_totals, stored_topic(data_dir, _TOPIC))
+    return daily_table(spark, table).read().withColumnRenamed("revenue", "total")
 
 
 def stream_sliding_week(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each salon's revenue over every span of seven days."""
-    sales = read_sales(stored_topic(data_dir, "sale_messages").follow(spark))
-    return _changelog(totals.sliding_weeks(sales)).latest(["id_salon", "span_start", "span_end"])
+    table = run_to_table(spark, totals.start_sliding_weeks, stored_topic(data_dir, _TOPIC))
+    return BatchLog(spark, table).latest(["id_salon", "span_start", "span_end"])
 
 
 def stream_month_run_rate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each salon's calendar month, projected from its sales so far."""
-    sales = read_sales(stored_topic(data_dir, "sale_messages").follow(spark))
-    return _changelog(totals.month_run_rates(sales)).latest(["id_salon", "month_start"])
+    table = run_to_table(spark, totals.start_run_rates, stored_topic(data_dir, _TOPIC))
+    return BatchLog(spark, table).latest(["id_salon", "month_start"])
 
 
 def approx_hot_salons(spark: SparkSession, data_dir: str) -> DataFrame:
     """The salons that dominate each week's traffic, found in a fixed amount of memory."""
-    messages = decode_sales(stored_topic(data_dir, "sale_messages").follow(spark))
-    return sketches.hot_salons(_changelog(sketches.weekly_traffic(messages, HOT_SHARE)).latest(["week_start"]))
+    table = run_to_table(spark, totals.start_hot_salons, stored_topic(data_dir, _TOPIC))
+    return hot_salons(BatchLog(spark, table).latest(["week_start"]))
 
 
 def stream_silent_salons(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every time that a salon sent nothing for over two days."""
     work = Workspace(spark, "silences")
-    replay = in_arrival_order(spark, data_dir, "sale_messages")
+    replay = in_arrival_order(spark, data_dir, _TOPIC)
     play(alerts.start_silence_alerts(spark, replay.topic, work.path("alerts"), work.run()), replay)
     return alerts.read_silences(spark, work.path("alerts"), work.run())
 
@@ -92,15 +98,9 @@ def stream_silent_salons(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_unanswered_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     """The sales for which no forecast was published within ten minutes."""
     work = Workspace(spark, "unanswered")
-    sales = in_arrival_order(spark, data_dir, "sale_messages")
+    table = work.path("alerts")
+    sales = in_arrival_order(spark, data_dir, _TOPIC)
     forecasts = in_arrival_order(spark, data_dir, "forecast_messages")
-    job = alerts.start_unanswered_alerts(spark, sales.topic, forecasts.topic, work.path("alerts"), work.run())
+    job = alerts.start_unanswered_alerts(spark, sales.topic, forecasts.topic, table, work.run())
     play(job, sales, forecasts)
-    return alerts.read_unanswered(spark, work.path("alerts"), work.run(), topics_ended=True)
-
-
-def _changelog(rows: DataFrame, *replays: Replay) -> BatchLog:
-    """Run a streaming aggregation to the end of its input, and return the log of its changes."""
-    work = Workspace(rows.sparkSession, "changelog")
-    play(start_changelog(rows, work.path("changes"), work.run()), *replays)
-    return BatchLog(rows.sparkSession, work.path("changes"))
+    return alerts.read_unanswered(spark, table, work.run(), topics_ended=True)

@@ -33,4 +33,5 @@ def _steps_of(text: str) -> dict[str, str]:
 
 
 def _stems(folder) -> list[str]:
-    return sorted(item.name.removesuffix(".sql") for item in folder.iterdir() if item.name.endswith(".sql"))
+    found = (item.name for item in folder.iterdir())
+    return sorted(name.removesuffix(".sql") for name in found if name.endswith(".sql"))

@@ -9,10 +9,6 @@ SELECT msg_partition, msg_offset, broker_time, doc IS NOT NULL AS is_object,
             THEN (doc ->> 'revenue_week')::DOUBLE END AS revenue_week
 FROM (
     SELECT *, CASE WHEN json_valid(text) THEN CASE WHEN json_type(text) = 'OBJECT' THEN text END END AS doc
-    FROM (
-        SELECT msg_partition, msg_offset, make_timestamp(epoch_us(broker_time)) AS broker_time,
-               decode(payload, 'replace') AS text
-        FROM forecast_messages
-    )
-    WHERE trim(text, E' \t\r\n') <> ''
+    FROM message_texts
+    WHERE topic = 'output' AND trim(text, E' \t\r\n') <> ''
 )

@@ -1,8 +1,5 @@
 -- Every sale message, with its payload as `doc` if that is one JSON object.
 SELECT *, coalesce(trim(text, E' \t\r\n') = '', true) AS blank,
        CASE WHEN json_valid(text) THEN CASE WHEN json_type(text) = 'OBJECT' THEN text END END AS doc
-FROM (
-    SELECT msg_partition, msg_offset, make_timestamp(epoch_us(broker_time)) AS broker_time, payload,
-           decode(payload, 'replace') AS text
-    FROM sale_messages
-)
+FROM message_texts
+WHERE topic = 'input'

@@ -45,7 +45,10 @@ def publish(
     if refused:
         log.error(
             "%s: %d messages are null or over %d bytes and were not published, such as %r",
-            label, refused, max_bytes, example,
+            label,
+            refused,
+            max_bytes,
+            example,
         )
     log.info("%s: published %d messages to %s", label, sent or 0, topic)
     return sent or 0

@@ -28,6 +28,8 @@ Start = Literal["earliest", "latest"] | Mapping[int, int]
 
 # A folder topic's offsets hold the batch number above the 33 bits that count a task's rows.
 _ROWS_PER_TASK = 1 << 33
+
+BATCH_BYTES_SETTING = "spark.tillcast.batchBytes"
 _BATCH_BYTES_PER_CORE = 128 << 20
 
 
@@ -74,7 +76,7 @@ class KafkaTopic:
         records = messages.select(
             _key_of(messages).alias("key"), F.col("payload").cast("binary").alias("value")
         )
-        records.write.format("kafka").options(**self._options(topic=self.name)).mode("append").save()
+        records.write.save(format="kafka", mode="append", **self._options(topic=self.name))
 
     def _load(self, reader, start: Start) -> DataFrame:
         offsets = start if isinstance(start, str) else json.dumps({self.name: dict(start)})
@@ -156,8 +158,9 @@ def open_topic(address: str) -> Topic:
 
 
 def batch_bytes(spark: SparkSession) -> int:
-    """How much input one micro-batch should take: about one full task for every core."""
-    return _BATCH_BYTES_PER_CORE * spark.sparkContext.defaultParallelism
+    """How much of a folder one micro-batch takes: by default a full task for every core."""
+    default = _BATCH_BYTES_PER_CORE * spark.sparkContext.defaultParallelism
+    return int(spark.conf.get(BATCH_BYTES_SETTING, str(default)))
 
 
 def follow_parquet(

@@ -10,6 +10,7 @@ from pyspark.sql.types import StructType
 
 from tillcast.sources import files
 from tillcast.sources.batch_log import BatchId, check_owner, discard
+from tillcast.sources.scratch import cached
 
 _PART = "part"
 
@@ -108,13 +109,10 @@ class VersionedTable:
         if not base.folders:
             self.replace(combine(changes), base=base, notes=notes)
             return
-        changes = combine(changes).persist()
-        try:
-            touched = self.partitions_of(changes)
-            merged = combine(self._read(base, touched).unionByName(changes))
+        with cached(combine(changes)) as reduced:
+            touched = self.partitions_of(reduced)
+            merged = combine(self._read(base, touched).unionByName(reduced))
             self.replace(merged, touched, base=base, notes=notes)
-        finally:
-            changes.unpersist()
 
     def partitions_of(self, rows: DataFrame) -> list[str]:
         """The names of the partitions that ``rows`` fall in."""
@@ -125,6 +123,10 @@ class VersionedTable:
         check_owner(self.spark, self.path, batch)
         return self.current().notes.get("batch", -1) >= batch.number
 
+    def replace_batch(self, rows: DataFrame, batch: BatchId, **notes: object) -> None:
+        """Replace the whole table, and record that it now includes ``batch``."""
+        self.replace(rows, notes={"batch": batch.number, **notes})
+
     def merge_batch(
         self, changes: DataFrame, combine: Callable[[DataFrame], DataFrame], batch: BatchId
     ) -> None:

@@ -2,11 +2,9 @@
 
 Per-key state functions and stream-stream joins give all of a salon's messages to one task. These
 jobs keep their memory in a small stored table instead and handle each batch with aggregations
-and joins, which Spark can split. Alerts are written before the memory moves on, so a batch that
-is repeated finds the same memory and writes nothing twice. Topics must be read in broker order.
+and joins, which Spark can split. Topics must be read in the order of their broker times.
 """
 
-from collections.abc import Callable
 from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -18,9 +16,13 @@ from tillcast.operators.messages import SALE_FIELDS, decode_forecasts, decode_sa
 from tillcast.operators.ordering import with_previous
 from tillcast.operators.topic_audits import ANSWER_KEY, without_answer
 from tillcast.sources.batch_log import BatchId, BatchLog
+from tillcast.sources.scratch import cached
 from tillcast.sources.topics import ARRIVAL, POSITION, Topic
 from tillcast.sources.versioned_table import VersionedTable
-from tillcast.streaming.runner import Run, cached, follow, start_job
+from tillcast.streaming.memory import memory_of, start_job_with_memory
+from tillcast.streaming.runner import Run, follow
+
+_UNANSWERED_COLUMNS = (*POSITION, "broker_time", *SALE_FIELDS)
 
 
 def start_jump_alerts(
@@ -28,12 +30,12 @@ def start_jump_alerts(
 ) -> StreamingQuery:
     """Alert when a salon's monthly forecast is over ``factor`` times its last, or as far below.
 
-    Forecasts that aren't positive are ignored, and so are repeated deliveries.
+    Forecasts that aren't positive are ignored, and so are repeated deliveries. The memory holds
+    each salon's last forecast.
     """
-    month, before = F.col("revenue_month"), F.col("previous.revenue_month")
     forecasts = (
         read_forecasts(follow(spark, source, run), complete_only=True)
-        .where(month > 0)
+        .where(F.col("revenue_month") > 0)
         .select("id_salon", *ARRIVAL, "revenue_month")
     )
 
@@ -43,23 +45,13 @@ def start_jump_alerts(
         unseen = F.col("reached").isNull() | (F.struct(*ARRIVAL) > F.col("reached"))
         fresh = new.distinct().join(reached, "id_salon", "left").where(unseen).drop("reached")
         with cached(fresh.unionByName(remembered)) as timeline:
-            jumps = (
-                with_previous(timeline, keys=["id_salon"], order=ARRIVAL, carry=["revenue_month"])
-                .where((month > before * factor) | (month * factor < before))
-                .select(
-                    *POSITION,
-                    "broker_time",
-                    "id_salon",
-                    month,
-                    before.alias("previous_month"),
-                    (month / before).alias("change_factor"),
-                )
+            BatchLog(spark, alerts).append(_jumps(timeline, factor), batch)
+            last = F.max(F.struct(*ARRIVAL, "revenue_month")).alias("last")
+            memory.replace_batch(
+                timeline.groupBy("id_salon").agg(last).select("id_salon", "last.*"), batch
             )
-            BatchLog(spark, alerts).append(jumps, batch)
-            last = timeline.groupBy("id_salon").agg(F.max(F.struct(*ARRIVAL, month)).alias("last"))
-            memory.replace(last.select("id_salon", "last.*"), notes={"batch": batch.number})
 
-    return _start_with_memory(forecasts, step, run)
+    return start_job_with_memory(forecasts, step, run)
 
 
 def start_silence_alerts(
@@ -67,41 +59,34 @@ def start_silence_alerts(
 ) -> StreamingQuery:
     """Alert when a salon has sent nothing for over ``limit``, and again when it resumes.
 
-    Time is the topic's own: the latest broker time of any message, usable or not.
+    Time is the topic's own: the latest broker time of any message, usable or not. The memory
+    holds when each salon was last heard from.
     """
     signs = decode_sales(follow(spark, source, run)).select("id_salon", "broker_time")
 
     def step(new: DataFrame, memory: VersionedTable, batch: BatchId) -> None:
         # No silence fits inside a slot of the limit's length, so only its two ends matter.
-        spells = (
-            new.groupBy("id_salon", bucket_number("broker_time", limit).alias("slot"))
-            .agg(F.min("broker_time").alias("first"), F.max("broker_time").alias("last"))
-            .drop("slot")
+        spells = new.groupBy("id_salon", bucket_number("broker_time", limit).alias("slot")).agg(
+            F.min("broker_time").alias("first"), F.max("broker_time").alias("last")
         )
         with cached(spells):
             last_clock = memory.current().notes.get("clock")
             clock = _later(last_clock, spells.agg(F.unix_micros(F.max("last"))).first()[0])
-            remembered = memory.read_or_empty("id_salon STRING, last TIMESTAMP")
-            timeline = remembered.unionByName(spells.dropna(subset="id_salon"), allowMissingColumns=True)
-            in_order = Window.partitionBy("id_salon").orderBy(F.asc_nulls_first("first"))
-            pauses = timeline.select(
-                "id_salon",
-                F.max("last").over(in_order).alias("silent_from"),
-                F.lead("first").over(in_order).alias("resumed_at"),
+            timeline = memory.read_or_empty("id_salon STRING, last TIMESTAMP").unionByName(
+                spells.dropna(subset="id_salon"), allowMissingColumns=True
             )
-            reported = micros_between("silent_from", _time(last_clock)) > micros(limit)
-            still_open = F.col("resumed_at").isNull() & F.coalesce(reported, F.lit(False))
-            too_long = _silence(_time(clock)) > micros(limit)
-            BatchLog(spark, alerts).append(pauses.where(too_long & ~still_open), batch)
-            last_seen = timeline.groupBy("id_salon").agg(F.max("last").alias("last"))
-            memory.replace(last_seen, notes={"batch": batch.number, "clock": clock})
+            too_long = _silence(clock) > micros(limit)
+            reported = F.col("resumed_at").isNull() & _is_past("silent_from", last_clock, limit)
+            BatchLog(spark, alerts).append(_pauses(timeline).where(too_long & ~reported), batch)
+            last_heard = timeline.groupBy("id_salon").agg(F.max("last").alias("last"))
+            memory.replace_batch(last_heard, batch, clock=clock)
 
-    return _start_with_memory(signs, step, run)
+    return start_job_with_memory(signs, step, run)
 
 
 def read_silences(spark: SparkSession, alerts: str, run: Run) -> DataFrame:
     """One row per silence and its length in hours, so far if the salon hasn't resumed."""
-    clock = _time(_memory(spark, run).current().notes.get("clock"))
+    clock = memory_of(spark, run).current().notes.get("clock")
     silences = BatchLog(spark, alerts).latest(["id_salon", "silent_from"])
     return silences.withColumn("silent_hours", _silence(clock) / micros(HOUR))
 
@@ -117,13 +102,12 @@ def start_unanswered_alerts(
 ) -> StreamingQuery:
     """Alert once for each sale that no forecast for its salon and day follows within ``wait``.
 
-    Either topic may run ahead. A sale is judged when the output topic has passed its deadline,
-    and a forecast is forgotten when the input topic has passed it, each with a margin of
+    Either topic may run ahead. A sale waits in the memory until the output topic has passed its
+    deadline, and a forecast until the input topic has passed it, each with a margin of
     ``disorder`` for partitions that lag.
     """
     asked = decode_sales(sales.follow(spark)).select(
-        *ARRIVAL,
-        *SALE_FIELDS,
+        *_UNANSWERED_COLUMNS,
         F.when(F.col("reason").isNull(), day_label("create_date")).alias("date_predict"),
         F.lit(True).alias("is_sale"),
     )
@@ -135,46 +119,68 @@ def start_unanswered_alerts(
         with cached(new):
             notes = memory.current().notes
             latest = dict(new.groupBy("is_sale").agg(F.unix_micros(F.max("broker_time"))).collect())
-            clocks = {
-                "sale_clock": _later(notes.get("sale_clock"), latest.get(True)),
-                "forecast_clock": _later(notes.get("forecast_clock"), latest.get(False)),
-            }
-            known = memory.read_or_empty(new.schema).unionByName(new.dropna(subset=list(ANSWER_KEY)))
+            sale_clock = _later(notes.get("sale_clock"), latest.get(True))
+            forecast_clock = _later(notes.get("forecast_clock"), latest.get(False))
+
+            remembered = memory.read_or_empty(new.schema)
+            known = new.dropna(subset=list(ANSWER_KEY)).unionByName(remembered)
             published = known.where(~F.col("is_sale"))
-            overdue = _is_past(_time(clocks["forecast_clock"]), wait + disorder)
+            still_useful = published.where(~_is_past("broker_time", sale_clock, disorder))
+            overdue = _is_past("broker_time", forecast_clock, wait + disorder)
             with cached(without_answer(known.where("is_sale"), published, wait)) as unanswered:
-                BatchLog(spark, alerts).append(unanswered.where(overdue).select(*_UNANSWERED), batch)
-                still_useful = published.where(~_is_past(_time(clocks["sale_clock"]), disorder))
+                due = unanswered.where(overdue).select(*_UNANSWERED_COLUMNS)
+                BatchLog(spark, alerts).append(due, batch)
                 waiting = unanswered.where(~overdue).unionByName(still_useful)
-                memory.replace(waiting, notes={"batch": batch.number, **clocks})
-
-    return _start_with_memory(asked.unionByName(answers, allowMissingColumns=True), step, run)
-
+                memory.replace_batch(
+                    waiting, batch, sale_clock=sale_clock, forecast_clock=forecast_clock
+                )
 
-_UNANSWERED = (*POSITION, "broker_time", *SALE_FIELDS)
+    return start_job_with_memory(asked.unionByName(answers, allowMissingColumns=True), step, run)
 
 
-def read_unanswered(spark: SparkSession, alerts: str, run: Run, topics_ended: bool = False) -> DataFrame:
+def read_unanswered(
+    spark: SparkSession, alerts: str, run: Run, topics_ended: bool = False
+) -> DataFrame:
     """The sales alerted on so far. If the topics have ended, those still waiting count too."""
-    alerted = BatchLog(spark, alerts).read().select(*_UNANSWERED)
+    alerted = BatchLog(spark, alerts).read().select(*_UNANSWERED_COLUMNS)
     if not topics_ended:
         return alerted
-    return alerted.union(_memory(spark, run).read().where("is_sale").select(*_UNANSWERED))
+    return alerted.union(memory_of(spark, run).read().where("is_sale").select(*alerted.columns))
 
 
-def _memory(spark: SparkSession, run: Run) -> VersionedTable:
-    return VersionedTable(spark, f"{run.progress}/memory")
+def _jumps(timeline: DataFrame, factor: float) -> DataFrame:
+    month, before = F.col("revenue_month"), F.col("previous.revenue_month")
+    return (
+        with_previous(timeline, keys=["id_salon"], order=ARRIVAL, carry=["revenue_month"])
+        .where((month > before * factor) | (month * factor < before))
+        .select(
+            *POSITION,
+            "broker_time",
+            "id_salon",
+            month,
+            before.alias("previous_month"),
+            (month / before).alias("change_factor"),
+        )
+    )
 
 
-def _start_with_memory(
-    rows: DataFrame, step: Callable[[DataFrame, VersionedTable, BatchId], None], run: Run
-) -> StreamingQuery:
-    def handle(new: DataFrame, batch: BatchId) -> None:
-        memory = _memory(new.sparkSession, run)
-        if not memory.has_batch(batch):
-            step(new, memory, batch)
+def _pauses(spells: DataFrame) -> DataFrame:
+    """The pause after each spell of activity. A remembered spell has no start, and comes first."""
+    in_order = Window.partitionBy("id_salon").orderBy(F.asc_nulls_first("first"))
+    return spells.select(
+        "id_salon",
+        F.max("last").over(in_order).alias("silent_from"),
+        F.lead("first").over(in_order).alias("resumed_at"),
+    )
+
+
+def _silence(clock: int | None) -> Column:
+    return micros_between("silent_from", F.coalesce("resumed_at", _time(clock)))
+
 
-    return start_job(rows, handle, run)
+def _is_past(time: str, clock: int | None, margin: timedelta) -> Column:
+    """Whether ``clock`` has started and is more than ``margin`` beyond ``time``."""
+    return F.coalesce(micros_between(time, _time(clock)) > micros(margin), F.lit(False))
 
 
 def _later(*clocks: int | None) -> int | None:
@@ -183,12 +189,3 @@ def _later(*clocks: int | None) -> int | None:
 
 def _time(clock: int | None) -> Column:
     return F.timestamp_micros(F.lit(clock).cast("long"))
-
-
-def _silence(now: Column) -> Column:
-    return micros_between("silent_from", F.coalesce("resumed_at", now))
-
-
-def _is_past(clock: Column, margin: timedelta) -> Column:
-    """Whether ``clock`` is known and more than ``margin`` beyond the row's broker time."""
-    return F.coalesce(micros_between("broker_time", clock) > micros(margin), F.lit(False))

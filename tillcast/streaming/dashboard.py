@@ -8,12 +8,14 @@ from tillcast.functions.times import HOUR, bucket_start, utc_month
 from tillcast.operators.history import REVENUES
 from tillcast.operators.messages import read_forecasts
 from tillcast.operators.sales import HORIZONS
-from tillcast.sources.batch_log import BatchId
+from tillcast.sources.batch_log import BatchId, BatchLog
 from tillcast.sources.topics import ARRIVAL, POSITION, Start, Topic
 from tillcast.sources.versioned_table import VersionedTable
-from tillcast.streaming.runner import Run, first_seen, follow, start_changelog, start_job
+from tillcast.streaming.memory import start_job_once_per_record
+from tillcast.streaming.runner import Run, follow, start_job
 
 _DAY_KEY = ("id_salon", "date_predict")
+_FIGURES = ("min", "mean", "max")
 
 
 def start_history(
@@ -28,15 +30,17 @@ def start_history(
     """Append every forecast to the table at ``history``, skipping what is no JSON object.
 
     Superseded forecasts stay. So does a record that was delivered twice, unless
-    ``once_per_record`` is set, which costs a row of state for every record.
+    ``once_per_record`` is set.
     """
     forecasts = read_forecasts(follow(spark, source, run, start))
-    return start_changelog(first_seen(forecasts) if once_per_record else forecasts, history, run)
+    launch = start_job_once_per_record if once_per_record else start_job
+    return launch(forecasts, BatchLog(spark, history).append, run)
 
 
 def last_per_day(history: DataFrame) -> DataFrame:
     """The last forecast per salon and day in a history of keyed messages, by their offsets."""
-    return history.groupBy(*_DAY_KEY).agg(*(F.max_by(name, "msg_offset").alias(name) for name in REVENUES))
+    last = (F.max_by(name, "msg_offset").alias(name) for name in REVENUES)
+    return history.groupBy(*_DAY_KEY).agg(*last)
 
 
 def current_forecasts(spark: SparkSession, path: str) -> VersionedTable:
@@ -44,14 +48,16 @@ def current_forecasts(spark: SparkSession, path: str) -> VersionedTable:
     return VersionedTable(spark, path, F.trunc(F.col("date_predict").try_cast("date"), "month"))
 
 
-def start_current_forecasts(spark: SparkSession, source: Topic, table: str, run: Run) -> StreamingQuery:
+def start_current_forecasts(
+    spark: SparkSession, source: Topic, table: str, run: Run
+) -> StreamingQuery:
     """Upsert complete forecasts into a table of the newest one per salon and day.
 
     Newest goes by broker time and position, so the order of reading makes no difference.
     """
-    serving = current_forecasts(spark, table)
 
     def upsert(forecasts: DataFrame, batch: BatchId) -> None:
+        serving = current_forecasts(forecasts.sparkSession, table)
         serving.merge_batch(forecasts, _newest_per_day, batch)
 
     return start_job(read_forecasts(follow(spark, source, run), complete_only=True), upsert, run)
@@ -64,7 +70,6 @@ def chart_points(spark: SparkSession, path: str) -> VersionedTable:
 
 def start_chart(spark: SparkSession, source: Topic, table: str, run: Run) -> StreamingQuery:
     """Keep the count, low, mean and high of both forecasts for every hour of broker time."""
-    points = chart_points(spark, table)
     records = read_forecasts(follow(spark, source, run), complete_only=True).select(
         *POSITION, bucket_start("broker_time", HOUR).alias("hour_start"), *REVENUES
     )
@@ -73,11 +78,12 @@ def start_chart(spark: SparkSession, source: Topic, table: str, run: Run) -> Str
         single_points = new_records.select(
             "hour_start",
             F.lit(1).cast("long").alias("forecast_count"),
-            *(F.col(f"revenue_{h}").alias(f"{h}_{kind}") for h in HORIZONS for kind in ("min", "mean", "max")),
+            *(F.col(f"revenue_{h}").alias(f"{h}_{kind}") for h in HORIZONS for kind in _FIGURES),
         )
+        points = chart_points(new_records.sparkSession, table)
         points.merge_batch(single_points, _pool_points, batch)
 
-    return start_job(first_seen(records), add, run)
+    return start_job_once_per_record(records, add, run)
 
 
 def _newest_per_day(forecasts: DataFrame) -> DataFrame:
@@ -90,7 +96,7 @@ def _pool_points(points: DataFrame) -> DataFrame:
     count = F.col("forecast_count")
     figures = [F.sum(count).alias("forecast_count")]
     for horizon in HORIZONS:
-        low, mean, high = (f"{horizon}_{kind}" for kind in ("min", "mean", "max"))
+        low, mean, high = (f"{horizon}_{kind}" for kind in _FIGURES)
         pooled_mean = F.sum(F.col(mean) * count) / F.sum(count)
         figures += [F.min(low).alias(low), pooled_mean.alias(mean), F.max(high).alias(high)]
     return points.groupBy("hour_start").agg(*figures)

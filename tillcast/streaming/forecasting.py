@@ -16,10 +16,11 @@ from tillcast.operators.messages import accepted, decode_sales, encode_forecasts
 from tillcast.operators.sales import Grain, sale_totals, usable_sales
 from tillcast.sources.batch_log import BatchId, BatchLog
 from tillcast.sources.publishing import publish
+from tillcast.sources.scratch import cached
 from tillcast.sources.tables import SCHEMAS
 from tillcast.sources.topics import Start, Topic
 from tillcast.sources.versioned_table import VersionedTable
-from tillcast.streaming.runner import Run, cached, follow, start_job, start_job_with_set_aside
+from tillcast.streaming.runner import Run, follow, start_job, start_job_with_set_aside
 from tillcast.streaming.totals import Lateness
 
 
@@ -38,6 +39,9 @@ class Outlet:
         if self.history:
             stamped = forecasts.withColumn("written_at", F.current_timestamp())
             forecasts = BatchLog(forecasts.sparkSession, self.history).append(stamped, batch)
+        self.publish(forecasts, batch)
+
+    def publish(self, forecasts: DataFrame, batch: BatchId) -> None:
         publish(encode_forecasts(forecasts), self.topic, batch)
 
     def latest(self, spark: SparkSession) -> DataFrame:
@@ -54,7 +58,7 @@ def start_forecasts(
     *,
     grain: Grain = Grain.INSTANT,
     start: Start = "earliest",
-    skip_unusable: bool = False,
+    strict: bool = False,
     quarantine: str | None = None,
     lateness: Lateness | None = None,
     starting_totals: str | None = None,
@@ -69,7 +73,7 @@ def start_forecasts(
             warns and uses the placeholder.
         grain: Whether to sum by exact timestamp or by UTC day.
         start: Where to begin reading when there is no saved progress.
-        skip_unusable: Leave out messages that hold no usable sale.
+        strict: Leave out messages that hold no usable sale.
         quarantine: Leave them out and append them, with the reason, to the table at this path.
         lateness: Also leave out sales that are too late or too early, and release old sums.
         starting_totals: A table from :func:`store_starting_totals`, at the same grain.
@@ -81,7 +85,7 @@ def start_forecasts(
         decoded = lateness.mark(decoded)
         totals = lateness.totals(accepted(decoded), grain)
     else:
-        totals = sale_totals(accepted(decoded) if skip_unusable or quarantine else decoded, grain)
+        totals = sale_totals(accepted(decoded) if strict or quarantine else decoded, grain)
 
     def forecast(changed: DataFrame, batch: BatchId) -> None:
         if not starting_totals:
@@ -102,7 +106,9 @@ def store_starting_totals(archive: DataFrame, path: str, grain: Grain) -> None:
         table.replace(sale_totals(usable_sales(archive), grain))
 
 
-def start_rollover_forecasts(receipts: DataFrame, releases: str, outlet: Outlet, run: Run) -> StreamingQuery:
+def start_rollover_forecasts(
+    receipts: DataFrame, releases: str, outlet: Outlet, run: Run
+) -> StreamingQuery:
     """Forecast daily sums of streamed ``receipts`` with whichever release is in force.
 
     The release table at ``releases`` is read again for every batch, so a new version takes over

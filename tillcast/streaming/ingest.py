@@ -7,8 +7,9 @@ from pyspark.sql.streaming import StreamingQuery
 from tillcast.functions.times import utc_day
 from tillcast.operators.messages import accepted, decode_sales, rejected
 from tillcast.sources.batch_log import BatchId, BatchLog
+from tillcast.sources.scratch import cached
 from tillcast.sources.topics import Topic
-from tillcast.streaming.runner import Run, cached, follow, start_job
+from tillcast.streaming.runner import Run, follow, start_job
 
 
 def start_ingest(

@@ -7,13 +7,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tillcast.batch.daily_totals import add_days, daily_table
+from tillcast.batch.daily_totals import daily_table
 from tillcast.functions.times import DAY, from_epoch_micros
 from tillcast.models.release_training import Moments, daily_moments
 from tillcast.models.releases import NO_RELEASE, read_releases
-from tillcast.operators.sales import HORIZONS, daily_revenue, usable_sales
+from tillcast.operators.sales import HORIZONS, add_days, daily_revenue, usable_sales, with_outcomes
 from tillcast.sources.batch_log import BatchId, BatchLog
-from tillcast.streaming.runner import Run, cached, start_job
+from tillcast.sources.scratch import cached
+from tillcast.streaming.runner import Run, start_job
 
 
 def start_online_learning(receipts: DataFrame, releases: str, run: Run) -> StreamingQuery:
@@ -30,9 +31,11 @@ def start_online_learning(receipts: DataFrame, releases: str, run: Run) -> Strea
 
     def learn(sales: DataFrame, batch: BatchId) -> None:
         spark = sales.sparkSession
-        with cached(daily_revenue(sales, F.unix_micros(F.max("received_at")).alias("clock"))) as new:
+        totals = daily_table(spark, f"{run.progress}/totals")
+        last_received = F.unix_micros(F.max("received_at")).alias("clock")
+        with cached(daily_revenue(sales, last_received)) as new:
             clocks = dict(new.groupBy("sale_date").agg(F.max("clock")).collect())
-            daily_table(spark, f"{run.progress}/totals").merge_batch(new.drop("clock"), add_days, batch)
+            totals.merge_batch(new.drop("clock"), add_days, batch)
         moments = _refresh_moments(spark, run, clocks)
 
         log = BatchLog(spark, releases)
@@ -45,9 +48,11 @@ def start_online_learning(receipts: DataFrame, releases: str, run: Run) -> Strea
 
         figures = {}
         for horizon in HORIZONS:
-            figures[f"{horizon}_cases"] = F.lit(known.case_count(horizon)).cast("long")
-            figures[f"{horizon}_rmse"] = F.lit(known.rmse(release, horizon)).cast("double")
-            figures[f"{horizon}_rmse_ahead"] = F.lit(unseen.rmse(previous, horizon)).cast("double")
+            figures |= {
+                f"{horizon}_cases": F.lit(known.case_count(horizon)).cast("long"),
+                f"{horizon}_rmse": F.lit(known.rmse(release, horizon)).cast("double"),
+                f"{horizon}_rmse_ahead": F.lit(unseen.rmse(previous, horizon)).cast("double"),
+            }
         log.append(release.as_row(spark).withColumns(figures), batch)
 
     return start_job(usable_sales(receipts), learn, run)
@@ -60,7 +65,7 @@ def _refresh_moments(spark: SparkSession, run: Run, changed_days: Iterable[date]
     reach = HORIZONS["month"]
     stale = {_month(day, -back) for day in changed_days for back in range(reach + 1)}
     needed = {_month(month, ahead) for month in stale for ahead in range(31 + reach)}
-    fresh = daily_moments(totals.read([str(month) for month in needed]))
+    fresh = daily_moments(with_outcomes(totals.read([str(month) for month in needed])))
     moments.replace(fresh.where(moments.partition.isin(*stale)), [str(month) for month in stale])
     return Moments.collect(moments.read())
 

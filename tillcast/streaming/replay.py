@@ -83,7 +83,7 @@ def running(query: StreamingQuery) -> Iterator[StreamingQuery]:
 
 
 def play(query: StreamingQuery, *replays: Replay) -> None:
-    """Release the instalments of ``replays`` in step, a micro-batch at a time, then stop the job."""
+    """Release the instalments of ``replays`` in step, one batch at a time, then stop the job."""
     with running(query):
         for step in zip_longest(*(replay.instalments for replay in replays)):
             for replay, instalment in zip(replays, step, strict=True):

@@ -11,17 +11,21 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tillcast.sources import files
 from tillcast.sources.batch_log import BatchId, BatchLog
+from tillcast.sources.scratch import cached
 from tillcast.sources.topics import Start, Topic
 
 BatchHandler = Callable[[DataFrame, BatchId], None]
 
-# Running sums can outgrow the heap, so state goes to RocksDB, which saves only what changed.
-_STATE_SETTINGS = {
+# What jobs use unless the session says otherwise. Running sums can outgrow the heap, so state
+# goes to RocksDB, which saves only what changed. A batch is cached too briefly to compress it.
+_DEFAULT_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+    "spark.sql.inMemoryColumnarStorage.compressed": "false",
+    "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
 }
 
 
@@ -39,6 +43,10 @@ class Run:
     interval: str | None = None
 
 
+# The shape of most jobs: they read one topic and keep one table at the given path.
+TableJob = Callable[[SparkSession, Topic, str, Run], StreamingQuery]
+
+
 def start_job(rows: DataFrame, handle: BatchHandler, run: Run) -> StreamingQuery:
     """Pass each micro-batch of new or changed ``rows`` to ``handle``.
 
@@ -63,7 +71,9 @@ def start_job(rows: DataFrame, handle: BatchHandler, run: Run) -> StreamingQuery
     elif run.interval:
         writer = writer.trigger(processingTime=run.interval)
 
-    defaults = {**_STATE_SETTINGS, "spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism)}
+    # A stream keeps the settings that it starts with, its number of state partitions for good.
+    cores = str(spark.sparkContext.defaultParallelism)
+    defaults = {**_DEFAULT_SETTINGS, "spark.sql.shuffle.partitions": cores}
     unset = {key: value for key, value in defaults.items() if spark.conf.get(key, None) is None}
     with _settings(spark, unset):
         return writer.start()
@@ -104,31 +114,6 @@ def follow(spark: SparkSession, source: Topic, run: Run, start: Start = "earlies
     return source.follow(spark, saved)
 
 
-def first_seen(stream: DataFrame) -> DataFrame:
-    """Let each distinct row through once, in the batch in which it first appears.
-
-    ``dropDuplicates`` would ship every copy to one task. As an aggregation, copies collapse
-    within each task first. A row is new if all its sightings bear the same batch time.
-    """
-    return (
-        stream.withColumn("batch_time", F.current_timestamp())
-        .groupBy(*stream.columns)
-        .agg((F.min("batch_time") == F.max("batch_time")).alias("is_new"))
-        .where("is_new")
-        .drop("is_new")
-    )
-
-
-@contextmanager
-def cached(rows: DataFrame) -> Iterator[DataFrame]:
-    """Keep a batch while several writes read it, so that it is computed once."""
-    rows.persist()
-    try:
-        yield rows
-    finally:
-        rows.unpersist()
-
-
 @contextmanager
 def _settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
     before = {key: spark.conf.get(key, None) for key in values}

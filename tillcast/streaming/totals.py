@@ -7,13 +7,21 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tillcast.batch.daily_totals import add_days, daily_table
+from tillcast.batch.daily_totals import daily_table
 from tillcast.functions.times import DAY, HOUR, micros, micros_between, utc_day, utc_month
 from tillcast.operators.messages import SALE_FIELDS, accepted, decode_sales, read_sales, rejected
-from tillcast.operators.sales import Grain, daily_revenue, sale_totals
+from tillcast.operators.sales import Grain, add_days, daily_revenue, sale_totals
+from tillcast.operators.sketches import weekly_traffic
 from tillcast.sources.batch_log import BatchId, BatchLog
 from tillcast.sources.topics import Topic
-from tillcast.streaming.runner import Run, first_seen, follow, start_job, start_job_with_set_aside
+from tillcast.streaming.memory import first_seen
+from tillcast.streaming.runner import (
+    Run,
+    follow,
+    start_changelog,
+    start_job,
+    start_job_with_set_aside,
+)
 
 
 @dataclass(frozen=True)
@@ -31,8 +39,9 @@ class Lateness:
     def mark(self, decoded: DataFrame) -> DataFrame:
         """Give decoded sales outside the bounds the ``reason`` ``too_late`` or ``too_early``."""
         delay = micros_between("create_date", "broker_time")
-        verdict = F.when(delay > micros(self.limit), "too_late").when(-delay > micros(self.ahead), "too_early")
-        return decoded.withColumn("reason", F.coalesce("reason", verdict))
+        too_late = F.when(delay > micros(self.limit), "too_late")
+        too_early = F.when(-delay > micros(self.ahead), "too_early")
+        return decoded.withColumn("reason", F.coalesce("reason", too_late, too_early))
 
     def totals(self, sales: DataFrame, grain: Grain, *extra: Column) -> DataFrame:
         """Running totals of marked and accepted sales, releasing keys that can't change any more.
@@ -55,14 +64,18 @@ def start_closed_days(
 ) -> StreamingQuery:
     """Keep daily totals in bounded memory; messages that don't count go to ``set_aside``."""
     decoded = lateness.mark(decode_sales(follow(spark, source, run)))
-    totals = lateness.totals(accepted(decoded), Grain.DAY, F.max("broker_time").alias("broker_time"))
-    return start_job_with_set_aside(totals, BatchLog(spark, table).append, rejected(decoded), set_aside, run)
+    last_arrival = F.max("broker_time").alias("broker_time")
+    totals = lateness.totals(accepted(decoded), Grain.DAY, last_arrival)
+    store = BatchLog(spark, table).append
+    return start_job_with_set_aside(totals, store, rejected(decoded), set_aside, run)
 
 
-def read_closed_days(spark: SparkSession, table: str, set_aside: str, lateness: Lateness) -> DataFrame:
+def read_closed_days(
+    spark: SparkSession, table: str, set_aside: str, lateness: Lateness
+) -> DataFrame:
     """The current daily totals; ``is_final`` once the topic's clock has passed a day's limit."""
     log = BatchLog(spark, table)
-    arrivals = log.read().select("broker_time").union(BatchLog(spark, set_aside).read().select("broker_time"))
+    arrivals = log.read().unionByName(BatchLog(spark, set_aside).read(), allowMissingColumns=True)
     clock = arrivals.agg(F.max("broker_time")).scalar()
     return log.latest(["id_salon", "create_date"]).select(
         "id_salon",
@@ -73,14 +86,42 @@ def read_closed_days(spark: SparkSession, table: str, set_aside: str, lateness:
     )
 
 
-def start_deduplicated_totals(spark: SparkSession, source: Topic, table: str, run: Run) -> StreamingQuery:
-    """Keep a :func:`daily_table` in which sales with the same salon, time and amount count once."""
-    totals = daily_table(spark, table)
+def start_deduplicated_totals(
+    spark: SparkSession, source: Topic, table: str, run: Run
+) -> StreamingQuery:
+    """Keep a ``daily_table`` in which sales with the same salon, time and amount count once."""
 
     def add(new_sales: DataFrame, batch: BatchId) -> None:
+        totals = daily_table(new_sales.sparkSession, table)
         totals.merge_batch(daily_revenue(new_sales), add_days, batch)
 
-    return start_job(first_seen(read_sales(follow(spark, source, run)).select(*SALE_FIELDS)), add, run)
+    sales = read_sales(follow(spark, source, run)).select(*SALE_FIELDS)
+    return start_job(first_seen(sales), add, run)
+
+
+def start_running_totals(
+    spark: SparkSession, source: Topic, table: str, run: Run
+) -> StreamingQuery:
+    """Log the sums per salon and timestamp that the forecast job scores. No message is dropped."""
+    return start_changelog(sale_totals(decode_sales(follow(spark, source, run))), table, run)
+
+
+def start_sliding_weeks(spark: SparkSession, source: Topic, table: str, run: Run) -> StreamingQuery:
+    """Log each salon's figures over every span of seven days, as its sales arrive."""
+    return start_changelog(sliding_weeks(read_sales(follow(spark, source, run))), table, run)
+
+
+def start_run_rates(spark: SparkSession, source: Topic, table: str, run: Run) -> StreamingQuery:
+    """Log each salon's calendar month as projected from its sales so far."""
+    return start_changelog(month_run_rates(read_sales(follow(spark, source, run))), table, run)
+
+
+def start_hot_salons(
+    spark: SparkSession, source: Topic, table: str, run: Run, min_share: float = 0.015
+) -> StreamingQuery:
+    """Log the salons that send ``min_share`` or more of each week's messages, in fixed memory."""
+    traffic = weekly_traffic(decode_sales(follow(spark, source, run)), min_share)
+    return start_changelog(traffic, table, run)
 
 
 def sliding_weeks(sales: DataFrame) -> DataFrame:
