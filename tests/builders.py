@@ -34,7 +34,7 @@ def frame(spark: SparkSession, rows: Iterable[Sequence], ddl: str) -> DataFrame:
     return spark.createDataFrame(arrow_table(rows, SCHEMAS.get(ddl, ddl)))
 
 
-def sales_frame(spark: SparkSession, rows: Iterable[tuple[str, str | datetime, float]]) -> DataFrame:
+def sales_frame(spark: SparkSession, rows: Iterable[tuple]) -> DataFrame:
     """Sales from ``(salon, time, total)``."""
     typed = ((salon, at(time) if isinstance(time, str) else time, n) for salon, time, n in rows)
     return frame(spark, typed, "id_salon STRING, create_date TIMESTAMP, total DOUBLE")

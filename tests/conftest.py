@@ -3,6 +3,8 @@ from pathlib import Path
 
 import pytest
 
+from tests.awkward_tables import write_awkward_tables
+from tillcast.plans.inputs import archived_sales
 from tillcast.session import build_session
 
 
@@ -25,3 +27,26 @@ def spark(tmp_path_factory):
 def data_root() -> Path:
     """The folder that holds the sample tables at the scales sf0.001, sf0.01 and sf0.1."""
     return Path(os.environ["TEST_DATA_DIR"])
+
+
+@pytest.fixture(scope="session")
+def sample_dir(data_root) -> str:
+    return str(data_root / "sf0.01")
+
+
+@pytest.fixture(scope="session")
+def sample_sales(spark, sample_dir):
+    return archived_sales(spark, sample_dir)
+
+
+@pytest.fixture(scope="session")
+def awkward_dir(spark, tmp_path_factory) -> str:
+    """Hand-made tables, each spread over files that all hold rows of every date."""
+    data_dir = tmp_path_factory.mktemp("awkward")
+    write_awkward_tables(data_dir, files=3)
+    return str(data_dir)
+
+
+@pytest.fixture(scope="session")
+def usable_awkward_sales(spark, awkward_dir):
+    return archived_sales(spark, awkward_dir)

@@ -4,7 +4,6 @@ from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
-from tests.awkward_tables import write_awkward_tables
 from tests.compare import assert_matches_sql
 from tillcast.plans import sql
 from tillcast.plans.catalog import QUERIES
@@ -14,25 +13,25 @@ from tillcast.sources.topics import BATCH_BYTES_SETTING
 
 
 @pytest.fixture(scope="module", params=["sample", "awkward"])
-def comparisons(request, spark, data_root, tmp_path_factory):
+def comparisons(request, spark, sample_dir, awkward_dir):
     """Run the comparisons for one set of tables side by side, since each is mostly waiting.
 
-    The awkward tables are spread over files that hold all dates, and streamed a file at a time.
+    The awkward tables are streamed a file at a time, so their rows come in no order at all.
     """
-    data_dir, batch_bytes = data_root / "sf0.01", None
+    data_dir, batch_bytes = sample_dir, None
     if request.param == "awkward":
-        data_dir = tmp_path_factory.mktemp("awkward")
-        write_awkward_tables(data_dir, files=3)
-        batch_bytes = files.size(spark, table_path(str(data_dir), "forecast_messages")) // 2
+        data_dir = awkward_dir
+        batch_bytes = files.size(spark, table_path(data_dir, "forecast_messages")) // 2
 
     def compare(name: str) -> None:
         session = spark.newSession()
         if batch_bytes:
             session.conf.set(BATCH_BYTES_SETTING, batch_bytes)
-        assert_matches_sql(QUERIES[name](session, str(data_dir)), sql.statement(name), data_dir)
+        assert_matches_sql(QUERIES[name](session, data_dir), sql.statement(name), data_dir)
 
-    wanted = [item.callspec.params for item in request.session.items if item.module is request.module]
-    names = [params["name"] for params in wanted if params.get("comparisons") == request.param]
+    items = (item for item in request.session.items if item.module is request.module)
+    selected = (item.callspec.params for item in items)
+    names = [params["name"] for params in selected if params["comparisons"] == request.param]
     with ThreadPoolExecutor(4) as pool:
         yield {name: pool.submit(compare, name) for name in names}
 

@@ -13,6 +13,7 @@ SALE_KEYS = ("Id_salon", "create_date", "total")
 
 UNREADABLE = "_unreadable"
 
+_JSON_STRING = r'"((?:[^"\\]++|\\.)*+)"'
 _READ_OPTIONS = {
     "allowNonNumericNumbers": "true",
     "allowSingleQuotes": "false",
@@ -35,22 +36,25 @@ def is_json_object(payload: Column) -> Column:
     return parse_object(payload, "anything STRING")[UNREADABLE].isNull()
 
 
-def parse_fields(payload: Column) -> Column:
-    """A JSON object's top-level keys and their untyped values; null for any other payload."""
-    return F.from_json(payload.cast("string"), "MAP<STRING, VARIANT>", _READ_OPTIONS)
+def field_kinds(payload: Column) -> Column:
+    """A JSON object's top-level keys, each once, with the JSON type of its value.
 
+    The result is an array of ``field_name`` and ``value_kind``, or null for any other payload.
+    """
+    # Read as text, the string "1" and the number 1 would look alike, so strings get a mark first.
+    marked = F.regexp_replace(payload.cast("string"), _JSON_STRING, '"~$1"')
+    parsed = F.from_json(marked, "MAP<STRING, STRING>", _READ_OPTIONS)
 
-def value_kind(value: Column) -> Column:
-    """The JSON type of one value from :func:`parse_fields`."""
-    kind = F.schema_of_variant(value)
-    return (
-        F.when(value.isNull() | F.is_variant_null(value), "null")
-        .when(kind == "STRING", "string")
-        .when(kind == "BOOLEAN", "boolean")
-        .when(kind.startswith("ARRAY"), "array")
-        .when(kind.startswith("OBJECT"), "object")
-        .otherwise("number")
-    )
+    def kinds(fields: Column) -> Column:
+        return F.transform(
+            F.array_distinct(F.map_keys(fields)),
+            lambda key: F.struct(
+                F.substr(key, F.lit(2)).alias("field_name"), _kind(fields[key]).alias("value_kind")
+            ),
+        )
+
+    # Going through a one-element array binds the parsed map, so that it is parsed only once.
+    return F.transform(F.array(parsed), kinds)[0]
 
 
 def salon_id(number: Column) -> Column:
@@ -85,6 +89,17 @@ def forecast_key(id_salon: Column, create_date: Column) -> Column:
     return _json_object(Id_salon=id_salon, epoch_micros=F.unix_micros(create_date))
 
 
+def _kind(marked_value: Column) -> Column:
+    return (
+        F.when(marked_value.isNull(), "null")
+        .when(marked_value.startswith("~"), "string")
+        .when(marked_value.startswith("["), "array")
+        .when(marked_value.startswith("{"), "object")
+        .when(marked_value.isin("true", "false"), "boolean")
+        .otherwise("number")
+    )
+
+
 def _json_object(**fields: Column) -> Column:
     record = F.struct(*(value.alias(name) for name, value in fields.items()))
     return F.to_json(record, {"ignoreNullFields": "false"})

@@ -86,13 +86,9 @@ def resent_messages(messages: DataFrame, within: timedelta = timedelta(minutes=1
 
 def field_profile(messages: DataFrame) -> DataFrame:
     """Every top-level key and JSON type in sale messages, with when and how often it was sent."""
-    fields = messages.select("broker_time", wire.parse_fields(F.col("payload")).alias("fields"))
     return (
-        fields.withColumn("field_name", F.explode(F.array_distinct(F.map_keys("fields"))))
-        .groupBy(
-            "field_name",
-            wire.value_kind(F.col("fields")[F.col("field_name")]).alias("value_kind"),
-        )
+        messages.select("broker_time", F.inline(wire.field_kinds(F.col("payload"))))
+        .groupBy("field_name", "value_kind")
         .agg(
             F.col("field_name").isin(*wire.SALE_KEYS).alias("declared"),
             F.count("*").alias("message_count"),

@@ -17,7 +17,11 @@ def names() -> list[str]:
 
 def statement(name: str) -> str:
     """The complete statement for the query ``name``."""
-    body = (_FOLDER / f"{name}.sql").read_text()
+    return with_shared_steps((_FOLDER / f"{name}.sql").read_text())
+
+
+def with_shared_steps(body: str) -> str:
+    """``body`` with the shared steps that it reads put in front."""
     steps = ",\n".join(f"{step} AS (\n{text})" for step, text in _steps_of(body).items())
     return f"WITH {steps}\nSELECT * FROM (\n{body})" if steps else body
 

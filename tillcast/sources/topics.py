@@ -10,8 +10,9 @@ from dataclasses import dataclass, field
 from typing import Literal, Protocol
 from urllib.parse import parse_qsl, urlsplit
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 
 from tillcast.sources import files
 from tillcast.sources.batch_log import BatchId, BatchLog
@@ -58,6 +59,7 @@ class KafkaTopic:
     servers: str
     name: str
     options: Mapping[str, str] = field(default_factory=dict, repr=False)
+    connector: str = "kafka"
 
     def __str__(self) -> str:
         return f"kafka://{self.servers}/{self.name}"
@@ -76,22 +78,20 @@ class KafkaTopic:
         records = messages.select(
             _key_of(messages).alias("key"), F.col("payload").cast("binary").alias("value")
         )
-        records.write.save(format="kafka", mode="append", **self._options(topic=self.name))
+        records.write.save(format=self.connector, mode="append", **self._options(topic=self.name))
 
-    def _load(self, reader, start: Start) -> DataFrame:
+    def read_options(self, start: Start) -> dict[str, str]:
+        """The connector's options for reading. Offsets must be given for every partition."""
         offsets = start if isinstance(start, str) else json.dumps({self.name: dict(start)})
-        options = self._options(subscribe=self.name, startingOffsets=offsets)
-        return (
-            reader.format("kafka")
-            .options(**options)
-            .load()
-            .select(
-                F.col("partition").cast("long").alias("msg_partition"),
-                F.col("offset").alias("msg_offset"),
-                F.col("timestamp").alias("broker_time"),
-                F.col("key").alias("message_key"),
-                F.col("value").alias("payload"),
-            )
+        return self._options(subscribe=self.name, startingOffsets=offsets)
+
+    def _load(self, reader: DataFrameReader | DataStreamReader, start: Start) -> DataFrame:
+        return reader.load(format=self.connector, **self.read_options(start)).select(
+            F.col("partition").cast("long").alias("msg_partition"),
+            F.col("offset").alias("msg_offset"),
+            F.col("timestamp").alias("broker_time"),
+            F.col("key").alias("message_key"),
+            F.col("value").alias("payload"),
         )
 
     def _options(self, **own: str) -> dict[str, str]:
