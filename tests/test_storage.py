@@ -71,6 +71,13 @@ def test_a_merge_rewrites_only_its_partitions_and_counts_once(spark, tmp_path):
     assert {name for name in before if table.current().folders[name] != before[name]} == {"2"}
 
 
+def test_every_version_is_found(spark, tmp_path):
+    table = VersionedTable(spark, str(tmp_path))
+    for number in range(9):
+        assert table.current().number == number - 1
+        table.replace(spark.range(1))
+
+
 def test_a_failed_change_leaves_the_table_as_it_was(spark, tmp_path):
     table = VersionedTable(spark, str(tmp_path))
     table.replace(frame(spark, [(1, 1)], PAIRS))

@@ -66,6 +66,22 @@ def test_the_revenue_model_ignores_later_sales(spark, usable_awkward_sales, tmp_
     assert all(month >= 0 for _, _, month in scored[0])
 
 
+@pytest.mark.parametrize("day", ["2025-01-10", "2025-03-20"])
+def test_one_absurd_amount_long_ago_barely_moves_the_models(spark, sample_sales, tmp_path, day):
+    sales = sample_sales.drop("received_at")
+    spiked = sales.union(sales_frame(spark, [(s, day, 9e15) for s in ("salon_001", "rare")]))
+    sums = sales_frame(spark, [("salon_001", "2025-05-01", 9e15), ("rare", "2025-05-01", 1.0)])
+    model = salon_models.train_levels(spiked, TRAIN_THROUGH, str(tmp_path / "levels"))
+    assert model.score(sums).agg(F.max("revenue_month")).first()[0] < 1e10
+
+    daily = daily_revenue(spiked)
+    may = weekly.weekly_features(daily).where(F.month("sale_date") == 5)
+    forecast = weekly.tune(daily, TRAIN_THROUGH).forecast()
+    errors = (F.sum(F.abs(F.col("actual_week") - f)) for f in (forecast, F.col("benchmark_week")))
+    own, benchmark = may.agg(*errors).first()
+    assert own <= benchmark
+
+
 def test_fitted_multipliers_load_as_a_model(spark, tmp_path):
     table, path = str(tmp_path / "factors"), str(tmp_path / "model.pkl")
     salon_models.fit_multipliers(steady_receipts(spark, 60), date(2025, 1, 20)).write.parquet(table)

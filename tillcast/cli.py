@@ -84,6 +84,7 @@ def build_parser() -> argparse.ArgumentParser:
 
     sub = _streaming(add("forecast", _forecast, "input_topic", "output_topic"), start=True)
     sub.add_argument("--model", default="model/model.pkl", help="model file (default: %(default)s)")
+    sub.add_argument("--require-model", action="store_true", help="fail rather than fall back")
     sub.add_argument("--grain", type=Grain, choices=list(Grain), default=Grain.INSTANT)
     sub.add_argument("--history", help="table that keeps every forecast with its sum and batch")
     sub.add_argument("--quarantine", help="table for unusable messages, which then touch no sum")
@@ -122,6 +123,7 @@ def build_parser() -> argparse.ArgumentParser:
     sub.add_argument("data_dir")
     _printing(add("read-topic", _read_topic, "topic"))
     _printing(add("read-table", _read_table, "table"))
+    add("unused-folders", _unused_folders, "table")
     return parser
 
 
@@ -136,7 +138,7 @@ def _forecast(spark: SparkSession, options: Namespace) -> StreamingQuery:
         options.input_topic,
         forecasting.Outlet(options.output_topic, options.history),
         _run(options),
-        options.model,
+        load_model(spark, options.model) if options.require_model else options.model,
         grain=options.grain,
         start=options.start,
         quarantine=options.quarantine,
@@ -254,6 +256,12 @@ def _read_table(spark: SparkSession, options: Namespace) -> DataFrame:
     return versioned.read() if versioned.exists() else spark.read.parquet(options.table)
 
 
+def _unused_folders(spark: SparkSession, options: Namespace) -> None:
+    """Name the folders that a versioned table no longer reads, for a retention job."""
+    for folder in VersionedTable(spark, options.table).unused_folders():
+        print(folder)
+
+
 def _streaming(sub: argparse.ArgumentParser, start: bool = False) -> argparse.ArgumentParser:
     sub.add_argument("--progress", required=True, help="folder for the job's progress and state")
     sub.add_argument("--catch-up", action="store_true", help="stop once the backlog is read")

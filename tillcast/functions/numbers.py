@@ -48,6 +48,11 @@ def not_negative(value: Column) -> Column:
     return F.when(value < 0, 0.0).otherwise(value)
 
 
+def clip(value: Column, low: Column | float, high: Column | float) -> Column:
+    """``value`` limited to the range from ``low`` to ``high``. Null stays null."""
+    return F.when(value < low, low).when(value > high, high).otherwise(value)
+
+
 def floor_div(value: Column, divisor: int) -> Column:
     """Exact integer division that rounds towards minus infinity."""
     return F.call_function("div", value - F.pmod(value, divisor), F.lit(divisor))

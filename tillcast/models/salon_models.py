@@ -11,20 +11,18 @@ from datetime import date
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillcast.functions.numbers import (
-    SMALLEST_AMOUNT,
-    not_negative,
-    or_zero,
-    per_amount,
-    sum_where,
-)
+from tillcast.functions.numbers import SMALLEST_AMOUNT, clip, not_negative, or_zero, per_amount
 from tillcast.functions.times import DAY
 from tillcast.models.basic import MID_RANGE, Model, Multipliers
 from tillcast.operators.evaluation import cases
 from tillcast.operators.sales import HORIZONS, daily_revenue, dated
 from tillcast.sources.scratch import materialize
 
-# A salon's first few days say little, so its level is spread over at least this many.
+# A day counts for at most this many times the salon's median day.
+SPIKE_FACTOR = 8
+# A salon's first few days say little: its median needs this many, and its level is spread over
+# at least that many.
+_MIN_MEDIAN_DAYS = 7
 _MIN_LEVEL_DAYS = 14
 
 
@@ -49,26 +47,25 @@ class SalonMultipliers(Model):
 class SalonLevels(Model):
     """Projects a blend of the salon's usual day and the day being scored over each horizon.
 
-    ``day_weights`` is the scored day's part in the blend. ``unseen`` covers salons without a level.
+    ``day_weights`` is the scored day's part in the blend; a spike counts only up to the salon's
+    ceiling. A salon that isn't in the table is taken to make the chain's ``typical_day``.
     """
 
     table: str
     day_weights: Mapping[str, float]
-    unseen: Multipliers
+    typical_day: float
 
     def score(self, totals: DataFrame) -> DataFrame:
         levels = totals.sparkSession.read.parquet(self.table)
-        level, total = F.col("level"), F.col("total")
+        level = F.coalesce("level", F.lit(self.typical_day))
+        ceiling = F.coalesce("ceiling", F.lit(SPIKE_FACTOR * self.typical_day))
+        surprise = clip(F.col("total"), -ceiling, ceiling) - level
         forecasts = {
-            f"revenue_{h}": not_negative(
-                F.coalesce(
-                    days * (level + self.day_weights[h] * (total - level)),
-                    total * self.unseen.factor(h),
-                )
-            )
+            f"revenue_{h}": not_negative(days * (level + self.day_weights[h] * surprise))
             for h, days in HORIZONS.items()
         }
-        return totals.join(levels, "id_salon", "left").withColumns(forecasts).drop("level")
+        scored = totals.join(levels, "id_salon", "left").withColumns(forecasts)
+        return scored.drop("level", "ceiling")
 
 
 def fit_multipliers(sales: DataFrame, through: date, min_cases: int = 14) -> DataFrame:
@@ -99,30 +96,43 @@ def train_levels(
 ) -> SalonLevels:
     """Train on the sales dated up to ``through``, writing the salons' levels to ``table``.
 
-    The chain-wide settings are fitted in a rehearsal: levels are taken as of 60 days earlier and
-    used on the 30 days after that, whose outcomes are all known by ``through``.
+    The day weights are fitted in a rehearsal: levels are taken as of 60 days earlier and used on
+    the 30 days after that, whose outcomes are all known by ``through``.
     """
-    daily = materialize(daily_revenue(dated(sales, last=through)))
+    raw = materialize(daily_revenue(dated(sales, last=through)))
+    typical_day = raw.agg(F.percentile_approx(F.abs("revenue"), 0.5)).first()[0] or 0.0
+    daily = _cap_spikes(raw, typical_day)
     _levels(daily, through, half_life_days).write.parquet(table)
 
     month = HORIZONS["month"] * DAY
-    rehearsal = cases(daily.where(F.col("sale_date") > through - 2 * month), through - month).join(
-        _levels(daily, through - 2 * month, half_life_days), "id_salon", "left"
+    start = through - 2 * month
+    rehearsal = cases(daily.where(F.col("sale_date") > start), through - month).join(
+        _levels(daily, start, half_life_days), "id_salon"
     )
     level, total = F.col("level"), F.col("total")
     # Variance grows with a salon's size, so dividing by the level keeps big salons from ruling.
     surprise = per_amount(total - level, level)
-    figures = []
-    for horizon, days in HORIZONS.items():
-        actual = F.col(f"actual_{horizon}")
-        followed = F.sum(surprise * (actual / days - level))
-        weight = F.try_divide(followed, F.sum(surprise * (total - level)))
-        factor = per_amount(sum_where(level.isNull(), actual), sum_where(level.isNull(), total))
-        figures.append(or_zero(weight).alias(f"{horizon}_weight"))
-        figures.append(F.coalesce(factor, MID_RANGE.factor(horizon)).alias(horizon))
-    fit = rehearsal.agg(*figures).first()
-    day_weights = {h: min(max(fit[f"{h}_weight"], 0.0), 1.0) for h in HORIZONS}
-    return SalonLevels(table, day_weights, Multipliers(fit["month"], fit["week"]))
+    weights = (
+        F.try_divide(
+            F.sum(surprise * (F.col(f"actual_{horizon}") / days - level)),
+            F.sum(surprise * (total - level)),
+        )
+        for horizon, days in HORIZONS.items()
+    )
+    fitted = rehearsal.agg(*(clip(or_zero(weight), 0.0, 1.0) for weight in weights)).first()
+    return SalonLevels(table, dict(zip(HORIZONS, fitted, strict=True)), typical_day)
+
+
+def _cap_spikes(daily: DataFrame, typical_day: float) -> DataFrame:
+    """Limit each day to its salon's ``ceiling``, so that one till error can't set a level."""
+    salon = Window.partitionBy("id_salon")
+    own_median = F.when(
+        F.count("*").over(salon) >= _MIN_MEDIAN_DAYS, F.median(F.abs("revenue")).over(salon)
+    )
+    ceiling = F.col("ceiling")
+    return daily.withColumn(
+        "ceiling", SPIKE_FACTOR * F.coalesce(own_median, F.lit(typical_day))
+    ).withColumn("revenue", clip(F.col("revenue"), -ceiling, ceiling))
 
 
 def _levels(daily: DataFrame, as_of: date, half_life_days: float) -> DataFrame:
@@ -131,8 +141,9 @@ def _levels(daily: DataFrame, as_of: date, half_life_days: float) -> DataFrame:
     age = F.datediff(F.lit(as_of), "sale_date")
     days = F.greatest(F.max(age) + 1, F.lit(_MIN_LEVEL_DAYS))
     weight_of_all_days = (1 - F.pow(fade, days)) / (1 - fade)
+    level = F.sum(F.col("revenue") * F.pow(fade, age)) / weight_of_all_days
     return (
         daily.where(F.col("sale_date") <= as_of)
         .groupBy("id_salon")
-        .agg((F.sum(F.col("revenue") * F.pow(fade, age)) / weight_of_all_days).alias("level"))
+        .agg(level.alias("level"), F.max("ceiling").alias("ceiling"))
     )

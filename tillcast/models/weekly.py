@@ -10,7 +10,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
-from tillcast.functions.numbers import add_all, not_negative, per_amount
+from tillcast.functions.numbers import SMALLEST_AMOUNT, add_all, clip, not_negative
 from tillcast.functions.times import DAY
 from tillcast.operators.sales import (
     HORIZONS,
@@ -28,10 +28,15 @@ WEEK = HORIZONS["week"] * DAY
 _SPANS = (7, 28, 56, 91)
 # With this many sales in four weeks, a salon is halfway between "small" and "large".
 _HALFWAY_SALES = 200
+# Averages further apart than this factor point to a spike or a break rather than to noise.
+_MAX_DISAGREEMENT = 2
+# In fitting, a week counts as at most this many times the four-week average.
+_MAX_OUTCOME = 4
 
 # Every candidate starts from the four-week average and corrects it by the features listed.
-# `gap_N` is how far the N-day average is from it; `small_gap_N` fades that out for busy salons,
-# whose four weeks hold little noise.
+# `gap_28` makes up for the weeks that a young salon lacks, and the other gaps are how far the
+# N-day average lies from the result. `small_gap_N` fades that out for busy salons, whose four
+# weeks hold little noise.
 CANDIDATES = {
     "four_weeks": (),
     "longer_memory": ("gap_28", "gap_56"),
@@ -73,7 +78,8 @@ def weekly_features(daily: DataFrame) -> DataFrame:
         for span in _SPANS
     }
     smallness = _HALFWAY_SALES / (_HALFWAY_SALES + sum_over_days(-27, 0, "sale_count"))
-    gaps = {f"gap_{span}": F.col(f"average_{span}") - F.col("benchmark_week") for span in _SPANS}
+    gaps = {f"gap_{span}": _gap(F.col(f"average_{span}"), F.col("average_28")) for span in _SPANS}
+    gaps["gap_28"] = F.col("average_28") - F.col("benchmark_week")
     features = gaps | {f"small_{name}": gap * F.col("smallness") for name, gap in gaps.items()}
     return (
         with_outcomes(daily)
@@ -114,13 +120,27 @@ def tune(daily: DataFrame, through: date, folds: int = 3, fold_days: int = 14) -
     return WeeklyModel(best, _fit(best, moments, last_case).weights, errors)
 
 
+def _gap(average: Column, anchor: Column) -> Column:
+    comparable = average.between(anchor / _MAX_DISAGREEMENT, anchor * _MAX_DISAGREEMENT)
+    return F.when(comparable, average - anchor).otherwise(0.0)
+
+
 def _daily_moments(examples: DataFrame) -> list[Row]:
-    """Per calendar day: the weighted products of the features with each other and the target."""
-    columns = [*map(F.col, _FEATURES), F.col("actual_week") - F.col("benchmark_week")]
-    # Variance grows with a salon's size, so rows are weighted by the inverse of its revenue.
-    weighted = [per_amount(column, F.col("benchmark_week")) for column in columns[:-1]]
-    rows = (F.array(*(F.sum(left * right) for right in columns)) for left in weighted)
-    return examples.groupBy("sale_date").agg(F.array(*rows).alias("products")).collect()
+    """Per calendar day: the products of the features with each other and with the target.
+
+    All are taken relative to the four-week average, so no single salon or spike sways the fit.
+    """
+    benchmark = F.col("benchmark_week")
+    relative = examples.where(benchmark >= SMALLEST_AMOUNT).select(
+        "sale_date",
+        *((F.col(name) / benchmark).alias(name) for name in _FEATURES),
+        (clip(F.col("actual_week") / benchmark, 0, _MAX_OUTCOME) - 1).alias("target"),
+    )
+    rows = (
+        F.array(*(F.sum(F.col(left) * F.col(right)) for right in (*_FEATURES, "target")))
+        for left in _FEATURES
+    )
+    return relative.groupBy("sale_date").agg(F.array(*rows).alias("products")).collect()
 
 
 def _fit(name: str, moments: Sequence[Row], through: date) -> WeeklyModel:
@@ -128,7 +148,7 @@ def _fit(name: str, moments: Sequence[Row], through: date) -> WeeklyModel:
     products = np.zeros((len(_FEATURES), len(_FEATURES) + 1))
     for row in sorted(moments):
         if row.sale_date <= through:
-            products += np.nan_to_num(np.array(row.products, dtype=float))
+            products += row.products
     used = [_FEATURES.index(feature) for feature in CANDIDATES[name]]
     weights = np.linalg.lstsq(products[np.ix_(used, used)], products[used, -1], rcond=1e-8)[0]
     return WeeklyModel(name, dict(zip(CANDIDATES[name], weights.tolist(), strict=True)))

@@ -1,6 +1,7 @@
 """A Parquet table that can be changed safely where no transactional table format is installed."""
 
 import json
+from bisect import bisect_left
 from collections.abc import Callable, Collection, Mapping
 from dataclasses import asdict, dataclass, field
 
@@ -41,11 +42,18 @@ class VersionedTable:
     partition: Column | None = None
 
     def current(self) -> Version:
-        names = files.children(self.spark, f"{self.path}/versions")
-        if not names:
+        """The newest version. A stream adds one per batch, so it is searched for, not listed."""
+
+        def is_missing(number: int) -> bool:
+            return not files.exists(self.spark, self._version_file(number))
+
+        beyond = 0
+        while not is_missing(beyond):
+            beyond = 2 * beyond + 1
+        count = bisect_left(range(beyond), True, key=is_missing)
+        if not count:
             return Version()
-        content = files.read_bytes(self.spark, f"{self.path}/versions/{names[-1]}")
-        return Version(**json.loads(content))
+        return Version(**json.loads(files.read_bytes(self.spark, self._version_file(count - 1))))
 
     def exists(self) -> bool:
         return self.current().schema is not None
@@ -90,8 +98,8 @@ class VersionedTable:
             folders=kept | written,
             notes={**base.notes, **(notes or {})},
         )
-        name = f"{self.path}/versions/{version.number:012d}.json"
-        files.create_file(self.spark, name, json.dumps(asdict(version)).encode())
+        content = json.dumps(asdict(version)).encode()
+        files.create_file(self.spark, self._version_file(version.number), content)
 
     def merge(
         self,
@@ -142,6 +150,9 @@ class VersionedTable:
         names = files.children(self.spark, f"{self.path}/data")
         return [f"{self.path}/data/{name}" for name in names if name not in used]
 
+    def _version_file(self, number: int) -> str:
+        return f"{self.path}/versions/{number}.json"
+
     def _label(self) -> Column:
         if self.partition is None:
             return F.lit("all")
@@ -162,8 +173,5 @@ class VersionedTable:
 
 
 def _no_rows(spark: SparkSession, schema: StructType | str) -> DataFrame:
-    return spark.range(0).select(F.lit(None).cast(_as_struct(schema)).alias("row")).select("row.*")
-
-
-def _as_struct(schema: StructType | str) -> StructType:
-    return StructType.fromDDL(schema) if isinstance(schema, str) else schema.toNullable()
+    fields = StructType.fromDDL(schema) if isinstance(schema, str) else schema.toNullable()
+    return spark.range(0).select(*(F.lit(None).cast(f.dataType).alias(f.name) for f in fields))

@@ -39,8 +39,9 @@ def start_online_learning(receipts: DataFrame, releases: str, run: Run) -> Strea
         moments = _refresh_moments(spark, run, clocks)
 
         log = BatchLog(spark, releases)
-        earlier = [number for number in log.batch_numbers() if number < batch.number]
-        previous = read_releases(log.read_batch(earlier[-1]))[0] if earlier else NO_RELEASE
+        previous = NO_RELEASE
+        if batch.number:
+            [previous] = read_releases(log.read_batch(batch.number - 1))
         now = max([previous.released_at, *map(from_epoch_micros, clocks.values())])
         known = moments.known(through=now.date() - DAY)
         unseen = moments.known(through=now.date() - DAY, after=previous.released_at.date() - DAY)
