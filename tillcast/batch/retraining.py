@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillcast.functions.times import utc_day, utc_month
-from tillcast.models.release_training import TRIAL_SCHEMA, retrain
+from tillcast.models.release_training import MIN_HISTORY, TRIAL_SCHEMA, retrain
 from tillcast.operators.sales import add_days, usable_sales
 from tillcast.sources.scratch import materialize
 
@@ -27,10 +27,14 @@ def retrain_monthly(receipts: DataFrame, registry: str, lookback_months: int = 6
         )
         .agg(F.count("*").alias("sale_count"), F.sum("total").alias("revenue"))
     )
+    first_days = dict(parts.groupBy("known_from").agg(F.min("sale_date")).collect())
     trials = []
-    for (run_date,) in sorted(parts.select("known_from").distinct().collect()):
+    for run_date in sorted(first_days):
+        if run_date - min(first_days.values()) < MIN_HISTORY:
+            continue
         recent = F.col("sale_date") >= F.add_months(F.lit(run_date), -lookback_months)
         known = parts.where((F.col("known_from") <= run_date) & recent).drop("known_from")
-        if trial := retrain(add_days(known), registry, run_date):
+        # These rows are daily already, so one shuffle by salon serves both sums and outcomes.
+        if trial := retrain(add_days(known.repartition("id_salon")), registry, run_date):
             trials.append(asdict(trial))
     return receipts.sparkSession.createDataFrame(pa.Table.from_pylist(trials, TRIAL_SCHEMA))

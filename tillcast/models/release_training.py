@@ -23,6 +23,10 @@ from tillcast.sources.tables import SCHEMAS
 
 log = logging.getLogger(__name__)
 
+TEST_DAYS = 14
+# A trial needs a training day and its month, then the test days and theirs.
+MIN_HISTORY = (1 + HORIZONS["month"] + TEST_DAYS + HORIZONS["month"]) * DAY
+
 
 def daily_moments(days: DataFrame) -> DataFrame:
     """Per ``sale_date`` and ``horizon``: weighted sums of the day's revenue x and its outcome y.
@@ -57,7 +61,7 @@ class Moments:
         rows = moments.withColumns(
             {"weekday": F.weekday("sale_date"), "outcome_end": F.date_add("sale_date", length)}
         )
-        return cls(rows.toPandas().sort_values(["sale_date", "horizon"]))
+        return cls(rows.toArrow().to_pandas().sort_values(["sale_date", "horizon"]))
 
     def known(self, through: date, after: date = date.min) -> "Moments":
         """The part whose outcomes ended after the day ``after`` and by the day ``through``."""
@@ -140,19 +144,17 @@ TRIAL_SCHEMA = pa.schema(
 )
 
 
-def retrain(
-    known_daily: DataFrame, registry: str, run_date: date, test_days: int = 14
-) -> Trial | None:
+def retrain(known_daily: DataFrame, registry: str, run_date: date) -> Trial | None:
     """Fit a candidate at the start of ``run_date``, and add it to ``registry`` if it is better.
 
-    ``known_daily`` is the daily frame of the sales received by then. The last ``test_days`` days
+    ``known_daily`` is the daily frame of the sales received by then. The last ``TEST_DAYS`` days
     with a complete outcome are held out, and training only uses outcomes that ended before them.
     To be promoted, the candidate must have the lower error on both horizons. Returns None if
     there is too little history to train or to test on.
     """
     spark = known_daily.sparkSession
     last_test_day = run_date - (HORIZONS["month"] + 1) * DAY
-    last_training_day = last_test_day - test_days * DAY
+    last_training_day = last_test_day - TEST_DAYS * DAY
     is_held_out = F.col("sale_date") > last_training_day
     examples = materialize(cases(known_daily.where(F.col("sale_date") < run_date), last_test_day))
     moments = Moments.collect(daily_moments(examples.where(~is_held_out))).known(last_training_day)

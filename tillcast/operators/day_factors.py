@@ -27,7 +27,7 @@ def day_factors(
     fitted in memory; with more, every pass is a Spark job over the spans.
     """
     days = sales.select("id_salon", F.unix_date(utc_day("create_date")).alias("day"))
-    per_day = days.groupBy("day").count().toPandas()
+    per_day = days.groupBy("day").count().toArrow().to_pandas()
     first_day = int(per_day["day"].min()) if len(per_day) else 0
     sale_counts = np.bincount(per_day["day"].to_numpy(int) - first_day, per_day["count"].to_numpy())
     spans = materialize(
@@ -78,7 +78,7 @@ def _daily_summer(
         return rises - np.bincount(part["end"].to_numpy(int), weights, day_count + 1)
 
     if spans.count() <= max_collected:
-        collected = spans.toPandas()
+        collected = spans.toArrow().to_pandas()
         return lambda value: np.cumsum(steps(collected, value))[:day_count]
 
     def on_cluster(value: SpanValue) -> np.ndarray:

@@ -5,6 +5,7 @@ A history has ``batch_id``, ``written_at``, ``id_salon``, ``create_date``, ``dat
 views first pick the latest row, by an aggregate that each task can apply before the shuffle.
 """
 
+from collections.abc import Sequence
 from datetime import datetime
 
 from pyspark.sql import Column, DataFrame, Window
@@ -22,7 +23,7 @@ _RECENCY = ("batch_id", "create_date", *REVENUES)
 
 def keyed_forecasts(history: DataFrame) -> DataFrame:
     """The rows that name a salon and a time."""
-    return history.dropna(subset=list(FORECAST_KEY))
+    return history.where(F.col("id_salon").isNotNull() & F.col("create_date").isNotNull())
 
 
 def usable_forecasts(history: DataFrame) -> DataFrame:
@@ -132,14 +133,16 @@ def batch_counts(history: DataFrame) -> DataFrame:
     )
 
 
-def forecast_series(history: DataFrame) -> DataFrame:
-    """Both forecasts against arrival ``position``, for one chart of all salons."""
-    points = history.select(
-        "batch_id", *FORECAST_KEY, *(finite_or_null(F.col(name)).alias(name) for name in REVENUES)
-    )
-    return with_position(points, points.columns).select(
-        "position", "batch_id", "id_salon", *REVENUES
-    )
+def forecast_series(
+    history: DataFrame, arrival: Sequence[str] = ("batch_id", *FORECAST_KEY)
+) -> DataFrame:
+    """Both forecasts against their ``position`` in the order of ``arrival``, for one chart.
+
+    For a history read from the output topic, pass the broker time, partition and offset.
+    """
+    revenues = (finite_or_null(F.col(name)).alias(name) for name in REVENUES)
+    points = history.select(*arrival, *revenues)
+    return with_position(points, points.columns).select("position", *points.columns)
 
 
 def compact(history: DataFrame, keep_revisions_from: datetime) -> DataFrame:

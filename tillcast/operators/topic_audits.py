@@ -162,16 +162,16 @@ def without_answer(sales: DataFrame, forecasts: DataFrame, wait: timedelta) -> D
     own_slot = F.col("slot") == slot
     nearby = (
         forecasts.withColumn("slot", F.explode(F.array(slot, slot - 1)))
-        .groupBy(F.struct(*ANSWER_KEY, "slot").alias("slot_key"))
+        .groupBy("slot", F.col("id_salon").alias("salon"), F.col("date_predict").alias("day"))
         .agg(
             F.max(F.when(own_slot, time)).alias("last_in_slot"),
             F.min(F.when(~own_slot, time)).alias("first_in_next"),
         )
     )
-    same_slot = F.struct(*ANSWER_KEY, slot.alias("slot")) == F.col("slot_key")
+    same_key = (F.col("id_salon") == F.col("salon")) & (F.col("date_predict") == F.col("day"))
     answered_here = F.col("last_in_slot") >= time
     answered_next = micros_between(time, "first_in_next") <= micros(wait)
-    return sales.join(nearby, same_slot & (answered_here | answered_next), "left_anti")
+    return sales.join(nearby, own_slot & same_key & (answered_here | answered_next), "left_anti")
 
 
 def _join_runs(runs: DataFrame, *keys: str) -> DataFrame:

@@ -61,7 +61,7 @@ def stream_forecast_restart(
 
     def run_job(through: Outlet, instalments: list[int]) -> None:
         job = start_forecasts(spark, replay.topic, through, work.run(), MID_RANGE, strict=True)
-        play(job, replay.only(instalments))
+        play(job, replay, order=instalments)
 
     try:
         run_job(_FailingOutlet(outlet.topic, outlet.history, fails_in=len(early) - 1), early)

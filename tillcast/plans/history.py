@@ -29,7 +29,7 @@ def latest_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def forecast_series(spark: SparkSession, data_dir: str) -> DataFrame:
     """The dashboard's chart: both forecasts against arrival position."""
-    return history.forecast_series(_log(spark, data_dir))
+    return history.forecast_series(_log(spark, data_dir)).drop("create_date")
 
 
 def forecast_as_of(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -46,9 +46,11 @@ def stream_running_totals(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_late_data(spark: SparkSession, data_dir: str) -> DataFrame:
     """The final totals when the newest messages come first: with no limit, none is too late."""
-    replay = in_arrival_order(spark, data_dir, _TOPIC, newest_first=True)
-    changes = BatchLog(spark, run_to_table(spark, totals.start_running_totals, replay))
-    return changes.latest(FORECAST_KEY)
+    work = Workspace(spark, "late-data")
+    replay = in_arrival_order(spark, data_dir, _TOPIC)
+    job = totals.start_running_totals(spark, replay.topic, work.path("totals"), work.run())
+    play(job, replay, order=replay.instalments[::-1])
+    return BatchLog(spark, work.path("totals")).latest(FORECAST_KEY)
 
 
 def stream_closed_days(
@@ -100,7 +102,7 @@ def stream_unanswered_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     work = Workspace(spark, "unanswered")
     table = work.path("alerts")
     sales = in_arrival_order(spark, data_dir, _TOPIC)
-    forecasts = in_arrival_order(spark, data_dir, "forecast_messages")
+    forecasts = Replay(read_table(spark, data_dir, "forecast_messages"), "broker_time", sales.cuts)
     job = alerts.start_unanswered_alerts(spark, sales.topic, forecasts.topic, table, work.run())
     play(job, sales, forecasts)
     return alerts.read_unanswered(spark, table, work.run(), topics_ended=True)

@@ -10,6 +10,7 @@ from dataclasses import dataclass, field
 from typing import Literal, Protocol
 from urllib.parse import parse_qsl, urlsplit
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
@@ -122,11 +123,13 @@ class FolderTopic:
         start = self.fix_start(spark, start)
         if start == "earliest" or not start:
             return messages
-        first_offsets = F.create_map(
-            *(F.lit(number).cast("long") for pair in start.items() for number in pair)
+        # One row per topic partition.
+        firsts = spark.createDataFrame(pa.table({"part": [*start], "first": [*start.values()]}))
+        return (
+            messages.join(F.broadcast(firsts), F.col("msg_partition") == F.col("part"), "left")
+            .where(F.col("first").isNull() | (F.col("msg_offset") >= F.col("first")))
+            .select(*messages.columns)
         )
-        first = F.try_element_at(first_offsets, F.col("msg_partition"))
-        return messages.where(first.isNull() | (F.col("msg_offset") >= first))
 
     def fix_start(self, spark: SparkSession, start: Start) -> Start:
         if start != "latest":

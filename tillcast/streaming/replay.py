@@ -2,15 +2,13 @@
 
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
-from copy import copy
 from datetime import datetime
-from itertools import zip_longest
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tillcast.functions.times import epoch_micros, from_epoch_micros
+from tillcast.functions.times import from_epoch_micros, instant
 from tillcast.sources import files
 from tillcast.sources.scratch import scratch_folder
 from tillcast.sources.topics import FolderTopic, follow_parquet
@@ -28,29 +26,26 @@ def even_cuts(rows: DataFrame, time: str, instalments: int) -> list[datetime]:
 class Replay:
     """A table cut into instalments by time, which appear one by one in a folder that jobs follow.
 
-    The table is rewritten once, in parallel. Releasing an instalment is a rename, so a job sees
-    all its files at once and takes them as one micro-batch.
+    Instalment ``n`` holds the rows before ``cuts[n]`` that no earlier one holds. The table is
+    rewritten once, in parallel. Releasing an instalment is a rename, so a job sees all its files
+    at once and takes them as one micro-batch.
     """
 
-    def __init__(
-        self, rows: DataFrame, time: str, cuts: Sequence[datetime], newest_first: bool = False
-    ) -> None:
+    def __init__(self, rows: DataFrame, time: str, cuts: Sequence[datetime]) -> None:
+        self.cuts = list(cuts)
         self._spark = rows.sparkSession
         self._schema = rows.schema.toDDL()
         folder = scratch_folder(self._spark, "replay")
         self._waiting, self._live = f"{folder}/waiting", f"{folder}/live"
-        files.make_folder(self._spark, self._live)
-
-        moment = F.unix_micros(time)
-        number = F.lit(0)
-        if cuts:
-            later = (F.when(moment < epoch_micros(cut), n) for n, cut in enumerate(cuts))
-            number = F.coalesce(*later, F.lit(len(cuts)))
-        rows.withColumn("instalment", number).write.partitionBy("instalment").parquet(self._waiting)
+
+        before_cut = (F.when(F.col(time) < instant(cut), n) for n, cut in enumerate(cuts))
+        numbered = rows.withColumn("instalment", F.coalesce(*before_cut, F.lit(len(cuts))))
+        numbered.write.partitionBy("instalment").parquet(self._waiting)
         if not files.children(self._spark, self._waiting):
+            # An empty table still gives the job one batch, in which it creates its tables.
             rows.write.parquet(f"{self._waiting}/instalment=0")
         names = files.children(self._spark, self._waiting)
-        self.instalments = sorted((int(name.split("=")[1]) for name in names), reverse=newest_first)
+        self.instalments = sorted(int(name.removeprefix("instalment=")) for name in names)
 
     @property
     def topic(self) -> FolderTopic:
@@ -61,15 +56,12 @@ class Replay:
         """The released rows as a stream with the table's own columns."""
         return follow_parquet(self._spark, self._live, self._schema, split_backlog=False)
 
-    def only(self, instalments: Sequence[int]) -> "Replay":
-        """The same replay, limited to some of its instalments."""
-        part = copy(self)
-        part.instalments = list(instalments)
-        return part
-
     def release(self, instalment: int) -> None:
-        name = f"instalment={instalment}"
-        files.rename(self._spark, f"{self._waiting}/{name}", f"{self._live}/{name}")
+        """Make an instalment visible, unless no row falls in it."""
+        if instalment in self.instalments:
+            name = f"instalment={instalment}"
+            files.make_folder(self._spark, self._live)
+            files.rename(self._spark, f"{self._waiting}/{name}", f"{self._live}/{name}")
 
 
 @contextmanager
@@ -82,11 +74,12 @@ def running(query: StreamingQuery) -> Iterator[StreamingQuery]:
         query.stop()
 
 
-def play(query: StreamingQuery, *replays: Replay) -> None:
-    """Release the instalments of ``replays`` in step, one batch at a time, then stop the job."""
+def play(query: StreamingQuery, *replays: Replay, order: Sequence[int] | None = None) -> None:
+    """Release instalments one batch at a time, by default all from the oldest on; then stop."""
+    if order is None:
+        order = sorted({number for replay in replays for number in replay.instalments})
     with running(query):
-        for step in zip_longest(*(replay.instalments for replay in replays)):
-            for replay, instalment in zip(replays, step, strict=True):
-                if instalment is not None:
-                    replay.release(instalment)
+        for instalment in order:
+            for replay in replays:
+                replay.release(instalment)
             query.processAllAvailable()
