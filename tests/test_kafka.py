@@ -9,18 +9,23 @@ from pyspark.sql.datasource import (
     DataSource,
     DataSourceReader,
     DataSourceWriter,
+    SimpleDataSourceStreamReader,
     WriterCommitMessage,
 )
 
-from tests.builders import at, frame
+from tests.builders import at, frame, sale
 from tests.compare import rows_of
 from tillcast.batch.sending import publish_history
+from tillcast.models.basic import MID_RANGE
 from tillcast.sources.topics import FolderTopic, KafkaTopic, open_topic
+from tillcast.streaming.forecasting import Outlet, start_forecasts
+from tillcast.streaming.replay import play
+from tillcast.streaming.runner import Run
 
 
-@pytest.fixture
+@pytest.fixture(scope="module")
 def session(spark):
-    """A session with a connector that echoes its options, and writes records to a file."""
+    """The session, with a connector that echoes its options, and writes records to a file."""
 
     class Reader(DataSourceReader):
         def __init__(self, options):
@@ -29,6 +34,21 @@ def session(spark):
         def read(self, partition):
             yield b"key", json.dumps(self.options).encode(), 2, 17, datetime(2025, 7, 1, tzinfo=UTC)
 
+    class StreamReader(SimpleDataSourceStreamReader):
+        """Delivers the option ``value`` as the topic's only message."""
+
+        def __init__(self, options):
+            self.record = (None, options["value"].encode(), 0, 0, datetime(2025, 7, 1, tzinfo=UTC))
+
+        def initialOffset(self):
+            return {"offset": 0}
+
+        def read(self, start):
+            return self.readBetweenOffsets(start, None), {"offset": 1}
+
+        def readBetweenOffsets(self, start, end):
+            return iter([self.record][start["offset"] :])
+
     class Writer(DataSourceWriter):
         def __init__(self, options):
             self.options = dict(options)
@@ -50,12 +70,14 @@ def session(spark):
         def reader(self, schema):
             return Reader(self.options)
 
+        def simpleStreamReader(self, schema):
+            return StreamReader(self.options)
+
         def writer(self, schema, overwrite):
             return Writer(self.options)
 
-    session = spark.newSession()
-    session.dataSource.register(Connector)
-    return session
+    spark.dataSource.register(Connector)
+    return spark
 
 
 def test_addresses():
@@ -101,3 +123,13 @@ def test_forecasts_are_written_as_keyed_records(session, tmp_path):
         '{"Id_salon":"a","date_predict":"1970-01-01","revenue_month":2.5,"revenue_week":null}'
     )
     assert record == {}
+
+
+def test_the_forecast_job_runs_from_topic_to_topic(session, tmp_path):
+    message = sale("a", "2025-07-01 09:00:00", 2).decode()
+    source = KafkaTopic("one:9092", "sales", {"value": message}, "stand_in")
+    outlet = Outlet(KafkaTopic("one:9092", "forecasts", {"log": f"{tmp_path}/log"}, "stand_in"))
+    play(start_forecasts(session, source, outlet, Run(f"{tmp_path}/progress"), MID_RANGE))
+
+    _, record = json.loads((tmp_path / "log").read_text())
+    assert list(json.loads(record["value"]).values()) == ["a", "2025-07-01", 50.0, 12.0]

@@ -1,6 +1,7 @@
 """The stored tables under replays, interruptions and competing writers."""
 
 from datetime import date
+from pathlib import Path
 
 import pytest
 from pyspark.errors import PySparkException
@@ -13,7 +14,7 @@ from tillcast.batch.backfill import backfill, forecast_table
 from tillcast.batch.daily_totals import DailyTotals
 from tillcast.models.basic import Multipliers
 from tillcast.sources.batch_log import BatchId, BatchLog
-from tillcast.sources.scratch import scratch_folder
+from tillcast.sources.scratch import scratch_folder, scratch_scope
 from tillcast.sources.versioned_table import VersionedTable
 
 PAIRS = "part_key INT, value BIGINT"
@@ -36,8 +37,15 @@ def fail_to_commit(monkeypatch):
     monkeypatch.setattr("tillcast.sources.files.create_file", refuse)
 
 
-def test_scratch_lies_in_the_shared_folder(spark):
-    assert scratch_folder(spark, "x").startswith(spark.conf.get("spark.checkpoint.dir"))
+def test_scratch_lies_in_the_shared_folder_and_ends_with_its_scope(spark):
+    with scratch_scope():
+        outer = Path(scratch_folder(spark, "outer").path)
+        with scratch_scope():
+            inner = Path(scratch_folder(spark, "inner").path)
+        assert outer.exists() and not inner.exists()
+    lasting = Path(scratch_folder(spark, "lasting").path)
+    assert lasting.exists() and not outer.exists()
+    assert lasting.parent == Path(spark.conf.get("spark.checkpoint.dir"))
 
 
 def test_a_log_takes_each_batch_once_and_whole(spark, tmp_path):

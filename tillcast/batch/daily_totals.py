@@ -9,7 +9,7 @@ from tillcast.operators.ledger import ledger_entries, not_in_ledger
 from tillcast.operators.messages import read_sales
 from tillcast.operators.sales import add_days, daily_revenue, usable_sales
 from tillcast.sources import files
-from tillcast.sources.scratch import materialize
+from tillcast.sources.scratch import materialize, scratch_scope
 from tillcast.sources.versioned_table import VersionedTable
 
 log = logging.getLogger(__name__)
@@ -39,6 +39,7 @@ class DailyTotals:
         none_merged = F.lit(0).cast("long").alias("merged_count")
         self.table.replace(daily_revenue(usable_sales(receipts), none_merged))
 
+    @scratch_scope()
     def merge(self, messages: DataFrame) -> int:
         """Add the usable sales among ``messages`` that are new, and return their number."""
         base = self.table.current()

@@ -9,9 +9,10 @@ from pyspark.sql import functions as F
 from tillcast.functions.times import utc_day, utc_month
 from tillcast.models.release_training import MIN_HISTORY, TRIAL_SCHEMA, retrain
 from tillcast.operators.sales import add_days, usable_sales
-from tillcast.sources.scratch import materialize
+from tillcast.sources.scratch import materialize, scratch_scope
 
 
+@scratch_scope()
 def retrain_monthly(receipts: DataFrame, registry: str, lookback_months: int = 6) -> DataFrame:
     """Retrain after every month in which receipts arrived, and return one row per trial.
 

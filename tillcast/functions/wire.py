@@ -64,7 +64,7 @@ def salon_id(number: Column) -> Column:
 
 def wire_amount(total: Column) -> Column:
     """An amount as it is sent: two decimals, and never in exponent notation."""
-    return total.cast("decimal(18, 2)")
+    return total.try_cast("decimal(18, 2)")
 
 
 def sale_payload(id_salon: Column, create_date: Column, total: Column) -> Column:

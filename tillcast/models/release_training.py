@@ -18,7 +18,7 @@ from tillcast.functions.times import DAY, WEEKDAYS
 from tillcast.models.releases import NO_RELEASE, Release, read_releases, release_in_force
 from tillcast.operators.evaluation import cases, release_errors
 from tillcast.operators.sales import HORIZONS
-from tillcast.sources.scratch import materialize
+from tillcast.sources.scratch import materialize, scratch_scope
 from tillcast.sources.tables import SCHEMAS
 
 log = logging.getLogger(__name__)
@@ -144,6 +144,7 @@ TRIAL_SCHEMA = pa.schema(
 )
 
 
+@scratch_scope()
 def retrain(known_daily: DataFrame, registry: str, run_date: date) -> Trial | None:
     """Fit a candidate at the start of ``run_date``, and add it to ``registry`` if it is better.
 

@@ -16,7 +16,7 @@ from tillcast.functions.times import DAY
 from tillcast.models.basic import MID_RANGE, Model, Multipliers
 from tillcast.operators.evaluation import cases
 from tillcast.operators.sales import HORIZONS, daily_revenue, dated
-from tillcast.sources.scratch import materialize
+from tillcast.sources.scratch import materialize, scratch_scope
 
 # A day counts for at most this many times the salon's median day.
 SPIKE_FACTOR = 8
@@ -91,6 +91,7 @@ def fit_multipliers(sales: DataFrame, through: date, min_cases: int = 14) -> Dat
     )
 
 
+@scratch_scope()
 def train_levels(
     sales: DataFrame, through: date, table: str, half_life_days: float = 30
 ) -> SalonLevels:

@@ -20,7 +20,7 @@ from tillcast.operators.sales import (
     with_outcomes,
 )
 from tillcast.sources import files
-from tillcast.sources.scratch import materialize
+from tillcast.sources.scratch import materialize, scratch_scope
 
 log = logging.getLogger(__name__)
 
@@ -95,6 +95,7 @@ def weekly_features(daily: DataFrame) -> DataFrame:
     )
 
 
+@scratch_scope()
 def tune(daily: DataFrame, through: date, folds: int = 3, fold_days: int = 14) -> WeeklyModel:
     """Pick the candidate with the least validation error, and fit it on all days up to ``through``.
 

@@ -9,11 +9,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillcast.functions.times import utc_day
-from tillcast.sources.scratch import materialize
+from tillcast.sources.scratch import materialize, scratch_scope
 
 MAX_COLLECTED_SPANS = 250_000
 
 
+@scratch_scope()
 def day_factors(
     sales: DataFrame, passes: int = 20, max_collected_spans: int = MAX_COLLECTED_SPANS
 ) -> DataFrame:

@@ -57,7 +57,7 @@ class Workspace:
     """A scratch folder for everything that one query writes."""
 
     def __init__(self, spark: SparkSession, label: str) -> None:
-        self._folder = scratch_folder(spark, label)
+        self._folder = scratch_folder(spark, label).path
 
     def path(self, name: str) -> str:
         return f"{self._folder}/{name}"

@@ -1,7 +1,7 @@
 """Small file operations on any file system that the Spark session can reach.
 
-Nothing here replaces or deletes a file. Results become visible through a rename, which has to
-be atomic on the file system in use, just as for Spark's own streaming checkpoints.
+Nothing that existed before is replaced or deleted. Results become visible through a rename, which
+has to be atomic on the file system in use, just as for Spark's own streaming checkpoints.
 """
 
 import uuid
@@ -83,13 +83,21 @@ def rename(spark: SparkSession, source: str, target: str) -> None:
         raise OSError(f"could not rename {source} to {target}")
 
 
-def create_session_folder(spark: SparkSession, parent: str, label: str) -> str:
-    """Create a new folder in ``parent`` that is dropped again when the application ends."""
-    folder = f"{parent.rstrip('/')}/{label}-{unique_name()}"
-    system, location = _locate(spark, folder)
-    system.mkdirs(location)
-    system.deleteOnExit(location)
-    return folder
+class OwnFolder:
+    """A folder with a fresh random name, which this run created and therefore may remove.
+
+    If that isn't done sooner, it is removed when the application ends.
+    """
+
+    def __init__(self, spark: SparkSession, parent: str, label: str) -> None:
+        self.path = f"{parent.rstrip('/')}/{label}-{unique_name()}"
+        self._system, self._location = _locate(spark, self.path)
+        self._system.mkdirs(self._location)
+        self._system.deleteOnExit(self._location)
+
+    def remove(self) -> None:
+        self._system.delete(self._location, True)
+        self._system.cancelDeleteOnExit(self._location)
 
 
 def _locate(spark: SparkSession, path: str):

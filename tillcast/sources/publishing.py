@@ -1,11 +1,13 @@
 """Send messages to a topic, accounting for every one of them."""
 
 import logging
+from contextlib import nullcontext
 
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from tillcast.sources.batch_log import BatchId
+from tillcast.sources.scratch import cached
 from tillcast.sources.topics import Topic
 
 log = logging.getLogger(__name__)
@@ -31,24 +33,26 @@ def publish(
         size += F.coalesce(F.octet_length("message_key"), F.lit(0))
     fits = F.coalesce(size <= max_bytes, F.lit(False))
     opening = F.substring(F.col("payload").cast("string"), 1, _QUOTED_CHARACTERS)
-    tally = Observation()
-    counted = messages.observe(
-        tally,
+    figures = (
         F.count_if(fits).alias("sent"),
         F.count_if(~fits).alias("refused"),
         F.min(F.when(~fits, opening)).alias("example"),
     )
-    topic.write(counted.where(fits), batch)
+
+    if topic.observable:
+        observation = Observation()
+        topic.write(messages.observe(observation, *figures).where(fits), batch)
+        tally = observation.get
+    else:
+        # Counting takes a pass of its own. A table is simply read twice; a batch must not be.
+        with cached(messages) if batch else nullcontext():
+            tally = messages.agg(*figures).first().asDict()
+            topic.write(messages.where(fits), batch)
 
     label = f"batch {batch.number}" if batch else "one-off write"
-    sent, refused, example = (tally.get.get(name) for name in ("sent", "refused", "example"))
-    if refused:
-        log.error(
-            "%s: %d messages are null or over %d bytes and were not published, such as %r",
-            label,
-            refused,
-            max_bytes,
-            example,
-        )
-    log.info("%s: published %d messages to %s", label, sent or 0, topic)
-    return sent or 0
+    sent = tally.get("sent", 0)
+    if tally.get("refused"):
+        problem = "%s: %d messages are null or over %d bytes and were not published, such as %r"
+        log.error(problem, label, tally["refused"], max_bytes, tally["example"])
+    log.info("%s: published %d messages to %s", label, sent, topic)
+    return sent

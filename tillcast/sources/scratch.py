@@ -2,16 +2,33 @@
 
 import tempfile
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import ExitStack, contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillcast.sources import files
+from tillcast.sources.files import OwnFolder
 
+_scope: ContextVar[ExitStack | None] = ContextVar("scratch_scope", default=None)
 
-def scratch_folder(spark: SparkSession, label: str) -> str:
-    """A new, empty folder under ``spark.checkpoint.dir`` that lasts as long as the application."""
-    return files.create_session_folder(spark, _shared_folder(spark), label)
+
+def scratch_folder(spark: SparkSession, label: str) -> OwnFolder:
+    """A new folder under ``spark.checkpoint.dir``.
+
+    It lasts until the enclosing :func:`scratch_scope` ends, or else as long as the application.
+    """
+    folder = OwnFolder(spark, _shared_folder(spark), label)
+    if scope := _scope.get():
+        scope.callback(folder.remove)
+    return folder
+
+
+@contextmanager
+def scratch_scope() -> Iterator[None]:
+    """Remove the scratch folders made within a block or call, whose result mustn't read them."""
+    with ExitStack() as scope:
+        scope.callback(_scope.reset, _scope.set(scope))
+        yield
 
 
 def materialize(rows: DataFrame) -> DataFrame:
@@ -20,7 +37,7 @@ def materialize(rows: DataFrame) -> DataFrame:
     Unlike a cache, the copy outlives lost executors, so later steps always see the same rows.
     """
     spark = rows.sparkSession
-    path = f"{scratch_folder(spark, 'rows')}/data"
+    path = f"{scratch_folder(spark, 'rows').path}/data"
     rows.write.parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
 

@@ -7,7 +7,7 @@ and both accept rows with a ``payload`` and an optional ``message_key``.
 import json
 from collections.abc import Mapping
 from dataclasses import dataclass, field
-from typing import Literal, Protocol
+from typing import ClassVar, Literal, Protocol
 from urllib.parse import parse_qsl, urlsplit
 
 import pyarrow as pa
@@ -36,6 +36,9 @@ _BATCH_BYTES_PER_CORE = 128 << 20
 
 
 class Topic(Protocol):
+    # Whether Spark reports the metrics observed on rows while they are written to this topic.
+    observable: ClassVar[bool]
+
     def read(self, spark: SparkSession) -> DataFrame:
         """Every message that the topic holds now."""
 
@@ -61,6 +64,7 @@ class KafkaTopic:
     name: str
     options: Mapping[str, str] = field(default_factory=dict, repr=False)
     connector: str = "kafka"
+    observable: ClassVar[bool] = False
 
     def __str__(self) -> str:
         return f"kafka://{self.servers}/{self.name}"
@@ -110,6 +114,7 @@ class FolderTopic:
 
     path: str
     split_backlog: bool = True
+    observable: ClassVar[bool] = True
 
     def __str__(self) -> str:
         return self.path

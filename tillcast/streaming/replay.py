@@ -35,8 +35,8 @@ class Replay:
         self.cuts = list(cuts)
         self._spark = rows.sparkSession
         self._schema = rows.schema.toDDL()
-        folder = scratch_folder(self._spark, "replay")
-        self._waiting, self._live = f"{folder}/waiting", f"{folder}/live"
+        self._folder = scratch_folder(self._spark, "replay")
+        self._waiting, self._live = f"{self._folder.path}/waiting", f"{self._folder.path}/live"
 
         before_cut = (F.when(F.col(time) < instant(cut), n) for n, cut in enumerate(cuts))
         numbered = rows.withColumn("instalment", F.coalesce(*before_cut, F.lit(len(cuts))))
@@ -63,6 +63,11 @@ class Replay:
             files.make_folder(self._spark, self._live)
             files.rename(self._spark, f"{self._waiting}/{name}", f"{self._live}/{name}")
 
+    def remove_if_played(self) -> None:
+        """Drop the copy of the table, provided that every instalment has been released."""
+        if not files.children(self._spark, self._waiting):
+            self._folder.remove()
+
 
 @contextmanager
 def running(query: StreamingQuery) -> Iterator[StreamingQuery]:
@@ -83,3 +88,5 @@ def play(query: StreamingQuery, *replays: Replay, order: Sequence[int] | None =
             for replay in replays:
                 replay.release(instalment)
             query.processAllAvailable()
+    for replay in replays:
+        replay.remove_if_played()

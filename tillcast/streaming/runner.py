@@ -11,7 +11,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tillcast.sources import files
 from tillcast.sources.batch_log import BatchId, BatchLog
-from tillcast.sources.scratch import cached
+from tillcast.sources.scratch import cached, scratch_scope
 from tillcast.sources.topics import Start, Topic
 
 BatchHandler = Callable[[DataFrame, BatchId], None]
@@ -56,6 +56,7 @@ def start_job(rows: DataFrame, handle: BatchHandler, run: Run) -> StreamingQuery
     spark = rows.sparkSession
     job = files.read_or_create(spark, f"{run.progress}/job", files.unique_name())
 
+    @scratch_scope()
     def handle_numbered(batch_rows: DataFrame, number: int) -> None:
         # Spark turns adaptive execution off for stateful streams, but what a handler does with
         # a batch is ordinary batch work, whose joins need it against skew.
