@@ -80,14 +80,17 @@ class Feed:
         self._files += 1
 
 
-def published(spark: SparkSession, topic: FolderTopic) -> list[dict]:
-    """A topic's payloads in the order of their offsets, read by a strict JSON parser."""
-
+def strict_json(text: str | bytes) -> dict:
     def refuse(constant: str) -> None:
         raise ValueError(f"{constant} is not valid JSON")
 
+    return json.loads(text, parse_constant=refuse)
+
+
+def published(spark: SparkSession, topic: FolderTopic) -> list[dict]:
+    """A topic's payloads in the order of their offsets."""
     messages = topic.read(spark).orderBy("msg_offset", "msg_partition").collect()
-    return [json.loads(message.payload, parse_constant=refuse) for message in messages]
+    return [strict_json(message.payload) for message in messages]
 
 
 def forget_last_commit(progress: Path) -> None:

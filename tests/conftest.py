@@ -10,14 +10,17 @@ from tillcast.session import build_session
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
-    """A session in an awkward time zone, so that any dependence on it shows."""
+    """A session in an awkward time zone, so that any dependence on it shows.
+
+    A failed task is tried once more, as it would be on a cluster.
+    """
     settings = {
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
         "spark.sql.session.timeZone": "America/St_Johns",
         "spark.sql.shuffle.partitions": "4",
         "spark.driver.memory": "4g",
     }
-    session = build_session("local[*]", **settings)
+    session = build_session("local[*,2]", **settings)
     session.sparkContext.setLogLevel("OFF")
     yield session
     session.stop()

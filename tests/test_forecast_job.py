@@ -5,6 +5,7 @@ import math
 from datetime import timedelta
 
 import pytest
+from pyspark import TaskContext
 from pyspark.errors import StreamingQueryException
 
 from tests.builders import (
@@ -110,6 +111,20 @@ def test_a_python_model_file_scores_the_running_sum(job):
     assert (message["revenue_month"], message["revenue_week"]) == (3.0, 9.0)
 
 
+def test_retried_tasks_neither_lose_nor_double_a_sum(job):
+    def flaky(sums):
+        if TaskContext.get().attemptNumber() == 0:
+            raise ConnectionError("the executor was lost")
+        return list(zip(sums.total, sums.total))
+
+    path = str(job.folder / "model.pkl")
+    save_model(job.spark, flaky, path)
+    for _ in range(2):
+        job.feed.send(*(sale(salon, NINE, 1) for salon in "abcdefgh"))
+        job.catch_up(path)
+    assert [m["revenue_month"] for m in published(job.spark, job.output)] == [1.0] * 8 + [2.0] * 8
+
+
 def test_unusable_messages_form_null_keys_and_publish_valid_json(job):
     # The last payload is made-up junk.
     job.feed.send(sale("a", NINE, math.nan), b"junk")

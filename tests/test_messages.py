@@ -2,17 +2,23 @@
 
 import json
 import math
+from collections import Counter
 from datetime import datetime
 
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from tests.builders import at, forecast, frame, sale, sales_frame
+from tests.builders import at, forecast, frame, sale, sales_frame, strict_json
 from tests.compare import assert_rows, rows_of
 from tillcast.functions import wire
 from tillcast.operators import messages, topic_audits
+from tillcast.operators.history import forecast_series
 from tillcast.operators.messages import FORECAST_FIELDS, SALE_FIELDS
+from tillcast.operators.repairs import repair_sales
+from tillcast.plans.messages import publish_forecasts
+from tillcast.sources.tables import read_table
+from tillcast.sources.topics import ARRIVAL
 
 TEXT = "2024-03-01 09:00:00"
 TIME = at(TEXT)
@@ -24,6 +30,10 @@ SALE_CASES = [
     (GOOD, ("s", TIME, 100.25), None),
     (sale("s", "2024-03-01T02:00:00+07:00", 1), ("s", at("2024-02-29 19:00"), 1.0), None),
     (sale("s", "2024-03-01T09:00:00.125Z", 1), ("s", at("2024-03-01 09:00:00.125"), 1.0), None),
+    (sale("s", "2024-03-01T05:30:00.0-0330", 1), ("s", TIME, 1.0), None),
+    (sale("s", "2024-03-01T16:00:00+07", 1), ("s", TIME, 1.0), None),
+    (sale("s", "2024-03-01T09:00", 1), ("s", TIME, 1.0), None),
+    (sale("s", "2024-03-01T16:00+07:00", 1), ("s", TIME, 1.0), None),
     (sale("s", "2024-03-10T02:30:00", 1), ("s", at("2024-03-10 02:30"), 1.0), None),
     (sale("s", "2024-03-01", 0), ("s", at("2024-03-01"), 0.0), None),
     (sale("s", 1709283600, -5.5), ("s", TIME, -5.5), None),
@@ -144,6 +154,47 @@ def test_forecast_keys_differ_exactly_when_salon_or_time_do(spark):
     ]
 
 
+def test_published_forecasts_are_strict_json_with_the_historys_values(spark, awkward_dir):
+    def finite(value):
+        return value if value is not None and math.isfinite(value) else None
+
+    log = rows_of(read_table(spark, awkward_dir, "forecast_log"))
+    result = rows_of(publish_forecasts(spark, awkward_dir))
+    assert Counter(row[2:] for row in result) == Counter(
+        (salon, day, finite(month), finite(week)) for _, _, salon, _, day, month, week in log
+    )
+    assert all(tuple(strict_json(row[1]).values()) == row[2:] for row in result)
+    sizes = Counter(row[0] for row in result).values()
+    assert sorted(sizes) == sorted(Counter(row[2:4] for row in log).values())
+
+
+def test_only_unambiguous_mistakes_are_repaired(spark):
+    # Made-up payloads: four that can be repaired, then six that would take a guess.
+    payloads = [
+        b" [" + GOOD + b"]",
+        GOOD.replace(b"Id_salon", b"ID_SALON"),
+        sale("s", TEXT, "100.25"),
+        sale("s", 1709283600, "1.0025e2"),
+        b"[" + GOOD + b", " + GOOD + b"]",
+        sale("s", TEXT, "100,25"),
+        sale("s", TEXT, "1e30"),
+        sale("s", "01/03/2024 09:00", "100.25"),
+        b'{"Total": 1, ' + sale("s", TEXT, "100.25")[1:],
+        GOOD[:-1],
+    ]
+    repaired = repair_sales(messages.rejected(messages.decode_sales(topic_of(spark, payloads))))
+    expected = [(offset, "s", TIME, 100.25) for offset in range(4)]
+    assert_rows(repaired.select("msg_offset", *SALE_FIELDS), expected)
+
+
+def test_a_readers_history_is_charted_in_order_of_arrival(spark):
+    records = [(1, 0, at("2024-03-01"), 3.0), (0, 9, TIME, 1.0), (1, 1, TIME, 2.0)]
+    rows = [(*position, forecast("s", "d", month)) for *position, month in records]
+    history = messages.read_forecasts(frame(spark, rows, "forecast_messages"))
+    series = forecast_series(history, ARRIVAL).select("position", "revenue_month")
+    assert_rows(series, [(0, 3.0), (1, 1.0), (2, 2.0)])
+
+
 def test_field_profile_counts_a_message_once_per_key(spark):
     # Made-up payloads with repeated keys, escapes, and values that only look like another type.
     payloads = [

@@ -58,5 +58,7 @@ def test_a_python_model_runs_once_and_lets_filters_on_the_key_through(plan_of):
     assert "EqualTo(id_salon,salon_001)" in plan
 
 
-def test_each_payload_is_parsed_once(plan_of):
-    assert plan_of(messages.running_totals_changelog).count("from_json") == 1
+def test_payloads_are_parsed_in_one_step_and_not_again_by_filters(plan_of):
+    steps = plan_of(messages.running_totals_changelog).splitlines()
+    [parsing] = [step for step in steps if "from_json" in step]
+    assert "Generate" in parsing and parsing.count("cast(payload") == 1

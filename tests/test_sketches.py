@@ -8,8 +8,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.builders import Feed, sale
-from tests.compare import rows_of
+from tests.compare import assert_rows, connect, rows_of
 from tillcast.operators import sketches
+from tillcast.plans import sql
+from tillcast.plans.sale_streams import approx_hot_salons
 from tillcast.sources.batch_log import BatchLog
 from tillcast.streaming.runner import Run
 from tillcast.streaming.totals import start_hot_salons
@@ -60,6 +62,18 @@ def test_distinct_counts_merge_from_days_into_weeks_and_months(sales):
         assert keys == pytest.approx(len(set(members)), rel=0.03)
 
 
+def test_hot_salons_keep_empty_and_unicode_ids_apart(spark, awkward_dir):
+    counted = """
+        SELECT date_trunc('week', broker_time)::DATE AS week, id_salon,
+               (sum(count(*)) OVER (PARTITION BY week))::BIGINT AS messages, count(*)
+        FROM decoded_sales WHERE id_salon IS NOT NULL GROUP BY week, id_salon
+        QUALIFY count(*) >= 0.015 * messages
+    """
+    with connect(awkward_dir) as connection:
+        expected = connection.sql(sql.with_shared_steps(counted)).fetchall()
+    assert_rows(approx_hot_salons(spark, awkward_dir), expected)
+
+
 def test_hot_salons_are_found_among_far_more_salons_than_counters(spark, tmp_path):
     feed, table = Feed(tmp_path / "topic"), str(tmp_path / "table")
     batches = [

@@ -21,6 +21,7 @@ from tillcast.batch.daily_totals import DailyTotals
 from tillcast.batch.retraining import retrain_monthly
 from tillcast.models.salon_models import train_levels
 from tillcast.models.store import load_model, save_model
+from tillcast.operators.repairs import repair_sales
 from tillcast.operators.sales import Grain, usable_sales
 from tillcast.plans.catalog import QUERIES
 from tillcast.session import build_session
@@ -106,6 +107,7 @@ def build_parser() -> argparse.ArgumentParser:
 
     sub = add("send-sales", _send_sales, "receipts", "topic")
     sub.add_argument("--set-aside", help="table for the rows that can't be sent")
+    add("send-repaired", _send_repaired, "quarantine", "topic")
     add("send-forecasts", _send_forecasts, "history", "topic")
     sub = add("backfill", _backfill, "receipts", "table", "model")
     sub.add_argument("--first", type=date.fromisoformat, help="first day to replace")
@@ -200,6 +202,11 @@ def _send_sales(spark: SparkSession, options: Namespace) -> None:
     sending.publish_sales(spark.read.parquet(options.receipts), options.topic, options.set_aside)
 
 
+def _send_repaired(spark: SparkSession, options: Namespace) -> None:
+    """Repair what can be repaired in a quarantine, and send it to the input topic."""
+    sending.publish_sales(repair_sales(spark.read.parquet(options.quarantine)), options.topic)
+
+
 def _send_forecasts(spark: SparkSession, options: Namespace) -> None:
     """Publish a stored forecast history to the output topic."""
     sending.publish_history(spark.read.parquet(options.history), options.topic)

@@ -1,5 +1,7 @@
 """The JSON formats of the two topics."""
 
+from collections.abc import Callable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -20,15 +22,34 @@ _READ_OPTIONS = {
     "columnNameOfCorruptRecord": UNREADABLE,
     "timeZone": "UTC",
 }
+_SHORT_ISO_TIMES = {
+    "timestampFormat": "yyyy-MM-dd'T'HH:mm[XXX][X]",
+    "enableDateTimeParsingFallback": "true",
+}
 
 
-def parse_object(payload: Column, schema: str) -> Column:
+def parse_object(payload: Column, schema: str, **options: str) -> Column:
     """Parse a JSON payload into a struct, leaving the fields that can't be read null.
 
     The struct is null for a null or blank payload. Its extra field ``UNREADABLE`` holds the
     text if that is no JSON object, or if a field has a value of the wrong type.
     """
-    return F.from_json(payload.cast("string"), f"{schema}, {UNREADABLE} STRING", _READ_OPTIONS)
+    fields = f"{schema}, {UNREADABLE} STRING"
+    return F.from_json(payload.cast("string"), fields, _READ_OPTIONS | options)
+
+
+def parse_sale(payload: Column) -> Column:
+    """:func:`parse_object` for a sale.
+
+    Spark's fast time parser misses times with an offset but no seconds. A pattern finds them but
+    is much slower, so only the payloads that left something unreadable are tried with it.
+    """
+
+    def second_try(sale: Column) -> Column:
+        retried = parse_object(sale[UNREADABLE], SALE_SCHEMA, **_SHORT_ISO_TIMES)
+        return F.when(sale[UNREADABLE].isNull(), sale).otherwise(retried)
+
+    return _once(parse_object(payload, SALE_SCHEMA), second_try)
 
 
 def is_json_object(payload: Column) -> Column:
@@ -36,14 +57,18 @@ def is_json_object(payload: Column) -> Column:
     return parse_object(payload, "anything STRING")[UNREADABLE].isNull()
 
 
+def parse_as_text(text: Column) -> Column:
+    """A JSON object as a map from its top-level keys to their values as text; otherwise null."""
+    return F.from_json(text, "MAP<STRING, STRING>", _READ_OPTIONS)
+
+
 def field_kinds(payload: Column) -> Column:
     """A JSON object's top-level keys, each once, with the JSON type of its value.
 
     The result is an array of ``field_name`` and ``value_kind``, or null for any other payload.
     """
     # Read as text, the string "1" and the number 1 would look alike, so strings get a mark first.
-    marked = F.regexp_replace(payload.cast("string"), _JSON_STRING, '"~$1"')
-    parsed = F.from_json(marked, "MAP<STRING, STRING>", _READ_OPTIONS)
+    parsed = parse_as_text(F.regexp_replace(payload.cast("string"), _JSON_STRING, '"~$1"'))
 
     def kinds(fields: Column) -> Column:
         return F.transform(
@@ -53,8 +78,7 @@ def field_kinds(payload: Column) -> Column:
             ),
         )
 
-    # Going through a one-element array binds the parsed map, so that it is parsed only once.
-    return F.transform(F.array(parsed), kinds)[0]
+    return _once(parsed, kinds)
 
 
 def salon_id(number: Column) -> Column:
@@ -69,14 +93,14 @@ def wire_amount(total: Column) -> Column:
 
 def sale_payload(id_salon: Column, create_date: Column, total: Column) -> Column:
     """A sale as JSON text, with its time cut to seconds and its amount to two decimals."""
-    return _json_object(
+    return json_object(
         Id_salon=id_salon, create_date=second_label(create_date), total=wire_amount(total)
     )
 
 
 def forecast_payload(id_salon: Column, day: Column, month: Column, week: Column) -> Column:
     """A forecast as strictly valid JSON text: missing and non-finite values become null."""
-    return _json_object(
+    return json_object(
         Id_salon=id_salon,
         date_predict=day,
         revenue_month=finite_or_null(month),
@@ -86,7 +110,18 @@ def forecast_payload(id_salon: Column, day: Column, month: Column, week: Column)
 
 def forecast_key(id_salon: Column, create_date: Column) -> Column:
     """A message key that all revisions of one forecast share, and no other forecast."""
-    return _json_object(Id_salon=id_salon, epoch_micros=F.unix_micros(create_date))
+    return json_object(Id_salon=id_salon, epoch_micros=F.unix_micros(create_date))
+
+
+def json_object(**fields: Column) -> Column:
+    """JSON text with the given keys in order, null values included."""
+    record = F.struct(*(value.alias(name) for name, value in fields.items()))
+    return F.to_json(record, {"ignoreNullFields": "false"})
+
+
+def _once(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)``, computing ``value`` once however often ``use`` mentions it."""
+    return F.transform(F.array(value), use)[0]
 
 
 def _kind(marked_value: Column) -> Column:
@@ -98,8 +133,3 @@ def _kind(marked_value: Column) -> Column:
         .when(marked_value.isin("true", "false"), "boolean")
         .otherwise("number")
     )
-
-
-def _json_object(**fields: Column) -> Column:
-    record = F.struct(*(value.alias(name) for name, value in fields.items()))
-    return F.to_json(record, {"ignoreNullFields": "false"})

@@ -16,7 +16,7 @@ from tillcast.functions.times import (
     midnight,
     utc_day,
 )
-from tillcast.operators.sales import daily_revenue, dated, sum_over_days, trailing_revenue
+from tillcast.operators.sales import Grain, daily_revenue, dated, sum_over_days, trailing_revenue
 
 # Tills that were offline catch up within this many days; only stragglers take longer.
 USUAL_DELAY_DAYS = 8
@@ -111,6 +111,44 @@ def delay_profile(sales: DataFrame, limits: Sequence[int] = (0, 1, 2, 4, 8, 16,
     return per_salon.agg(F.array(*rows).alias("limits")).select(F.inline("limits"))
 
 
+def state_growth(sales: DataFrame, limit_days: int = USUAL_DELAY_DAYS) -> DataFrame:
+    """The number of keys in the running sums after each day that added some, for both grains.
+
+    ``keys_held`` is what the job keeps by default. ``keys_open`` leaves out the keys whose day
+    ended ``limit_days`` or more ago: about what it keeps with that limit on lateness.
+    """
+    grains = (
+        F.struct(F.lit(grain.value).alias("grain"), grain.key_time().alias("key_time"))
+        for grain in Grain
+    )
+    keys = (
+        sales.select("id_salon", "broker_time", F.inline(F.array(*grains)))
+        .groupBy("grain", "id_salon", "key_time")
+        .agg(F.min("broker_time").alias("arrived"))
+    )
+    arrives = utc_day("arrived")
+    closes = F.greatest(F.date_add(utc_day("key_time"), limit_days), arrives)
+    steps = F.array(
+        F.struct(arrives.alias("arrival_date"), F.lit(1).alias("step")),
+        F.struct(closes.alias("arrival_date"), F.lit(-1).alias("step")),
+    )
+    # The window has one row per calendar day.
+    so_far = Window.partitionBy("grain").orderBy("arrival_date")
+    return (
+        keys.select("grain", F.inline(steps))
+        .groupBy("grain", "arrival_date")
+        .agg(F.count_if(F.col("step") > 0).alias("new_keys"), F.sum("step").alias("change"))
+        .select(
+            "grain",
+            "arrival_date",
+            "new_keys",
+            F.sum("new_keys").over(so_far).alias("keys_held"),
+            F.sum("change").over(so_far).alias("keys_open"),
+        )
+        .where(F.col("new_keys") > 0)
+    )
+
+
 def totals_changelog(sales: DataFrame) -> DataFrame:
     """The running totals that the stream would emit with one batch per hour of arrival.
 

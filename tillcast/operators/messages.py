@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from tillcast.functions import wire
 from tillcast.functions.numbers import finite_or_null, is_plausible_amount
-from tillcast.functions.times import instant
+from tillcast.functions.times import instant, second_label
+from tillcast.operators.sales import usable_sales
 from tillcast.sources.topics import ARRIVAL
 
 SALE_FIELDS = ("id_salon", "create_date", "total")
@@ -23,7 +24,7 @@ def decode_sales(messages: DataFrame) -> DataFrame:
     sale = F.col("parsed")
     # Epoch numbers in the wrong unit give years that no later step could print or store.
     on_calendar = sale["create_date"].between(instant(datetime.min), instant(datetime.max))
-    decoded = _parse_once(messages, wire.SALE_SCHEMA).withColumns(
+    decoded = _with_parsed(messages, wire.parse_sale(F.col("payload"))).withColumns(
         {
             "id_salon": sale["Id_salon"],
             "create_date": F.when(on_calendar, sale["create_date"]),
@@ -68,7 +69,7 @@ def decode_forecasts(messages: DataFrame) -> DataFrame:
     """
     forecast = F.col("parsed")
     decoded = (
-        _parse_once(messages, wire.FORECAST_SCHEMA)
+        _with_parsed(messages, wire.parse_object(F.col("payload"), wire.FORECAST_SCHEMA))
         .where(forecast.isNotNull())
         .withColumns(
             {
@@ -103,6 +104,24 @@ def encode_sales(sales: DataFrame) -> DataFrame:
     return sales.withColumn("payload", wire.sale_payload(*map(F.col, SALE_FIELDS)))
 
 
+def encode_numbered_sales(rows: DataFrame, number: str, time: str, amount: str) -> DataFrame:
+    """Encode rows that name their salon by a ``number``, skipping those that are no usable sale.
+
+    The three columns are replaced by the values as they are sent, and by the ``payload``.
+    """
+    sales = rows.where(F.col(number) >= 0).select(
+        *(name for name in rows.columns if name not in (number, time, amount)),
+        wire.salon_id(F.col(number)).alias("id_salon"),
+        F.col(time).alias("create_date"),
+        F.col(amount).alias("total"),
+    )
+    as_sent = {
+        "create_date": second_label("create_date"),
+        "total": wire.wire_amount(F.col("total")).cast("double"),
+    }
+    return encode_sales(usable_sales(sales)).withColumns(as_sent)
+
+
 def encode_forecasts(forecasts: DataFrame) -> DataFrame:
     """Add each forecast's ``payload`` and a ``message_key`` that its revisions share."""
     return forecasts.withColumns(
@@ -113,10 +132,9 @@ def encode_forecasts(forecasts: DataFrame) -> DataFrame:
     )
 
 
-def _parse_once(messages: DataFrame, schema: str) -> DataFrame:
+def _with_parsed(messages: DataFrame, parsed: Column) -> DataFrame:
     """Add the ``parsed`` payload, as the output of a generator.
 
     Spark would otherwise copy the JSON parsing into every later filter that reads a field.
     """
-    parsed = wire.parse_object(F.col("payload"), schema)
     return messages.withColumn("parsed", F.explode(F.array(parsed)))

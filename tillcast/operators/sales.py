@@ -25,6 +25,10 @@ class Grain(StrEnum):
     INSTANT = "instant"
     DAY = "day"
 
+    def key_time(self) -> Column:
+        """A sale's time as it enters the key: unchanged, or its day's UTC midnight."""
+        return bucket_start("create_date", DAY) if self == Grain.DAY else F.col("create_date")
+
 
 def usable_sales(sales: DataFrame) -> DataFrame:
     """The sales that have a salon, a time and a plausible amount."""
@@ -46,8 +50,7 @@ def sale_totals(sales: DataFrame, grain: Grain = Grain.INSTANT, *extra: Column)
     At day grain ``create_date`` becomes the day's UTC midnight. Nothing is filtered: null keys
     form groups and null amounts are skipped. On a stream the sums are running sums.
     """
-    time = bucket_start("create_date", DAY) if grain == Grain.DAY else F.col("create_date")
-    return sales.groupBy("id_salon", time.alias("create_date")).agg(
+    return sales.groupBy("id_salon", Grain(grain).key_time().alias("create_date")).agg(
         F.count("*").alias("sale_count"), F.sum("total").alias("total"), *extra
     )
 

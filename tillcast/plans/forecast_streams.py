@@ -85,7 +85,7 @@ def stream_model_rollover(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_online_learning(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the receipts and refit the model after every batch: one release per batch."""
     work = Workspace(spark, "learning")
-    replay = in_arrival_order(spark, data_dir, "salon_receipts")
+    replay = in_arrival_order(spark, data_dir, "salon_receipts", instalments=5)
     play(start_online_learning(replay.stream(), work.path("releases"), work.run()), replay)
     releases = BatchLog(spark, work.path("releases")).read()
     factors = {f"{day}_factor": F.col("weekday_factors")[n] for n, day in enumerate(_DAY_NAMES)}

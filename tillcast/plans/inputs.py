@@ -45,12 +45,14 @@ def stored_topic(data_dir: str, name: str) -> FolderTopic:
     return FolderTopic(table_path(data_dir, name))
 
 
-def in_arrival_order(spark: SparkSession, data_dir: str, name: str) -> Replay:
+def in_arrival_order(
+    spark: SparkSession, data_dir: str, name: str, instalments: int = INSTALMENTS
+) -> Replay:
     """A table prepared for jobs that must see its rows in the order in which they arrived."""
     rows = read_table(spark, data_dir, name)
     time = "received_at" if "received_at" in rows.columns else "broker_time"
     by_size = math.ceil(files.size(spark, table_path(data_dir, name)) / batch_bytes(spark))
-    return Replay(rows, time, even_cuts(rows, time, max(INSTALMENTS, by_size)))
+    return Replay(rows, time, even_cuts(rows, time, max(instalments, by_size)))
 
 
 class Workspace:

@@ -5,10 +5,8 @@ from pyspark.sql import functions as F
 
 from tillcast.batch.sending import publish_history, publish_sales
 from tillcast.functions import wire
-from tillcast.functions.times import second_label
-from tillcast.operators import lateness, messages, topic_audits
+from tillcast.operators import lateness, messages, repairs, topic_audits
 from tillcast.operators.messages import FORECAST_FIELDS, SALE_FIELDS
-from tillcast.operators.sales import usable_sales
 from tillcast.plans.inputs import Workspace, messaged_sales
 from tillcast.sources.tables import read_table
 from tillcast.sources.topics import POSITION
@@ -16,22 +14,8 @@ from tillcast.sources.topics import POSITION
 
 def encode_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sale messages from rows that have a salon number, a time and an amount: the events table."""
-    sales = (
-        read_table(spark, data_dir, "events")
-        .where(F.col("user_id") >= 0)
-        .select(
-            "event_id",
-            wire.salon_id(F.col("user_id")).alias("id_salon"),
-            F.col("ts").alias("create_date"),
-            F.col("value").alias("total"),
-        )
-    )
-    return messages.encode_sales(usable_sales(sales)).withColumns(
-        {
-            "create_date": second_label("create_date"),
-            "total": wire.wire_amount(F.col("total")).cast("double"),
-        }
-    )
+    events = read_table(spark, data_dir, "events")
+    return messages.encode_numbered_sales(events, number="user_id", time="ts", amount="value")
 
 
 def decode_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -50,6 +34,12 @@ def rejected_records(spark: SparkSession, data_dir: str) -> DataFrame:
     return stored.select(*POSITION, "reason", payload_bytes)
 
 
+def repaired_sales(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The rejected messages that can be read without guessing, as sales ready to be sent again."""
+    bad = messages.rejected(messages.decode_sales(read_table(spark, data_dir, "sale_messages")))
+    return repairs.repair_sales(bad).drop("broker_time")
+
+
 def publish_receipts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Replay the archive into an input topic, and read the messages back."""
     work = Workspace(spark, "sender")
@@ -83,6 +73,11 @@ def arrival_delay_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     return lateness.delay_profile(messaged_sales(spark, data_dir))
 
 
+def state_growth(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many running sums the forecast job holds day by day, with and without a limit."""
+    return lateness.state_growth(messaged_sales(spark, data_dir))
+
+
 def resent_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sales that were sent again within ten minutes, and that the running sums count twice."""
     return topic_audits.resent_messages(read_table(spark, data_dir, "sale_messages"))
