@@ -91,7 +91,7 @@ def test_forecast_status_tells_bad_values_from_bad_json(spark):
         b'{"revenue_month": "5"}',
         b"{}",
         b'{"Id_salon": "s"',
-        b"[1]",
+        b'{"date_predict": "d\t, "Id_salon": "s"}',
         b"",
         b"\n",
         None,

@@ -61,3 +61,8 @@ def floor_div(value: Column, divisor: int) -> Column:
 def add_all(terms: Iterable[Column]) -> Column:
     """The sum of several expressions within one row."""
     return reduce(operator.add, terms)
+
+
+def all_of(conditions: Iterable[Column]) -> Column:
+    """Whether several conditions all hold within one row."""
+    return reduce(operator.and_, conditions)

@@ -13,48 +13,43 @@ SALE_SCHEMA = "Id_salon STRING, create_date TIMESTAMP, total DOUBLE"
 FORECAST_SCHEMA = "Id_salon STRING, date_predict STRING, revenue_month DOUBLE, revenue_week DOUBLE"
 SALE_KEYS = ("Id_salon", "create_date", "total")
 
-UNREADABLE = "_unreadable"
+# The extra field of a parsed message, and its value when the payload is no JSON object at all.
+FLAW = "_flaw"
+NO_OBJECT = "no JSON object"
 
-_JSON_STRING = r'"((?:[^"\\]++|\\.)*+)"'
 _READ_OPTIONS = {
     "allowNonNumericNumbers": "true",
     "allowSingleQuotes": "false",
-    "columnNameOfCorruptRecord": UNREADABLE,
+    "columnNameOfCorruptRecord": FLAW,
     "timeZone": "UTC",
 }
+# Spark's fast time parser misses times with an offset but no seconds. This slow one doesn't.
 _SHORT_ISO_TIMES = {
     "timestampFormat": "yyyy-MM-dd'T'HH:mm[XXX][X]",
     "enableDateTimeParsingFallback": "true",
 }
+_JSON_STRING = r'"((?:[^"\\]++|\\.)*+)"'
 
 
-def parse_object(payload: Column, schema: str, **options: str) -> Column:
-    """Parse a JSON payload into a struct, leaving the fields that can't be read null.
-
-    The struct is null for a null or blank payload. Its extra field ``UNREADABLE`` holds the
-    text if that is no JSON object, or if a field has a value of the wrong type.
-    """
-    fields = f"{schema}, {UNREADABLE} STRING"
-    return F.from_json(payload.cast("string"), fields, _READ_OPTIONS | options)
-
-
-def parse_sale(payload: Column) -> Column:
-    """:func:`parse_object` for a sale.
+def parse_message(payload: Column, schema: str) -> Column:
+    """Parse a payload into a struct, which is null if the payload is null or blank.
 
-    Spark's fast time parser misses times with an offset but no seconds. A pattern finds them but
-    is much slower, so only the payloads that left something unreadable are tried with it.
+    A field that can't be read is null, and sets the extra field ``FLAW``. If the payload isn't
+    one complete JSON object, all fields are null and ``FLAW`` is ``NO_OBJECT``.
     """
+    nothing = _parse(F.lit("{}"), schema).withField(FLAW, F.lit(NO_OBJECT))
+
+    def second_look(message: Column) -> Column:
+        # Spark reports bad values and bad JSON alike, so the few flawed texts are read again.
+        text = message[FLAW]
+        is_object = _parse(text, "anything STRING")[FLAW].isNull()
+        return (
+            F.when(text.isNull(), message)
+            .when(is_object, _parse(text, schema, **_SHORT_ISO_TIMES))
+            .otherwise(nothing)
+        )
 
-    def second_try(sale: Column) -> Column:
-        retried = parse_object(sale[UNREADABLE], SALE_SCHEMA, **_SHORT_ISO_TIMES)
-        return F.when(sale[UNREADABLE].isNull(), sale).otherwise(retried)
-
-    return _once(parse_object(payload, SALE_SCHEMA), second_try)
-
-
-def is_json_object(payload: Column) -> Column:
-    """Whether a payload that isn't blank is one complete JSON object, whatever it holds."""
-    return parse_object(payload, "anything STRING")[UNREADABLE].isNull()
+    return _once(_parse(payload.cast("string"), schema), second_look)
 
 
 def parse_as_text(text: Column) -> Column:
@@ -67,8 +62,6 @@ def field_kinds(payload: Column) -> Column:
 
     The result is an array of ``field_name`` and ``value_kind``, or null for any other payload.
     """
-    # Read as text, the string "1" and the number 1 would look alike, so strings get a mark first.
-    parsed = parse_as_text(F.regexp_replace(payload.cast("string"), _JSON_STRING, '"~$1"'))
 
     def kinds(fields: Column) -> Column:
         return F.transform(
@@ -78,7 +71,9 @@ def field_kinds(payload: Column) -> Column:
             ),
         )
 
-    return _once(parsed, kinds)
+    # Read as text, the string "1" and the number 1 would look alike, so strings get a mark first.
+    marked = F.regexp_replace(payload.cast("string"), _JSON_STRING, '"~$1"')
+    return _once(parse_as_text(marked), kinds)
 
 
 def salon_id(number: Column) -> Column:
@@ -119,6 +114,10 @@ def json_object(**fields: Column) -> Column:
     return F.to_json(record, {"ignoreNullFields": "false"})
 
 
+def _parse(text: Column, schema: str, **options: str) -> Column:
+    return F.from_json(text, f"{schema}, {FLAW} STRING", _READ_OPTIONS | options)
+
+
 def _once(value: Column, use: Callable[[Column], Column]) -> Column:
     """``use(value)``, computing ``value`` once however often ``use`` mentions it."""
     return F.transform(F.array(value), use)[0]

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillcast.functions import wire
-from tillcast.functions.numbers import finite_or_null, is_plausible_amount
+from tillcast.functions.numbers import all_of, finite_or_null, is_plausible_amount
 from tillcast.functions.times import instant, second_label
 from tillcast.operators.sales import usable_sales
 from tillcast.sources.topics import ARRIVAL
@@ -24,7 +24,7 @@ def decode_sales(messages: DataFrame) -> DataFrame:
     sale = F.col("parsed")
     # Epoch numbers in the wrong unit give years that no later step could print or store.
     on_calendar = sale["create_date"].between(instant(datetime.min), instant(datetime.max))
-    decoded = _with_parsed(messages, wire.parse_sale(F.col("payload"))).withColumns(
+    decoded = _with_parsed(messages, wire.SALE_SCHEMA).withColumns(
         {
             "id_salon": sale["Id_salon"],
             "create_date": F.when(on_calendar, sale["create_date"]),
@@ -33,7 +33,7 @@ def decode_sales(messages: DataFrame) -> DataFrame:
     )
     reason = (
         F.when(sale.isNull(), "empty")
-        .when(sale[wire.UNREADABLE].isNotNull() | ~on_calendar, "malformed")
+        .when(sale[wire.FLAW].isNotNull() | ~on_calendar, "malformed")
         .otherwise(sale_defect())
     )
     return decoded.withColumn("reason", reason).drop("parsed")
@@ -69,7 +69,7 @@ def decode_forecasts(messages: DataFrame) -> DataFrame:
     """
     forecast = F.col("parsed")
     decoded = (
-        _with_parsed(messages, wire.parse_object(F.col("payload"), wire.FORECAST_SCHEMA))
+        _with_parsed(messages, wire.FORECAST_SCHEMA)
         .where(forecast.isNotNull())
         .withColumns(
             {
@@ -80,14 +80,9 @@ def decode_forecasts(messages: DataFrame) -> DataFrame:
             }
         )
     )
-    # Only the few doubtful payloads are parsed again, to tell a bad value from bad JSON.
-    doubtful = forecast[wire.UNREADABLE]
-    complete = F.lit(True)
-    for name in FORECAST_FIELDS:
-        complete &= F.col(name).isNotNull()
     status = (
-        F.when(doubtful.isNotNull() & ~wire.is_json_object(doubtful), "malformed")
-        .when(complete, "ok")
+        F.when(forecast[wire.FLAW] == wire.NO_OBJECT, "malformed")
+        .when(all_of(F.col(name).isNotNull() for name in FORECAST_FIELDS), "ok")
         .otherwise("incomplete")
     )
     return decoded.withColumn("status", status).drop("parsed")
@@ -132,9 +127,10 @@ def encode_forecasts(forecasts: DataFrame) -> DataFrame:
     )
 
 
-def _with_parsed(messages: DataFrame, parsed: Column) -> DataFrame:
+def _with_parsed(messages: DataFrame, schema: str) -> DataFrame:
     """Add the ``parsed`` payload, as the output of a generator.
 
     Spark would otherwise copy the JSON parsing into every later filter that reads a field.
     """
+    parsed = wire.parse_message(F.col("payload"), schema)
     return messages.withColumn("parsed", F.explode(F.array(parsed)))

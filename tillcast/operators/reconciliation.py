@@ -6,7 +6,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillcast.functions.numbers import SMALLEST_AMOUNT, or_zero, sum_where
+from tillcast.functions.numbers import SMALLEST_AMOUNT, all_of, or_zero, sum_where
 from tillcast.functions.times import instant, utc_day
 from tillcast.models.basic import PLACEHOLDER_FACTORS
 from tillcast.operators.history import FORECAST_KEY, REVENUES, keyed_forecasts, usable_forecasts
@@ -74,9 +74,10 @@ def placeholder_audit(receipts: DataFrame, history: DataFrame) -> DataFrame:
         order=["time", "is_forecast"],
     )
     known = F.col("known")
-    suspect = F.lit(True)
-    for horizon, (low, high) in PLACEHOLDER_FACTORS.items():
-        suspect &= F.col(f"revenue_{horizon}").between(low * known, high * known)
+    suspect = all_of(
+        F.col(f"revenue_{horizon}").between(low * known, high * known)
+        for horizon, (low, high) in PLACEHOLDER_FACTORS.items()
+    )
     return (
         timeline.where(F.col("is_forecast") & (known >= SMALLEST_AMOUNT))
         .groupBy(utc_day("time").alias("written_on"))
