@@ -16,6 +16,7 @@ from tillcast.functions.times import DAY
 from tillcast.models.basic import MID_RANGE, Model, Multipliers
 from tillcast.operators.evaluation import cases
 from tillcast.operators.sales import HORIZONS, daily_revenue, dated
+from tillcast.sources import files
 from tillcast.sources.scratch import materialize, scratch_scope
 
 # A day counts for at most this many times the salon's median day.
@@ -121,7 +122,8 @@ def train_levels(
         for horizon, days in HORIZONS.items()
     )
     fitted = rehearsal.agg(*(clip(or_zero(weight), 0.0, 1.0) for weight in weights)).first()
-    return SalonLevels(table, dict(zip(HORIZONS, fitted, strict=True)), typical_day)
+    day_weights = dict(zip(HORIZONS, fitted, strict=True))
+    return SalonLevels(files.absolute(sales.sparkSession, table), day_weights, typical_day)
 
 
 def _cap_spikes(daily: DataFrame, typical_day: float) -> DataFrame:

@@ -21,11 +21,14 @@ _NOISE = 1e-15
 def weekday_shares(sales: DataFrame, min_sales: int) -> DataFrame:
     """How the positive sales of each salon with at least ``min_sales`` spread over the week."""
     weekday = F.weekday(utc_day("create_date"))
-    shares = (or_zero(sum_where(weekday == n, "total")) / F.sum("total") for n in WEEKDAYS)
+    shares = (
+        (or_zero(sum_where(weekday == n, "total")) / F.sum("total")).alias(name)
+        for n, name in enumerate(_SHARES)
+    )
     return (
         sales.where(F.col("total") > 0)
         .groupBy("id_salon")
-        .agg(F.count("*").alias("sale_count"), *map(Column.alias, shares, _SHARES))
+        .agg(F.count("*").alias("sale_count"), *shares)
         .where(F.col("sale_count") >= min_sales)
         .withColumn("weekend_share", F.col(_SHARES[5]) + F.col(_SHARES[6]))
     )
@@ -50,7 +53,7 @@ def salon_segments(
     segment = floor_div(F.col("position") * segments, max(salon_count, 1))
 
     means = _regroup(profiles, segment, F.lit(False))[0]
-    for _ in range(max_passes if salon_count else 0):
+    for _ in range(max_passes):
         distances = _distances(means, segments)
         closest = F.array_min(distances)
         nearest = F.array_position(distances, closest) - 1
@@ -60,8 +63,7 @@ def salon_segments(
             break
         segment = nearest
     else:
-        if salon_count:
-            log.warning("segments were still changing after %d passes", max_passes)
+        log.warning("segments were still changing after %d passes", max_passes)
     return profiles.select(
         "id_salon", "sale_count", "weekend_share", segment.cast("int").alias("segment")
     )

@@ -6,9 +6,13 @@ WITH banded AS (
     SELECT m.id_salon, m.month_start, m.band,
            count(*) FILTER (b.month_start = m.month_start) AS sale_count,
            count(*) FILTER (b.month_start < m.month_start) AS earlier_count,
-           (count(*) FILTER (b.month_start = m.month_start AND b.band = m.band) + 0.5) / (sale_count + 5.5) AS p,
-           (count(*) FILTER (b.month_start < m.month_start AND b.band = m.band) + 0.5) / (earlier_count + 5.5) AS q
-    FROM (SELECT id_salon, month_start, unnest(range(11)) AS band FROM (SELECT DISTINCT id_salon, month_start FROM banded)) m
+           (count(*) FILTER (b.month_start = m.month_start AND b.band = m.band) + 0.5)
+               / (sale_count + 5.5) AS p,
+           (count(*) FILTER (b.month_start < m.month_start AND b.band = m.band) + 0.5)
+               / (earlier_count + 5.5) AS q
+    FROM (
+        SELECT *, unnest(range(11)) AS band FROM (SELECT DISTINCT id_salon, month_start FROM banded)
+    ) m
     JOIN banded b USING (id_salon)
     GROUP BY m.id_salon, m.month_start, m.band
 )

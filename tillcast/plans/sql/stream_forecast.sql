@@ -1,5 +1,7 @@
 -- The placeholder's factors are drawn from the hash of seed, horizon, salon and time.
-SELECT *,
-       total * (20 + 10 * (('0x' || md5(concat_ws('|', '42|month', id_salon, strftime(create_date, '%Y-%m-%d %H:%M:%S')))[:8])::BIGINT / 2 ** 32)) AS revenue_month,
-       total * (5 + 2 * (('0x' || md5(concat_ws('|', '42|week', id_salon, strftime(create_date, '%Y-%m-%d %H:%M:%S')))[:8])::BIGINT / 2 ** 32)) AS revenue_week
-FROM streamed_totals
+SELECT * EXCLUDE (time),
+       total * (20 + 10 * (('0x' || md5(concat_ws('|', '42|month', id_salon, time))[:8])::BIGINT / 2 ** 32))
+           AS revenue_month,
+       total * (5 + 2 * (('0x' || md5(concat_ws('|', '42|week', id_salon, time))[:8])::BIGINT / 2 ** 32))
+           AS revenue_week
+FROM (SELECT *, strftime(create_date, '%Y-%m-%d %H:%M:%S') AS time FROM streamed_totals)

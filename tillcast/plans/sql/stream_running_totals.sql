@@ -1,6 +1,7 @@
 -- Three batches, each covering a third of the time from the first message to the last.
 WITH span AS (
-    SELECT min(epoch_us(broker_time)) AS first, max(epoch_us(broker_time)) - min(epoch_us(broker_time)) + 1 AS length
+    SELECT min(epoch_us(broker_time)) AS first,
+           max(epoch_us(broker_time)) - min(epoch_us(broker_time)) + 1 AS length
     FROM sale_messages
 ), batched AS (
     SELECT decoded_sales.*, dense_rank() OVER (

@@ -19,6 +19,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return system.exists(location)
 
 
+def absolute(spark: SparkSession, path: str) -> str:
+    """``path`` with its file system and full location, so that it can be stored for later."""
+    system, location = _locate(spark, path)
+    return system.makeQualified(location).toString()
+
+
 def is_file(spark: SparkSession, path: str) -> bool:
     system, location = _locate(spark, path)
     return system.isFile(location)

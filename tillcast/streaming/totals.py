@@ -29,7 +29,8 @@ class Lateness:
     """Which sales still count, judged by each message's own broker time and so by no batch cut.
 
     A sale may be dated up to ``limit`` before it arrived and up to ``ahead`` after. ``disorder``
-    is how far one partition may be read behind another.
+    is how far one partition may be read behind another. Beyond that, a sale can find its sum
+    released already; Spark then drops it and reports it as ``numRowsDroppedByWatermark``.
     """
 
     limit: timedelta
