@@ -24,7 +24,8 @@ def rows():
 
 @pytest.mark.parametrize("min_split_rows", [1, 10**6])
 @pytest.mark.parametrize("fold", FOLDS)
-def test_running_figures(spark, rows, fold, min_split_rows):
+def test_running_figures(spark, monkeypatch, rows, fold, min_split_rows):
+    monkeypatch.setattr(ordering, "MIN_SPLIT_ROWS", min_split_rows)
     spark_fold, python_fold = FOLDS[fold]
     result = ordering.with_running(
         frame(spark, rows, "key STRING, place INT, value INT"),
@@ -33,7 +34,6 @@ def test_running_figures(spark, rows, fold, min_split_rows):
         F.col("value"),
         keys=["key"],
         order=[F.desc("place")],
-        min_split_rows=min_split_rows,
     )
     expected = []
     for key, place, value in rows:
@@ -42,12 +42,11 @@ def test_running_figures(spark, rows, fold, min_split_rows):
     assert_rows(result, expected)
 
 
-def test_no_task_gets_all_of_a_busy_key(spark):
+def test_no_task_gets_all_of_a_busy_key(spark, monkeypatch):
+    monkeypatch.setattr(ordering, "MIN_SPLIT_ROWS", 1)
     busy = spark.range(0, 4000, numPartitions=8).select(F.lit("busy").alias("key"), "id")
-    result = ordering.with_running(
-        busy, "before", ordering.SUM, F.lit(1), keys=["key"], order=["id"], min_split_rows=1
-    )
-    tasks = Counter(row[0] for row in result.select(F.spark_partition_id(), "before").collect())
+    result = ordering.with_running(busy, "n", ordering.SUM, F.lit(1), keys=["key"], order=["id"])
+    tasks = Counter(row[0] for row in result.select(F.spark_partition_id(), "n").collect())
     assert max(tasks.values()) < 4000 / 3
 
 

@@ -39,7 +39,6 @@ def with_running(
     *,
     keys: Sequence[str],
     order: Sequence[Column | str],
-    min_split_rows: int = MIN_SPLIT_ROWS,
 ) -> DataFrame:
     """Add ``name``: ``value`` folded over the rows of the same key that come before this one.
 
@@ -51,7 +50,7 @@ def with_running(
     tasks = _task_count(rows)
     bucket = F.pmod(F.xxhash64(*keys), tasks * _BUCKETS_PER_TASK)
     sizes = dict(rows.groupBy(bucket).count().collect())
-    task_rows = max(min_split_rows, sum(sizes.values()) / tasks)
+    task_rows = max(MIN_SPLIT_ROWS, sum(sizes.values()) / tasks)
     crowded = [number for number, size in sizes.items() if size > task_rows]
 
     running = fold.aggregate(value).over(_preceding(keys, order))

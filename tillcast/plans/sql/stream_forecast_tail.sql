@@ -1,8 +1,9 @@
-SELECT DISTINCT d.* EXCLUDE (is_object, broker_time)
-FROM deliveries d
-WHERE is_object AND NOT EXISTS (
-    SELECT 1
-    FROM forecast_messages seen
-    WHERE seen.msg_partition = d.msg_partition AND seen.msg_offset >= d.msg_offset
-      AND make_timestamp(epoch_us(seen.broker_time)) < '2025-08-01'
-)
+SELECT DISTINCT * EXCLUDE (is_object, broker_time, last_seen)
+FROM deliveries
+LEFT JOIN (
+    SELECT msg_partition, max(msg_offset) AS last_seen
+    FROM forecast_messages
+    WHERE make_timestamp(epoch_us(broker_time)) < '2025-08-01'
+    GROUP BY msg_partition
+) USING (msg_partition)
+WHERE is_object AND (last_seen IS NULL OR msg_offset > last_seen)
