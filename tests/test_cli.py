@@ -5,8 +5,11 @@ from pathlib import Path
 import pytest
 from pyspark.sql import functions as F
 
-from tests.builders import published
+from tests.builders import at, frame, published
 from tillcast.cli import main
+from tillcast.models.basic import MID_RANGE
+from tillcast.models.store import save_model
+from tillcast.operators.messages import read_sales
 from tillcast.operators.sales import daily_revenue
 from tillcast.plans.catalog import QUERIES
 from tillcast.plans.inputs import archived_sales
@@ -15,18 +18,26 @@ from tillcast.sources.topics import FolderTopic
 
 @pytest.fixture
 def run(spark, data_root, tmp_path):
-    """Run a command line in which ``{data}`` and ``{here}`` stand for folders."""
+    """Run a command line in which names in braces stand for folders and sample tables."""
+    data = data_root / "sf0.001"
+    paths = {
+        "here": tmp_path,
+        "data": data,
+        "sales": data / "sale_messages.parquet",
+        "forecasts": data / "forecast_messages.parquet",
+        "receipts": data / "salon_receipts.parquet",
+        "releases": data / "model_releases.parquet",
+    }
 
     def command(line: str) -> None:
-        main([word.format(data=data_root / "sf0.001", here=tmp_path) for word in line.split()])
+        main([word.format(**paths) for word in line.split()])
 
     return command
 
 
 def test_send_train_forecast_and_read_back(spark, run, data_root, tmp_path, capsys):
-    receipts = "{data}/salon_receipts.parquet"
-    run(f"send-sales {receipts} {{here}}/in --set-aside {{here}}/unsent")
-    run(f"train {receipts} {{here}}/model.pkl --through 2025-04-30")
+    run("send-sales {receipts} {here}/in --set-aside {here}/unsent")
+    run("train {receipts} {here}/model.pkl --through 2025-04-30")
     run(
         "forecast {here}/in {here}/out --model {here}/model.pkl --grain day "
         "--history {here}/log --progress {here}/job --catch-up"
@@ -34,6 +45,7 @@ def test_send_train_forecast_and_read_back(spark, run, data_root, tmp_path, caps
     run("current-forecasts {here}/out {here}/current --progress {here}/reader --catch-up")
     run("read-table {here}/current --output {here}/export")
     run("compact {here}/log {here}/kept --keep-revisions-from 2025-01-01")
+    run("unused-folders {here}/kept")
     run("read-topic {here}/out --rows 1")
 
     sales = archived_sales(spark, str(data_root / "sf0.001"))
@@ -48,6 +60,50 @@ def test_send_train_forecast_and_read_back(spark, run, data_root, tmp_path, caps
     assert '"revenue_month":' in capsys.readouterr().out
 
 
+@pytest.mark.parametrize(
+    "line",
+    [
+        'history {forecasts} {here}/out --start {{"0":5}} --once-per-record {once}',
+        "ingest {sales} {here}/out {here}/bad {once}",
+        "closed-days {sales} {here}/out {here}/aside --lateness-days 2 {once}",
+        "unanswered-alerts {sales} {forecasts} {here}/out {once}",
+        "rollover {receipts} {releases} {here}/topic --history {here}/out {once}",
+        "learn {receipts} {here}/out {once}",
+        "forecast {sales} {here}/topic --archive {receipts} --history {here}/out {once}",
+        "merge-totals {sales} {here}/out --archive {receipts}",
+        "backfill {receipts} {here}/out {here}/model.pkl --first 2025-06-01",
+        "send-forecasts {data}/forecast_log.parquet {here}/out",
+    ],
+    ids=lambda line: line.split()[0],
+)
+def test_each_command_fills_its_table(spark, run, tmp_path, line):
+    save_model(spark, MID_RANGE, str(tmp_path / "model.pkl"))
+    run(line.replace("{once}", "--progress {here}/job --catch-up"))
+    run("read-table {here}/out --output {here}/export")
+    assert spark.read.parquet(str(tmp_path / "export")).count() > 0
+
+
+def test_a_required_model_must_exist(run):
+    with pytest.raises(FileNotFoundError):
+        run("forecast {sales} {here}/out --progress {here}/job --require-model --model {here}/none")
+
+
+def test_repaired_sales_are_accepted_when_sent_again(spark, run, tmp_path):
+    run("ingest {sales} {here}/sales {here}/bad --progress {here}/job --catch-up")
+    run("send-repaired {here}/bad {here}/again")
+    again = FolderTopic(str(tmp_path / "again")).read(spark)
+    assert read_sales(again).count() == again.count() > 0
+
+
+def test_retraining_twice_releases_once(spark, run, tmp_path):
+    registry = str(tmp_path / "releases")
+    poor = (1, at("2025-01-01"), 0.0, 1.0, 0.0, 1.0, [1.0] * 7)
+    frame(spark, [poor], "model_releases").write.parquet(registry)
+    for _ in range(2):
+        run("retrain {receipts} {here}/releases --since 2025-07-01")
+    assert sorted(row.release_id for row in spark.read.parquet(registry).collect()) == [1, 2]
+
+
 def test_queries_can_be_listed_and_run(run, capsys):
     run("list")
     assert len(capsys.readouterr().out.splitlines()) == len(QUERIES)

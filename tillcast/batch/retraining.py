@@ -1,6 +1,7 @@
-"""Replay the monthly retraining over an archive of receipts."""
+"""Retrain month by month on an archive of receipts."""
 
 from dataclasses import asdict
+from datetime import date
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -13,11 +14,14 @@ from tillcast.sources.scratch import materialize, scratch_scope
 
 
 @scratch_scope()
-def retrain_monthly(receipts: DataFrame, registry: str, lookback_months: int = 6) -> DataFrame:
+def retrain_monthly(
+    receipts: DataFrame, registry: str, since: date = date.min, lookback_months: int = 6
+) -> DataFrame:
     """Retrain after every month in which receipts arrived, and return one row per trial.
 
     Each trial sees only what had been received by then, and competes with the release in force
     in ``registry``, which may be one that an earlier trial added. The receipts are read once.
+    A scheduled run passes the first of the current month as ``since``, and so does one trial.
     """
     parts = materialize(
         usable_sales(receipts)
@@ -31,7 +35,7 @@ def retrain_monthly(receipts: DataFrame, registry: str, lookback_months: int = 6
     first_days = dict(parts.groupBy("known_from").agg(F.min("sale_date")).collect())
     trials = []
     for run_date in sorted(first_days):
-        if run_date - min(first_days.values()) < MIN_HISTORY:
+        if run_date < since or run_date - min(first_days.values()) < MIN_HISTORY:
             continue
         recent = F.col("sale_date") >= F.add_months(F.lit(run_date), -lookback_months)
         known = parts.where((F.col("known_from") <= run_date) & recent).drop("known_from")

@@ -118,7 +118,8 @@ def build_parser() -> argparse.ArgumentParser:
     sub.add_argument("--keep-revisions-from", type=datetime.fromisoformat, required=True)
     sub = add("train", _train, "receipts", "model")
     sub.add_argument("--through", type=date.fromisoformat, required=True, help="last day to use")
-    _printing(add("retrain", _retrain, "receipts", "releases"))
+    sub = _printing(add("retrain", _retrain, "receipts", "releases"))
+    sub.add_argument("--since", type=date.fromisoformat, default=date.min, help="first run date")
 
     sub = _printing(add("query", _query))
     sub.add_argument("name", choices=QUERIES, metavar="name")
@@ -243,7 +244,7 @@ def _train(spark: SparkSession, options: Namespace) -> None:
 
 def _retrain(spark: SparkSession, options: Namespace) -> DataFrame:
     """Retrain for every month of the archive, adding the better models to the releases."""
-    return retrain_monthly(spark.read.parquet(options.receipts), options.releases)
+    return retrain_monthly(spark.read.parquet(options.receipts), options.releases, options.since)
 
 
 def _query(spark: SparkSession, options: Namespace) -> DataFrame:

@@ -24,6 +24,8 @@ from tillcast.sources.tables import SCHEMAS
 log = logging.getLogger(__name__)
 
 TEST_DAYS = 14
+# A candidate must cut the error by this share, so that a rerun doesn't promote the same fit again.
+MIN_GAIN = 0.001
 # A trial needs a training day and its month, then the test days and theirs.
 MIN_HISTORY = (1 + HORIZONS["month"] + TEST_DAYS + HORIZONS["month"]) * DAY
 
@@ -173,7 +175,8 @@ def retrain(known_daily: DataFrame, registry: str, run_date: date) -> Trial | No
     mae = {(row.release_id, row.horizon): row.mae for row in errors}
     current_errors = [mae[current.release_id, horizon] for horizon in HORIZONS]
     candidate_errors = [mae[candidate.release_id, horizon] for horizon in HORIZONS]
-    better = all(new < old for new, old in zip(candidate_errors, current_errors, strict=True))
+    pairs = zip(candidate_errors, current_errors, strict=True)
+    better = all(new < old * (1 - MIN_GAIN) for new, old in pairs)
     if better:
         candidate.as_row(spark).write.mode("append").parquet(registry)
     log.info("%s: the candidate was %s", run_date, "promoted" if better else "no better")

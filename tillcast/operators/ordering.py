@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from tillcast.functions.numbers import or_zero
+from tillcast.session import parallelism
 from tillcast.sources.scratch import materialize
 
 # A key with fewer rows than this is never worth splitting.
@@ -47,7 +48,7 @@ def with_running(
     """
     if not keys:
         return _fold_in_chunks(rows, name, fold, value, keys, order)
-    tasks = _task_count(rows)
+    tasks = parallelism(rows.sparkSession)
     bucket = F.pmod(F.xxhash64(*keys), tasks * _BUCKETS_PER_TASK)
     sizes = dict(rows.groupBy(bucket).count().collect())
     task_rows = max(MIN_SPLIT_ROWS, sum(sizes.values()) / tasks)
@@ -95,12 +96,6 @@ def exact_percentiles(
     )
 
 
-def _task_count(rows: DataFrame) -> int:
-    session = rows.sparkSession
-    configured = int(session.conf.get("spark.sql.shuffle.partitions"))
-    return max(configured, session.sparkContext.defaultParallelism)
-
-
 def _preceding(keys: Sequence[str], order: Sequence[Column | str]) -> WindowSpec:
     return Window.partitionBy(*keys).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
 
@@ -116,7 +111,7 @@ def _fold_in_chunks(
     # The source partition breaks ties, so that even a mass of identical rows is split. Chunk
     # borders come from a sample, so the chunks are stored before two branches depend on them.
     # Fixed task counts stop Spark from merging chunks that merely compress well.
-    tasks = _task_count(rows)
+    tasks = parallelism(rows.sparkSession)
     chunks = materialize(
         rows.withColumn("_source", F.spark_partition_id())
         .repartitionByRange(tasks, *keys, *order, "_source")

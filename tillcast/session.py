@@ -1,7 +1,9 @@
-"""A Spark session with settings that suit the jobs. Any other session works too."""
+"""The Spark session: building one that suits the jobs, and sizing work to any other."""
 
 from pyspark.sql import SparkSession
 
+SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
+
 
 def build_session(master: str | None = None, **settings: str) -> SparkSession:
     """Create or return the session; without ``master``, ``spark-submit`` decides where it runs."""
@@ -16,3 +18,20 @@ def build_session(master: str | None = None, **settings: str) -> SparkSession:
         }
     )
     return (builder.master(master) if master else builder).getOrCreate()
+
+
+def is_local(spark: SparkSession) -> bool:
+    """Whether everything runs on this machine."""
+    return spark.sparkContext.master.startswith("local")
+
+
+def parallelism(spark: SparkSession) -> int:
+    """How many tasks a step should be spread over.
+
+    A cluster may not have started its executors yet, so there the number of shuffle partitions
+    is a floor even if it is only Spark's default.
+    """
+    cores = spark.sparkContext.defaultParallelism
+    if is_local(spark) and spark.conf.get(SHUFFLE_PARTITIONS, None) is None:
+        return cores
+    return max(cores, int(spark.conf.get(SHUFFLE_PARTITIONS)))

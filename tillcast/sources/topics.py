@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
+from tillcast.session import parallelism
 from tillcast.sources import files
 from tillcast.sources.batch_log import BatchId, BatchLog
 
@@ -32,7 +33,7 @@ Start = Literal["earliest", "latest"] | Mapping[int, int]
 _ROWS_PER_TASK = 1 << 33
 
 BATCH_BYTES_SETTING = "spark.tillcast.batchBytes"
-_BATCH_BYTES_PER_CORE = 128 << 20
+_BATCH_BYTES_PER_TASK = 128 << 20
 
 
 class Topic(Protocol):
@@ -166,8 +167,8 @@ def open_topic(address: str) -> Topic:
 
 
 def batch_bytes(spark: SparkSession) -> int:
-    """How much of a folder one micro-batch takes: by default a full task for every core."""
-    default = _BATCH_BYTES_PER_CORE * spark.sparkContext.defaultParallelism
+    """How much of a folder one micro-batch takes: by default, what fills every task once."""
+    default = _BATCH_BYTES_PER_TASK * parallelism(spark)
     return int(spark.conf.get(BATCH_BYTES_SETTING, str(default)))
 
 

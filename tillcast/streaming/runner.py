@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from tillcast.session import SHUFFLE_PARTITIONS, parallelism
 from tillcast.sources import files
 from tillcast.sources.batch_log import BatchId, BatchLog
 from tillcast.sources.scratch import cached, scratch_scope
@@ -74,8 +75,7 @@ def start_job(rows: DataFrame, handle: BatchHandler, run: Run) -> StreamingQuery
         writer = writer.trigger(processingTime=run.interval)
 
     # A stream keeps the settings that it starts with, its number of state partitions for good.
-    cores = str(spark.sparkContext.defaultParallelism)
-    defaults = {**_DEFAULT_SETTINGS, "spark.sql.shuffle.partitions": cores}
+    defaults = {**_DEFAULT_SETTINGS, SHUFFLE_PARTITIONS: str(parallelism(spark))}
     unset = {key: value for key, value in defaults.items() if spark.conf.get(key, None) is None}
     with _settings(spark, unset):
         return writer.start()
