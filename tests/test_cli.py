@@ -111,6 +111,7 @@ def test_queries_can_be_listed_and_run(run, capsys):
     assert "reversal_count" in capsys.readouterr().out
 
 
-def test_the_readme_names_every_query():
-    readme = (Path(__file__).parent.parent / "README.md").read_text()
-    assert [name for name in QUERIES if f"`{name}`" not in readme] == []
+@pytest.mark.parametrize("document", ["README.md", "docs/queries.md"])
+def test_the_documents_name_every_query(document):
+    text = (Path(__file__).parent.parent / document).read_text()
+    assert [name for name in QUERIES if f"`{name}`" not in text] == []

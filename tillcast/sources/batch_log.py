@@ -70,4 +70,6 @@ class BatchLog:
         """Each key's last row, for a log of changes that holds a key at most once per batch."""
         rows = self.read()
         values = [name for name in rows.columns if name not in (*keys, "batch_id")]
+        if len(self.batch_numbers()) == 1:
+            return rows.select(*keys, *values)
         return rows.groupBy(*keys).agg(*(F.max_by(name, "batch_id").alias(name) for name in values))
