@@ -2,6 +2,7 @@
 
 from datetime import date
 from pathlib import Path
+from unittest.mock import Mock
 
 import pytest
 from pyspark.errors import PySparkException
@@ -15,6 +16,7 @@ from tillcast.batch.daily_totals import DailyTotals
 from tillcast.models.basic import Multipliers
 from tillcast.sources.batch_log import BatchId, BatchLog
 from tillcast.sources.scratch import scratch_folder, scratch_scope
+from tillcast.sources.topics import FolderTopic
 from tillcast.sources.versioned_table import VersionedTable
 
 PAIRS = "part_key INT, value BIGINT"
@@ -48,6 +50,13 @@ def test_scratch_lies_in_the_shared_folder_and_ends_with_its_scope(spark):
     assert lasting.parent == Path(spark.conf.get("spark.checkpoint.dir"))
 
 
+def test_a_cluster_without_a_shared_folder_is_refused():
+    context = Mock(master="yarn", getCheckpointDir=lambda: None)
+    cluster = Mock(conf={}, sparkContext=context)
+    with pytest.raises(ValueError, match="spark.checkpoint.dir"):
+        scratch_folder(cluster, "rows")
+
+
 def test_a_log_takes_each_batch_once_and_whole(spark, tmp_path):
     log = BatchLog(spark, str(tmp_path))
     log.append(frame(spark, [(1, 10), (2, 5)], PAIRS), BatchId("job", 0))
@@ -68,6 +77,17 @@ def test_another_job_is_not_mistaken_for_a_replay(spark, tmp_path):
         log.append(frame(spark, [(1, 10)], PAIRS), BatchId("other", 0))
 
 
+def test_racing_writes_to_a_folder_topic_fail_rather_than_vanish(spark, tmp_path, monkeypatch):
+    topic, message = FolderTopic(str(tmp_path)), spark.range(1).select(F.lit("{}").alias("payload"))
+    topic.write(message)
+    topic.write(message)
+    assert topic.read(spark).select("msg_partition", "msg_offset").distinct().count() == 2
+
+    monkeypatch.setattr(BatchLog, "batch_numbers", lambda log: [0])
+    with pytest.raises(FileExistsError):
+        topic.write(message)
+
+
 def test_a_merge_rewrites_only_its_partitions_and_counts_once(spark, tmp_path):
     table = VersionedTable(spark, str(tmp_path), F.col("part_key"))
     table.merge_batch(frame(spark, [(1, 1), (2, 2), (None, 3)], PAIRS), add_values, BatchId("j", 0))
@@ -77,6 +97,7 @@ def test_a_merge_rewrites_only_its_partitions_and_counts_once(spark, tmp_path):
 
     assert_rows(table.read(), [(1, 1), (2, 7), (None, 3), (4, 4)])
     assert {name for name in before if table.current().folders[name] != before[name]} == {"2"}
+    assert table.unused_folders() == [f"{tmp_path}/{before['2']}"]
 
 
 def test_every_version_is_found(spark, tmp_path):

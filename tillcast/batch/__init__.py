@@ -1 +1 @@
-"""Jobs that run once and write a topic or a table. Each can be repeated or interrupted safely."""
+"""Jobs that run once: they send stored rows to a topic, or build and maintain a table."""

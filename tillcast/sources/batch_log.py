@@ -44,16 +44,21 @@ class BatchLog:
 
     def append(self, rows: DataFrame, batch: BatchId) -> DataFrame:
         """Store a batch unless an earlier attempt did, and return its stored rows."""
-        check_owner(self.spark, self.path, batch)
-        folder = f"{self.path}/batch_id={batch.number}"
+        folder = self._folder(batch.number)
         if files.exists(self.spark, folder):
+            check_owner(self.spark, self.path, batch)
             discard(rows)
         else:
-            draft = f"{self.path}/_drafts/{files.unique_name()}"
-            rows.write.parquet(draft)
-            files.rename(self.spark, draft, folder)
+            self.append_new(rows, batch)
         return rows.sparkSession.read.schema(rows.schema).parquet(folder)
 
+    def append_new(self, rows: DataFrame, batch: BatchId) -> None:
+        """Store a batch, failing if another writer has taken its number."""
+        check_owner(self.spark, self.path, batch)
+        draft = f"{self.path}/_drafts/{files.unique_name()}"
+        rows.write.parquet(draft)
+        files.rename(self.spark, draft, self._folder(batch.number))
+
     def batch_numbers(self) -> list[int]:
         names = files.children(self.spark, self.path)
         return sorted(int(name.removeprefix("batch_id=")) for name in names)
@@ -64,7 +69,7 @@ class BatchLog:
         return rows.withColumn("batch_id", F.col("batch_id").cast("long"))
 
     def read_batch(self, number: int) -> DataFrame:
-        return self.spark.read.parquet(f"{self.path}/batch_id={number}")
+        return self.spark.read.parquet(self._folder(number))
 
     def latest(self, keys: Sequence[str]) -> DataFrame:
         """Each key's last row, for a log of changes that holds a key at most once per batch."""
@@ -73,3 +78,6 @@ class BatchLog:
         if len(self.batch_numbers()) == 1:
             return rows.select(*keys, *values)
         return rows.groupBy(*keys).agg(*(F.max_by(name, "batch_id").alias(name) for name in values))
+
+    def _folder(self, number: int) -> str:
+        return f"{self.path}/batch_id={number}"

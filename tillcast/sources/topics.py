@@ -144,6 +144,8 @@ class FolderTopic:
 
     def write(self, messages: DataFrame, batch: BatchId | None = None) -> None:
         log = BatchLog(messages.sparkSession, self.path)
+        # Only a stream's batch can be a replay. Two one-off writes that race must not pass for one.
+        store = log.append if batch else log.append_new
         batch = batch or BatchId("one-off writes", max(log.batch_numbers(), default=-1) + 1)
         row_in_task = F.monotonically_increasing_id() % _ROWS_PER_TASK
         records = messages.select(
@@ -153,7 +155,7 @@ class FolderTopic:
             _key_of(messages).alias("message_key"),
             F.col("payload").cast("binary").alias("payload"),
         )
-        log.append(records, batch)
+        store(records, batch)
 
 
 def open_topic(address: str) -> Topic:

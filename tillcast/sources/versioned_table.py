@@ -145,10 +145,18 @@ class VersionedTable:
             self.merge(changes, combine, notes={"batch": batch.number})
 
     def unused_folders(self) -> list[str]:
-        """Data folders that the current version doesn't read, including unfinished writes."""
-        used = {folder.split("/")[1] for folder in self.current().folders.values()}
-        names = files.children(self.spark, f"{self.path}/data")
-        return [f"{self.path}/data/{name}" for name in names if name not in used]
+        """The partition folders that the current version doesn't read.
+
+        Retire only those that have been unused for a while: a query may still be reading a
+        recent one, or a writer may be about to commit it.
+        """
+        stored = {
+            f"data/{write}/{partition}"
+            for write in files.children(self.spark, f"{self.path}/data")
+            for partition in files.children(self.spark, f"{self.path}/data/{write}")
+        }
+        unused = stored - set(self.current().folders.values())
+        return sorted(f"{self.path}/{folder}" for folder in unused)
 
     def _version_file(self, number: int) -> str:
         return f"{self.path}/versions/{number}.json"
