@@ -26,7 +26,6 @@ def run(spark, data_root, tmp_path):
         "sales": data / "sale_messages.parquet",
         "forecasts": data / "forecast_messages.parquet",
         "receipts": data / "salon_receipts.parquet",
-        "releases": data / "model_releases.parquet",
     }
 
     def command(line: str) -> None:
@@ -67,8 +66,6 @@ def test_send_train_forecast_and_read_back(spark, run, data_root, tmp_path, caps
         "ingest {sales} {here}/out {here}/bad {once}",
         "closed-days {sales} {here}/out {here}/aside --lateness-days 2 {once}",
         "unanswered-alerts {sales} {forecasts} {here}/out {once}",
-        "rollover {receipts} {releases} {here}/topic --history {here}/out {once}",
-        "learn {receipts} {here}/out {once}",
         "forecast {sales} {here}/topic --archive {receipts} --history {here}/out {once}",
         "merge-totals {sales} {here}/out --archive {receipts}",
         "backfill {receipts} {here}/out {here}/model.pkl --first 2025-06-01",
@@ -83,6 +80,16 @@ def test_each_command_fills_its_table(spark, run, tmp_path, line):
     assert spark.read.parquet(str(tmp_path / "export")).count() > 0
 
 
+def test_the_rollover_job_scores_with_what_the_learner_released(spark, run, tmp_path):
+    run("learn {receipts} {here}/learnt --progress {here}/learner --catch-up")
+    run(
+        "rollover {receipts} {here}/learnt {here}/out --history {here}/log "
+        "--progress {here}/job --catch-up"
+    )
+    used = spark.read.parquet(str(tmp_path / "log")).select("release_id").distinct()
+    assert {row.release_id for row in used.collect()} == {None, 0}
+
+
 def test_a_required_model_must_exist(run):
     with pytest.raises(FileNotFoundError):
         run("forecast {sales} {here}/out --progress {here}/job --require-model --model {here}/none")

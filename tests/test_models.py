@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from tests.builders import at, frame, sales_frame, utc
 from tests.compare import assert_rows, rows_of
+from tillcast.functions.times import HOUR
 from tillcast.models import releases
 from tillcast.models.basic import Multipliers, Placeholder
 from tillcast.models.store import (
@@ -136,3 +137,15 @@ def test_the_release_in_force_is_the_last_usable_one(spark):
     in_force = [releases.release_in_force(usable, utc(moment)).release_id for moment in moments]
     assert in_force == [None, 5, 2, 2]
     assert releases.newest_release(usable).release_id == 5
+
+
+def test_a_long_release_table_is_cut_down_to_the_time_in_question(spark):
+    hours = range(releases.MAX_RELEASES + 1)
+    start, factors = at("2025-01-01"), [1.0] * 7
+    rows = [(n, start + n * HOUR, 0.0, None if n == 50 else 1.0, 0.0, 1.0, factors) for n in hours]
+    table = frame(spark, rows, "model_releases")
+    with pytest.raises(ValueError, match="releases at once"):
+        releases.read_releases(table)
+
+    during = releases.releases_during(table, start + 50.5 * HOUR, start + 52 * HOUR)
+    assert sorted(release.release_id for release in releases.read_releases(during)) == [49, 51, 52]

@@ -36,16 +36,16 @@ from tillcast.streaming.runner import Run, TableJob
 Command = Callable[[SparkSession, Namespace], StreamingQuery | DataFrame | None]
 
 # The streaming jobs that need nothing but a topic to read and a table to keep.
-TABLE_JOBS: dict[str, TableJob] = {
-    "running-totals": totals.start_running_totals,
-    "deduplicated-totals": totals.start_deduplicated_totals,
-    "sliding-weeks": totals.start_sliding_weeks,
-    "run-rates": totals.start_run_rates,
-    "hot-salons": totals.start_hot_salons,
-    "silence-alerts": alerts.start_silence_alerts,
-    "jump-alerts": alerts.start_jump_alerts,
-    "current-forecasts": dashboard.start_current_forecasts,
-    "chart": dashboard.start_chart,
+TABLE_JOBS: dict[str, tuple[TableJob, str]] = {
+    "running-totals": (totals.start_running_totals, "Log every change to a salon's sums."),
+    "deduplicated-totals": (totals.start_deduplicated_totals, "Keep daily sums without resends."),
+    "sliding-weeks": (totals.start_sliding_weeks, "Log revenue over every seven-day span."),
+    "run-rates": (totals.start_run_rates, "Log each month as projected from its sales so far."),
+    "hot-salons": (totals.start_hot_salons, "Log the salons that dominate a week's traffic."),
+    "silence-alerts": (alerts.start_silence_alerts, "Alert on salons silent for over two days."),
+    "jump-alerts": (alerts.start_jump_alerts, "Alert on forecasts that double or halve."),
+    "current-forecasts": (dashboard.start_current_forecasts, "Keep each day's newest forecast."),
+    "chart": (dashboard.start_chart, "Keep hourly chart points for both forecasts."),
 }
 
 
@@ -79,8 +79,10 @@ def build_parser() -> argparse.ArgumentParser:
         sub = commands.add_parser(name, help=about, description=about)
         sub.set_defaults(command=command)
         for path in paths:
-            is_topic = path.endswith("topic")
-            sub.add_argument(path, type=open_topic if is_topic else str)
+            if path.endswith("topic"):
+                sub.add_argument(path, type=open_topic, help="kafka://<servers>/<name> or a folder")
+            else:
+                sub.add_argument(path)
         return sub
 
     sub = _streaming(add("forecast", _forecast, "input_topic", "output_topic"), start=True)
@@ -101,8 +103,8 @@ def build_parser() -> argparse.ArgumentParser:
     sub = _streaming(add("rollover", _rollover, "receipts", "releases", "output_topic"))
     sub.add_argument("--history", help="table that keeps every forecast with its release")
     _streaming(add("learn", _learn, "receipts", "releases"))
-    for name, job in TABLE_JOBS.items():
-        sub = _streaming(add(name, _table_job, "topic", "table", about=_summary(job)))
+    for name, (job, about) in TABLE_JOBS.items():
+        sub = _streaming(add(name, _table_job, "topic", "table", about=about))
         sub.set_defaults(job=job)
 
     sub = add("send-sales", _send_sales, "receipts", "topic")

@@ -1,14 +1,14 @@
 """Released model versions: ``base + slope x sum x the factor of the sale's weekday``."""
 
 import logging
-import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import datetime
 
-from pyspark.sql import Column, DataFrame, Row, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillcast.functions.numbers import is_finite
 from tillcast.functions.times import from_epoch_micros, instant, utc_day
 from tillcast.models.basic import MID_RANGE, Model
 from tillcast.operators.sales import HORIZONS
@@ -16,7 +16,7 @@ from tillcast.operators.sales import HORIZONS
 log = logging.getLogger(__name__)
 
 COEFFICIENTS = ("month_base", "month_slope", "week_base", "week_slope")
-# The list of releases is a registry of a few rows, and becomes part of the query plan.
+# The releases that a job scores with become part of its query plan, so there must be few.
 MAX_RELEASES = 2_000
 
 
@@ -95,12 +95,13 @@ def release_array(releases: Sequence[Release]) -> Column:
 
 def read_releases(table: DataFrame) -> list[Release]:
     """The usable releases in a release table. Damaged ones are skipped with a warning."""
-    rows = table.withColumn("released_at", F.unix_micros("released_at")).head(MAX_RELEASES + 1)
+    marked = table.withColumns({"released_at": F.unix_micros("released_at"), "ok": _is_usable()})
+    rows = marked.head(MAX_RELEASES + 1)
     if len(rows) > MAX_RELEASES:
-        raise ValueError(f"the release table has over {MAX_RELEASES} rows; archive the old ones")
+        raise ValueError(f"can't score with over {MAX_RELEASES} releases at once")
     releases = []
     for row in rows:
-        if _is_usable(row):
+        if row.ok:
             coefficients = (row[name] for name in COEFFICIENTS)
             released_at = from_epoch_micros(row.released_at)
             factors = tuple(row.weekday_factors)
@@ -110,6 +111,13 @@ def read_releases(table: DataFrame) -> list[Release]:
     return releases
 
 
+def releases_during(table: DataFrame, first: datetime, last: datetime) -> DataFrame:
+    """The part of a release table that matters from ``first`` to ``last``, however long it is."""
+    released = F.col("released_at")
+    in_force = table.where(_is_usable() & (released <= instant(first))).agg(F.max(released))
+    return table.where(released.between(F.coalesce(in_force.scalar(), released), instant(last)))
+
+
 def newest_release(releases: Sequence[Release]) -> Release:
     """The release with the highest id."""
     if not releases:
@@ -127,7 +135,6 @@ def _precedence(release: Release) -> tuple[datetime, int]:
     return release.released_at, release.release_id
 
 
-def _is_usable(row: Row) -> bool:
-    factors = row.weekday_factors or []
-    numbers = [*(row[name] for name in COEFFICIENTS), *factors]
-    return len(factors) == 7 and all(n is not None and math.isfinite(n) for n in numbers)
+def _is_usable() -> Column:
+    numbers = F.concat(F.array(*COEFFICIENTS), "weekday_factors")
+    return (F.size("weekday_factors") == 7) & F.forall(numbers, is_finite)

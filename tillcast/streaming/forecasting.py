@@ -7,9 +7,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tillcast.functions.numbers import or_zero
-from tillcast.functions.times import utc_month
+from tillcast.functions.times import from_epoch_micros, utc_month
 from tillcast.models.basic import Model
-from tillcast.models.releases import ReleaseSchedule, read_releases
+from tillcast.models.releases import ReleaseSchedule, read_releases, releases_during
 from tillcast.models.store import load_model_or_placeholder
 from tillcast.operators.history import FORECAST_KEY
 from tillcast.operators.messages import accepted, decode_sales, encode_forecasts, rejected
@@ -119,7 +119,12 @@ def start_rollover_forecasts(
 
     def forecast(changed: DataFrame, batch: BatchId) -> None:
         table = changed.sparkSession.read.schema(SCHEMAS["model_releases"]).parquet(releases)
-        outlet.send(ReleaseSchedule(read_releases(table), "received_at").forecast(changed), batch)
+        with cached(changed):
+            moment = F.unix_micros("received_at")
+            span = changed.agg(F.min(moment), F.max(moment)).first()
+            relevant = releases_during(table, *(from_epoch_micros(end or 0) for end in span))
+            schedule = ReleaseSchedule(read_releases(relevant), "received_at")
+            outlet.send(schedule.forecast(changed), batch)
 
     return start_job(totals, forecast, run)
 
