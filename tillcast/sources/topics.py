@@ -44,7 +44,7 @@ class Topic(Protocol):
         """Every message that the topic holds now."""
 
     def follow(self, spark: SparkSession, start: Start = "earliest") -> DataFrame:
-        """The topic as a stream. Saved progress takes precedence over ``start``."""
+        """The topic as a stream. Jobs go through ``runner.follow``, which keeps ``start``."""
 
     def fix_start(self, spark: SparkSession, start: Start) -> Start:
         """Restate ``start`` so that it means the same messages after a restart."""
