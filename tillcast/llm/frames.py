@@ -80,7 +80,9 @@ def replace_spans(string: Column, spans: Column, substitute: Callable[[Column],
     return F.when(F.size(spans) > 0, F.transform(wide, splice)[0]).otherwise(string)
 
 
-def look_up(rows: DataFrame, table: DataFrame, keys: Mapping[str, Column]) -> tuple[DataFrame, str]:
+def look_up(
+    rows: DataFrame, table: DataFrame, keys: Mapping[str, Column], strategy: str = "shuffle_hash"
+) -> tuple[DataFrame, str]:
     """Give each row its match in ``table``, which has one row per key, as a new struct column.
 
     ``keys`` maps the table's key columns to expressions on ``rows``; nulls match each other.
@@ -90,7 +92,7 @@ def look_up(rows: DataFrame, table: DataFrame, keys: Mapping[str, Column]) -> tu
     found = unused_name(rows, "found")
     packed = table.select(F.struct(*table.columns).alias(found))
     same = reduce(and_, (key.eqNullSafe(F.col(found)[name]) for name, key in keys.items()))
-    return rows.join(packed.hint("shuffle_hash"), same, "left"), found
+    return rows.join(packed.hint(strategy), same, "left"), found
 
 
 def stored(build: Callable[..., DataFrame]) -> Callable[..., DataFrame]:

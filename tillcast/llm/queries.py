@@ -4,10 +4,18 @@ Each takes ``(spark, data_dir)``. Texts and lists are reported as SHA-256 digest
 be compared without copying the corpus; call the operators themselves for the full output.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillcast.llm import quality_classifier, sentence_pieces
 from tillcast.llm.decontamination import find_contamination
+from tillcast.llm.identifiers import IDENTIFIERS
+from tillcast.llm.near_duplicates import near_duplicate_classes
+from tillcast.llm.quality_rules import apply_rules
+from tillcast.llm.sanitisation import sanitise
+from tillcast.llm.secret_scan import PATTERN_KINDS, find_secrets
 from tillcast.llm.substring_dedup import remove_repeated_passages
 from tillcast.llm.suffix_dedup import remove_repeated_bytes
 from tillcast.sources.tables import table_path
@@ -49,6 +57,76 @@ def repeated_bytes(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def piece_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document, its SentencePiece ids with the end id, and the text that they decode to."""
+    model = sentence_pieces.load_model(spark)
+    return sentence_pieces.round_trip(read_corpus_table(spark, data_dir), model).select(
+        "doc_id",
+        _size("token_ids").alias("n_tokens"),
+        _digest(F.array_join(F.col("token_ids").cast("array<string>"), " ")).alias("ids_sha256"),
+        _digest(F.col("decoded")).alias("decoded_sha256"),
+    )
+
+
+def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document, the credentials that patterns find, and those found through assignments."""
+    return _span_report(find_secrets(read_corpus_table(spark, data_dir)), PATTERN_KINDS)
+
+
+def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document, its class of exact and near copies, and whether it is the one to keep."""
+    classes = near_duplicate_classes(read_corpus_table(spark, data_dir))
+    kept = F.col("class_id").eqNullSafe(F.col("doc_id"))
+    return classes.select("doc_id", "class_id", kept.alias("kept"))
+
+
+def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document, its personal identifiers and the terms that would disclose them."""
+    kinds = [kind.name for kind in IDENTIFIERS]
+    return _span_report(sanitise(read_corpus_table(spark, data_dir)), kinds)
+
+
+def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document, its counts and whether it keeps within the limits of its language and source."""
+    return apply_rules(read_corpus_table(spark, data_dir)).select(
+        "doc_id",
+        "n_words",
+        "word_chars",
+        "n_symbols",
+        "n_dup_lines",
+        "n_repeat_words",
+        "base_failed",
+        "kept",
+        F.array_join("broken_rules", ",").alias("broken_rules"),
+    )
+
+
+def quality_grades(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document, its expected grade, and the chance that it is both well made and not toxic."""
+    docs = read_corpus_table(spark, data_dir)
+    ratings = quality_classifier.grades_from_flags(read_corpus_table(spark, data_dir, "labels"))
+    graded = quality_classifier.grade(docs, quality_classifier.train(docs, ratings))
+    return graded.select("doc_id", "expected_grade", "tail_probability", "kept")
+
+
+def _span_report(found: DataFrame, kinds: Sequence[str]) -> DataFrame:
+    """The number of spans of each of ``kinds``, a digest of those spans, and all spans as text."""
+
+    def of_kind(*wanted: str) -> Column:
+        return F.filter("spans", lambda span: span["kind"].isin(*wanted))
+
+    def listed(spans: Column | str) -> Column:
+        labels = F.transform(spans, lambda span: F.concat_ws(":", span.kind, span.start, span.end))
+        return F.array_join(labels, ",")
+
+    return found.select(
+        "doc_id",
+        *(_size(of_kind(kind)).alias(f"n_{kind}") for kind in kinds),
+        _digest(listed(of_kind(*kinds))).alias("base_sha256"),
+        listed("spans").alias("spans"),
+    )
+
+
 def _digest(value: Column) -> Column:
     return F.sha2(value, 256)
 
