@@ -2,11 +2,14 @@
 
 There are about as many fingerprints as words, so a Spark row for each would be several times
 larger than the text. They travel in compressed packets instead. Spark shuffles the packets into
-buckets of bounded size, and each bucket is counted by itself.
+buckets of bounded size, each bucket is counted by itself, and its findings return the same way.
 """
 
 import math
 from collections.abc import Callable, Iterator
+from dataclasses import dataclass
+from functools import partial
+from itertools import pairwise
 from typing import NamedTuple
 
 import numpy as np
@@ -32,7 +35,8 @@ _ENTRY = np.dtype(
         ("settled", "?"),
     ]
 )
-_PACKETS = "target BIGINT, entries INT, packet BINARY"
+_BUCKETS_PER_TASK = 2
+_PACKETS = "target INT, entries INT, packet BINARY"
 _POSITIONS = "doc_id BIGINT, text_tag INT, positions ARRAY<INT>"
 
 
@@ -84,69 +88,90 @@ def repeated_positions(
     expected text per fingerprint, and only sizes the buckets.
     """
     entries = frames.total(texts, F.octet_length("text")) / bytes_per_entry
-    buckets = max(1, math.ceil(entries / bucket_entries))
-    stride = 1
-    while stride * fan_out < buckets:
-        stride *= fan_out
-
-    packets = tasks.map_blocks(texts, _sender(fingerprint, rule, buckets, stride), _PACKETS)
-    while stride > 1:
-        spread = F.pmod(F.xxhash64("packet"), F.lit(stride))
-        packets = packets.repartition(buckets, "target", spread).sortWithinPartitions("target")
-        stride //= fan_out
-        packets = tasks.map_blocks(packets, _forwarder(stride), _PACKETS, 4 * tasks.BLOCK_BYTES)
-
-    # Tasks follow the number of buckets once the session's own setting would crowd them.
-    if buckets > 4 * int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions")):
-        packets = packets.repartition(buckets // 4, "target")
-    reported = tasks.map_groups(packets, ["target"], _counter(rule), _POSITIONS)
-    return reported.groupBy("doc_id", "text_tag").agg(
-        F.flatten(F.collect_list("positions")).alias("positions")
-    )
-
-
-def _sender(fingerprint: Callable, rule: Rule, buckets: int, stride: int) -> Callable:
-    def send(doc_ids: pa.Array, tags: pa.Array, strings: pa.Array) -> Iterator[tasks.Columns]:
-        prints = fingerprint(Texts.of(strings))
-        entries = np.zeros(len(prints.key), _ENTRY)
-        entries["key"], entries["position"] = prints.key, prints.position
-        entries["doc_id"] = docs = doc_ids.to_numpy()[prints.row]
-        entries["text_tag"] = tags.to_numpy()[prints.row]
-        entries["bucket"] = arrays.scramble(prints.route) % np.uint64(buckets)
-
-        first, last = _document_range(prints.key, docs)
-        settled = entries[rule(docs, first, last)]
-        settled["key"], settled["settled"] = 0, True
-        settled["bucket"] = arrays.scramble(settled["doc_id"]) % np.uint64(buckets)
-        yield _pack(np.concatenate([entries[docs == first], settled]), stride)
-
-    return send
-
-
-def _forwarder(stride: int) -> Callable:
-    def forward(_: pa.Array, counts: pa.Array, packets: pa.Array) -> Iterator[tasks.Columns]:
-        yield _pack(_unpack(counts, packets), stride)
-
-    return forward
-
-
-def _counter(rule: Rule) -> Callable:
-    def count(counts: pa.Array, packets: pa.Array) -> tasks.Columns:
-        entries = _unpack(counts, packets)
-        reported = entries["settled"].copy()
-        unsettled = ~reported
-        docs = entries["doc_id"][unsettled]
-        reported[unsettled] = rule(docs, *_document_range(entries["key"][unsettled], docs))
-
-        entries = entries[reported]
-        docs, tags = entries["doc_id"], entries["text_tag"]
-        opens = np.ones(len(entries), bool)
-        opens[1:] = (docs[1:] != docs[:-1]) | (tags[1:] != tags[:-1])
-        offsets = np.append(np.flatnonzero(opens), len(entries))
-        positions = arrays.as_lists(entries["position"].copy(), offsets)
-        return {"doc_id": docs[opens], "text_tag": tags[opens], "positions": positions}
-
-    return count
+    network = _Network(max(1, math.ceil(entries / bucket_entries)), fan_out)
+    sent = tasks.map_blocks(texts, partial(_send, fingerprint, rule, network), _PACKETS)
+    reports = network.deliver(sent, partial(_count, rule, network), _PACKETS)
+    return network.deliver(reports, _list_by_document, _POSITIONS)
+
+
+@dataclass(frozen=True)
+class _Network:
+    """Takes entries to their buckets, in hops that each cut a block into ``fan_out`` packets."""
+
+    buckets: int
+    fan_out: int
+
+    @property
+    def strides(self) -> list[int]:
+        """For each hop, how many buckets share a packet."""
+        strides = [1]
+        while strides[0] * self.fan_out < self.buckets:
+            strides.insert(0, strides[0] * self.fan_out)
+        return strides
+
+    def address(self, entries: np.ndarray, routes: np.ndarray) -> None:
+        entries["bucket"] = arrays.scramble(routes) % np.uint64(self.buckets)
+
+    def post(self, entries: np.ndarray) -> tasks.Columns:
+        return _pack(entries, self.strides[0])
+
+    def deliver(self, packets: DataFrame, step: Callable, schema: str) -> DataFrame:
+        """Replace the entries of each bucket by what ``step`` makes of them."""
+        for stride, next_stride in pairwise(self.strides):
+            task = F.col("target") * stride + F.pmod(F.hash("packet"), F.lit(stride))
+            packets = packets.repartitionById(self.buckets, task).sortWithinPartitions("target")
+            forward = partial(_forward, next_stride)
+            packets = tasks.map_blocks(packets, forward, _PACKETS, 4 * tasks.BLOCK_BYTES)
+        packets = packets.repartitionById(math.ceil(self.buckets / _BUCKETS_PER_TASK), "target")
+        return tasks.map_groups(packets, ["target"], lambda *bucket: step(_unpack(*bucket)), schema)
+
+
+def _send(
+    fingerprint: Callable[[Texts], Fingerprints],
+    rule: Rule,
+    network: _Network,
+    doc_ids: pa.Array,
+    tags: pa.Array,
+    strings: pa.Array,
+) -> Iterator[tasks.Columns]:
+    prints = fingerprint(Texts.of(strings))
+    entries = np.zeros(len(prints.key), _ENTRY)
+    entries["key"], entries["position"] = prints.key, prints.position
+    entries["doc_id"] = docs = doc_ids.to_numpy()[prints.row]
+    entries["text_tag"] = tags.to_numpy()[prints.row]
+    network.address(entries, prints.route)
+
+    first, last = _document_range(prints.key, docs)
+    settled = _as_reports(entries[rule(docs, first, last)], network)
+    yield network.post(np.concatenate([entries[docs == first], settled]))
+
+
+def _forward(stride: int, _: pa.Array, *packets: pa.Array) -> Iterator[tasks.Columns]:
+    yield _pack(_unpack(*packets), stride)
+
+
+def _count(rule: Rule, network: _Network, entries: np.ndarray) -> tasks.Columns:
+    reported = entries["settled"].copy()
+    unsettled = ~reported
+    docs = entries["doc_id"][unsettled]
+    reported[unsettled] = rule(docs, *_document_range(entries["key"][unsettled], docs))
+    return network.post(_as_reports(entries[reported], network))
+
+
+def _as_reports(entries: np.ndarray, network: _Network) -> np.ndarray:
+    """Settled entries need no key any more, and travel by document."""
+    entries["key"], entries["settled"] = 0, True
+    network.address(entries, entries["doc_id"])
+    return entries
+
+
+def _list_by_document(entries: np.ndarray) -> tasks.Columns:
+    order = np.lexsort((entries["text_tag"], entries["doc_id"]))
+    docs, tags, positions = (entries[name][order] for name in ("doc_id", "text_tag", "position"))
+    opens = np.ones(len(entries), bool)
+    opens[1:] = (docs[1:] != docs[:-1]) | (tags[1:] != tags[:-1])
+    lists = arrays.as_lists(positions, np.append(np.flatnonzero(opens), len(entries)))
+    return {"doc_id": docs[opens], "text_tag": tags[opens], "positions": lists}
 
 
 def _document_range(keys: np.ndarray, docs: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
