@@ -23,6 +23,12 @@ class SparseRows:
     values: np.ndarray
     offsets: np.ndarray
 
+    def scaled(self, factors: np.ndarray) -> "SparseRows":
+        """Each column times its factor, without the entries that become zero."""
+        values = self.values * factors.astype(np.float32)[self.columns]
+        sizes = arrays.count_per_row(values != 0, self.offsets)
+        return SparseRows(self.columns[values != 0], values[values != 0], arrays.offsets_of(sizes))
+
     def times(self, weights: np.ndarray) -> np.ndarray:
         filled = np.diff(self.offsets) > 0
         sums = np.zeros(len(filled))

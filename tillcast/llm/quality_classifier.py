@@ -1,10 +1,13 @@
 """Learn graded quality ratings from hashed text, and select documents by the chance of a good grade."""
 
 import string
+from dataclasses import replace
 from functools import partial
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -13,6 +16,10 @@ from tillcast.llm.ordinal import OrdinalModel, SparseRows
 from tillcast.llm.texts import Texts, Words, byte_class
 
 _WORD_BYTES = byte_class((string.ascii_letters + string.digits).encode() + bytes(range(128, 256)))
+_STEM_BYTES = 6
+_ECHO_WORDS = 4
+_CHANCE_ERRORS = 2.5
+_MAX_RELEVANCE = 4
 _SCORES = "score DOUBLE, expected_grade DOUBLE, tail_probability DOUBLE"
 
 
@@ -26,9 +33,9 @@ def train(
     ratings: DataFrame,
     hash_bits: int = 18,
     max_examples: int = 20_000,
-    max_entries: int = 8_000_000,
-    penalty: float = 0.02,
-    iterations: int = 80,
+    max_entries: int = 5_000_000,
+    penalty: float = 0.3,
+    iterations: int = 60,
 ) -> OrdinalModel:
     """Fit one set of weights and ordered thresholds to ``ratings`` (``doc_id``, ``grade``).
 
@@ -60,7 +67,10 @@ def train(
     columns, values = (table[name].combine_chunks() for name in ("columns", "values"))
     offsets = arrays.offsets_of(columns.value_lengths().to_numpy())
     features = SparseRows(columns.flatten().to_numpy(), values.flatten().to_numpy(), offsets)
-    return ordinal.fit(features, table["grade"].to_numpy(), 1 << hash_bits, penalty, iterations)
+    grades, width = table["grade"].to_numpy(), 1 << hash_bits
+    relevance = _relevance(features, grades, width)
+    model = ordinal.fit(features.scaled(relevance), grades, width, penalty, iterations)
+    return replace(model, weights=model.weights * relevance)
 
 
 def grade(
@@ -89,30 +99,57 @@ def select_documents(docs: DataFrame, model: OrdinalModel, **options) -> DataFra
 
 
 def hashed_features(texts: Texts, hash_bits: int) -> SparseRows:
-    """The square roots of each text's shares of words, and of shapes of its tokens.
+    """The fourth roots of each text's shares of words, stems, token shapes and echoes.
 
-    Words tell the topic and the tone. A shape is a token's length and the kinds of its first and
-    last two characters, which shows lists, shouting and symbol runs in any vocabulary.
+    Words tell the topic and the tone, and stems, their first six bytes, cover unseen forms of a
+    word. A shape is a token's length and the kinds of its first and last two characters, which
+    shows lists, shouting and symbol runs in any vocabulary. An echo ends four words that the text
+    had before; the other words count towards a feature for the text's size. The root lets a rare
+    word be heard.
     """
     words, tokens = Words(texts.lowered(), _WORD_BYTES), Words(texts)
+    stems = pc.binary_slice(words.vocabulary, 0, _STEM_BYTES).to_numpy(zero_copy_only=False)
+    stems = stems.astype("S8").view(np.uint64)
     kinds = np.frombuffer(texts.data.tobytes().translate(_KINDS), np.uint8)
     shapes = np.minimum(tokens.ends - tokens.starts, 12)
     for place in (tokens.starts, np.maximum(tokens.ends - 2, tokens.starts), tokens.ends - 1):
         shapes = shapes << 8 | kinds[place]
-
-    shift = np.uint64(64 - hash_bits)
-    views = (
-        (words, (words.vocabulary_hashes()[0] >> shift).astype(np.int64)[words.ids]),
-        (tokens, (arrays.scramble(shapes) >> shift).astype(np.int64)),
-    )
-    cells = np.concatenate([arrays.owners(units.offsets) << hash_bits | at for units, at in views])
-    cells, counts = np.unique(cells, return_counts=True)
+    own_words = arrays.scramble(arrays.owners(words.offsets) << 32 | words.ids)
+    is_echo = np.zeros(len(words), np.int64)
+    is_echo[_ECHO_WORDS - 1 :] = pd.Index(arrays.rolling_hashes(own_words, _ECHO_WORDS)).duplicated()
+    text_sizes = np.log2(words.counts.repeat(words.counts)).astype(np.int64)
+
+    def cells_of(units: Words, hashes: np.ndarray) -> np.ndarray:
+        columns = (hashes >> np.uint64(64 - hash_bits)).view(np.int64)
+        return arrays.owners(units.offsets) << hash_bits | columns
+
+    cells = [
+        cells_of(words, words.vocabulary_hashes()[0][words.ids]),
+        cells_of(words, arrays.scramble(stems)[words.ids]),
+        cells_of(tokens, arrays.scramble(-shapes)),
+        cells_of(words, arrays.scramble(np.where(is_echo, 0, 1 + text_sizes) << 56)),
+    ]
+    cells, counts = np.unique(np.concatenate(cells), return_counts=True)
     rows = cells >> hash_bits
-    values = np.sqrt(counts / (words.counts + tokens.counts)[rows]).astype(np.float32)
+    values = np.sqrt(np.sqrt(counts / (words.counts + tokens.counts)[rows], dtype=np.float32))
     columns = (cells & (1 << hash_bits) - 1).astype(np.int32)
     return SparseRows(columns, values, np.searchsorted(rows, np.arange(len(texts) + 1)))
 
 
+def _relevance(features: SparseRows, grades: np.ndarray, width: int) -> np.ndarray:
+    """By how many standard errors each feature goes with the grades, beyond what chance explains.
+
+    Scaling by this leaves out the many words that only identify single examples, and lets a rare
+    but telling word have a large weight at little penalty.
+    """
+    if len(np.unique(grades)) < 2:
+        return np.zeros(width)
+    together = features.transposed_times((grades - grades.mean()) / grades.std(), width)
+    spread = np.sqrt(np.bincount(features.columns, features.values**2, width))
+    errors = np.abs(together) / np.maximum(spread, 1e-9)
+    return np.clip(errors - _CHANCE_ERRORS, 0, _MAX_RELEVANCE)
+
+
 def _kind(byte: int) -> int:
     char = chr(byte)
     if byte > 127 or char.islower():
