@@ -17,6 +17,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tillcast.batch import sending, upkeep
 from tillcast.batch.backfill import backfill
+from tillcast.batch.catching_up import republish_missed
 from tillcast.batch.daily_totals import DailyTotals
 from tillcast.batch.retraining import retrain_monthly
 from tillcast.models.salon_models import train_levels
@@ -111,6 +112,8 @@ def build_parser() -> argparse.ArgumentParser:
     sub.add_argument("--set-aside", help="table for the rows that can't be sent")
     add("send-repaired", _send_repaired, "quarantine", "topic")
     add("send-forecasts", _send_forecasts, "history", "topic")
+    sub = add("republish", _republish, "input_topic", "output_topic", "model")
+    sub.add_argument("--to", type=open_topic, help="publish here instead of to the output topic")
     sub = add("backfill", _backfill, "receipts", "table", "model")
     sub.add_argument("--first", type=date.fromisoformat, help="first day to replace")
     sub.add_argument("--last", type=date.fromisoformat, help="last day to replace")
@@ -215,6 +218,12 @@ def _send_forecasts(spark: SparkSession, options: Namespace) -> None:
     sending.publish_history(spark.read.parquet(options.history), options.topic)
 
 
+def _republish(spark: SparkSession, options: Namespace) -> None:
+    """Publish a fresh forecast for every salon and day whose last one is missing or stale."""
+    destination, model = options.to or options.output_topic, load_model(spark, options.model)
+    republish_missed(spark, options.input_topic, options.output_topic, destination, model)
+
+
 def _backfill(spark: SparkSession, options: Namespace) -> None:
     """Score the archive's daily sums with a model file, replacing the days in the range."""
     model = load_model(spark, options.model)

@@ -1,4 +1,4 @@
-"""Compare the receipts with the forecast history and with the list of salons."""
+"""Compare the sales with their forecasts and with the list of salons."""
 
 import string
 from datetime import datetime
@@ -7,10 +7,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillcast.functions.numbers import SMALLEST_AMOUNT, all_of, or_zero, sum_where
-from tillcast.functions.times import instant, utc_day
+from tillcast.functions.times import day_label, instant, utc_day
 from tillcast.models.basic import PLACEHOLDER_FACTORS
 from tillcast.operators.history import FORECAST_KEY, REVENUES, keyed_forecasts, usable_forecasts
 from tillcast.operators.ordering import SUM, with_running
+from tillcast.operators.sales import Grain
 
 
 def forecast_gaps(
@@ -47,6 +48,31 @@ def forecast_gaps(
     )
 
 
+def unanswered_days(sales: DataFrame, forecasts: DataFrame) -> DataFrame:
+    """The daily sums whose forecast message is ``missing``, or ``stale``: older than the last sale.
+
+    Both topics are summed in one aggregation, so a busy salon is combined before the shuffle.
+    """
+    sold = sales.select(
+        "id_salon",
+        day_label("create_date").alias("date_predict"),
+        Grain.DAY.key_time().alias("create_date"),
+        "total",
+        F.col("broker_time").alias("last_sale"),
+    )
+    answered = forecasts.select("id_salon", "date_predict", F.col("broker_time").alias("last_answer"))
+    days = sold.unionByName(answered, allowMissingColumns=True).groupBy("id_salon", "date_predict")
+    latest = (F.max(name).alias(name) for name in ("create_date", "last_sale", "last_answer"))
+    reason = F.when(F.col("last_answer").isNull(), "missing").when(
+        F.col("last_answer") < F.col("last_sale"), "stale"
+    )
+    return (
+        days.agg(F.sum("total").alias("total"), *latest)
+        .select("id_salon", "create_date", "total", "last_sale", reason.alias("reason"))
+        .where(F.col("last_sale").isNotNull() & F.col("reason").isNotNull())
+    )
+
+
 def placeholder_audit(receipts: DataFrame, history: DataFrame) -> DataFrame:
     """Per day of writing: the share of forecasts that lie within the placeholder's two ranges.
 

@@ -3,11 +3,13 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillcast.batch.catching_up import republish_missed
 from tillcast.batch.sending import publish_history, publish_sales
 from tillcast.functions import wire
+from tillcast.models.basic import MID_RANGE
 from tillcast.operators import lateness, messages, repairs, topic_audits
 from tillcast.operators.messages import FORECAST_FIELDS, SALE_FIELDS
-from tillcast.plans.inputs import Workspace, messaged_sales
+from tillcast.plans.inputs import Workspace, messaged_sales, stored_topic
 from tillcast.sources.tables import read_table
 from tillcast.sources.topics import POSITION
 
@@ -57,6 +59,18 @@ def publish_forecasts(spark: SparkSession, data_dir: str) -> DataFrame:
     return _with_fields(published, wire.FORECAST_SCHEMA, FORECAST_FIELDS)
 
 
+def republish_missed_forecasts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish a forecast for every salon and day that the output topic left missing or stale."""
+    destination = Workspace(spark, "catch-up").topic("output")
+    stored = (stored_topic(data_dir, name) for name in ("sale_messages", "forecast_messages"))
+    owed = republish_missed(spark, *stored, destination, MID_RANGE)
+    key = ["id_salon", "date_predict"]
+    sent = messages.read_forecasts(destination.read(spark))
+    return sent.join(owed.select(*key, "reason", "total"), key).select(
+        *key, "reason", "total", "revenue_month", "revenue_week"
+    )
+
+
 def replay_forecast_topic(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every record of the output topic once, decoded and marked ok, incomplete or malformed."""
     decoded = messages.decode_forecasts(read_table(spark, data_dir, "forecast_messages"))

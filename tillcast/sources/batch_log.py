@@ -60,8 +60,8 @@ class BatchLog:
         files.rename(self.spark, draft, self._folder(batch.number))
 
     def batch_numbers(self) -> list[int]:
-        names = files.children(self.spark, self.path)
-        return sorted(int(name.removeprefix("batch_id=")) for name in names)
+        names = (name.partition("=") for name in files.children(self.spark, self.path))
+        return sorted(int(number) for label, _, number in names if label == "batch_id")
 
     def read(self) -> DataFrame:
         """All rows ever appended, with their ``batch_id``."""

@@ -31,6 +31,8 @@ Start = Literal["earliest", "latest"] | Mapping[int, int]
 
 # A folder topic's offsets hold the batch number above the 33 bits that count a task's rows.
 _ROWS_PER_TASK = 1 << 33
+# Tasks are numbered below this, so no job's own partitions reach it.
+_FIRST_SIDE_PARTITION = 1 << 31
 
 BATCH_BYTES_SETTING = "spark.tillcast.batchBytes"
 _BATCH_BYTES_PER_TASK = 128 << 20
@@ -40,8 +42,8 @@ class Topic(Protocol):
     # Whether Spark reports the metrics observed on rows while they are written to this topic.
     observable: ClassVar[bool]
 
-    def read(self, spark: SparkSession) -> DataFrame:
-        """Every message that the topic holds now."""
+    def read(self, spark: SparkSession, missing_ok: bool = False) -> DataFrame:
+        """Every message that the topic holds now. With ``missing_ok``, a new folder is empty."""
 
     def follow(self, spark: SparkSession, start: Start = "earliest") -> DataFrame:
         """The topic as a stream. Jobs go through ``runner.follow``, which keeps ``start``."""
@@ -52,6 +54,9 @@ class Topic(Protocol):
     def write(self, messages: DataFrame, batch: BatchId | None = None) -> None:
         """Append messages, raising an error if that fails."""
 
+    def side_entrance(self) -> "Topic":
+        """Where to write now and then to a topic that a running job writes as well."""
+
 
 @dataclass(frozen=True)
 class KafkaTopic:
@@ -70,7 +75,7 @@ class KafkaTopic:
     def __str__(self) -> str:
         return f"kafka://{self.servers}/{self.name}"
 
-    def read(self, spark: SparkSession) -> DataFrame:
+    def read(self, spark: SparkSession, missing_ok: bool = False) -> DataFrame:
         return self._load(spark.read, "earliest")
 
     def follow(self, spark: SparkSession, start: Start = "earliest") -> DataFrame:
@@ -86,6 +91,9 @@ class KafkaTopic:
         )
         records.write.save(format=self.connector, mode="append", **self._options(topic=self.name))
 
+    def side_entrance(self) -> Topic:
+        return self
+
     def read_options(self, start: Start) -> dict[str, str]:
         """The connector's options for reading. Offsets must be given for every partition."""
         offsets = start if isinstance(start, str) else json.dumps({self.name: dict(start)})
@@ -110,17 +118,21 @@ class FolderTopic:
 
     A replayed batch is written only once, and a later batch has higher offsets than all before.
     Readers take a backlog in batches sized to the cluster. With ``split_backlog`` off they take
-    all that is there, which keeps files that were added together in one batch.
+    all that is there, which keeps files that were added together in one batch. There is no broker
+    to keep time, so a message with a ``later_than`` is stamped after that, whatever the clock says.
     """
 
     path: str
     split_backlog: bool = True
+    first_partition: int = 0
     observable: ClassVar[bool] = True
 
     def __str__(self) -> str:
         return self.path
 
-    def read(self, spark: SparkSession) -> DataFrame:
+    def read(self, spark: SparkSession, missing_ok: bool = False) -> DataFrame:
+        if missing_ok and not files.exists(spark, self.path):
+            files.make_folder(spark, self.path)
         reader = spark.read.schema(MESSAGE_SCHEMA).option("recursiveFileLookup", "true")
         return reader.parquet(self.path)
 
@@ -148,15 +160,22 @@ class FolderTopic:
         store = log.append if batch else log.append_new
         batch = batch or BatchId("one-off writes", max(log.batch_numbers(), default=-1) + 1)
         row_in_task = F.monotonically_increasing_id() % _ROWS_PER_TASK
+        arrival = F.current_timestamp()
+        if "later_than" in messages.columns:
+            arrival = F.greatest(arrival, F.timestamp_add("MICROSECOND", F.lit(1), "later_than"))
         records = messages.select(
-            F.spark_partition_id().cast("long").alias("msg_partition"),
+            (F.spark_partition_id().cast("long") + self.first_partition).alias("msg_partition"),
             (row_in_task + batch.number * _ROWS_PER_TASK).alias("msg_offset"),
-            F.current_timestamp().alias("broker_time"),
+            arrival.alias("broker_time"),
             _key_of(messages).alias("message_key"),
             F.col("payload").cast("binary").alias("payload"),
         )
         store(records, batch)
 
+    def side_entrance(self) -> Topic:
+        """A folder within the topic, with batch numbers and partitions of its own."""
+        return FolderTopic(f"{self.path}/side", first_partition=_FIRST_SIDE_PARTITION)
+
 
 def open_topic(address: str) -> Topic:
     """``kafka://host:9092,host:9093/name?option=value`` is a Kafka topic; all else a folder."""
