@@ -41,10 +41,12 @@ def mask(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Add ``token_ids``, ``n_tokens``, and ``lossless``: whether the ids decode to the very text."""
+    """Add ``token_ids``, ``n_tokens``, and ``lossless``: whether the ids decode to the text."""
     decoded = frames.unused_name(docs, "decoded")
     encoded = sentence_pieces.round_trip(docs, sentence_pieces.load_model(spark), decoded)
-    figures = {"n_tokens": F.size("token_ids").cast("long"), "lossless": F.col(decoded) == frames.text()}
+    figures = {
+        "n_tokens": F.size("token_ids").cast("long"), "lossless": F.col(decoded) == frames.text()
+    }
     return encoded.withColumns(figures).drop(decoded)
 
 
@@ -58,7 +60,7 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to ``documents``. Each reads what the one before wrote to the shared folder."""
+    """Apply the stages to ``documents``. Each reads the Parquet table of the one before."""
     docs = read_corpus_table(spark, sf_dir)
     for _, stage in STAGES:
         docs = _run_stage(docs, stage, sf_dir)

@@ -101,6 +101,8 @@ def test_the_query_matches_a_direct_search(spark, sample_dir):
     for doc in sample_rows(sample_dir):
         n_words, hit, ids = judge(doc["text"])
         verdict = bool(hit) and 20 * len(hit) >= n_words
-        expected.append((doc["doc_id"], n_words, len(hit), len(ids), sha256(",".join(ids)), verdict))
+        expected.append(
+            (doc["doc_id"], n_words, len(hit), len(ids), sha256(",".join(ids)), verdict)
+        )
     assert sorted(queries.benchmark_contamination(spark, sample_dir).collect()) == sorted(expected)
     assert any(row[-1] for row in expected)

@@ -15,10 +15,14 @@ ARCHIVES = "archive STRING, replica STRING, content BINARY"
 
 @pytest.fixture(scope="module")
 def records(spark):
-    bodies = [prose(at, 400) for at in range(60)] + [None, "\r\n\r\nWARC/1.1\r\n", prose(1, 400_000)]
+    bodies = [prose(at, 400) for at in range(60)] + [
+        None, "\r\n\r\nWARC/1.1\r\n", prose(1, 400_000)
+    ]
     pages = spark.createDataFrame(list(enumerate(bodies)), "page INT, body STRING")
     uri = F.format_string("http://site.example/%d", "page")
-    record = warc.resource_record(uri, F.lit("2025-01-01T00:00:00Z"), F.lit("text/plain"), F.col("body"))
+    record = warc.resource_record(
+        uri, F.lit("2025-01-01T00:00:00Z"), F.lit("text/plain"), F.col("body")
+    )
     return [bytes(row[0]) for row in pages.orderBy("page").select(record).collect()]
 
 
@@ -33,7 +37,8 @@ def findings(report, archive):
 
 def test_records_are_indexed_by_their_offsets(spark, records):
     digest = base64.b32encode(hashlib.sha1(b"hi").digest())
-    foreign = b"WARC/1.0\r\nwarc-block-digest: sha1:%s\r\ncontent-length: 2\r\n\r\nhi\r\n\r\n" % digest
+    foreign = b"WARC/1.0\r\nwarc-block-digest: sha1:%s\r\n" % digest
+    foreign += b"content-length: 2\r\n\r\nhi\r\n\r\n"
     files = {"plain": [*records, foreign], "zipped": [gzip.compress(record) for record in records]}
     rows = [(name, "a", b"".join(parts)) for name, parts in files.items()]
     index = warc.index_records(spark.createDataFrame(rows, ARCHIVES)).orderBy("offset").collect()
@@ -62,7 +67,9 @@ def test_each_kind_of_damage_is_located(spark, records):
     rows += [(name, "b", content) for name, content in second.items()] + [("same", "b", whole)]
     rows += [("zip", replica, b"".join(zipped)) for replica in "ab"]
     rows += [("zip", "c", flipped(b"".join(zipped), len(zipped[0]) + 200)), (None, None, b"x")]
-    report = fixity.audit(fixity.build_trees(spark.createDataFrame(rows, ARCHIVES)), "abc").collect()
+    report = fixity.audit(
+        fixity.build_trees(spark.createDataFrame(rows, ARCHIVES)), "abc"
+    ).collect()
 
     assert [row.status for row in report if row.archive == "same"] == ["intact"] * 3
     assert findings(report, "body") == {("b", "bad digest", at[40])}

@@ -44,7 +44,9 @@ def brute_force(rows):
     for place, weights in enumerate(sets):
         for shingle in weights:
             holders[shingle].append(place)
-    pairs = {pair for places in set(map(tuple, holders.values())) for pair in combinations(places, 2)}
+    pairs = {
+        pair for places in set(map(tuple, holders.values())) for pair in combinations(places, 2)
+    }
     links = [(a, b) for a, b in pairs if similarity_of(sets[a], sets[b]) >= 0.8 - 1e-9]
     return roots_of([doc_id for doc_id, _ in rows], [(rows[a][0], rows[b][0]) for a, b in links])
 
@@ -81,7 +83,9 @@ def test_a_signature_does_not_depend_on_its_block():
 
 def test_components_of_a_path_a_hub_and_random_edges(spark):
     draw = random.Random(1)
-    edges = [(at, at + 1) for at in range(40)] + [(999, leaf) for leaf in range(100, 200)] + [(5, 5)]
+    edges = [(at, at + 1) for at in range(40)] + [
+        (999, leaf) for leaf in range(100, 200)
+    ] + [(5, 5)]
     edges += [(draw.randrange(300, 500), draw.randrange(300, 500)) for _ in range(150)]
     expected = roots_of({node for edge in edges for node in edge}, edges)
     found = connected_components(spark.createDataFrame(edges, "a BIGINT, b BIGINT")).collect()

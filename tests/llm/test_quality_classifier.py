@@ -13,7 +13,9 @@ def test_the_fit_recovers_the_weights_and_thresholds_behind_the_ratings():
     weights, thresholds = np.array([1.5, -2.0, 0.0]), np.array([-1.0, 0.5, 2.0])
     values = draw.normal(size=(count, 3))
     levels = np.searchsorted(thresholds, values @ weights + draw.logistic(size=count))
-    rows = ordinal.SparseRows(np.tile(np.arange(3), count), values.ravel(), np.arange(count + 1) * 3)
+    rows = ordinal.SparseRows(
+        np.tile(np.arange(3), count), values.ravel(), np.arange(count + 1) * 3
+    )
     model = ordinal.fit(rows, np.array([1, 2, 3, 5])[levels], 3, penalty=0.01, iterations=100)
     assert model.weights == pytest.approx(weights, abs=0.06)
     assert model.thresholds == pytest.approx(thresholds, abs=0.06)
@@ -23,10 +25,14 @@ def test_the_fit_recovers_the_weights_and_thresholds_behind_the_ratings():
 def test_held_out_documents_are_selected_correctly(spark, data_root):
     data_dir = str(data_root / "sf0.1")
     docs = queries.read_corpus_table(spark, data_dir)
-    ratings = quality_classifier.grades_from_flags(queries.read_corpus_table(spark, data_dir, "labels"))
+    ratings = quality_classifier.grades_from_flags(
+        queries.read_corpus_table(spark, data_dir, "labels")
+    )
     held_out = F.col("doc_id") % 4 == 0
     model = quality_classifier.train(docs, ratings.where(~held_out))
-    graded = quality_classifier.grade(docs, model).join(ratings.where(held_out), "doc_id").toPandas()
+    graded = quality_classifier.grade(docs, model).join(
+        ratings.where(held_out), "doc_id"
+    ).toPandas()
     best = graded["grade"] == 2
     assert graded["kept"][best].mean() > 0.98
     assert graded["kept"][~best].mean() < 0.05

@@ -15,7 +15,9 @@ def counts_of(text):
     words, lines = words_of(text), [line for line in (text or "").split("\n") if words_of(line)]
     windows = [tuple(words[at : at + 5]) for at in range(len(words) - 4)]
     seen = Counter(windows)
-    repeats = {at + step for at, window in enumerate(windows) if seen[window] > 1 for step in range(5)}
+    repeats = {
+        at + step for at, window in enumerate(windows) if seen[window] > 1 for step in range(5)
+    }
     symbols = sum(char in "#*$%&|<>" for char in text or "")
     counts = len(words), sum(map(len, words)), symbols, len(lines) - len(set(lines)), len(repeats)
     return (*counts, len(words) < 10 or 100 * len(repeats) > 20 * len(words))
@@ -33,16 +35,21 @@ def test_counts_match_a_direct_count(spark):
     texts = [*ODD_TEXTS, prose(1, 80_000, 12)]
     texts += ["".join(draw.choices(bits, k=draw.randrange(150))) for _ in range(300)]
     names = "n_words word_chars n_symbols n_dup_lines n_repeat_words base_failed".split()
-    for text, *counts in quality_rules.measure(documents(spark, texts)).select("text", *names).collect():
+    measured = quality_rules.measure(documents(spark, texts))
+    for text, *counts in measured.select("text", *names).collect():
         assert tuple(counts) == counts_of(text)
 
 
 def test_sketches_merge_exactly_and_keep_their_error_bound(spark):
     values = np.append(np.random.default_rng(1).lognormal(0, 3, 3000), np.zeros(500))
     rows = spark.createDataFrame(list(enumerate(values.tolist())), "id INT, value DOUBLE")
-    parts = quantile_sketch.sketch(rows.withColumn("part", F.col("id") % 7), ["part"], F.col("value"))
+    parts = quantile_sketch.sketch(
+        rows.withColumn("part", F.col("id") % 7), ["part"], F.col("value")
+    )
     merged = quantile_sketch.merge(parts, [])
-    assert sorted(merged.collect()) == sorted(quantile_sketch.sketch(rows, [], F.col("value")).collect())
+    assert sorted(merged.collect()) == sorted(
+        quantile_sketch.sketch(rows, [], F.col("value")).collect()
+    )
     levels = {"tenth": 0.1, "median": 0.5, "tail": 0.99}
     found = quantile_sketch.quantiles(merged, [], levels).first()
     for name, level in levels.items():

@@ -19,6 +19,7 @@ from tillcast.llm.substring_dedup import remove_repeated_passages
 from tillcast.llm.suffix_dedup import remove_repeated_bytes
 
 PASSAGE = prose(1, 70)
+SHARED_LINE = "a shared line of some 30 bytes"
 ROWS = [
     *enumerate(ODD_TEXTS, start=100),
     (5, f"{prose(2, 20)} {PASSAGE} {prose(3, 5)} {PASSAGE}"),
@@ -34,7 +35,7 @@ ROWS = [
     (2**62, f"{prose(7, 40_000)} {PASSAGE}\n"),
     (20, "na " * 900),
     (21, "na " * 2000 + "hey"),
-    *((30 + i, f"{prose(30 + i, 6)} a shared line of some 30 bytes {prose(i, 6)}") for i in range(60)),
+    *((30 + i, f"{prose(30 + i, 6)} {SHARED_LINE} {prose(i, 6)}") for i in range(60)),
 ]
 MANY_HOPS = {"bucket_entries": 3000, "fan_out": 3}
 

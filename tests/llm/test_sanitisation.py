@@ -14,7 +14,9 @@ def digits_of(value):
 
 
 def passes_luhn(digits):
-    return sum(sum(divmod(digit * (1 + at % 2), 10)) for at, digit in enumerate(digits[::-1])) % 10 == 0
+    return sum(
+        sum(divmod(digit * (1 + at % 2), 10)) for at, digit in enumerate(digits[::-1])
+    ) % 10 == 0
 
 
 PLAIN_RULES = {
@@ -40,7 +42,9 @@ def plain_spans(text):
 
 def test_identifiers_match_the_plain_patterns(spark):
     draw = random.Random(1)
-    bits = [*"a_.@ -+(0🙂\n", "1.", "25.", "256.", "007", "4111", "1111 ", "x@y.z", "+1 555 010 0199"]
+    bits = [
+        *"a_.@ -+(0🙂\n", "1.", "25.", "256.", "007", "4111", "1111 ", "x@y.z", "+1 555 010 0199"
+    ]
     texts = ["".join(draw.choices(bits, k=draw.randrange(40))) for _ in range(3000)]
     texts += [*ODD_TEXTS, "a@b.c_d@e.f", "4111-1111 1111-1111", "1.2.3.4.5.6.7.8", "0.0.00.0255"]
     rows = sanitise(documents(spark, texts)).collect()
@@ -51,7 +55,9 @@ def test_identifiers_match_the_plain_patterns(spark):
 
 
 def test_long_runs_and_many_matches_are_no_trouble(spark):
-    texts = ["a" * 400_000 + "@", "1 " * 200_000, "x@" + "y." * 100_000 + "z", "🙂 10.0.0.1" * 20_000]
+    texts = [
+        "a" * 400_000 + "@", "1 " * 200_000, "x@" + "y." * 100_000 + "z", "🙂 10.0.0.1" * 20_000
+    ]
     masked = mask_personal_data(documents(spark, texts)).orderBy("doc_id").collect()
     assert [row.text for row in masked] == [*texts[:2], "<EMAIL>", "🙂 <IP>" * 20_000]
 
@@ -59,7 +65,9 @@ def test_long_runs_and_many_matches_are_no_trouble(spark):
 def test_overlapping_identifiers_are_masked_as_one(spark):
     rows = [(None, "at +1 555 010 0199@mail.example now"), (None, None), (1, "ping 10.0.0.1.")]
     masked = mask_personal_data(documents(spark, rows + rows[2:])).collect()
-    assert sorted((row.text for row in masked), key=str) == [None, "at <PHONE> now", *["ping <IP>."] * 2]
+    assert sorted((row.text for row in masked), key=str) == [
+        None, "at <PHONE> now", *["ping <IP>."] * 2
+    ]
 
 
 def test_terms_that_disclose_an_entity_are_generalised_or_removed(spark):
@@ -93,4 +101,6 @@ def test_the_query_matches_the_plain_patterns_and_runs_no_python(spark, sample_d
         assert list(row[1:5]) == [sum(span[0] == kind for span in spans) for kind in PLAIN_RULES]
         assert row.base_sha256 == sha256(",".join(labels))
         assert [label for label in row.spans.split(",") if label[:4] not in ("", "term")] == labels
-    assert not re.search("Python|Arrow|Pandas", query._jdf.queryExecution().executedPlan().toString())
+    assert not re.search(
+        "Python|Arrow|Pandas", query._jdf.queryExecution().executedPlan().toString()
+    )

@@ -14,8 +14,11 @@ VALUE = "Zk3!vQ9#mT"
 
 
 def plain_spans(text):
-    assign = r"""(?ai)(password|passwd|secret|token|api_?key)["']? *[:=] *["']?([A-Za-z0-9+/_.=-]+)"""
-    rules = {"assign": (assign, 2, 8), "access": ("AKIA[A-Z0-9]+", 0, 16), "hex": ("[0-9a-f]+", 0, 32)}
+    names = "(?ai)(password|passwd|secret|token|api_?key)"
+    assign = names + r"""["']? *[:=] *["']?([A-Za-z0-9+/_.=-]+)"""
+    rules = {
+        "assign": (assign, 2, 8), "access": ("AKIA[A-Z0-9]+", 0, 16), "hex": ("[0-9a-f]+", 0, 32)
+    }
     spans = [
         (kind, *match.span())
         for kind, (pattern, group, least) in rules.items()

@@ -24,7 +24,9 @@ _TOKEN = re.compile(
     re.VERBOSE,
 )
 _BARE_VALUE = re.compile(r"(?P<value>[^\s=:]\S{0,1024}+)[ \t]*+(?:\#|\r?\n|\Z)")
-_LOOKS_LIKE_CODE = re.compile(r"[\w.]+[(\[]|[A-Za-z_]\w*(\.[A-Za-z_]\w*)+$|.*[,;({\[]$|[(\[{<$%*&!]")
+_LOOKS_LIKE_CODE = re.compile(
+    r"[\w.]+[(\[]|[A-Za-z_]\w*(\.[A-Za-z_]\w*)+$|.*[,;({\[]$|[(\[{<$%*&!]"
+)
 _INTERPOLATION = re.compile(r"[$#]?\{(\w+)\}|\$(\w+)")
 _SETTER = re.compile(r"(?:^|\.)(?:set|with)_?([A-Za-z]\w*)$")
 
@@ -190,4 +192,6 @@ def _join(parts: list[Constant]) -> Constant:
     if len(parts) == 1:
         return parts[0]
     length = min(sum(part.length for part in parts), 1 << 30)
-    return Constant(length, frozenset().union(*(part.alphabet for part in parts)), None, tuple(parts))
+    return Constant(
+        length, frozenset().union(*(part.alphabet for part in parts)), None, tuple(parts)
+    )

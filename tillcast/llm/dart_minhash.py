@@ -1,10 +1,10 @@
 """Weighted word shingles and their DartMinHash signatures (Christiani, 2020).
 
 Every shingle owns a strip of the plane, with weight across and rank along it. The strip is cut into
-unit regions, and the region's hash decides how many darts it holds and where they land, the same for
-all documents. A document is hit by the darts within its weight of each shingle. Each dart belongs to
-one coordinate of the signature, which keeps the hit of lowest rank. Two signatures then agree in a
-coordinate with the probability of the documents' weighted Jaccard similarity.
+unit regions, and the region's hash decides how many darts it holds and where they land, the same
+for all documents. A document is hit by the darts within its weight of each shingle. Each dart
+belongs to one coordinate of the signature, which keeps the hit of lowest rank. Two signatures then
+agree in a coordinate with the probability of the documents' weighted Jaccard similarity.
 """
 
 import math
@@ -57,7 +57,9 @@ def shingles(texts: Texts, width: int) -> WeightedSets:
     """
     words = Words(texts.lowered())
     padding = np.where(words.counts > 0, np.maximum(width - words.counts, 0), 0)
-    hashes = np.insert(words.vocabulary_hashes()[0][words.ids], words.offsets[1:].repeat(padding), 0)
+    hashes = np.insert(
+        words.vocabulary_hashes()[0][words.ids], words.offsets[1:].repeat(padding), 0
+    )
     offsets = words.offsets + arrays.offsets_of(padding)
     starts = arrays.window_starts(offsets, width)
     elements = arrays.scramble(arrays.rolling_hashes(hashes, width)[starts])
@@ -93,7 +95,7 @@ def signatures(sets: WeightedSets, size: int) -> np.ndarray:
 
 
 def _throw(sets: WeightedSets, first: np.ndarray, depth: np.ndarray, size: int) -> np.ndarray:
-    """The lowest rank per set and coordinate, among the hits in ``depth`` ranks from ``first`` on."""
+    """Per set and coordinate, the earliest hit within ``depth`` ranks from ``first`` on."""
     columns = np.ceil(sets.weights).astype(np.int64)
     across = arrays.ranges(np.zeros_like(columns), columns)
     rows = arrays.owners(sets.offsets).repeat(columns)

@@ -46,7 +46,9 @@ def find_contamination(
     Null and empty texts have no words, on either side. An item without an id still hits words but
     isn't listed. Rows are judged one by one, so repeated rows and null ids make no difference.
     """
-    items = benchmark.select(F.col("item_id").cast("string"), frames.text().alias("text")).distinct()
+    items = benchmark.select(
+        F.col("item_id").cast("string"), frames.text().alias("text")
+    ).distinct()
     size = frames.total(items, F.octet_length(F.concat_ws(" ", "item_id", "text")))
     parts = max(1, math.ceil(size / benchmark_bytes))
 
@@ -76,7 +78,9 @@ def drop_contaminated(docs: DataFrame, benchmark: DataFrame, **options) -> DataF
 def cut_benchmark_passages(docs: DataFrame, benchmark: DataFrame, **options) -> DataFrame:
     """All documents, each less the spans that :func:`find_contamination` finds in it."""
     remainder = frames.replace_spans(F.col("text"), F.col("spans"), lambda span: F.lit(""))
-    return frames.rewrite(docs, lambda rows: find_contamination(rows, benchmark, **options), remainder)
+    return frames.rewrite(
+        docs, lambda rows: find_contamination(rows, benchmark, **options), remainder
+    )
 
 
 @dataclass(frozen=True)
@@ -138,7 +142,9 @@ def _search_shard(
     seen = pd.DataFrame({"doc": doc, "phrase": distinct["phrase"].to_numpy().repeat(rows)})
     seen = seen.drop_duplicates().merge(found[["phrase", "item"]]).drop_duplicates(["doc", "item"])
     known, known_doc = arrays.from_lists(known_items)
-    item_ids = pa.concat_arrays([known, phrases.item_ids.cast(known.type).take(seen["item"].values)])
+    item_ids = pa.concat_arrays(
+        [known, phrases.item_ids.cast(known.type).take(seen["item"].values)]
+    )
     doc = np.concatenate([known_doc, seen["doc"]])
     per_doc = arrays.offsets_of(np.bincount(doc, minlength=len(texts)))
     return {

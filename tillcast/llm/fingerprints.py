@@ -81,7 +81,7 @@ def repeated_positions(
     bucket_entries: int = BUCKET_ENTRIES,
     fan_out: int = FAN_OUT,
 ) -> DataFrame:
-    """``doc_id``, ``text_tag`` and the ``positions`` that ``rule`` reports, for :func:`keyed_texts`.
+    """For rows of :func:`keyed_texts`, their keys and the ``positions`` that ``rule`` reports.
 
     A block sends each key only for its first document and settles the others itself, so even a
     passage in every document adds to its buckets just once per block. ``bytes_per_entry`` is the

@@ -24,7 +24,8 @@ _FILE = ["archive", "replica"]
 class Trees:
     """The ``records`` of :func:`~tillcast.llm.warc.index_records`, and the ``levels`` above them.
 
-    A node is ``archive``, ``replica``, the ``offset`` at which its range begins, and its ``digest``.
+    A node is ``archive``, ``replica``, the ``offset`` at which its range begins, and its
+    ``digest``.
     """
 
     records: DataFrame
@@ -51,7 +52,9 @@ def build_trees(archives: DataFrame) -> Trees:
         children = F.array_sort(F.collect_set(F.struct("offset", "digest")))
         listing = F.transform(children, lambda child: F.concat_ws(":", child.offset, child.digest))
         nodes = levels[-1].groupBy(*_FILE, _range_of(width).alias("offset"))
-        levels.append(frames.store(nodes.agg(F.sha2(F.array_join(listing, ","), 256).alias("digest"))))
+        levels.append(
+            frames.store(nodes.agg(F.sha2(F.array_join(listing, ","), 256).alias("digest")))
+        )
     return Trees(records, levels[1:])
 
 
@@ -76,7 +79,9 @@ def audit(trees: Trees, replicas: Sequence[str]) -> DataFrame:
     branches = holders.withColumn("branch", F.lit(0).cast("long"))
     for nodes, above in zip(trees.levels[::-1], (RANGE_BYTES[-1], *RANGE_BYTES[::-1])):
         differing = _disagreements(_under(nodes, branches, above))
-        branches = frames.store(differing.select("archive", "holders", F.col("offset").alias("branch")))
+        branches = frames.store(
+            differing.select("archive", "holders", F.col("offset").alias("branch"))
+        )
     findings = _findings(frames.store(_under(trees.records, branches, RANGE_BYTES[0]).distinct()))
 
     expected = holders.select("archive", F.explode(F.lit(list(replicas))).alias("replica"))
@@ -128,7 +133,9 @@ def _findings(records: DataFrame) -> DataFrame:
     )
 
     details = ["offset", "length", "record_id", "target_uri"]
-    status = F.when(~sound, F.col("condition")).when(~F.col("at_home"), "displaced").otherwise("differs")
+    status = F.when(~sound, F.col("condition")).when(
+        ~F.col("at_home"), "displaced"
+    ).otherwise("differs")
     faulty = records.where(~F.col("good")).select(*_FILE, status.alias("status"), *details)
     lacking = F.array_except("holders", F.array_union("owners", "present"))
     missing = records.where("good").select(

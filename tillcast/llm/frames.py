@@ -52,7 +52,7 @@ def rewrite(docs: DataFrame, operator: Operator, new_text: Column) -> DataFrame:
 
 
 def _apply_aside(docs: DataFrame, operator: Operator) -> tuple[DataFrame, str]:
-    """Run ``operator`` with each row kept whole in a struct, where no result can replace a column."""
+    """Run ``operator`` with a copy of each row in a struct, which no result can replace."""
     original = unused_name(docs, "original")
     return operator(docs.withColumn(original, F.struct("*"))), original
 
@@ -96,7 +96,7 @@ def look_up(
 
 
 def stored(build: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
-    """Make a function of a DataFrame write its result to the shared folder and return it from there.
+    """Make a function of a DataFrame write its result to the shared folder and read it back.
 
     The copy cuts the lineage and outlives lost executors. Once it is complete, the shuffle files
     and the tables stored along the way are released, so each phase reuses the last one's disk.

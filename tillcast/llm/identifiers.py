@@ -69,7 +69,7 @@ def might_match(text: Column, kinds: Sequence[Kind]) -> Column:
 
 
 def find_matches(texts: DataFrame, kinds: Sequence[Kind]) -> DataFrame:
-    """For rows of a unique ``key`` and a ``text``: ``key``, ``kind``, ``start``, ``end``, ``value``.
+    """For each ``text`` with its unique ``key``: ``kind``, ``start``, ``end`` and ``value``.
 
     Positions count code points. They are running sums of the lengths of the matches and of the
     gaps between them, so only those lengths and the values are shuffled.
@@ -80,14 +80,18 @@ def find_matches(texts: DataFrame, kinds: Sequence[Kind]) -> DataFrame:
         def piece(match: Column, gap: Column) -> Column:
             value = F.when(kind.valid(match), kind.canonical(match))
             parts = {"kind": F.lit(kind.name), "gap": F.length(gap), "size": F.length(match)}
-            return F.struct(*(part.alias(name) for name, part in parts.items()), value.alias("value"))
+            return F.struct(
+                *(part.alias(name) for name, part in parts.items()), value.alias("value")
+            )
 
         matches = F.regexp_extract_all(text, F.lit(kind.pattern), 0)
         pieces = F.zip_with(matches, F.split(text, kind.pattern), piece)
         return F.when(kind.hint(text), pieces).otherwise(F.array())
 
-    pieces = texts.select("key", F.posexplode(F.concat(*map(cut, kinds)))).select("key", "pos", "col.*")
-    so_far = Window.partitionBy("key", "kind").orderBy("pos").rowsBetween(Window.unboundedPreceding, 0)
+    pieces = texts.select(
+        "key", F.posexplode(F.concat(*map(cut, kinds)))
+    ).select("key", "pos", "col.*")
+    so_far = Window.partitionBy("key", "kind").orderBy("pos")
     placed = pieces.withColumn("end", F.sum(F.col("gap") + F.col("size")).over(so_far))
     start = (F.col("end") - F.col("size")).alias("start")
     return placed.where(F.col("value").isNotNull()).select("key", "kind", start, "end", "value")

@@ -6,8 +6,8 @@ No step forms all pairs of a bucket, and no bucket is capped:
 2. Every member of a bucket is compared with the bucket's first document. That joins a group of
    near copies, however large, with about one comparison per member.
 3. A bucket whose other members still lie in several classes is open. Members with too much text of
-   their own to match anyone leave it. The rest are compared in tiles of bounded size, skipping pairs
-   already in one class, and a tile returns only the links that join classes.
+   their own to match anyone leave it. The rest are compared in tiles of bounded size, skipping
+   pairs already in one class, and a tile returns only the links that join classes.
 """
 
 from collections.abc import Iterator
@@ -56,7 +56,9 @@ def near_duplicate_classes(docs: DataFrame, similarity: Similarity = Similarity(
     texts = docs.select(frames.doc_id().alias("doc_id"), frames.text().alias("text"))
     roots = _roots(texts.where(F.col("doc_id").isNotNull()), similarity)
     joined, found = frames.look_up(docs, roots, {"node": frames.doc_id()})
-    return joined.withColumn("class_id", F.coalesce(F.col(found)["root"], frames.doc_id())).drop(found)
+    return joined.withColumn(
+        "class_id", F.coalesce(F.col(found)["root"], frames.doc_id())
+    ).drop(found)
 
 
 def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
@@ -112,7 +114,9 @@ def _bucket_members(signed: DataFrame) -> DataFrame:
     """``bucket``, ``doc_id`` and the bucket's first document ``pivot``, for shared buckets."""
     members = frames.store(signed.select("doc_id", "buckets"))
     members = members.select("doc_id", F.explode("buckets").alias("bucket"))
-    ends = members.groupBy("bucket").agg(F.min("doc_id").alias("pivot"), F.max("doc_id").alias("last"))
+    ends = members.groupBy("bucket").agg(
+        F.min("doc_id").alias("pivot"), F.max("doc_id").alias("last")
+    )
     pivots = frames.store(ends.where(F.col("pivot") < F.col("last")).drop("last"))
     return members.join(pivots.hint("shuffle_hash"), "bucket")
 
@@ -180,12 +184,13 @@ def _links_in_tiles(members: DataFrame, texts: DataFrame, similarity: Similarity
 
 @frames.stored
 def _could_match(texts: DataFrame, similarity: Similarity) -> DataFrame:
-    """The texts with at least the threshold's share of their weight in shingles that another has."""
+    """The texts that have the threshold's share of their weight in shingles that others have."""
     texts = frames.store(texts).withColumn("text_tag", F.xxhash64("text"))
     schema = "doc_id BIGINT, text_tag BIGINT, shingle BIGINT, share DOUBLE"
     shares = frames.store(tasks.map_blocks(texts, partial(_shares, similarity), schema))
     shared = frames.store(shares.groupBy("shingle").count().where("count > 1"))
-    sums = shares.join(shared, "shingle").groupBy("doc_id", "text_tag").agg(F.sum("share").alias("sum"))
+    per_text = shares.join(shared, "shingle").groupBy("doc_id", "text_tag")
+    sums = per_text.agg(F.sum("share").alias("sum"))
     enough = sums.where(F.col("sum") >= similarity.threshold - _ROUNDING)
     return texts.join(enough, ["doc_id", "text_tag"], "left_semi").drop("text_tag")
 

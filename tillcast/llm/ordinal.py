@@ -42,7 +42,7 @@ class SparseRows:
 
 @dataclass(frozen=True)
 class OrdinalModel:
-    """``grades`` are the ratings in rising order, with one of the ``thresholds`` between each two."""
+    """``grades`` are the ratings in rising order, and the ``thresholds`` lie between them."""
 
     grades: np.ndarray
     thresholds: np.ndarray
@@ -75,7 +75,7 @@ def fit(
         weights, thresholds = unpack(point)
         scores, bounds = features.times(weights), np.r_[-np.inf, thresholds, np.inf]
         lower, upper = scores - bounds[levels], scores - bounds[levels + 1]
-        # The chance of a grade is sigmoid(lower) - sigmoid(upper), here as a product that can't cancel.
+        # A grade's chance is sigmoid(lower) - sigmoid(upper), here as a product that can't cancel.
         gap = bounds[levels + 1] - bounds[levels]
         loss = np.logaddexp(0, -lower) + np.logaddexp(0, upper) - np.log(-np.expm1(-gap))
         squeeze = np.exp(-gap) / -np.expm1(-gap)
@@ -118,7 +118,7 @@ def _minimise(objective: Callable, point: np.ndarray, iterations: int) -> np.nda
 
 
 def _curve(gradient: np.ndarray, history: deque) -> np.ndarray:
-    """The gradient times the inverse Hessian, as the last steps and gradient changes estimate it."""
+    """The gradient times the inverse Hessian, as estimated from the last steps."""
     if not history:
         return gradient / max(np.linalg.norm(gradient), 1.0)
     direction, shares = gradient.copy(), []

@@ -1,4 +1,4 @@
-"""Learn graded quality ratings from hashed text, and select documents by the chance of a good grade."""
+"""Learn graded ratings from hashed text, and select documents by the chance of a good grade."""
 
 import string
 from dataclasses import replace
@@ -24,7 +24,7 @@ _SCORES = "score DOUBLE, expected_grade DOUBLE, tail_probability DOUBLE"
 
 
 def grades_from_flags(labels: DataFrame) -> DataFrame:
-    """``doc_id`` and a ``grade`` from 0 to 2: a point for ``quality``, and one for not ``toxic``."""
+    """``doc_id`` and a ``grade`` from 0 to 2: a point each for ``quality`` and not ``toxic``."""
     return labels.select("doc_id", (F.col("quality") + 1 - F.col("toxic")).alias("grade"))
 
 
@@ -54,7 +54,9 @@ def train(
     texts = docs.select(frames.doc_id().alias("doc_id"), frames.text().alias("text"))
     examples = texts.join(F.broadcast(sample), "doc_id").distinct()
     schema = "columns ARRAY<INT>, values ARRAY<FLOAT>"
-    examples = tasks.add_columns(examples, partial(_feature_lists, hash_bits), [F.col("text")], schema)
+    examples = tasks.add_columns(
+        examples, partial(_feature_lists, hash_bits), [F.col("text")], schema
+    )
     examples = frames.store(examples.withColumn("text", F.xxhash64("text")))
 
     keys = ["doc_id", "grade", "text"]
@@ -62,7 +64,9 @@ def train(
     sizes = sizes.orderBy(*order, "text").limit(max_examples)
     so_far = F.sum("size").over(Window.partitionBy(F.lit(0)).orderBy(*order, "text"))
     chosen = sizes.withColumn("so_far", so_far).where(F.col("so_far") <= max_entries)
-    table = examples.join(F.broadcast(chosen), keys).toArrow().sort_by([(k, "ascending") for k in keys])
+    table = examples.join(F.broadcast(chosen), keys).toArrow().sort_by(
+        [(k, "ascending") for k in keys]
+    )
 
     columns, values = (table[name].combine_chunks() for name in ("columns", "values"))
     offsets = arrays.offsets_of(columns.value_lengths().to_numpy())
@@ -74,7 +78,10 @@ def train(
 
 
 def grade(
-    docs: DataFrame, model: OrdinalModel, at_least: float | None = None, min_probability: float = 0.5
+    docs: DataFrame,
+    model: OrdinalModel,
+    at_least: float | None = None,
+    min_probability: float = 0.5,
 ) -> DataFrame:
     """Add ``score``, ``expected_grade``, ``tail_probability`` and ``kept``.
 
@@ -116,7 +123,9 @@ def hashed_features(texts: Texts, hash_bits: int) -> SparseRows:
         shapes = shapes << 8 | kinds[place]
     own_words = arrays.scramble(arrays.owners(words.offsets) << 32 | words.ids)
     is_echo = np.zeros(len(words), np.int64)
-    is_echo[_ECHO_WORDS - 1 :] = pd.Index(arrays.rolling_hashes(own_words, _ECHO_WORDS)).duplicated()
+    is_echo[_ECHO_WORDS - 1 :] = pd.Index(
+        arrays.rolling_hashes(own_words, _ECHO_WORDS)
+    ).duplicated()
     text_sizes = np.log2(words.counts.repeat(words.counts)).astype(np.int64)
 
     def cells_of(units: Words, hashes: np.ndarray) -> np.ndarray:

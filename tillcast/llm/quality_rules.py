@@ -39,7 +39,7 @@ _BROADCAST_GROUPS = 100_000
 
 @dataclass(frozen=True)
 class Signal:
-    """The ratio of two counts. Groups that vary less than ``least_spread`` count as varying so much."""
+    """The ratio of two counts. No group counts as varying less than ``least_spread``."""
 
     name: str
     count: str
@@ -77,7 +77,7 @@ def measure(docs: DataFrame) -> DataFrame:
 
 @frames.stored
 def sketch_signals(docs: DataFrame) -> DataFrame:
-    """Sketches per ``lang``, ``source`` and ``signal`` of all documents that pass the base rules."""
+    """Sketches per ``lang``, ``source`` and ``signal`` of the documents that pass the base rules."""
     values = {signal.name: signal.value for signal in SIGNALS} | {"n_words": F.col("n_words") * 1.0}
     pairs = (F.struct(F.lit(name).alias("signal"), v.alias("value")) for name, v in values.items())
     rows = measure(docs).where(~F.col("base_failed"))
@@ -94,7 +94,9 @@ def learn_limits(sketches: DataFrame, min_docs: int = 50) -> DataFrame:
     """
     groups = sketches.select(*_GROUP).distinct()
     choices = []
-    for rank, (scope, keys) in enumerate({"source": _GROUP, "lang": _GROUP[:1], "corpus": ()}.items()):
+    for rank, (scope, keys) in enumerate(
+        {"source": _GROUP, "lang": _GROUP[:1], "corpus": ()}.items()
+    ):
         summary = _quartiles(quantile_sketch.merge(sketches, [*keys, "signal"]), keys)
         if keys:
             summary = summary.where(F.col("n_words.n") >= min_docs)
@@ -155,8 +157,9 @@ def _quartiles(sketches: DataFrame, keys: tuple[str, ...]) -> DataFrame:
     levels = {"low": 0.25, "median": 0.5, "high": 0.75}
     summary = quantile_sketch.quantiles(sketches, [*keys, "signal"], levels)
     names = [*(signal.name for signal in SIGNALS), "n_words"]
+    figures = F.struct("n", *levels)
     return summary.groupBy((F.struct(*keys) if keys else F.lit(0)).alias("own")).agg(
-        *(F.max(F.when(F.col("signal") == name, F.struct("n", *levels))).alias(name) for name in names)
+        *(F.max(F.when(F.col("signal") == name, figures)).alias(name) for name in names)
     )
 
 
@@ -166,7 +169,7 @@ def _count(strings: pa.Array) -> tasks.Columns:
     word_bytes = np.diff(arrays.offsets_of(words.ends - words.starts)[words.offsets])
 
     lines = Words(texts, _NOT_NEWLINE)
-    has_word = np.searchsorted(words.starts, lines.ends) > np.searchsorted(words.starts, lines.starts)
+    has_word = words.starts.searchsorted(lines.ends) > words.starts.searchsorted(lines.starts)
     seen_before = pd.Index(arrays.owners(lines.offsets) << 32 | lines.ids).duplicated()
 
     starts = arrays.window_starts(words.offsets, REPEAT_WINDOW)

@@ -42,7 +42,10 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document, what is left without the 50-word passages that an earlier document has."""
     kept_words = F.array_remove(F.split(F.translate("kept_text", "\t\n\v\f\r", " " * 5), " "), "")
     return remove_repeated_passages(read_corpus_table(spark, data_dir)).select(
-        "doc_id", "n_words", "n_removed", _digest(F.array_join(kept_words, " ")).alias("kept_sha256")
+        "doc_id",
+        "n_words",
+        "n_removed",
+        _digest(F.array_join(kept_words, " ")).alias("kept_sha256"),
     )
 
 
@@ -87,7 +90,7 @@ def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per document, its counts and whether it keeps within the limits of its language and source."""
+    """Per document, its counts and whether it is within the limits of its language and source."""
     return apply_rules(read_corpus_table(spark, data_dir)).select(
         "doc_id",
         "n_words",

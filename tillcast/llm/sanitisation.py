@@ -93,7 +93,7 @@ def _findings(corpus: DataFrame, policy: Policy) -> DataFrame:
 def _exposed_terms(
     corpus: DataFrame, suspects: DataFrame, mentions: DataFrame, policy: Policy
 ) -> DataFrame:
-    """``key`` and ``term`` where a text has a term and an entity that it discloses; its ``new`` form."""
+    """By ``key``, each ``term`` that discloses an entity of its text, and its ``new`` form."""
     entities = _entities(mentions.join(suspects.select("key", "copies"), "key"), policy.min_texts)
     texts = suspects.join(entities, "key", "left_semi")
     terms = frames.store(texts.select("key", F.explode(_terms(policy)).alias("term")))
@@ -118,7 +118,9 @@ def _entities(mentions: DataFrame, min_texts: int) -> DataFrame:
     mentions = frames.store(mentions.select("key", "copies", "kind", "value").distinct())
     halves = (F.bit_xor(F.xxhash64(F.lit(half), "key")).alias(half) for half in ("a", "b"))
     values = mentions.groupBy("kind", "value").agg(
-        F.count("*").alias("texts"), F.sum("copies").alias("n_entity"), F.struct(*halves).alias("entity")
+        F.count("*").alias("texts"),
+        F.sum("copies").alias("n_entity"),
+        F.struct(*halves).alias("entity"),
     )
     frequent = frames.store(values.where(F.col("texts") >= min_texts))
     named = mentions.join(frequent, ["kind", "value"])
@@ -126,7 +128,9 @@ def _entities(mentions: DataFrame, min_texts: int) -> DataFrame:
 
 
 @frames.stored
-def _disclosures(terms: DataFrame, entities: DataFrame, corpus: DataFrame, policy: Policy) -> DataFrame:
+def _disclosures(
+    terms: DataFrame, entities: DataFrame, corpus: DataFrame, policy: Policy
+) -> DataFrame:
     """The pairs of ``entity`` and ``term`` that ``policy`` forbids."""
     log_size = math.log(max(corpus.count(), 1))
     frequencies = corpus.select(F.explode(_terms(policy)).alias("term")).groupBy("term").count()
@@ -175,7 +179,9 @@ def _per_text(spans: DataFrame, kinds: list[str]) -> DataFrame:
     ordered = F.array_sort(F.collect_list(F.struct("start", "rank", "kind", "end")))
     return spans.groupBy("key").agg(
         F.transform(
-            ordered, lambda span: F.struct(*(span[part].alias(part) for part in ("kind", "start", "end")))
+            ordered, lambda span: F.struct(
+                *(span[part].alias(part) for part in ("kind", "start", "end"))
+            )
         ).alias("spans"),
         F.array_sort(F.collect_list(F.when(F.col("end") > reached, edit))).alias("edits"),
     )

@@ -149,7 +149,7 @@ def _sensitivity(name: str) -> float:
 
 
 def _plausibility(value: Constant) -> float:
-    """From 0 to 1: long values with many kinds of character look like credentials, sentences don't."""
+    """From 0 to 1: long values of mixed characters look like credentials, sentences don't."""
     if value.length < 6 or len(value.alphabet) < 4:
         return 0.0
     classes = sum(any(map(test, value.alphabet - {" "})) for test in _CHARACTER_CLASSES)

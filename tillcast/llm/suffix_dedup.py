@@ -138,7 +138,12 @@ def _anchors(length: int, texts: Texts) -> fingerprints.Fingerprints:
 
 
 def _cut_fragments(
-    length: int, buckets: int, doc_ids: pa.Array, tags: pa.Array, strings: pa.Array, shared: pa.Array
+    length: int,
+    buckets: int,
+    doc_ids: pa.Array,
+    tags: pa.Array,
+    strings: pa.Array,
+    shared: pa.Array,
 ) -> Iterator[tasks.Columns]:
     texts = Texts.of(strings)
     stretches = _stretches(length, texts)

@@ -1,4 +1,4 @@
-"""Write and read web archives in the WARC format (ISO 28500), plain or as one gzip member a record."""
+"""Make WARC records (ISO 28500), and index archives of them, plain or gzipped record by record."""
 
 import hashlib
 import re
@@ -29,7 +29,7 @@ _MAX_INFLATED_BYTES = 1 << 28
 
 
 def resource_record(uri: Column, date: Column, content_type: Column, body: Column) -> Column:
-    """The bytes of a record for ``body``. Nulls are empty, and line breaks in a field are spaces."""
+    """The bytes of a record for ``body``. Nulls are empty; line breaks in the URI are spaces."""
     body = F.coalesce(body.cast("binary"), F.lit(b""))
     digest = F.sha2(body, 256)
     name = F.md5(F.concat_ws(" ", uri, date, digest))
@@ -76,7 +76,9 @@ def index_records(archives: DataFrame) -> DataFrame:
     length 0, which is ``empty``.
     """
     columns = (F.col(name).cast("string") for name in ("archive", "replica"))
-    return tasks.map_blocks(archives.select(*columns, F.col("content").cast("binary")), _index, RECORDS)
+    return tasks.map_blocks(
+        archives.select(*columns, F.col("content").cast("binary")), _index, RECORDS
+    )
 
 
 class _Stretch(NamedTuple):
@@ -95,7 +97,9 @@ def _index(names: pa.Array, replicas: pa.Array, contents: pa.Array) -> Iterator[
         view = memoryview(data)
         digests = [hashlib.sha256(view[at : at + size]).hexdigest() for at, size, *_ in stretches]
         labels = {"archive": name, "replica": replica}
-        yield columns | {"digest": digests} | {k: pa.repeat(v, len(digests)) for k, v in labels.items()}
+        yield columns | {"digest": digests} | {
+            k: pa.repeat(v, len(digests)) for k, v in labels.items()
+        }
 
 
 def _stretches(data: bytes) -> Iterator[_Stretch]:
@@ -125,7 +129,9 @@ def _read_record(data: bytes, offset: int) -> _Stretch | None:
         return None
     sound = _digest_holds(fields.get("warc-block-digest", ""), memoryview(data)[header.end() : end])
     names = fields.get("warc-record-id"), fields.get("warc-target-uri")
-    return _Stretch(offset, end + len(_RECORD_END) - offset, "sound" if sound else "bad digest", *names)
+    return _Stretch(
+        offset, end + len(_RECORD_END) - offset, "sound" if sound else "bad digest", *names
+    )
 
 
 def _digest_holds(stated: str, block: memoryview) -> bool:
@@ -146,4 +152,6 @@ def _read_member(data: bytes, offset: int) -> _Stretch | None:
     except zlib.error:
         return None
     record = _read_record(bytes(inflated), 0) if inflater.eof else None
-    return record and record._replace(offset=offset, length=end - len(inflater.unused_data) - offset)
+    return record and record._replace(
+        offset=offset, length=end - len(inflater.unused_data) - offset
+    )
