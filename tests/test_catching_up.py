@@ -59,7 +59,9 @@ def test_a_rerun_completes_an_interrupted_one(spark, topics, tmp_path):
 
 def test_a_sum_without_a_finite_forecast_stays_owed(spark, topics, tmp_path, caplog):
     destination = FolderTopic(str(tmp_path / "new"))
-    assert outcome(republish_missed(spark, *topics, destination, Multipliers(float("inf"), 6))) == {}
+    assert outcome(
+        republish_missed(spark, *topics, destination, Multipliers(float("inf"), 6))
+    ) == {}
     assert "no finite forecast for 4 sums" in caplog.text
     assert published(spark, destination) == []
 

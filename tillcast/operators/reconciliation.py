@@ -60,7 +60,9 @@ def unanswered_days(sales: DataFrame, forecasts: DataFrame) -> DataFrame:
         "total",
         F.col("broker_time").alias("last_sale"),
     )
-    answered = forecasts.select("id_salon", "date_predict", F.col("broker_time").alias("last_answer"))
+    answered = forecasts.select(
+        "id_salon", "date_predict", F.col("broker_time").alias("last_answer")
+    )
     days = sold.unionByName(answered, allowMissingColumns=True).groupBy("id_salon", "date_predict")
     latest = (F.max(name).alias(name) for name in ("create_date", "last_sale", "last_answer"))
     reason = F.when(F.col("last_answer").isNull(), "missing").when(
