@@ -18,6 +18,7 @@ from tillcast.llm.near_duplicates import drop_near_duplicates
 from tillcast.llm.quality_rules import drop_low_quality
 from tillcast.llm.queries import read_corpus_table
 from tillcast.llm.sanitisation import mask_personal_data
+from tillcast.sources.scratch import scratch_folder, scratch_scope
 
 
 def filter_by_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -62,11 +63,13 @@ STAGES = [
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the stages to ``documents``. Each reads the Parquet table of the one before."""
     docs = read_corpus_table(spark, sf_dir)
-    for _, stage in STAGES:
-        docs = _run_stage(docs, stage, sf_dir)
+    previous = None
+    for name, stage in STAGES:
+        folder = scratch_folder(spark, name)
+        with scratch_scope():
+            stage(spark, docs, sf_dir).write.parquet(f"{folder.path}/data")
+        docs = spark.read.parquet(f"{folder.path}/data")
+        if previous:
+            previous.remove()
+        previous = folder
     return docs
-
-
-@frames.stored
-def _run_stage(docs: DataFrame, stage, sf_dir: str) -> DataFrame:
-    return stage(docs.sparkSession, docs, sf_dir)

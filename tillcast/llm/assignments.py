@@ -192,6 +192,5 @@ def _join(parts: list[Constant]) -> Constant:
     if len(parts) == 1:
         return parts[0]
     length = min(sum(part.length for part in parts), 1 << 30)
-    return Constant(
-        length, frozenset().union(*(part.alphabet for part in parts)), None, tuple(parts)
-    )
+    alphabet = frozenset().union(*(part.alphabet for part in parts))
+    return Constant(length, alphabet, parts=tuple(parts))

@@ -57,9 +57,8 @@ def shingles(texts: Texts, width: int) -> WeightedSets:
     """
     words = Words(texts.lowered())
     padding = np.where(words.counts > 0, np.maximum(width - words.counts, 0), 0)
-    hashes = np.insert(
-        words.vocabulary_hashes()[0][words.ids], words.offsets[1:].repeat(padding), 0
-    )
+    hashes = words.vocabulary_hashes()[0][words.ids]
+    hashes = np.insert(hashes, words.offsets[1:].repeat(padding), 0)
     offsets = words.offsets + arrays.offsets_of(padding)
     starts = arrays.window_starts(offsets, width)
     elements = arrays.scramble(arrays.rolling_hashes(hashes, width)[starts])

@@ -46,9 +46,8 @@ def find_contamination(
     Null and empty texts have no words, on either side. An item without an id still hits words but
     isn't listed. Rows are judged one by one, so repeated rows and null ids make no difference.
     """
-    items = benchmark.select(
-        F.col("item_id").cast("string"), frames.text().alias("text")
-    ).distinct()
+    columns = F.col("item_id").cast("string"), frames.text().alias("text")
+    items = benchmark.select(*columns).distinct()
     size = frames.total(items, F.octet_length(F.concat_ws(" ", "item_id", "text")))
     parts = max(1, math.ceil(size / benchmark_bytes))
 
@@ -142,9 +141,8 @@ def _search_shard(
     seen = pd.DataFrame({"doc": doc, "phrase": distinct["phrase"].to_numpy().repeat(rows)})
     seen = seen.drop_duplicates().merge(found[["phrase", "item"]]).drop_duplicates(["doc", "item"])
     known, known_doc = arrays.from_lists(known_items)
-    item_ids = pa.concat_arrays(
-        [known, phrases.item_ids.cast(known.type).take(seen["item"].values)]
-    )
+    new = phrases.item_ids.take(seen["item"].to_numpy()).cast(known.type)
+    item_ids = pa.concat_arrays([known, new])
     doc = np.concatenate([known_doc, seen["doc"]])
     per_doc = arrays.offsets_of(np.bincount(doc, minlength=len(texts)))
     return {

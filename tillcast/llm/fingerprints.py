@@ -85,7 +85,8 @@ def repeated_positions(
 
     A block sends each key only for its first document and settles the others itself, so even a
     passage in every document adds to its buckets just once per block. ``bytes_per_entry`` is the
-    expected text per fingerprint, and only sizes the buckets.
+    expected text per fingerprint, and only sizes the buckets. A task must read the same rows in the
+    same order when it is retried, as it does from a table.
     """
     entries = frames.total(texts, F.octet_length("text")) / bytes_per_entry
     network = _Network(max(1, math.ceil(entries / bucket_entries)), fan_out)
@@ -118,8 +119,10 @@ class _Network:
     def deliver(self, packets: DataFrame, step: Callable, schema: str) -> DataFrame:
         """Replace the entries of each bucket by what ``step`` makes of them."""
         for stride, next_stride in pairwise(self.strides):
-            task = F.col("target") * stride + F.pmod(F.hash("packet"), F.lit(stride))
-            packets = packets.repartitionById(self.buckets, task).sortWithinPartitions("target")
+            # A task that is run again may cut other packets, but sends each entry the same way.
+            task = F.col("target") * stride + F.spark_partition_id() % stride
+            packets = packets.withColumn("task", task).repartitionById(self.buckets, "task")
+            packets = packets.drop("task").sortWithinPartitions("target")
             forward = partial(_forward, next_stride)
             packets = tasks.map_blocks(packets, forward, _PACKETS, 4 * tasks.BLOCK_BYTES)
         packets = packets.repartitionById(math.ceil(self.buckets / _BUCKETS_PER_TASK), "target")

@@ -24,8 +24,7 @@ _FILE = ["archive", "replica"]
 class Trees:
     """The ``records`` of :func:`~tillcast.llm.warc.index_records`, and the ``levels`` above them.
 
-    A node is ``archive``, ``replica``, the ``offset`` at which its range begins, and its
-    ``digest``.
+    A node has an ``archive``, a ``replica``, the ``offset`` of its range, and a ``digest``.
     """
 
     records: DataFrame
@@ -52,9 +51,8 @@ def build_trees(archives: DataFrame) -> Trees:
         children = F.array_sort(F.collect_set(F.struct("offset", "digest")))
         listing = F.transform(children, lambda child: F.concat_ws(":", child.offset, child.digest))
         nodes = levels[-1].groupBy(*_FILE, _range_of(width).alias("offset"))
-        levels.append(
-            frames.store(nodes.agg(F.sha2(F.array_join(listing, ","), 256).alias("digest")))
-        )
+        digest = F.sha2(F.array_join(listing, ","), 256)
+        levels.append(frames.store(nodes.agg(digest.alias("digest"))))
     return Trees(records, levels[1:])
 
 
@@ -133,9 +131,8 @@ def _findings(records: DataFrame) -> DataFrame:
     )
 
     details = ["offset", "length", "record_id", "target_uri"]
-    status = F.when(~sound, F.col("condition")).when(
-        ~F.col("at_home"), "displaced"
-    ).otherwise("differs")
+    dispute = F.when(F.col("at_home"), "differs").otherwise("displaced")
+    status = F.when(sound, dispute).otherwise(F.col("condition"))
     faulty = records.where(~F.col("good")).select(*_FILE, status.alias("status"), *details)
     lacking = F.array_except("holders", F.array_union("owners", "present"))
     missing = records.where("good").select(

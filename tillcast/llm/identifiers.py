@@ -78,19 +78,19 @@ def find_matches(texts: DataFrame, kinds: Sequence[Kind]) -> DataFrame:
 
     def cut(kind: Kind) -> Column:
         def piece(match: Column, gap: Column) -> Column:
-            value = F.when(kind.valid(match), kind.canonical(match))
-            parts = {"kind": F.lit(kind.name), "gap": F.length(gap), "size": F.length(match)}
             return F.struct(
-                *(part.alias(name) for name, part in parts.items()), value.alias("value")
+                F.lit(kind.name).alias("kind"),
+                F.length(gap).alias("gap"),
+                F.length(match).alias("size"),
+                F.when(kind.valid(match), kind.canonical(match)).alias("value"),
             )
 
         matches = F.regexp_extract_all(text, F.lit(kind.pattern), 0)
         pieces = F.zip_with(matches, F.split(text, kind.pattern), piece)
         return F.when(kind.hint(text), pieces).otherwise(F.array())
 
-    pieces = texts.select(
-        "key", F.posexplode(F.concat(*map(cut, kinds)))
-    ).select("key", "pos", "col.*")
+    listed = texts.select("key", F.posexplode(F.concat(*map(cut, kinds))))
+    pieces = listed.select("key", "pos", "col.*")
     so_far = Window.partitionBy("key", "kind").orderBy("pos")
     placed = pieces.withColumn("end", F.sum(F.col("gap") + F.col("size")).over(so_far))
     start = (F.col("end") - F.col("size")).alias("start")

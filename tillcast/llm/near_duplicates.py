@@ -56,9 +56,8 @@ def near_duplicate_classes(docs: DataFrame, similarity: Similarity = Similarity(
     texts = docs.select(frames.doc_id().alias("doc_id"), frames.text().alias("text"))
     roots = _roots(texts.where(F.col("doc_id").isNotNull()), similarity)
     joined, found = frames.look_up(docs, roots, {"node": frames.doc_id()})
-    return joined.withColumn(
-        "class_id", F.coalesce(F.col(found)["root"], frames.doc_id())
-    ).drop(found)
+    class_id = F.coalesce(F.col(found)["root"], frames.doc_id())
+    return joined.withColumn("class_id", class_id).drop(found)
 
 
 def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:

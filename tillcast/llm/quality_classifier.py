@@ -8,7 +8,7 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillcast.llm import arrays, frames, ordinal, tasks
@@ -33,7 +33,7 @@ def train(
     ratings: DataFrame,
     hash_bits: int = 18,
     max_examples: int = 20_000,
-    max_entries: int = 5_000_000,
+    max_entries: int = 8_000_000,
     penalty: float = 0.3,
     iterations: int = 60,
 ) -> OrdinalModel:
@@ -48,25 +48,15 @@ def train(
     grade = F.col("grade").cast("double")
     rated = ratings.select(frames.doc_id().alias("doc_id"), grade.alias("grade"))
     rated = rated.where(F.col("doc_id").isNotNull() & (F.abs(grade) < float("inf"))).distinct()
-    order = [F.xxhash64("doc_id"), "doc_id", "grade"]
-    sample = frames.store(rated.orderBy(order).limit(max_examples))
+    sample = frames.store(rated.orderBy(F.xxhash64("doc_id"), "grade").limit(max_examples))
 
     texts = docs.select(frames.doc_id().alias("doc_id"), frames.text().alias("text"))
-    examples = texts.join(F.broadcast(sample), "doc_id").distinct()
-    schema = "columns ARRAY<INT>, values ARRAY<FLOAT>"
-    examples = tasks.add_columns(
-        examples, partial(_feature_lists, hash_bits), [F.col("text")], schema
-    )
-    examples = frames.store(examples.withColumn("text", F.xxhash64("text")))
-
-    keys = ["doc_id", "grade", "text"]
-    sizes = examples.select(*keys, F.size("columns").alias("size"))
-    sizes = sizes.orderBy(*order, "text").limit(max_examples)
-    so_far = F.sum("size").over(Window.partitionBy(F.lit(0)).orderBy(*order, "text"))
-    chosen = sizes.withColumn("so_far", so_far).where(F.col("so_far") <= max_entries)
-    table = examples.join(F.broadcast(chosen), keys).toArrow().sort_by(
-        [(k, "ascending") for k in keys]
-    )
+    examples = _examples(texts.join(F.broadcast(sample), "doc_id"), hash_bits)
+    sizes = examples.select("draw", F.size("columns").alias("size")).orderBy("draw")
+    sizes = sizes.limit(max_examples).toArrow()
+    drawn = sizes["draw"].to_numpy()[np.cumsum(sizes["size"].to_numpy()) <= max_entries]
+    chosen = F.col("draw") <= int(drawn[-1]) if len(drawn) else F.lit(False)
+    table = examples.where(chosen).toArrow().sort_by("draw")
 
     columns, values = (table[name].combine_chunks() for name in ("columns", "values"))
     offsets = arrays.offsets_of(columns.value_lengths().to_numpy())
@@ -123,9 +113,8 @@ def hashed_features(texts: Texts, hash_bits: int) -> SparseRows:
         shapes = shapes << 8 | kinds[place]
     own_words = arrays.scramble(arrays.owners(words.offsets) << 32 | words.ids)
     is_echo = np.zeros(len(words), np.int64)
-    is_echo[_ECHO_WORDS - 1 :] = pd.Index(
-        arrays.rolling_hashes(own_words, _ECHO_WORDS)
-    ).duplicated()
+    phrases = pd.Index(arrays.rolling_hashes(own_words, _ECHO_WORDS))
+    is_echo[_ECHO_WORDS - 1 :] = phrases.duplicated()
     text_sizes = np.log2(words.counts.repeat(words.counts)).astype(np.int64)
 
     def cells_of(units: Words, hashes: np.ndarray) -> np.ndarray:
@@ -145,6 +134,15 @@ def hashed_features(texts: Texts, hash_bits: int) -> SparseRows:
     return SparseRows(columns, values, np.searchsorted(rows, np.arange(len(texts) + 1)))
 
 
+@frames.stored
+def _examples(rated_texts: DataFrame, hash_bits: int) -> DataFrame:
+    """The ``grade`` and features of each distinct row, and a hash to ``draw`` it by."""
+    step, schema = partial(_feature_lists, hash_bits), "columns ARRAY<INT>, values ARRAY<FLOAT>"
+    examples = tasks.add_columns(rated_texts.distinct(), step, [F.col("text")], schema)
+    draw = F.xxhash64("doc_id", "grade", "text").alias("draw")
+    return examples.select(draw, "grade", "columns", "values")
+
+
 def _relevance(features: SparseRows, grades: np.ndarray, width: int) -> np.ndarray:
     """By how many standard errors each feature goes with the grades, beyond what chance explains.
 

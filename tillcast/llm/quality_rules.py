@@ -6,13 +6,13 @@ a fixed percentile. A second pass joins the limits to the documents. No text is
 """
 
 import string
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillcast.llm import arrays, frames, quantile_sketch, tasks
@@ -33,8 +33,8 @@ _COUNTS = ", ".join(
     ).split()
 )
 _GROUP = ("lang", "source")
-# A group's limits take some 150 bytes, so this many are about 15 MB.
-_BROADCAST_GROUPS = 100_000
+# A group's limits take some 400 bytes, so this many are about 20 MB.
+_BROADCAST_GROUPS = 50_000
 
 
 @dataclass(frozen=True)
@@ -77,7 +77,7 @@ def measure(docs: DataFrame) -> DataFrame:
 
 @frames.stored
 def sketch_signals(docs: DataFrame) -> DataFrame:
-    """Sketches per ``lang``, ``source`` and ``signal`` of the documents that pass the base rules."""
+    """Sketches per ``lang``, ``source`` and ``signal`` of documents that pass the base rules."""
     values = {signal.name: signal.value for signal in SIGNALS} | {"n_words": F.col("n_words") * 1.0}
     pairs = (F.struct(F.lit(name).alias("signal"), v.alias("value")) for name, v in values.items())
     rows = measure(docs).where(~F.col("base_failed"))
@@ -87,25 +87,20 @@ def sketch_signals(docs: DataFrame) -> DataFrame:
 
 @frames.stored
 def learn_limits(sketches: DataFrame, min_docs: int = 50) -> DataFrame:
-    """Per ``lang`` and ``source``, a struct of quartiles for each signal, and their ``scope``.
+    """Per ``lang`` and ``source``, the ``quartiles`` of each signal.
 
     A group of fewer than ``min_docs`` documents takes its language's merged sketches, and a
     language that small the whole corpus's. ``sketches`` may be a union from several corpora.
     """
-    groups = sketches.select(*_GROUP).distinct()
-    choices = []
-    for rank, (scope, keys) in enumerate(
-        {"source": _GROUP, "lang": _GROUP[:1], "corpus": ()}.items()
-    ):
-        summary = _quartiles(quantile_sketch.merge(sketches, [*keys, "signal"]), keys)
-        if keys:
-            summary = summary.where(F.col("n_words.n") >= min_docs)
-        own = F.struct(*keys) if keys else F.lit(0)
-        found = groups.withColumn("own", own).join(summary, "own").drop("own")
-        choices.append(found.withColumns({"scope": F.lit(scope), "rank": F.lit(rank)}))
-    ranked = choices[0].union(choices[1]).union(choices[2])
-    narrowest = F.min("rank").over(Window.partitionBy(*_GROUP))
-    return ranked.withColumn("best", narrowest).where("rank = best").drop("rank", "best")
+    enough = F.col("quartiles.n_words.n") >= min_docs
+    sources = _quartiles(sketches, _GROUP)
+    languages = _quartiles(sketches, ["lang"]).where(enough)
+    corpus = _quartiles(sketches, []).select(F.to_json("quartiles")).first()[0]
+
+    joined, language = frames.look_up(sources, languages, {"lang": F.col("lang")})
+    fallback = F.from_json(F.lit(corpus), sources.schema["quartiles"].dataType)
+    own, wider = F.when(enough, F.col("quartiles")), F.col(language)["quartiles"]
+    return joined.select(*_GROUP, F.coalesce(own, wider, fallback).alias("quartiles"))
 
 
 def apply_rules(docs: DataFrame, limits: DataFrame | None = None, fence: float = 3) -> DataFrame:
@@ -127,10 +122,11 @@ def apply_rules(docs: DataFrame, limits: DataFrame | None = None, fence: float =
     group = _group_digest(lambda name: _label(docs, name))
     joined, found = frames.look_up(measure(docs), table, {"group": group}, strategy)
 
-    noise = F.greatest(F.lit(1), F.sqrt(F.try_divide(F.col(found)["n_words"]["median"], "n_words")))
+    quartiles = F.col(found)["quartiles"]
+    noise = F.greatest(F.lit(1), F.sqrt(F.try_divide(quartiles["n_words"]["median"], "n_words")))
     broken = []
     for signal in SIGNALS:
-        low, high = (F.col(found)[signal.name][part] for part in ("low", "high"))
+        low, high = (quartiles[signal.name][part] for part in ("low", "high"))
         margin = fence * F.greatest((high - low) * noise, F.lit(signal.least_spread))
         outside = signal.value > high + margin
         if signal.has_lower_limit:
@@ -153,14 +149,14 @@ def _group_digest(label: Callable[[str], Column]) -> Column:
     return F.md5(F.to_json(F.array(*map(label, _GROUP))))
 
 
-def _quartiles(sketches: DataFrame, keys: tuple[str, ...]) -> DataFrame:
-    levels = {"low": 0.25, "median": 0.5, "high": 0.75}
-    summary = quantile_sketch.quantiles(sketches, [*keys, "signal"], levels)
+def _quartiles(sketches: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Per group of ``keys``, one struct with the count and quartiles of each signal."""
+    levels, signals = {"low": 0.25, "median": 0.5, "high": 0.75}, [*keys, "signal"]
+    summary = quantile_sketch.quantiles(quantile_sketch.merge(sketches, signals), signals, levels)
     names = [*(signal.name for signal in SIGNALS), "n_words"]
     figures = F.struct("n", *levels)
-    return summary.groupBy((F.struct(*keys) if keys else F.lit(0)).alias("own")).agg(
-        *(F.max(F.when(F.col("signal") == name, figures)).alias(name) for name in names)
-    )
+    parts = (F.max(F.when(F.col("signal") == name, figures)).alias(name) for name in names)
+    return summary.groupBy(*keys).agg(F.struct(*parts).alias("quartiles"))
 
 
 def _count(strings: pa.Array) -> tasks.Columns:

@@ -2,8 +2,7 @@
 
 A sketch is a set of rows that count non-negative values in logarithmic bins. Sketches merge by
 adding counts, so the result doesn't depend on how the data were partitioned, and a stored sketch
-can be merged with that of the next crawl. A group has about 230 rows per factor of ten in its
-range.
+can be merged with that of the next crawl. A sketch has 230 rows at most per power of ten.
 """
 
 import math

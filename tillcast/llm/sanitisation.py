@@ -68,7 +68,7 @@ def sanitise(docs: DataFrame, policy: Policy = Policy()) -> DataFrame:
 
 
 def mask_personal_data(docs: DataFrame, policy: Policy = Policy()) -> DataFrame:
-    """``docs`` with each text replaced by its :func:`sanitise`\\ d form."""
+    """``docs`` with each text replaced by what :func:`sanitise` makes of it."""
     return frames.rewrite(docs, lambda rows: sanitise(rows, policy), F.col("sanitised"))
 
 
@@ -177,11 +177,11 @@ def _per_text(spans: DataFrame, kinds: list[str]) -> DataFrame:
         F.when(start >= reached, F.col("new")).otherwise("").alias("new"),
     )
     ordered = F.array_sort(F.collect_list(F.struct("start", "rank", "kind", "end")))
+    edits = F.array_sort(F.collect_list(F.when(F.col("end") > reached, edit)))
+
+    def without_rank(span: Column) -> Column:
+        return F.struct(*(span[part].alias(part) for part in ("kind", "start", "end")))
+
     return spans.groupBy("key").agg(
-        F.transform(
-            ordered, lambda span: F.struct(
-                *(span[part].alias(part) for part in ("kind", "start", "end"))
-            )
-        ).alias("spans"),
-        F.array_sort(F.collect_list(F.when(F.col("end") > reached, edit))).alias("edits"),
+        F.transform(ordered, without_rank).alias("spans"), edits.alias("edits")
     )

@@ -96,7 +96,7 @@ def _relieve_crowded(fragments: DataFrame, length: int, buckets: int, limit: int
         _FRAGMENTS,
         tasks.BLOCK_BYTES // 8,
     )
-    return fragments.join(crowded, "bucket", "left_anti").unionByName(split)
+    return fragments.join(crowded, "bucket", "left_anti").unionByName(frames.store(split))
 
 
 def _anchor_length(length: int) -> int:
