@@ -1,10 +1,12 @@
 """Run vectorised steps in Spark's tasks, on blocks of bounded size."""
 
-import tempfile
+import io
 import zipfile
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
+from contextvars import Context
 from importlib import resources
 from pathlib import Path
+from threading import Lock
 from weakref import WeakSet
 
 import pyarrow as pa
@@ -17,6 +19,8 @@ from pyspark.sql.types import StructType
 
 from tillcast.llm import arrays
 from tillcast.llm.frames import unused_name
+from tillcast.sources import files
+from tillcast.sources.scratch import scratch_folder
 
 # A step holds a few dozen bytes for each byte of its block. A longer text is a block by itself.
 BLOCK_BYTES = 2 << 20
@@ -25,6 +29,7 @@ _BYTES_PER_ROW = 64
 Columns = Mapping[str, object]
 
 _supplied: WeakSet[SparkContext] = WeakSet()
+_supplying = Lock()
 
 
 def add_columns(
@@ -111,15 +116,17 @@ def _as_batch(columns: Columns, schema: pa.Schema) -> pa.RecordBatch:
 
 def _supply_library(spark: SparkSession) -> None:
     """Let the executors import this library, whether or not it is installed there."""
-    context = spark.sparkContext
-    if context in _supplied:
-        return
-    package = resources.files("tillcast")
-    if isinstance(package, Path):
-        # Spark itself hands this file out from the folder that it keeps for the application.
-        folder = tempfile.mkdtemp(dir=context._temp_dir)
-        with zipfile.ZipFile(f"{folder}/tillcast-sources.zip", "w") as archive:
+    context, package = spark.sparkContext, resources.files("tillcast")
+    with _supplying:
+        if context in _supplied or not isinstance(package, Path):
+            return
+        content = io.BytesIO()
+        with zipfile.ZipFile(content, "w") as archive:
             for source in package.rglob("*.py"):
                 archive.write(source, source.relative_to(package.parent))
-        context.addPyFile(archive.filename)
-    _supplied.add(context)
+        # Made outside any scratch scope, since executors that start later need the file too.
+        folder = Context().run(scratch_folder, spark, "library")
+        path = files.absolute(spark, f"{folder.path}/tillcast-sources.zip")
+        files.create_file(spark, path, content.getvalue())
+        context.addPyFile(path)
+        _supplied.add(context)
