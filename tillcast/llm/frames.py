@@ -37,24 +37,30 @@ def unused_name(rows: DataFrame, name: str) -> str:
 def keep_where(docs: DataFrame, operator: Operator, condition: Column) -> DataFrame:
     """The rows of ``docs``, as they were, whose results from ``operator`` meet ``condition``."""
     results, original = _apply_aside(docs, operator)
-    return results.where(condition).select(f"{original}.*")
+    return results.where(condition).select(*original.values())
 
 
 def rewrite(docs: DataFrame, operator: Operator, new_text: Column) -> DataFrame:
     """``docs`` with a text made from the results of ``operator``, and ``n_chars`` to match."""
-    results, original = _apply_aside(docs, operator)
-    new = unused_name(docs, "new_text")
-    changes = {"text": F.col(new)}
-    if "n_chars" in docs.columns:
-        same = F.col(new).eqNullSafe(F.col("text"))
-        changes["n_chars"] = F.when(same, F.col("n_chars")).otherwise(F.length(new))
-    return results.select(f"{original}.*", new_text.alias(new)).withColumns(changes).drop(new)
-
-
-def _apply_aside(docs: DataFrame, operator: Operator) -> tuple[DataFrame, str]:
-    """Run ``operator`` with a copy of each row in a struct, which no result can replace."""
-    original = unused_name(docs, "original")
-    return operator(docs.withColumn(original, F.struct("*"))), original
+    results, columns = _apply_aside(docs, operator)
+    columns["text"] = new_text.alias("text")
+    if "n_chars" in columns:
+        same = new_text.eqNullSafe(F.col("text"))
+        n_chars = F.when(same, columns["n_chars"]).otherwise(F.length(new_text))
+        columns["n_chars"] = n_chars.alias("n_chars")
+    return results.select(*columns.values())
+
+
+def _apply_aside(docs: DataFrame, operator: Operator) -> tuple[DataFrame, dict[str, Column]]:
+    """The results of ``operator``, and by name the columns of ``docs`` among them.
+
+    No operator replaces the text. The other columns are kept safe in a struct.
+    """
+    aside = unused_name(docs, "original")
+    others = ("`" + name.replace("`", "``") + "`" for name in docs.columns if name != "text")
+    results = operator(docs.withColumn(aside, F.struct(*others)))
+    original = {name: F.col(aside)[name].alias(name) for name in docs.columns}
+    return results, original | {"text": F.col("text")}
 
 
 def replace_spans(string: Column, spans: Column, substitute: Callable[[Column], Column]) -> Column:
