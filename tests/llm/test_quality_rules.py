@@ -64,7 +64,7 @@ def test_limits_follow_the_source(spark, monkeypatch, broadcast_groups):
     rows += [(1000 + i, tagged(i), "xx", None) for i in range(60)]
     rows += [
         (-1, tagged(1), "xx", "news"),
-        (-2, tagged(2), "xx", "too small to judge by itself"),
+        (-2, tagged(2), "xx", "too small for limits of its own"),
         (-3, prose(3, 120).upper(), None, "news"),
         (-4, None, None, None),
         (None, prose(4, 120), None, "news"),
