@@ -49,7 +49,7 @@ def brute_force(items, window=13):
             phrases[tuple(words[start : start + window])].add(item_id)
     lengths = {len(phrase) for phrase in phrases}
 
-    def judge(text):
+    def search(text):
         words, hit, found = words_of(text), set(), set()
         for length in lengths:
             for start in range(len(words) - length + 1):
@@ -58,7 +58,7 @@ def brute_force(items, window=13):
                     found |= owners
         return len(words), hit, sorted(str(item) for item in found if item is not None)
 
-    return judge
+    return search
 
 
 @pytest.fixture(scope="module")
@@ -66,13 +66,15 @@ def benchmark(spark):
     return spark.createDataFrame(ITEMS, "item_id BIGINT, text STRING")
 
 
-@pytest.mark.parametrize("sizing", [{}, {"shard_bytes": 300, "benchmark_bytes": 250}])
-def test_hits_match_a_direct_search(spark, benchmark, sizing):
-    judge = brute_force(ITEMS)
-    rows = find_contamination(documents(spark, TEXTS), benchmark, **sizing).collect()
+@pytest.mark.parametrize(
+    ("window", "sizing"), [(13, {}), (13, {"shard_bytes": 300, "benchmark_bytes": 250}), (4, {})]
+)
+def test_hits_match_a_direct_search(spark, benchmark, window, sizing):
+    search = brute_force(ITEMS, window)
+    rows = find_contamination(documents(spark, TEXTS), benchmark, window, **sizing).collect()
     assert len(rows) == len(TEXTS)
     for row in rows:
-        n_words, hit, item_ids = judge(row.text)
+        n_words, hit, item_ids = search(row.text)
         assert (row.n_words, row.n_hit, row.item_ids) == (n_words, len(hit), item_ids)
         assert spans_of(row.word_spans) == runs_of(hit)
         assert row.contaminated == (bool(hit) and 20 * len(hit) >= n_words)
@@ -97,9 +99,9 @@ def test_an_empty_benchmark_hits_nothing(spark, benchmark):
 
 def test_the_query_matches_a_direct_search(spark, sample_dir):
     items = [(row["item_id"], row["text"]) for row in sample_rows(sample_dir, "benchmark")]
-    judge, expected = brute_force(items), []
+    search, expected = brute_force(items), []
     for doc in sample_rows(sample_dir):
-        n_words, hit, ids = judge(doc["text"])
+        n_words, hit, ids = search(doc["text"])
         verdict = bool(hit) and 20 * len(hit) >= n_words
         expected.append(
             (doc["doc_id"], n_words, len(hit), len(ids), sha256(",".join(ids)), verdict)

@@ -92,6 +92,7 @@ class _Phrases:
     lengths: np.ndarray
     items: np.ndarray
     item_ids: pa.Array
+    window: int
 
     @classmethod
     def of(cls, benchmark: pa.Table, window: int) -> "_Phrases":
@@ -101,7 +102,24 @@ class _Phrases:
         items = np.repeat(np.arange(len(counts)), counts)
         starts = arrays.ranges(words.offsets[:-1], counts)
         item_ids = benchmark["item_id"].combine_chunks()
-        return cls(words.vocabulary, words.ids, starts, lengths[items], items, item_ids)
+        return cls(words.vocabulary, words.ids, starts, lengths[items], items, item_ids, window)
+
+    def search(self, index: FmIndex, symbols: np.ndarray) -> pd.DataFrame:
+        """The ``first`` row, ``rows``, ``length`` and ``item`` of the phrases that ``index`` has.
+
+        Every full window holds one whole tile of half its length. The tiles are far fewer, so they
+        are searched first, and rule out nearly all windows.
+        """
+        words, tile = symbols[self.words], (self.window + 1) // 2
+        tile_starts = np.arange(len(words) // tile) * tile
+        _, tile_rows = index.search(words, tile_starts, np.full(len(tile_starts), tile))
+        possible = self.lengths < self.window
+        possible[~possible] = tile_rows[-(-self.starts[~possible] // tile)] > 0
+
+        lengths = self.lengths[possible]
+        first, rows = index.search(words, self.starts[possible], lengths)
+        found = {"first": first, "rows": rows, "length": lengths, "item": self.items[possible]}
+        return pd.DataFrame(found)[rows > 0]
 
 
 def _search_part(docs: DataFrame, items: DataFrame, window: int, shard_bytes: int) -> DataFrame:
@@ -121,12 +139,9 @@ def _search_shard(
     # Symbol 0 follows every document and is in no phrase, so no match spans two documents.
     index = FmIndex(np.insert(words.ids + 1, words.offsets[1:], 0))
     symbols = pc.add(pc.index_in(phrases.vocabulary, words.vocabulary), 1).fill_null(-1).to_numpy()
-    first, count = index.search(symbols[phrases.words], phrases.starts, phrases.lengths)
+    found = phrases.search(index, symbols)
 
     # Equal phrases have equal rows in the index, and are located once.
-    found = pd.DataFrame(
-        {"first": first, "rows": count, "length": phrases.lengths, "item": phrases.items}
-    )[count > 0]
     found["phrase"] = found.groupby(["first", "length"]).ngroup()
     distinct = found.drop_duplicates("phrase")
     rows = distinct["rows"].to_numpy()
