@@ -1,5 +1,6 @@
 """Every credential here is made up for the tests."""
 
+import base64
 import random
 import re
 import time
@@ -63,6 +64,12 @@ def test_a_literal_is_found_by_the_name_that_it_reaches(source):
     assert literals_in(source.replace("VALUE", VALUE)) == [VALUE]
 
 
+def test_a_key_over_several_lines_is_one_literal():
+    body = base64.encodebytes(random.Random(1).randbytes(400)).decode()
+    key = f"-----BEGIN MADE UP KEY-----\n{body}-----END MADE UP KEY-----"
+    assert literals_in(f"PRIVATE_KEY = '''{key}'''\nname = 'x'") == [key]
+
+
 def test_parts_are_judged_by_the_value_that_they_fold_into():
     source = 'a = "Zk3"\nb = "vQ9"\nunused = "mT7"\nc = a + b\nc += "!x2"\npwd = f"{c}#4"'
     assert literals_in(source) == ["Zk3", "vQ9", "!x2", "#4"]
@@ -88,12 +95,20 @@ def test_harmless_text_is_left_alone(source):
 
 
 @pytest.mark.parametrize(
-    "unit", ["a=a+a\n", "(", "x=", "x=(", '\\"', "pwd:", "<a>", '"a" ', "setA(", "a = str(", "x+"]
+    "unit",
+    [
+        *("a=a+a\n", "(", "x=", "x=(", "pwd:", "<a>", "setA(", "a = str(", "x+"),
+        *('\\"', '"a" ', '""" \n', "'\\\n", '="\n'),
+    ],
 )
 def test_hostile_text_takes_linear_time(unit):
-    started = time.process_time()
-    scan('a="Zk3!vQ9"\nx=' + unit * 40_000 + "\npwd=a")
-    assert time.process_time() - started < 5
+    def seconds(repeats):
+        started = time.thread_time()
+        scan('a="Zk3!vQ9"\nx=' + unit * repeats + "\npwd=a")
+        return time.thread_time() - started
+
+    # Twenty times the text would take four hundred times as long if the work were quadratic.
+    assert seconds(40_000) < 80 * seconds(2000) + 0.5
 
 
 def test_pattern_spans_match_the_plain_patterns(spark):

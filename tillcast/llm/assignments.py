@@ -14,8 +14,8 @@ from typing import NamedTuple
 _TOKEN = re.compile(
     r"""
       (?P<element><(?P<tag>[A-Za-z][\w.:-]*+)>\s*+(?P<content>[^<>\s]++)\s*+</(?P=tag)>)
-    | (?P<string>(?<![\w\\])[bfruBFRUL]{0,2}(?P<quote>"{3}|'{3}|["'`])
-        (?P<body>(?:\\.|(?!(?P=quote))[^\\\n])*+)(?P=quote))
+    | (?P<string>(?<![\w\\])[bfruBFRUL]{0,2}(?P<quote>(?P<long>"{3}|'{3})|["'`])
+        (?P<body>(?:\\[\s\S]|(?!(?P=quote))(?(long)[^\\]|[^\\\n]))*+)(?P=quote))
     | (?P<word>\$\{\w++\}|[\w$@][\w$.-]*+)
     | (?P<compare>[=!<>]==?|::)
     | (?P<assign>:=|=>|\+=|=|:(?!//))
@@ -23,6 +23,7 @@ _TOKEN = re.compile(
     """,
     re.VERBOSE,
 )
+# The bound keeps a long line of many operators from being read again for each of them.
 _BARE_VALUE = re.compile(r"(?P<value>[^\s=:]\S{0,1024}+)[ \t]*+(?:\#|\r?\n|\Z)")
 _LOOKS_LIKE_CODE = re.compile(
     r"[\w.]+[(\[]|[A-Za-z_]\w*(\.[A-Za-z_]\w*)+$|.*[,;({\[]$|[(\[{<$%*&!]"

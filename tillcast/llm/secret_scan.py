@@ -21,6 +21,8 @@ _ASSIGN = re.compile(
 )
 _SHAPES = {"access": re.compile("AKIA[A-Z0-9]{12,}"), "hex": re.compile("[0-9a-f]{32,}")}
 _MIN_ASSIGNED = 8
+# Prose hardly uses this many different characters, while a key in base 64 does.
+_ENCODED_ALPHABET = 60
 
 # How strongly the last words of a name say that it holds a credential.
 _SENSITIVE_ENDINGS = {
@@ -154,4 +156,5 @@ def _plausibility(value: Constant) -> float:
         return 0.0
     classes = sum(any(map(test, value.alphabet - {" "})) for test in _CHARACTER_CLASSES)
     strength = min(1.0, 0.15 * classes + 0.3 * min(value.length, 20) / 10)
-    return strength * (0.45 if " " in value.alphabet else 1.0)
+    is_sentence = " " in value.alphabet and len(value.alphabet) < _ENCODED_ALPHABET
+    return strength * (0.45 if is_sentence else 1.0)
