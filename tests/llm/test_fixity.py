@@ -81,7 +81,11 @@ def test_each_kind_of_damage_is_located(spark, records):
         ("b", "displaced", at[61] + 4),
         ("b", "displaced", at[62] + 4),
     }
-    assert findings(report, "shrunk") >= {("b", "displaced", at[60])}
+    assert findings(report, "shrunk") == {
+        ("b", "missing", at[60]),
+        ("b", "displaced", at[60]),
+        ("b", "displaced", at[60] + len(records[61])),
+    }
     assert findings(report, "void") == {("b", "empty", 0), *(("b", "missing", o) for o in at[1:])}
     assert findings(report, "lost") == {("b", "missing file", None)}
     assert findings(report, "zip") == {("c", "unreadable", len(zipped[0]))}

@@ -123,10 +123,11 @@ def _findings(records: DataFrame) -> DataFrame:
     contender = F.when(sound & F.col("at_home"), F.col("votes"))
     records = records.withColumn("most", F.max(contender).over(Window.partitionBy(place)))
     leaders = F.collect_set(F.when(contender == F.col("most"), F.col("digest")))
+    in_place = F.when(~sound | F.col("at_home"), F.col("replica"))
     records = records.withColumns(
         {
             "good": leaders.over(Window.partitionBy(place)) == F.array("digest"),
-            "present": F.collect_set("replica").over(Window.partitionBy(place)),
+            "present": F.collect_set(in_place).over(Window.partitionBy(place)),
         }
     )
 
