@@ -5,7 +5,7 @@ One score is shared by all grades, and ordered thresholds cut it:
 """
 
 from collections import deque
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -23,9 +23,16 @@ class SparseRows:
     values: np.ndarray
     offsets: np.ndarray
 
+    @classmethod
+    def stacked(cls, parts: Sequence["SparseRows"]) -> "SparseRows":
+        columns = np.concatenate([np.zeros(0, np.int32), *(part.columns for part in parts)])
+        values = np.concatenate([np.zeros(0, np.float32), *(part.values for part in parts)])
+        sizes = np.concatenate([np.zeros(0, np.int64), *(np.diff(part.offsets) for part in parts)])
+        return cls(columns, values, arrays.offsets_of(sizes))
+
     def scaled(self, factors: np.ndarray) -> "SparseRows":
         """Each column times its factor, without the entries that become zero."""
-        values = self.values * factors.astype(np.float32)[self.columns]
+        values = self.values * factors[self.columns].astype(np.float32)
         sizes = arrays.count_per_row(values != 0, self.offsets)
         return SparseRows(self.columns[values != 0], values[values != 0], arrays.offsets_of(sizes))
 

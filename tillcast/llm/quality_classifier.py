@@ -20,6 +20,7 @@ _STEM_BYTES = 6
 _ECHO_WORDS = 4
 _CHANCE_ERRORS = 2.5
 _MAX_RELEVANCE = 4
+_PART_EXAMPLES = 256
 _SCORES = "score DOUBLE, expected_grade DOUBLE, tail_probability DOUBLE"
 
 
@@ -56,14 +57,14 @@ def train(
     sizes = sizes.limit(max_examples).toArrow()
     drawn = sizes["draw"].to_numpy()[np.cumsum(sizes["size"].to_numpy()) <= max_entries]
     chosen = F.col("draw") <= int(drawn[-1]) if len(drawn) else F.lit(False)
-    table = examples.where(chosen).toArrow().sort_by("draw")
+    table = examples.where(chosen).toArrow()
 
-    columns, values = (table[name].combine_chunks() for name in ("columns", "values"))
-    offsets = arrays.offsets_of(columns.value_lengths().to_numpy())
-    features = SparseRows(columns.flatten().to_numpy(), values.flatten().to_numpy(), offsets)
+    # The sample is screened in small parts, and only the relevant entries are ever copied.
+    parts = [_sparse_rows(batch) for batch in table.to_batches(_PART_EXAMPLES)]
     grades, width = table["grade"].to_numpy(), 1 << hash_bits
-    relevance = _relevance(features, grades, width)
-    model = ordinal.fit(features.scaled(relevance), grades, width, penalty, iterations)
+    relevance = _relevance(parts, grades, width)
+    features = SparseRows.stacked([part.scaled(relevance) for part in parts])
+    model = ordinal.fit(features, grades, width, penalty, iterations)
     return replace(model, weights=model.weights * relevance)
 
 
@@ -143,7 +144,13 @@ def _examples(rated_texts: DataFrame, hash_bits: int) -> DataFrame:
     return examples.select(draw, "grade", "columns", "values")
 
 
-def _relevance(features: SparseRows, grades: np.ndarray, width: int) -> np.ndarray:
+def _sparse_rows(examples: pa.RecordBatch) -> SparseRows:
+    columns, values = (examples[name].flatten().to_numpy() for name in ("columns", "values"))
+    offsets = arrays.offsets_of(examples["columns"].value_lengths().to_numpy())
+    return SparseRows(columns, values, offsets)
+
+
+def _relevance(parts: list[SparseRows], grades: np.ndarray, width: int) -> np.ndarray:
     """By how many standard errors each feature goes with the grades, beyond what chance explains.
 
     Scaling by this leaves out the many words that only identify single examples, and lets a rare
@@ -151,9 +158,13 @@ def _relevance(features: SparseRows, grades: np.ndarray, width: int) -> np.ndarr
     """
     if len(np.unique(grades)) < 2:
         return np.zeros(width)
-    together = features.transposed_times((grades - grades.mean()) / grades.std(), width)
-    spread = np.sqrt(np.bincount(features.columns, features.values**2, width))
-    errors = np.abs(together) / np.maximum(spread, 1e-9)
+    standard = (grades - grades.mean()) / grades.std()
+    together, squares = np.zeros((2, width))
+    for part in parts:
+        own, standard = np.split(standard, [len(part.offsets) - 1])
+        together += part.transposed_times(own, width)
+        squares += np.bincount(part.columns, part.values**2, width)
+    errors = np.abs(together) / np.maximum(np.sqrt(squares), 1e-9)
     return np.clip(errors - _CHANCE_ERRORS, 0, _MAX_RELEVANCE)
 
 
