@@ -7,9 +7,10 @@ each distinct word once by :mod:`backtracking <tillcast.llm.backtracking_bpe>`.
 import codecs
 import os
 from array import array
+from collections.abc import Iterable
 from dataclasses import dataclass, field
 from functools import cache, lru_cache
-from itertools import groupby
+from itertools import groupby, pairwise
 from pathlib import Path
 
 import numpy as np
@@ -73,7 +74,8 @@ def load_model(spark: SparkSession, path: str | None = None) -> PieceModel:
             surfaces.append(piece.replace(_SPACE_MARK, " ").encode())
     scores = {piece: library.get_score(number) for piece, number in ids.items()}
     byte_ids = [library.piece_to_id(f"<0x{byte:02X}>") for byte in range(256)]
-    model = PieceModel(xxh3_128_hexdigest(content), scores, ids, byte_ids, surfaces, library.eos_id())
+    digest = xxh3_128_hexdigest(content)
+    model = PieceModel(digest, scores, ids, byte_ids, surfaces, library.eos_id())
 
     if _codec(model).encode(pa.array([_PROBE]))[0].as_py()[:-1] != library.encode(_PROBE):
         raise ValueError(f"{path} is not a merge model with byte fallback and no normalisation")
@@ -131,8 +133,8 @@ class _Codec:
     def __init__(self, model: PieceModel) -> None:
         self._model = model
         self._encoder = BacktrackingEncoder(model.scores)
-        self._encode_short_word = lru_cache(_REMEMBERED_WORDS)(self._encode_word)
-        self._pieces_span_words = any(" " in piece.lstrip(" ") for piece in model.ids)
+        self._recall_word = lru_cache(_REMEMBERED_WORDS)(self._encode_word)
+        self._never_joined = _never_joined(model.ids)
         self._surfaces = pa.array(model.surfaces, pa.large_binary())
         self._byte_ids = frozenset(model.byte_ids)
         self._is_high_byte = np.isin(np.arange(len(model.surfaces)), model.byte_ids[0x80:])
@@ -144,7 +146,7 @@ class _Codec:
         words, word_offsets = self._split(strings)
         encoded = words.dictionary_encode()
         packed = [
-            (self._encode_word if len(word) > _LONGEST_REMEMBERED else self._encode_short_word)(word)
+            self._recall_word(word) if len(word) <= _LONGEST_REMEMBERED else self._encode_word(word)
             for word in encoded.dictionary.to_numpy(zero_copy_only=False)
         ]
         tokens = Texts.of(pa.array(packed, pa.large_binary()).take(encoded.indices))
@@ -167,15 +169,13 @@ class _Codec:
         return pa.array(texts, pa.binary())
 
     def _split(self, strings: pa.Array) -> tuple[pa.Array, np.ndarray]:
-        """Each word with the spaces before it, and the offsets that cut the words into texts."""
+        """The "words" that no piece can reach out of, and the offsets that cut them into texts."""
         texts = Texts.of(pc.replace_substring(strings, _SPACE_MARK, " "))
         filled = texts.lengths > 0
         data = np.insert(texts.data, texts.offsets[:-1][filled], ord(" "))
         offsets = texts.offsets + arrays.offsets_of(filled)
         opens = np.zeros(len(data) + 1, bool)
-        if not self._pieces_span_words:
-            is_space = data == ord(" ")
-            opens[1:-1] = is_space[1:] & ~is_space[:-1]
+        opens[1:-1] = self._never_joined.take(data[:-1].astype(np.uint16) << 8 | data[1:])
         opens[offsets] = True
         starts = np.flatnonzero(opens)
         return Texts(data, starts).to_arrow(), np.searchsorted(starts, offsets)
@@ -197,6 +197,15 @@ class _Codec:
         return "".join(part.decode(errors="each_byte") for part in joined).encode()
 
 
+def _never_joined(pieces: Iterable[str]) -> np.ndarray:
+    """For each pair of bytes: whether a character starts between them and no piece holds both."""
+    apart = np.ones((256, 256), bool)
+    apart[:, 0x80:0xC0] = False
+    for first, second in {pair for piece in pieces for pair in pairwise(piece.encode())}:
+        apart[first, second] = False
+    return apart.ravel()
+
+
 @cache
 def _codec(model: PieceModel) -> _Codec:
     """One codec per process and model, so that the words it has seen outlast a task."""
