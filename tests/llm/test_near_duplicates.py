@@ -81,14 +81,16 @@ def test_a_signature_does_not_depend_on_its_block():
         assert (dart_minhash.signatures(sets, 252)[0] == signature).all()
 
 
-def test_components_of_a_path_a_hub_and_random_edges(spark):
+@pytest.mark.parametrize("chunk_edges", [80, 10_000])
+def test_components_of_a_path_a_hub_and_random_edges(spark, chunk_edges):
     draw = random.Random(1)
     edges = [(at, at + 1) for at in range(40)] + [
         (999, leaf) for leaf in range(100, 200)
     ] + [(5, 5)]
     edges += [(draw.randrange(300, 500), draw.randrange(300, 500)) for _ in range(150)]
     expected = roots_of({node for edge in edges for node in edge}, edges)
-    found = connected_components(spark.createDataFrame(edges, "a BIGINT, b BIGINT")).collect()
+    table = spark.createDataFrame(edges, "a BIGINT, b BIGINT")
+    found = connected_components(table, chunk_edges).collect()
     assert sorted(found) == sorted((node, root) for node, root in expected.items() if node != root)
 
 

@@ -1,28 +1,55 @@
 """Connected components by alternating large-star and small-star steps (Kiveris et al., 2014)."""
 
+import math
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillcast.llm import frames
+from tillcast.llm import frames, tasks
 
+CHUNK_EDGES = 1 << 19
 
-@frames.stored
-def connected_components(edges: DataFrame) -> DataFrame:
+
+def connected_components(edges: DataFrame, chunk_edges: int = CHUNK_EDGES) -> DataFrame:
     """For edges ``a``, ``b``: each ``node`` but the smallest of its component, with that ``root``.
 
     The number of rounds grows with the logarithm of a component's size. A node's neighbours are
-    never gathered in one place, only their minimum, so a hub is no burden.
+    never gathered in one place, only their minimum, so a hub is no burden. Between rounds, tasks
+    flatten their own edges in chunks of ``chunk_edges``, which saves most of the rounds.
     """
-    edges = _downwards(edges)
+    edges = _flatten(edges, chunk_edges)
     while not _only_stars(edges):
-        edges = _downwards(_small_star(_large_star(edges)))
+        edges = _round(edges, chunk_edges)
     return edges
 
 
 @frames.stored
-def _downwards(edges: DataFrame) -> DataFrame:
+def _round(edges: DataFrame, chunk_edges: int) -> DataFrame:
+    return _flatten(_small_star(_large_star(edges)), chunk_edges)
+
+
+@frames.stored
+def _flatten(edges: DataFrame, chunk_edges: int) -> DataFrame:
+    """Edges that point downwards and connect the same nodes, with each chunk made into stars."""
     ends = F.greatest("a", "b").alias("node"), F.least("a", "b").alias("root")
-    return edges.where(F.col("a") != F.col("b")).select(*ends).distinct()
+    edges = frames.store(edges.where(F.col("a") != F.col("b")).select(*ends).distinct())
+    chunks = edges.coalesce(max(1, math.ceil(edges.count() / chunk_edges)))
+    return tasks.map_chunks(chunks, _stars, "node BIGINT, root BIGINT", chunk_edges)
+
+
+def _stars(nodes: pa.Array, roots: pa.Array) -> tasks.Columns:
+    """Hook each tree under its lowest neighbour and shorten the paths, until no edge is left."""
+    names, ends = np.unique(np.stack([nodes, roots]), return_inverse=True)
+    parent = np.arange(len(names))
+    while (ends[0] != ends[1]).any():
+        np.minimum.at(parent, ends.max(axis=0), ends.min(axis=0))
+        while (parent != parent[parent]).any():
+            parent = parent[parent]
+        ends = parent[ends]
+    below = parent != np.arange(len(names))
+    return {"node": names[below], "root": names[parent[below]]}
 
 
 def _only_stars(edges: DataFrame) -> bool:

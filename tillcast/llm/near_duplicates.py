@@ -62,10 +62,13 @@ def near_duplicate_classes(docs: DataFrame, similarity: Similarity = Similarity(
 
 def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
     """One row of each class, that with the smallest id, and all rows without an id."""
+    # Choosing among rows with one id takes another shuffle of the texts, which is rarely needed.
+    place = F.lit(1)
+    if not docs.groupBy(frames.doc_id()).count().where("count > 1").isEmpty():
+        place = F.row_number().over(Window.partitionBy(frames.doc_id()).orderBy(F.hash("text")))
 
     def firsts(rows: DataFrame) -> DataFrame:
         classes = near_duplicate_classes(rows, similarity)
-        place = F.row_number().over(Window.partitionBy(frames.doc_id()).orderBy(F.hash("text")))
         return classes.where(F.col("class_id") == frames.doc_id()).withColumn("place", place)
 
     chosen = frames.keep_where(docs, firsts, F.col("place") == 1)

@@ -75,6 +75,23 @@ def map_blocks(
     return rows.mapInArrow(run, fields)
 
 
+def map_chunks(
+    rows: DataFrame, step: Callable[..., Columns], schema: str, chunk_rows: int
+) -> DataFrame:
+    """Like :func:`map_blocks` for narrow rows, of which ``step`` gets ``chunk_rows`` at a time."""
+    fields, arrow_schema = _prepare(rows, schema)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for first in batches:
+            chunk, size = [first], len(first)
+            while size < chunk_rows and (batch := next(batches, None)) is not None:
+                chunk.append(batch)
+                size += len(batch)
+            yield _as_batch(step(*pa.concat_batches(chunk).columns), arrow_schema)
+
+    return rows.mapInArrow(run, fields)
+
+
 def map_groups(
     rows: DataFrame, keys: Sequence[str], step: Callable[..., Columns], schema: str
 ) -> DataFrame:
