@@ -2,12 +2,12 @@
 
 from collections.abc import Callable, Iterator, Mapping
 from contextlib import contextmanager
-from functools import reduce, wraps
-from operator import and_
+from functools import wraps
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillcast.functions.numbers import all_of
 from tillcast.sources.scratch import scratch_folder, scratch_scope
 
 Operator = Callable[[DataFrame], DataFrame]
@@ -95,10 +95,12 @@ def look_up(
     Returns the rows and the new column's name. Only the table is hashed and nothing is sorted, so
     wide rows stream through, and adaptive execution can split a crowded key.
     """
-    found = unused_name(rows, "found")
+    found, wanted = unused_name(rows, "found"), unused_name(rows, "wanted")
+    # Keys are worked out before the shuffle, so a text that serves only for its key stays behind.
+    keyed = rows.withColumn(wanted, F.struct(*(key.alias(name) for name, key in keys.items())))
     packed = table.select(F.struct(*table.columns).alias(found))
-    same = reduce(and_, (key.eqNullSafe(F.col(found)[name]) for name, key in keys.items()))
-    return rows.join(packed.hint(strategy), same, "left"), found
+    same = all_of(F.col(wanted)[name].eqNullSafe(F.col(found)[name]) for name in keys)
+    return keyed.join(packed.hint(strategy), same, "left").drop(wanted), found
 
 
 def stored(build: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
