@@ -5,13 +5,29 @@ their characters, come out as the same two pieces. So the encoder takes the long
 compatible with the one before, and steps back when none is.
 """
 
-from collections.abc import Mapping
-from functools import lru_cache
+from collections.abc import Callable, Hashable, Mapping
 from math import inf
 
 from ahocorasick import Automaton
 
-_REMEMBERED_PAIRS = 1 << 17
+_REMEMBERED_PAIRS = 1 << 18
+
+
+class Memo(dict):
+    """Computes missing values, and forgets them all when it holds ``size``.
+
+    Unlike the entries of an LRU cache, these cost little in the garbage collection that a Python
+    worker runs after every task.
+    """
+
+    def __init__(self, compute: Callable, size: int) -> None:
+        self._compute, self._size = compute, size
+
+    def __missing__(self, key: Hashable) -> object:
+        if len(self) >= self._size:
+            self.clear()
+        value = self[key] = self._compute(key)
+        return value
 
 
 class BacktrackingEncoder:
@@ -19,7 +35,7 @@ class BacktrackingEncoder:
 
     def __init__(self, scores: Mapping[str, float]) -> None:
         self._scores = scores
-        self._compatible = lru_cache(_REMEMBERED_PAIRS)(self._merge_as_a_pair)
+        self._compatible = Memo(self._merge_as_a_pair, _REMEMBERED_PAIRS)
         reachable = {piece for piece in scores if self._merge(piece) == [piece]}
         self._automaton = Automaton()
         for piece in reachable:
@@ -51,7 +67,7 @@ class BacktrackingEncoder:
                 continue
             end = position + len(piece)
             if failed[end >> 3] >> (end & 7) & 1 or (
-                pieces and not self._compatible(pieces[-1], piece)
+                pieces and not self._compatible[pieces[-1], piece]
             ):
                 piece = self._shorter.get(piece)
             else:
@@ -59,8 +75,8 @@ class BacktrackingEncoder:
                 position, piece = end, longest[end] if end < len(text) else None
         return pieces
 
-    def _merge_as_a_pair(self, left: str, right: str) -> bool:
-        return self._merge(left + right) == [left, right]
+    def _merge_as_a_pair(self, pair: tuple[str, str]) -> bool:
+        return self._merge("".join(pair)) == list(pair)
 
     def _merge(self, text: str) -> list[str]:
         """Join the neighbours with the best score, leftmost first, until none can be joined."""

@@ -9,7 +9,7 @@ import os
 from array import array
 from collections.abc import Iterable
 from dataclasses import dataclass, field
-from functools import cache, lru_cache
+from functools import cache
 from itertools import groupby, pairwise
 from pathlib import Path
 
@@ -22,7 +22,7 @@ from sentencepiece import SentencePieceProcessor
 from xxhash import xxh3_128_hexdigest
 
 from tillcast.llm import arrays, frames, tasks
-from tillcast.llm.backtracking_bpe import BacktrackingEncoder
+from tillcast.llm.backtracking_bpe import BacktrackingEncoder, Memo
 from tillcast.llm.texts import Texts
 from tillcast.sources import files
 
@@ -133,7 +133,7 @@ class _Codec:
     def __init__(self, model: PieceModel) -> None:
         self._model = model
         self._encoder = BacktrackingEncoder(model.scores)
-        self._recall_word = lru_cache(_REMEMBERED_WORDS)(self._encode_word)
+        self._known = Memo(self._encode_word, _REMEMBERED_WORDS)
         self._never_joined = _never_joined(model.ids)
         self._surfaces = pa.array(model.surfaces, pa.large_binary())
         self._byte_ids = frozenset(model.byte_ids)
@@ -146,7 +146,7 @@ class _Codec:
         words, word_offsets = self._split(strings)
         encoded = words.dictionary_encode()
         packed = [
-            self._recall_word(word) if len(word) <= _LONGEST_REMEMBERED else self._encode_word(word)
+            self._known[word] if len(word) <= _LONGEST_REMEMBERED else self._encode_word(word)
             for word in encoded.dictionary.to_numpy(zero_copy_only=False)
         ]
         tokens = Texts.of(pa.array(packed, pa.large_binary()).take(encoded.indices))
