@@ -121,6 +121,25 @@ def test_pattern_spans_match_the_plain_patterns(spark):
     assert {span.kind for row in rows for span in row.spans} >= {"assign", "access", "hex"}
 
 
+def test_a_text_with_a_single_sign_of_a_secret_is_not_passed_over(spark):
+    forms = [
+        "pwd = 'VALUE'",
+        "pwd: VALUE",
+        "<pwd>VALUE</pwd>",
+        "setPassword('VALUE')",
+        "#define WIFI_PASS 'VALUE'",
+        "ENV DB_PASS VALUE",
+        "ARG DB_PASS VALUE",
+        "AKIA" + "Z" * 12,
+        "0a" * 16,
+    ]
+    lead = "🙂 plain words\x00\n" * 2000
+    texts = [lead + form.replace("VALUE", VALUE) for form in forms]
+    rows = find_secrets(documents(spark, [lead, *texts])).orderBy("doc_id").collect()
+    assert [len(row.spans) for row in rows] == [0] + [1] * len(forms)
+    assert all([*map(tuple, row.spans)] == scan(row.text) for row in rows)
+
+
 def test_overlapping_spans_are_masked_as_one(spark):
     texts = [f'🙂 token = "{"0a" * 20}" and pwd = "{VALUE}".', None]
     masked = mask_secrets(documents(spark, texts)).orderBy("doc_id").collect()

@@ -6,6 +6,7 @@ from functools import lru_cache, partial
 from typing import NamedTuple
 
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -20,6 +21,9 @@ _ASSIGN = re.compile(
     re.ASCII | re.IGNORECASE,
 )
 _SHAPES = {"access": re.compile("AKIA[A-Z0-9]{12,}"), "hex": re.compile("[0-9a-f]{32,}")}
+# Every form of assignment has one of these, and most prose has none.
+_ASSIGNMENT_SIGNS = ("=", ":", "</", "(", "define", "ENV", "ARG")
+_SUSPECT = "|".join([*map(re.escape, _ASSIGNMENT_SIGNS), *(s.pattern for s in _SHAPES.values())])
 _MIN_ASSIGNED = 8
 # Prose hardly uses this many different characters, while a key in base 64 does.
 _ENCODED_ALPHABET = 60
@@ -82,8 +86,7 @@ def mask_secrets(docs: DataFrame, mask: str = "<SECRET>", **options) -> DataFram
 def scan(text: str, min_score: float = 0.5) -> list[Span]:
     """The spans of one text; see :func:`find_secrets`."""
     spans = list(_pattern_spans(text))
-    # Every form of assignment has one of these, and most prose has none.
-    if any(sign in text for sign in ("=", ":", "</", "(", "define", "ENV", "ARG")):
+    if any(sign in text for sign in _ASSIGNMENT_SIGNS):
         known = bytearray(len(text))
         for span in spans:
             known[span.start : span.end] = b"\1" * (span.end - span.start)
@@ -93,7 +96,9 @@ def scan(text: str, min_score: float = 0.5) -> list[Span]:
 
 
 def _scan_block(min_score: float, strings: pa.Array) -> tasks.Columns:
-    return {"spans": [scan(text, min_score) for text in strings.to_pylist()]}
+    """One pass of an automaton rules out the texts that can't have a span. The rest are read."""
+    rows = zip(strings, pc.match_substring_regex(strings, _SUSPECT).to_pylist())
+    return {"spans": [scan(text.as_py(), min_score) if suspect else [] for text, suspect in rows]}
 
 
 def _merge_block(lists: pa.Array) -> tasks.Columns:
