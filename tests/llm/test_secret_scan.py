@@ -70,6 +70,29 @@ def test_a_key_over_several_lines_is_one_literal():
     assert literals_in(f"PRIVATE_KEY = '''{key}'''\nname = 'x'") == [key]
 
 
+@pytest.mark.parametrize("size", [770, 1217, 6000, 300_000])
+@pytest.mark.parametrize(
+    "source",
+    ["PRIVATE_KEY=VALUE", "app:\n  secret_key: VALUE  # rotate\n", "ENV CREDENTIALS VALUE\r\n"],
+)
+def test_an_unquoted_key_is_found_whatever_its_length(source, size):
+    key = base64.b64encode(random.Random(1).randbytes(size)).decode()
+    assert literals_in(source.replace("VALUE", key)) == [key]
+
+
+def test_values_that_share_a_long_run_are_each_judged_by_their_own_characters():
+    key = VALUE * 400
+    assert literals_in(f"pwd=example&salt={key}") == [key]
+    assert literals_in(f"url={key}&pwd={'x' * 4000}") == []
+    assert literals_in(f"pwd={key}dummy{key}") == []
+    assert literals_in(f"pwd={key};") == []
+
+
+def test_a_long_unquoted_key_is_masked(spark):
+    masked = mask_secrets(documents(spark, [f"PRIVATE_KEY={VALUE * 400}\nPORT=80"]))
+    assert masked.first().text == "PRIVATE_KEY=<SECRET>\nPORT=80"
+
+
 def test_parts_are_judged_by_the_value_that_they_fold_into():
     source = 'a = "Zk3"\nb = "vQ9"\nunused = "mT7"\nc = a + b\nc += "!x2"\npwd = f"{c}#4"'
     assert literals_in(source) == ["Zk3", "vQ9", "!x2", "#4"]
@@ -98,6 +121,7 @@ def test_harmless_text_is_left_alone(source):
     "unit",
     [
         *("a=a+a\n", "(", "x=", "x=(", "pwd:", "<a>", "setA(", "a = str(", "x+"),
+        *("token=", "key=", "key=value=", "pwd=Zk3!", "ENV@a,"),
         *('\\"', '"a" ', '""" \n', "'\\\n", '="\n'),
     ],
 )

@@ -7,8 +7,11 @@ assigned earlier, a concatenation or interpolation of those, or the default of a
 """
 
 import re
-from collections.abc import Iterator
+from bisect import bisect_right
+from collections.abc import Collection, Iterator
 from dataclasses import dataclass
+from functools import cached_property
+from itertools import islice
 from typing import NamedTuple
 
 _TOKEN = re.compile(
@@ -23,11 +26,10 @@ _TOKEN = re.compile(
     """,
     re.VERBOSE,
 )
-# The bound keeps a long line of many operators from being read again for each of them.
-_BARE_VALUE = re.compile(r"(?P<value>[^\s=:]\S{0,1024}+)[ \t]*+(?:\#|\r?\n|\Z)")
-_LOOKS_LIKE_CODE = re.compile(
-    r"[\w.]+[(\[]|[A-Za-z_]\w*(\.[A-Za-z_]\w*)+$|.*[,;({\[]$|[(\[{<$%*&!]"
-)
+_RUN = re.compile(r"(?P<run>\S*+)(?P<line_end>[ \t]*+(?:\#|\r?\n|\Z))?")
+# An unquoted value neither begins nor ends like code.
+_CODE_START = re.compile(r"[\w.]++[(\[]|[A-Za-z_]\w*+(?:\.[A-Za-z_]\w*+)++$|[=:(\[{<$%*&!]")
+_CODE_ENDINGS = tuple(",;({[")
 _INTERPOLATION = re.compile(r"[$#]?\{(\w+)\}|\$(\w+)")
 _SETTER = re.compile(r"(?:^|\.)(?:set|with)_?([A-Za-z]\w*)$")
 
@@ -47,7 +49,7 @@ class Constant:
     """
 
     length: int
-    alphabet: frozenset[str]
+    alphabet: Collection[str]
     span: tuple[int, int] | None = None
     parts: tuple["Constant", ...] = ()
 
@@ -71,11 +73,59 @@ def assignments(text: str) -> Iterator[Assignment]:
     return _Reader(text).read()
 
 
+class _Run:
+    """The characters up to the next blank, read once for all the operators among them."""
+
+    def __init__(self, text: str, start: int) -> None:
+        found = _RUN.match(text, start)
+        self.start, self.end = found.span("run")
+        self._text = text
+        self._ends_value = found["line_end"] is not None and not text.endswith(
+            _CODE_ENDINGS, self.start, self.end
+        )
+
+    def value_from(self, start: int) -> Constant | None:
+        """The rest of the run, if it is the last thing on its line and isn't code."""
+        if start == self.end or not self._ends_value:
+            return None
+        if _CODE_START.match(self._text, start, self.end):
+            return None
+        length, (characters, distances) = self.end - start, self._last_seen
+        alphabet = _Leading(characters, bisect_right(distances, length))
+        return Constant(length, alphabet, (start, self.end))
+
+    @cached_property
+    def _last_seen(self) -> tuple[list[str], list[int]]:
+        """The distinct characters as met from the end, and how far from the end each is met."""
+        distances: dict[str, int] = {}
+        for distance, character in enumerate(reversed(self._text[self.start : self.end]), 1):
+            distances.setdefault(character, distance)
+        return list(distances), list(distances.values())
+
+
+@dataclass(frozen=True)
+class _Leading(Collection):
+    """The first ``size`` of ``characters``, which the values of a run share instead of copying."""
+
+    characters: list[str]
+    size: int
+
+    def __len__(self) -> int:
+        return self.size
+
+    def __iter__(self) -> Iterator[str]:
+        return islice(self.characters, self.size)
+
+    def __contains__(self, character: object) -> bool:
+        return character in iter(self)
+
+
 class _Reader:
     def __init__(self, text: str) -> None:
         self._text = text
         self._tokens = [_Token(found.lastgroup, found[0], found) for found in _TOKEN.finditer(text)]
         self._constants: dict[str, Constant] = {}
+        self._run = _Run(text, len(text))
 
     def read(self) -> Iterator[Assignment]:
         label, label_at = None, 0
@@ -90,9 +140,9 @@ class _Reader:
                 value = _join([self._constants[name], value])
             # In {name: X, value: Y} and <add key="X" value="Y">, Y is assigned to X.
             if name.lower() == "value" and label and at - label_at <= 5:
-                name = label
-            is_label = name.lower() in ("name", "key") and value.span
-            label, label_at = self._text[slice(*value.span)] if is_label else None, at
+                # An unquoted X that runs on over Y is not a name.
+                name = self._text[slice(*label)] if label[1] <= token.match.start() else name
+            label, label_at = value.span if name.lower() in ("name", "key") else None, at
             self._constants[name] = value
             yield Assignment(name, value)
 
@@ -135,9 +185,10 @@ class _Reader:
         if value := self._expression(at):
             return value
         if token.kind != "string" and token.match:
-            bare = _BARE_VALUE.match(self._text, token.match.start())
-            if bare and not _LOOKS_LIKE_CODE.match(bare["value"]):
-                return self._literal(*bare.span("value"))
+            start = token.match.start()
+            if not self._run.start <= start < self._run.end:
+                self._run = _Run(self._text, start)
+            return self._run.value_from(start)
         return None
 
     def _expression(self, at: int) -> Constant | None:

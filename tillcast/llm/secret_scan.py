@@ -1,7 +1,7 @@
 """Find credentials in text: by their well-known shapes, and by the names they are assigned to."""
 
 import re
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from functools import lru_cache, partial
 from typing import NamedTuple
 
@@ -37,11 +37,12 @@ _SENSITIVE_ENDINGS = {
 }
 # Words that may follow those without changing what the name holds.
 _NEUTRAL_ENDINGS = "value|string|str|text|b64|base64|hex|prod|production|dev|live|[0-9]+"
-# What people write where a credential is still to be filled in.
+# What people write where a credential is still to be filled in: anywhere in it, or from its start.
+_LAST_PLACEHOLDER_WORD = re.compile(
+    r".*(example|change_?-?me|placeholder|redacted|dummy|\byour[_ -])", re.IGNORECASE | re.DOTALL
+)
 _PLACEHOLDER = re.compile(
-    r"example|change_?-?me|placeholder|redacted|dummy|\byour[_ -]|^(todo|none|null|true|false)$"
-    r"|^<.*>$|^\{\{|^%\w+%$|^\$[A-Z_]+$",
-    re.IGNORECASE,
+    r"your[_ -]|\{\{|(todo|none|null|true|false|<.*>|%\w+%|\$[A-Z_]+)$", re.IGNORECASE
 )
 _NAME_WORD = re.compile(r"[A-Z]+(?![a-z])|[A-Z]?[a-z]+|[0-9]+")
 _CHARACTER_CLASSES = (str.islower, str.isupper, str.isdigit, lambda char: not char.isalnum())
@@ -87,11 +88,15 @@ def scan(text: str, min_score: float = 0.5) -> list[Span]:
     """The spans of one text; see :func:`find_secrets`."""
     spans = list(_pattern_spans(text))
     if any(sign in text for sign in _ASSIGNMENT_SIGNS):
-        known = bytearray(len(text))
+        known = bytearray(len(text) + 1)
         for span in spans:
             known[span.start : span.end] = b"\1" * (span.end - span.start)
-        literals = _literal_spans(text, min_score)
-        spans += (span for span in literals if known.find(0, span.start, span.end) >= 0)
+        unknown = -1
+        for span in sorted(_literal_spans(text, min_score), key=lambda span: span.start):
+            if unknown < span.start:
+                unknown = known.find(0, span.start)
+            if unknown < span.end:
+                spans.append(span)
     return sorted(spans, key=lambda span: (span.start, KINDS.index(span.kind)))
 
 
@@ -137,11 +142,24 @@ def _literal_spans(text: str, min_score: float) -> Iterator[Span]:
             if (constant := waiting.pop()) not in visited:
                 visited.add(constant)
                 waiting += constant.parts
-                if constant.span and not _PLACEHOLDER.search(text[slice(*constant.span)]):
+                if constant.span:
                     best.setdefault(constant.span, score)
+    for span in _placeholders(text, sorted(best)):
+        del best[span]
     return (Span("literal", *span, round(score, 3)) for span, score in best.items())
 
 
+def _placeholders(text: str, spans: Iterable[tuple[int, int]]) -> Iterator[tuple[int, int]]:
+    """The placeholders among sorted spans. Of those that end together, only the first is read."""
+    last_words: dict[int, int] = {}
+    for start, end in spans:
+        if end not in last_words:
+            found = _LAST_PLACEHOLDER_WORD.match(text, start, end)
+            last_words[end] = found.start(1) if found else -1
+        if last_words[end] >= start or _PLACEHOLDER.match(text, start, end):
+            yield start, end
+
+
 @lru_cache(1 << 14)
 def _sensitivity(name: str) -> float:
     """By the end of the name, so that ``db_password`` counts and ``password_file`` doesn't."""
@@ -159,7 +177,8 @@ def _plausibility(value: Constant) -> float:
     """From 0 to 1: long values of mixed characters look like credentials, sentences don't."""
     if value.length < 6 or len(value.alphabet) < 4:
         return 0.0
-    classes = sum(any(map(test, value.alphabet - {" "})) for test in _CHARACTER_CLASSES)
+    characters = frozenset(value.alphabet) - {" "}
+    classes = sum(any(map(test, characters)) for test in _CHARACTER_CLASSES)
     strength = min(1.0, 0.15 * classes + 0.3 * min(value.length, 20) / 10)
     is_sentence = " " in value.alphabet and len(value.alphabet) < _ENCODED_ALPHABET
     return strength * (0.45 if is_sentence else 1.0)
