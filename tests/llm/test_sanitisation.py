@@ -84,6 +84,17 @@ def test_terms_that_disclose_an_entity_are_generalised_or_removed(spark):
     assert {row.sanitised for row in rows[85:]} == {"copied unique words <EMAIL>"}
 
 
+def test_two_texts_are_enough_to_disclose_an_entity_and_one_is_not(spark):
+    texts = [f"{prose(at, 5, 8)} Quillfeather qf@mail.example" for at in range(2)]
+    texts += ["Thornwhistle tw@mail.example", *(prose(at, 5, 8) for at in range(10, 90))]
+    masked = mask_personal_data(documents(spark, texts)).orderBy("doc_id").collect()
+    assert [row.text for row in masked] == [
+        *(f"{prose(at, 5, 8)} <REDACTED> <EMAIL>" for at in range(2)),
+        "Thornwhistle <EMAIL>",
+        *texts[3:],
+    ]
+
+
 def test_other_entities_can_be_protected(spark):
     texts = [f"{prose(at, 6, 8)} takes veltrazol for Blightpox" for at in range(5)]
     texts += [f"{prose(at, 6, 8)} takes time for tea" for at in range(60)]

@@ -28,12 +28,13 @@ class Policy:
 
     A term must go if it discloses at least ``max_disclosure`` of an entity, occurs with it in at
     least ``min_texts`` different texts, and does so too consistently for chance: the likelihood
-    ratio must exceed the number of documents. ``taxonomy`` maps lower-case terms to broader ones.
+    ratio must exceed the number of documents. A single text can never reach that ratio, so by
+    default the ratio alone decides. ``taxonomy`` maps lower-case terms to broader ones.
     ``protected`` are the kinds of entity; add a :class:`Kind` to protect names or diagnoses.
     """
 
     max_disclosure: float = 0.9
-    min_texts: int = 3
+    min_texts: int = 2
     taxonomy: Mapping[str, str] = field(default_factory=dict)
     protected: Sequence[Kind] = IDENTIFIERS
 
