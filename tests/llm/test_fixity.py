@@ -3,6 +3,8 @@
 import base64
 import gzip
 import hashlib
+import tracemalloc
+import zlib
 
 import pytest
 from pyspark.sql import functions as F
@@ -30,6 +32,20 @@ def flipped(data, place):
     return data[:place] + bytes([data[place] ^ 1]) + data[place + 1 :]
 
 
+def zipped_record(piece, repeats):
+    """A gzip member whose block is ``piece`` many times over, which is never held as a whole."""
+    digest, packer = hashlib.sha256(), zlib.compressobj(1, wbits=31)
+    for _ in range(repeats):
+        digest.update(piece)
+    header = (
+        "WARC/1.1\r\nWARC-Record-ID: <urn:large>\r\n"
+        f"WARC-Block-Digest: sha256:{digest.hexdigest()}\r\n"
+        f"Content-Length: {len(piece) * repeats}\r\n\r\n"
+    )
+    parts = [header.encode(), *[piece] * repeats, b"\r\n\r\n"]
+    return b"".join(map(packer.compress, parts)) + packer.flush()
+
+
 def findings(report, archive):
     rows = (row for row in report if row.archive == archive and row.status != "intact")
     return {(row.replica, row.status, row.offset) for row in rows}
@@ -50,6 +66,32 @@ def test_records_are_indexed_by_their_offsets(spark, records):
         assert found[3].target_uri == "http://site.example/3"
 
 
+def test_a_very_large_gzipped_record_is_checked_in_little_memory(spark):
+    whole = zipped_record(bytes(1 << 20), 300)
+    rows = [("large", "a", whole), ("large", "b", flipped(whole, len(whole) - 6))]
+    index = warc.index_records(spark.createDataFrame(rows, ARCHIVES)).orderBy("replica").collect()
+    assert [(row.condition, row.record_id, row.length) for row in index] == [
+        ("sound", "<urn:large>", len(whole)), ("unreadable", None, len(whole))
+    ]
+    tracemalloc.start()
+    try:
+        list(warc._stretches(whole))
+        assert tracemalloc.get_traced_memory()[1] < 64 << 20
+    finally:
+        tracemalloc.stop()
+
+
+@pytest.mark.parametrize("chunk_bytes", [1, 2, 3, 7, 1 << 14])
+def test_a_gzipped_record_is_read_wherever_its_chunks_end(monkeypatch, chunk_bytes):
+    monkeypatch.setattr(warc, "_CHUNK_BYTES", chunk_bytes)
+    record = gzip.decompress(zipped_record(b"ab\r\n\r\n", 5))
+    versions = [record, flipped(record, len(record) - 9), record[:-1], record]
+    members = [gzip.compress(version, 0, mtime=0) for version in versions]
+    found = list(warc._stretches(b"".join(members)))
+    assert [part.condition for part in found] == ["sound", "bad digest", "unreadable", "sound"]
+    assert [part.length for part in found] == list(map(len, members))
+
+
 def test_each_kind_of_damage_is_located(spark, records):
     whole, zipped = b"".join(records), [gzip.compress(record) for record in records[:9]]
     at = [sum(map(len, records[:count])) for count in range(len(records))]

@@ -4,8 +4,9 @@ import hashlib
 import re
 import zlib
 from base64 import b32encode
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from functools import reduce
+from itertools import chain
 from typing import NamedTuple
 
 import pyarrow as pa
@@ -24,8 +25,10 @@ _GZIP_START = b"\x1f\x8b\x08"
 _START = re.compile(_GZIP_START + rb"|WARC/1\.")
 _RECORD_END = b"\r\n\r\n"
 _HEADER = re.compile(rb"WARC/1\.[01]\r\n((?:[^\r\n]{1,65536}+\r\n){1,256}+)\r\n")
+# Nothing longer can match _HEADER.
+_HEADER_BYTES = 10 + 256 * (65536 + 2) + 2
+# A chunk inflates to at most about a thousand times its size.
 _CHUNK_BYTES = 1 << 14
-_MAX_INFLATED_BYTES = 1 << 28
 
 
 def resource_record(uri: Column, date: Column, content_type: Column, body: Column) -> Column:
@@ -73,7 +76,7 @@ def index_records(archives: DataFrame) -> DataFrame:
     Every byte lies in one stretch. Its ``condition`` is ``sound`` for a record that passes its own
     checks, ``bad digest`` if its block doesn't match the digest in its header, and ``unreadable``
     for bytes up to the next thing that looks like a record. A null or empty file is one stretch of
-    length 0, which is ``empty``.
+    length 0, which is ``empty``. Gzipped records of any size are checked as they are inflated.
     """
     columns = (F.col(name).cast("string") for name in ("archive", "replica"))
     return tasks.map_blocks(
@@ -117,41 +120,84 @@ def _stretches(data: bytes) -> Iterator[_Stretch]:
         yield _Stretch(done, len(data) - done, "unreadable")
 
 
-def _read_record(data: bytes, offset: int) -> _Stretch | None:
+class _Header:
+    """A record's ``fields``, and the check of a block that is passed to it piece by piece."""
+
+    def __init__(self, fields: dict[str, str], end: int) -> None:
+        self.fields, self.end, self.block_length = fields, end, int(fields["content-length"])
+        algorithm, _, self._stated = fields.get("warc-block-digest", "").lower().partition(":")
+        known = algorithm in ("md5", "sha1", "sha256", "sha512")
+        self._hash = hashlib.new(algorithm) if known else None
+
+    def take(self, piece: memoryview) -> None:
+        if self._hash:
+            self._hash.update(piece)
+
+    def stretch(self, offset: int, end: int) -> _Stretch:
+        names = self.fields.get("warc-record-id"), self.fields.get("warc-target-uri")
+        condition = "sound" if self._digest_holds() else "bad digest"
+        return _Stretch(offset, end - offset, condition, *names)
+
+    def _digest_holds(self) -> bool:
+        """Digests are written in base 16 or 32. An absent one or an unknown kind is trusted."""
+        if not self._hash:
+            return True
+        digest = self._hash.digest()
+        forms = digest.hex(), b32encode(digest).decode().lower().rstrip("=")
+        return self._stated.rstrip("=") in forms
+
+
+def _read_header(data: bytes, offset: int) -> _Header | None:
     if not (header := _HEADER.match(data, offset)):
         return None
     lines = (line.partition(":") for line in header[1].decode(errors="replace").split("\r\n"))
     fields = {name.lower(): value.strip() for name, _, value in lines}
     if not re.fullmatch("[0-9]{1,18}", fields.get("content-length", "")):
         return None
-    end = header.end() + int(fields["content-length"])
+    return _Header(fields, header.end())
+
+
+def _read_record(data: bytes, offset: int) -> _Stretch | None:
+    if not (header := _read_header(data, offset)):
+        return None
+    end = header.end + header.block_length
     if not data.startswith(_RECORD_END, end):
         return None
-    sound = _digest_holds(fields.get("warc-block-digest", ""), memoryview(data)[header.end() : end])
-    names = fields.get("warc-record-id"), fields.get("warc-target-uri")
-    return _Stretch(
-        offset, end + len(_RECORD_END) - offset, "sound" if sound else "bad digest", *names
-    )
+    header.take(memoryview(data)[header.end : end])
+    return header.stretch(offset, end + len(_RECORD_END))
 
 
-def _digest_holds(stated: str, block: memoryview) -> bool:
-    """Digests are written in base 16 or 32. One that is absent or of an unknown kind is trusted."""
-    algorithm, _, value = stated.lower().partition(":")
-    if algorithm not in ("md5", "sha1", "sha256", "sha512"):
-        return True
-    digest = hashlib.new(algorithm, block).digest()
-    return value.rstrip("=") in (digest.hex(), b32encode(digest).decode().lower().rstrip("="))
+def _read_member(data: bytes, offset: int) -> _Stretch | None:
+    inflater, end = zlib.decompressobj(wbits=31), offset
 
+    def inflate() -> Iterator[bytes]:
+        nonlocal end
+        while not inflater.eof and end < len(data):
+            start, end = end, min(end + _CHUNK_BYTES, len(data))
+            yield inflater.decompress(data[start:end])
 
-def _read_member(data: bytes, offset: int) -> _Stretch | None:
-    inflater, end, inflated = zlib.decompressobj(wbits=31), offset, bytearray()
     try:
-        while not inflater.eof and end < len(data) and len(inflated) <= _MAX_INFLATED_BYTES:
-            inflated += inflater.decompress(data[end : end + _CHUNK_BYTES])
-            end = min(end + _CHUNK_BYTES, len(data))
+        header = _read_pieces(inflate())
     except zlib.error:
         return None
-    record = _read_record(bytes(inflated), 0) if inflater.eof else None
-    return record and record._replace(
-        offset=offset, length=end - len(inflater.unused_data) - offset
-    )
+    if not (header and inflater.eof):
+        return None
+    return header.stretch(offset, end - len(inflater.unused_data))
+
+
+def _read_pieces(pieces: Iterable[bytes]) -> _Header | None:
+    """The header of the record in ``pieces``, once its block has been passed to it in full."""
+    pieces, head = iter(pieces), bytearray()
+    for piece in pieces:
+        searched = max(len(head) - len(_RECORD_END), 0)
+        head += piece
+        if head.find(_RECORD_END, searched) >= 0 or len(head) >= _HEADER_BYTES:
+            break
+    if not (header := _read_header(head, 0)):
+        return None
+    left, ending = header.block_length, b""
+    for piece in chain([memoryview(head)[header.end :]], map(memoryview, pieces)):
+        header.take(piece[:left])
+        ending += piece[left : left + len(_RECORD_END) - len(ending)]
+        left = max(left - len(piece), 0)
+    return header if ending == _RECORD_END else None
