@@ -9,8 +9,9 @@ from tillcast.llm import queries, sql
     [
         (queries.benchmark_contamination, sql.BENCHMARK_CONTAMINATION),
         (queries.repeated_passages, sql.REPEATED_PASSAGES),
+        (queries.phrase_collocations, sql.PHRASE_COLLOCATIONS),
     ],
-    ids=["contamination", "passages"],
+    ids=["contamination", "passages", "collocations"],
 )
 def test_query_matches_its_statement(spark, data_root, query, statement):
     data_dir = data_root / "sf0.001"

@@ -10,7 +10,16 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillcast.llm import fixity, frames, quality_classifier, sentence_pieces, warc
+from tillcast.llm import (
+    byte_bpe,
+    fixity,
+    frames,
+    quality_classifier,
+    sentence_pieces,
+    warc,
+    whitening,
+)
+from tillcast.llm.collocations import mine_collocations
 from tillcast.llm.decontamination import cut_benchmark_passages, drop_contaminated
 from tillcast.llm.near_duplicates import Similarity, drop_near_duplicates
 from tillcast.llm.quality_rules import drop_low_quality
@@ -55,6 +64,13 @@ def build_parser() -> argparse.ArgumentParser:
     sub.add_argument("--min-score", type=float, default=0.5)
     add("encode", _encode, "documents").add_argument("--model", help="a SentencePiece model file")
     add("decode", _decode, "documents").add_argument("--model", help="a SentencePiece model file")
+    add("encode-bytes", _encode_bytes, "documents").add_argument("--ranks", help="a rank file")
+    add("decode-bytes", _decode_bytes, "documents").add_argument("--ranks", help="a rank file")
+    sub = add("phrases", _phrases, "documents")
+    sub.add_argument("--min-count", type=int, default=30)
+    sub.add_argument("--top", type=int, default=2000, help="phrases to list per language")
+    sub = add("whiten", _whiten, "embeddings")
+    sub.add_argument("--components", type=int, help="how many to keep (default: all)")
     add("audit", _audit).add_argument("--replicas", nargs="+", required=True, metavar="folder")
     return parser
 
@@ -121,6 +137,30 @@ def _decode(spark: SparkSession, options: Namespace) -> DataFrame:
     return sentence_pieces.decode(spark.read.parquet(options.documents), model)
 
 
+def _encode_bytes(spark: SparkSession, options: Namespace) -> DataFrame:
+    """Add each document's byte-level BPE ids."""
+    vocabulary = byte_bpe.load_ranks(spark, options.ranks)
+    return byte_bpe.encode(spark.read.parquet(options.documents), vocabulary)
+
+
+def _decode_bytes(spark: SparkSession, options: Namespace) -> DataFrame:
+    """Add the bytes of each row's byte-level BPE ids."""
+    vocabulary = byte_bpe.load_ranks(spark, options.ranks)
+    return byte_bpe.decode(spark.read.parquet(options.documents), vocabulary)
+
+
+def _phrases(spark: SparkSession, options: Namespace) -> DataFrame:
+    """List each language's strongest collocations."""
+    docs = spark.read.parquet(options.documents)
+    return mine_collocations(docs, min_count=options.min_count, top=options.top)
+
+
+def _whiten(spark: SparkSession, options: Namespace) -> DataFrame:
+    """Add each embedding's uncorrelated components of unit variance."""
+    rows = spark.read.parquet(options.embeddings)
+    return whitening.whiten(rows, whitening.fit(rows, options.components))
+
+
 def _audit(spark: SparkSession, options: Namespace) -> DataFrame:
     """Compare folders of WARC files that should be equal, and locate the damaged records."""
     archives = warc.read_archives(spark, {folder: folder for folder in options.replicas})

@@ -4,12 +4,16 @@ Each takes ``(spark, data_dir)``. Texts and lists are reported as SHA-256 digest
 be compared without copying the corpus; call the operators themselves for the full output.
 """
 
+import hashlib
 from collections.abc import Sequence
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillcast.llm import quality_classifier, sentence_pieces
+from tillcast.llm import byte_bpe, frames, quality_classifier, sentence_pieces, tasks, whitening
+from tillcast.llm.collocations import mine_collocations
 from tillcast.llm.decontamination import find_contamination
 from tillcast.llm.identifiers import IDENTIFIERS
 from tillcast.llm.near_duplicates import near_duplicate_classes
@@ -112,6 +116,63 @@ def quality_grades(spark: SparkSession, data_dir: str) -> DataFrame:
     return graded.select("doc_id", "expected_grade", "tail_probability", "kept")
 
 
+def phrase_collocations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per language, the 2,000 phrases that hold together best.
+
+    ``a`` is the phrase's count, ``l`` and ``r`` those of its parts, and ``n`` that of all words.
+    """
+    found = mine_collocations(read_corpus_table(spark, data_dir))
+    counts = {"a": "count", "l": "left_count", "r": "right_count", "n": "lang_words"}
+    renamed = (F.col(name).alias(short) for short, name in counts.items())
+    return found.select("lang", "rank", "phrase", *renamed, "score")
+
+
+def whitened_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per embedding, its 16 leading whitened components, and how white the result is.
+
+    Entries are put on a grid first, and vectors that are equal there count once in the fit.
+    """
+    grid = whitening.on_grid(read_corpus_table(spark, data_dir, "embeddings"), 64, 1_000_000)
+    points = grid.where(F.col("embedding").isNotNull()).select("vec_id", "embedding")
+    distinct = frames.store(points.select("embedding").distinct())
+    model = whitening.fit(distinct, components=16)
+    white = whitening.whiten(points, model)
+    error = whitening.identity_error(white.dropDuplicates(["embedding"]))
+
+    component = F.col("place") + 1
+    return (
+        white.withColumn("deviation", whitening.exact_deviation(distinct, model))
+        .select("vec_id", "deviation", F.posexplode("whitened").alias("place", "whitened"))
+        .select(
+            "vec_id",
+            component.alias("component"),
+            F.lit(model.count).cast("long").alias("n"),
+            "deviation",
+            "whitened",
+            F.element_at(F.lit(model.explained), component).alias("explained"),
+            F.lit(error).alias("identity_error"),
+        )
+    )
+
+
+def byte_pair_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document, its byte-level BPE ids, and the bytes that they decode to."""
+    docs = read_corpus_table(spark, data_dir)
+    encoded = byte_bpe.round_trip(docs, byte_bpe.load_ranks(spark)).select(
+        "doc_id", "token_ids", _digest(F.col("decoded")).alias("decoded_sha256")
+    )
+    schema = "n_tokens BIGINT, ids_sha256 STRING"
+    digested = tasks.add_columns(encoded, _digest_ids, [F.col("token_ids")], schema)
+    return digested.select("doc_id", "n_tokens", "ids_sha256", "decoded_sha256")
+
+
+def _digest_ids(token_ids: pa.ListArray) -> tasks.Columns:
+    """Each list's length, and the digest of its ids as little-endian 32-bit numbers."""
+    lengths = token_ids.value_lengths().to_numpy()
+    rows = np.split(token_ids.flatten().to_numpy().astype("<u4"), np.cumsum(lengths)[:-1])
+    return {"n_tokens": lengths, "ids_sha256": [hashlib.sha256(row).hexdigest() for row in rows]}
+
+
 def _span_report(found: DataFrame, kinds: Sequence[str]) -> DataFrame:
     """The number of spans of each of ``kinds``, a digest of those spans, and all spans as text."""
 

@@ -6,3 +6,4 @@ _FOLDER = resources.files(__name__)
 
 BENCHMARK_CONTAMINATION = (_FOLDER / "benchmark_contamination.sql").read_text()
 REPEATED_PASSAGES = (_FOLDER / "repeated_passages.sql").read_text()
+PHRASE_COLLOCATIONS = (_FOLDER / "phrase_collocations.sql").read_text()
