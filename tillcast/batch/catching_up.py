@@ -24,7 +24,7 @@ def republish_missed(
 
     ``destination`` is usually the topic ``forecasts`` itself. What it holds counts as an answer
     either way, so a rerun, also after an interruption, sends only what is still owed. A sum that
-    the model can't score is reported and stays owed.
+    the model can't score, or whose message is refused, is reported and stays owed.
     """
     delivered = forecasts.read(spark, missing_ok=True)
     if destination != forecasts:
@@ -34,18 +34,20 @@ def republish_missed(
     # Stored first, since publishing changes the topic that these rows were derived from.
     scored = materialize(model.forecast(owed))
 
-    complete = all_of(finite_or_null(F.col(name)).isNotNull() for name in REVENUES)
+    messages = encode_forecasts(scored)
+    sendable = all_of(finite_or_null(F.col(name)).isNotNull() for name in REVENUES)
+    if (refusal := destination.refusal(messages)) is not None:
+        sendable &= refusal.isNull()
     reason = F.col("reason")
-    missing, stale, unscored = scored.agg(
-        F.count_if(complete & (reason == "missing")),
-        F.count_if(complete & (reason == "stale")),
-        F.count_if(~complete),
+    missing, stale, unsent = messages.agg(
+        F.count_if(sendable & (reason == "missing")),
+        F.count_if(sendable & (reason == "stale")),
+        F.count_if(~sendable),
     ).first()
-    fresh = scored.where(complete)
+    fresh = messages.where(sendable)
     if missing or stale:
-        messages = encode_forecasts(fresh).withColumnRenamed("last_sale", "later_than")
-        publish(messages, destination.side_entrance())
-    if unscored:
-        log.error("the model gave no finite forecast for %d sums", unscored)
+        publish(fresh.withColumnRenamed("last_sale", "later_than"), destination.side_entrance())
+    if unsent:
+        log.error("no finite forecast for %d sums, or none that %s takes", unsent, destination)
     log.info("republished %d missing and %d stale forecasts", missing, stale)
-    return fresh
+    return fresh.select(*scored.columns)

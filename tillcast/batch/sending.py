@@ -12,14 +12,19 @@ from tillcast.sources.topics import Topic
 def publish_sales(sales: DataFrame, destination: Topic, set_aside: str | None = None) -> int:
     """Send one keyless message per usable sale, and return how many were sent.
 
-    The other rows are appended to the table at ``set_aside``, with a ``reason``.
+    The other rows, and those that the destination refuses, are appended to the table at
+    ``set_aside`` with a ``reason``. Without that table, a refusal is an error and nothing is sent.
     """
+    messages = encode_sales(usable_sales(sales)).select("payload")
     if set_aside:
-        defective = sales.withColumn("reason", sale_defect()).where(F.col("reason").isNotNull())
-        defective.write.mode("append").parquet(set_aside)
-    return publish(encode_sales(usable_sales(sales)).select("payload"), destination)
+        reason, refusal = sale_defect(), destination.refusal(messages)
+        if refusal is not None:
+            reason, messages = F.coalesce(reason, refusal), messages.where(refusal.isNull())
+        judged = encode_sales(sales).withColumn("reason", reason).drop("payload")
+        judged.where(F.col("reason").isNotNull()).write.mode("append").parquet(set_aside)
+    return publish(messages, destination)
 
 
-def publish_history(history: DataFrame, destination: Topic) -> int:
+def publish_history(history: DataFrame, destination: Topic, refusals: str | None = None) -> int:
     """Send one keyed message per row of a forecast history, and return how many were sent."""
-    return publish(encode_forecasts(history), destination)
+    return publish(encode_forecasts(history), destination, refusals=refusals)

@@ -21,6 +21,14 @@ REVENUES = ("revenue_month", "revenue_week")
 _RECENCY = ("batch_id", "create_date", *REVENUES)
 
 
+def join_on_key(
+    left: DataFrame, right: DataFrame, how: str = "left", key: Sequence[str] = FORECAST_KEY
+) -> DataFrame:
+    """Join on ``key`` so that nulls match each other, as they do in a running sum."""
+    left, right = (rows.withColumn("_key", F.struct(*key)).drop(*key) for rows in (left, right))
+    return left.join(right, "_key", how).select("_key.*", "*").drop("_key")
+
+
 def keyed_forecasts(history: DataFrame) -> DataFrame:
     """The rows that name a salon and a time."""
     return history.where(F.col("id_salon").isNotNull() & F.col("create_date").isNotNull())

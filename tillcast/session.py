@@ -1,8 +1,13 @@
 """The Spark session: building one that suits the jobs, and sizing work to any other."""
 
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
+
 from pyspark.sql import SparkSession
 
 SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
+# Spark's default form of a Parquet timestamp has no statistics for scans to filter on.
+FILTERABLE_TIMES = {"spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS"}
 
 
 def build_session(master: str | None = None, **settings: str) -> SparkSession:
@@ -10,7 +15,7 @@ def build_session(master: str | None = None, **settings: str) -> SparkSession:
     builder = SparkSession.builder.appName("tillcast").config(
         map={
             "spark.sql.session.timeZone": "UTC",
-            "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+            **FILTERABLE_TIMES,
             "spark.python.sql.dataFrameDebugging.enabled": "false",
             "spark.ui.enabled": "false",
             "spark.ui.showConsoleProgress": "false",
@@ -35,3 +40,19 @@ def parallelism(spark: SparkSession) -> int:
     if is_local(spark) and spark.conf.get(SHUFFLE_PARTITIONS, None) is None:
         return cores
     return max(cores, int(spark.conf.get(SHUFFLE_PARTITIONS)))
+
+
+@contextmanager
+def with_settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
+    """Change settings of the session for the length of a block."""
+    before = {key: spark.conf.get(key, None) for key in values}
+    try:
+        for key, value in values.items():
+            spark.conf.set(key, value)
+        yield
+    finally:
+        for key, value in before.items():
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)

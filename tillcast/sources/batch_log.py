@@ -1,12 +1,14 @@
 """An append-only Parquet table that takes each numbered batch exactly once."""
 
-from collections.abc import Sequence
-from dataclasses import dataclass
+from collections.abc import Callable, Sequence
+from dataclasses import dataclass, field
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillcast.sources import files
+from tillcast.sources.clustering import write_clustered
 
 
 @dataclass(frozen=True)
@@ -34,39 +36,49 @@ def discard(rows: DataFrame) -> None:
 
 @dataclass(frozen=True)
 class BatchLog:
-    """A table with one ``batch_id=N`` folder per batch, readable by any Parquet reader.
+    """A table with one ``batch_id=N`` folder per batch, which appears whole or not at all.
 
-    A batch is written under a hidden name and then renamed, so it appears whole or not at all.
+    Any Parquet reader can read it until it is first merged. From then on the older batches are in
+    ``_merged/<first>-<last>``, and only :meth:`read` gives every row once.
     """
 
     spark: SparkSession
     path: str
+    _writer: files.FolderWriter = field(default_factory=files.FolderWriter, compare=False)
 
     def append(self, rows: DataFrame, batch: BatchId) -> DataFrame:
-        """Store a batch unless an earlier attempt did, and return its stored rows."""
+        """Store a batch unless an earlier attempt did, and return its rows."""
         folder = self._folder(batch.number)
-        if files.exists(self.spark, folder):
+        is_merged = batch.number < self._first_unmerged()
+        if is_merged or files.exists(self.spark, folder):
             check_owner(self.spark, self.path, batch)
             discard(rows)
         else:
             self.append_new(rows, batch)
-        return rows.sparkSession.read.schema(rows.schema).parquet(folder)
+        return rows if is_merged else rows.sparkSession.read.schema(rows.schema).parquet(folder)
 
     def append_new(self, rows: DataFrame, batch: BatchId) -> None:
         """Store a batch, failing if another writer has taken its number."""
         check_owner(self.spark, self.path, batch)
-        draft = f"{self.path}/_drafts/{files.unique_name()}"
-        rows.write.parquet(draft)
-        files.rename(self.spark, draft, self._folder(batch.number))
+        self._write(rows.write.parquet, self._folder(batch.number))
+
+    def next_one_off(self) -> BatchId:
+        """The next free batch of a log that no stream writes."""
+        last = max(self.batch_numbers(), default=self._first_unmerged() - 1)
+        return BatchId("one-off writes", last + 1)
 
     def batch_numbers(self) -> list[int]:
-        names = (name.partition("=") for name in files.children(self.spark, self.path))
-        return sorted(int(number) for label, _, number in names if label == "batch_id")
+        """The batches that have not been merged. The newest is always among them."""
+        first = self._first_unmerged()
+        return [number for number in self._folder_numbers() if number >= first]
 
     def read(self) -> DataFrame:
-        """All rows ever appended, with their ``batch_id``."""
-        rows = self.spark.read.parquet(self.path)
-        return rows.withColumn("batch_id", F.col("batch_id").cast("long"))
+        """All rows ever appended, with their ``batch_id`` unless they brought one of their own."""
+        # Listed in this order, a merge in between can't hide a batch.
+        numbers, parts = self._folder_numbers(), self._parts()
+        if not numbers:
+            raise FileNotFoundError(f"no batch has been written to {self.path}")
+        return self._read(parts, [n for n in numbers if not parts or n >= parts[-1].stop])
 
     def read_batch(self, number: int) -> DataFrame:
         return self.spark.read.parquet(self._folder(number))
@@ -75,9 +87,83 @@ class BatchLog:
         """Each key's last row, for a log of changes that holds a key at most once per batch."""
         rows = self.read()
         values = [name for name in rows.columns if name not in (*keys, "batch_id")]
-        if len(self.batch_numbers()) == 1:
+        if len(self.batch_numbers()) == 1 and not self._parts():
             return rows.select(*keys, *values)
         return rows.groupBy(*keys).agg(*(F.max_by(name, "batch_id").alias(name) for name in values))
 
+    def merge(self, cluster_by: Sequence[str]) -> None:
+        """Rewrite all batches but the newest as one part, clustered for look-ups by some columns.
+
+        Earlier parts are taken in unless they are over twice as large. So the number of parts, and
+        how often a row is rewritten, only grow with the logarithm of the table's size. The part
+        takes effect by one rename and removes nothing, so readers and the writer can carry on.
+        """
+        numbers, earlier = self.batch_numbers()[:-1], self._parts()
+        if not numbers:
+            return
+        taken, size = [], sum(files.size(self.spark, self._folder(number)) for number in numbers)
+        for part in reversed(earlier):
+            part_size = files.size(self.spark, self._part_folder(part))
+            if part_size > 2 * size:
+                break
+            taken, size = [part, *taken], size + part_size
+        rows = self._read(taken, numbers)
+        merged = range(taken[0].start if taken else numbers[0], numbers[-1] + 1)
+        self._write(partial(write_clustered, rows, cluster_by, size), self._part_folder(merged))
+
+    def merge_every(self, batches: int | None, cluster_by: Sequence[str]) -> None:
+        """For a running job: merge once ``batches`` have gathered, and clear up after the last time.
+
+        Readers so have the time from one merge to the next to finish with the folders replaced.
+        """
+        if batches and len(self.batch_numbers()) > batches:
+            self.remove_own_unused()
+            self.merge(cluster_by)
+
+    def unused_folders(self) -> list[str]:
+        """The folders whose rows are in a merged part now, for a retention job to remove."""
+        first, used = self._first_unmerged(), self._parts()
+        batches = [self._folder(number) for number in self._folder_numbers() if number < first]
+        return batches + [self._part_folder(part) for part in self._all_parts() if part not in used]
+
+    def remove_own_unused(self) -> None:
+        """Remove those of the :meth:`unused_folders` that this very object wrote."""
+        for folder in self.unused_folders():
+            self._writer.remove_if_own(self.spark, folder)
+
+    def _read(self, parts: Sequence[range], numbers: Sequence[int]) -> DataFrame:
+        schema, reader = self.read_batch(numbers[-1]).schema, self.spark.read
+        if "batch_id" not in schema.names:
+            schema, reader = schema.add("batch_id", "long"), reader.option("basePath", self.path)
+        rows = reader.schema(schema).parquet(*map(self._folder, numbers))
+        if not parts:
+            return rows
+        return rows.union(self.spark.read.schema(schema).parquet(*map(self._part_folder, parts)))
+
+    def _write(self, fill: Callable[[str], None], folder: str) -> None:
+        self._writer.write(self.spark, fill, f"{self.path}/_drafts", folder)
+
+    def _folder_numbers(self) -> list[int]:
+        names = (name.partition("=") for name in files.children(self.spark, self.path))
+        return sorted(int(number) for label, _, number in names if label == "batch_id")
+
+    def _all_parts(self) -> list[range]:
+        names = (name.split("-") for name in files.children(self.spark, f"{self.path}/_merged"))
+        return [range(int(first), int(last) + 1) for first, last in names]
+
+    def _parts(self) -> list[range]:
+        """The parts in force, oldest first: the newest, and each one's nearest before it."""
+        chosen: list[range] = []
+        for part in sorted(self._all_parts(), key=lambda part: (-part.stop, part.start)):
+            if not chosen or part.stop <= chosen[0].start:
+                chosen.insert(0, part)
+        return chosen
+
+    def _first_unmerged(self) -> int:
+        return max((part.stop for part in self._all_parts()), default=0)
+
     def _folder(self, number: int) -> str:
         return f"{self.path}/batch_id={number}"
+
+    def _part_folder(self, part: range) -> str:
+        return f"{self.path}/_merged/{part[0]}-{part[-1]}"

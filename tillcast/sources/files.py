@@ -5,6 +5,7 @@ has to be atomic on the file system in use, just as for Spark's own streaming ch
 """
 
 import uuid
+from collections.abc import Callable
 
 from pyspark.sql import SparkSession
 
@@ -89,6 +90,42 @@ def rename(spark: SparkSession, source: str, target: str) -> None:
         raise OSError(f"could not rename {source} to {target}")
 
 
+def copy(spark: SparkSession, source: str, target: str) -> None:
+    """Copy a small file or folder to a name that must still be free."""
+    if exists(spark, target):
+        raise FileExistsError(f"{target} exists already")
+    places = (*_locate(spark, source), *_locate(spark, target))
+    spark._jvm.org.apache.hadoop.fs.FileUtil.copy(*places, False, spark._jsc.hadoopConfiguration())
+
+
+def set_modified(spark: SparkSession, path: str, epoch_millis: int) -> None:
+    system, location = _locate(spark, path)
+    system.setTimes(location, epoch_millis, -1)
+
+
+class FolderWriter:
+    """Writes folders that appear whole or not at all, and can remove only those that it wrote."""
+
+    def __init__(self) -> None:
+        self._written: set[str] = set()
+
+    def write(
+        self, spark: SparkSession, fill: Callable[[str], None], drafts: str, folder: str
+    ) -> None:
+        """Let ``fill`` write a new folder under ``drafts``, and then name that ``folder``."""
+        draft = f"{drafts}/{unique_name()}"
+        fill(draft)
+        make_folder(spark, folder.rpartition("/")[0])
+        rename(spark, draft, folder)
+        self._written.add(folder)
+
+    def remove_if_own(self, spark: SparkSession, folder: str) -> None:
+        if folder in self._written:
+            system, location = _locate(spark, folder)
+            system.delete(location, True)
+            self._written.remove(folder)
+
+
 class OwnFolder:
     """A folder with a fresh random name, which this run created and therefore may remove.
 

@@ -3,56 +3,120 @@
 import logging
 from contextlib import nullcontext
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from tillcast.sources.batch_log import BatchId
+from tillcast.sources import files
+from tillcast.sources.batch_log import BatchId, BatchLog
 from tillcast.sources.scratch import cached
 from tillcast.sources.topics import Topic
 
 log = logging.getLogger(__name__)
 
-# Just under the mebibyte that Kafka accepts by default, leaving room for the record's header.
-MAX_MESSAGE_BYTES = 1_000_000
-_QUOTED_CHARACTERS = 120
-
 
 def publish(
-    messages: DataFrame,
-    topic: Topic,
-    batch: BatchId | None = None,
-    max_bytes: int = MAX_MESSAGE_BYTES,
+    messages: DataFrame, topic: Topic, batch: BatchId | None = None, refusals: str | None = None
 ) -> int:
-    """Write ``messages`` from the executors, log their number and return it.
+    """Write ``messages`` from the executors, log how many were written and return that number.
 
-    A message that no broker would take is reported and left out, so that it can't block the
-    rest forever. Any other failure is raised, which makes a stream repeat the batch.
+    Rows that the topic won't take are kept in the :class:`Refusals` at ``refusals``, so that they
+    can't block the rest. Without that table they are an error, and nothing is sent. Any other
+    failure is raised too, which makes a stream repeat the batch.
     """
-    size = F.octet_length("payload")
-    if "message_key" in messages.columns:
-        size += F.coalesce(F.octet_length("message_key"), F.lit(0))
-    fits = F.coalesce(size <= max_bytes, F.lit(False))
-    opening = F.substring(F.col("payload").cast("string"), 1, _QUOTED_CHARACTERS)
-    figures = (
-        F.count_if(fits).alias("sent"),
-        F.count_if(~fits).alias("refused"),
-        F.min(F.when(~fits, opening)).alias("example"),
-    )
-
-    if topic.observable:
+    reason = topic.refusal(messages)
+    if reason is None:
         observation = Observation()
-        topic.write(messages.observe(observation, *figures).where(fits), batch)
-        tally = observation.get
+        topic.write(messages.observe(observation, F.count("*").alias("sent")), batch)
+        sent, refused = observation.get.get("sent", 0), 0
     else:
-        # Counting takes a pass of its own. A table is simply read twice; a batch must not be.
+        # Counting takes a pass of its own. A table is simply read again; a batch must not be.
         with cached(messages) if batch else nullcontext():
-            tally = messages.agg(*figures).first().asDict()
-            topic.write(messages.where(fits), batch)
+            sent, refused = messages.agg(F.count_if(reason.isNull()), F.count(reason)).first()
+            if refused and not refusals:
+                raise ValueError(f"{topic} refuses {refused} messages; name a table to keep them in")
+            if refused:
+                Refusals(messages.sparkSession, refusals).keep(messages, reason, batch)
+            topic.write(messages.where(reason.isNull()), batch)
 
     label = f"batch {batch.number}" if batch else "one-off write"
-    sent = tally.get("sent", 0)
-    if tally.get("refused"):
-        problem = "%s: %d messages are null or over %d bytes and were not published, such as %r"
-        log.error(problem, label, tally["refused"], max_bytes, tally["example"])
-    log.info("%s: published %d messages to %s", label, sent, topic)
+    log.info("%s: published %d messages to %s, which refused %d", label, sent, topic, refused)
+    if refused:
+        log.error("%s: %d messages were not published, and are kept in %s", label, refused, refusals)
     return sent
+
+
+def publish_once(
+    messages: DataFrame, topic: Topic, ledger: str, number: int, refusals: str | None = None
+) -> int:
+    """Publish a stored, numbered set of messages unless the folder ``ledger`` says that was done.
+
+    After an interruption a folder topic still gets them once. Kafka may get them again.
+    """
+    spark, done = messages.sparkSession, f"{ledger}/{number}"
+    if files.exists(spark, done):
+        return 0
+    writer = files.read_or_create(spark, f"{ledger}/writer", files.unique_name())
+    sent = publish(messages, topic.side_entrance(writer), BatchId(writer, number), refusals)
+    files.create_file(spark, done, b"")
+    return sent
+
+
+class Refusals:
+    """The rows that a topic refused to take from one sender, and the attempts to send them again."""
+
+    def __init__(self, spark: SparkSession, path: str) -> None:
+        self._kept = BatchLog(spark, f"{path}/kept")
+        self._resent = BatchLog(spark, f"{path}/resent")
+        self._ledger = f"{path}/published"
+
+    def keep(self, messages: DataFrame, reason: Column, batch: BatchId | None = None) -> None:
+        """Store the ``messages`` that have a ``reason``. A replayed batch adds nothing."""
+        sent = [name for name in ("message_key", "payload") if name in messages.columns]
+        origin = [name for name in messages.columns if name not in sent] or sent
+        refused = messages.where(reason.isNotNull()).select(
+            F.expr("uuid()").alias("refusal_id"),
+            reason.alias("reason"),
+            F.octet_length("payload").cast("long").alias("payload_bytes"),
+            F.struct(*origin).alias("row"),
+            *sent,
+        )
+        store = self._kept.append if batch else self._kept.append_new
+        store(refused, batch or self._kept.next_one_off())
+
+    def exist(self) -> bool:
+        return bool(self._kept.batch_numbers())
+
+    def read(self) -> DataFrame:
+        """Every refusal: its ``reason``, ``payload_bytes``, the whole ``row`` and its message."""
+        return self._kept.read()
+
+    def pending(self) -> DataFrame:
+        """The refusals that no :meth:`resend` has taken up."""
+        if not self._resent.batch_numbers():
+            return self.read()
+        return self.read().join(self._resent.read(), "refusal_id", "anti")
+
+    def resend(self, topic: Topic) -> int:
+        """Send the pending rows that ``topic`` takes now, each once, and return their number.
+
+        They are noted as resent first, and the next call finishes an interrupted one.
+        """
+        if not self.exist():
+            return 0
+        due = self.pending().drop("row")
+        if (reason := topic.refusal(due)) is not None:
+            due = due.where(reason.isNull())
+        if not due.isEmpty():
+            noted = due.withColumnRenamed("batch_id", "refused_in")
+            self._resent.append_new(noted, self._resent.next_one_off())
+        return sum(
+            publish_once(_oldest_first(self._resent.read_batch(number)), topic, self._ledger, number)
+            for number in self._resent.batch_numbers()
+        )
+
+
+def _oldest_first(messages: DataFrame) -> DataFrame:
+    """Keep the revisions of one key in order, so that readers end up with the last."""
+    if "message_key" not in messages.columns:
+        return messages
+    return messages.repartition("message_key").sortWithinPartitions("refused_in")

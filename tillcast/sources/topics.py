@@ -5,9 +5,10 @@ and both accept rows with a ``payload`` and an optional ``message_key``.
 """
 
 import json
+import zlib
 from collections.abc import Mapping
-from dataclasses import dataclass, field
-from typing import ClassVar, Literal, Protocol
+from dataclasses import dataclass, field, replace
+from typing import Literal, Protocol
 from urllib.parse import parse_qsl, urlsplit
 
 import pyarrow as pa
@@ -15,6 +16,7 @@ from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
+from tillcast.functions.numbers import or_zero
 from tillcast.session import parallelism
 from tillcast.sources import files
 from tillcast.sources.batch_log import BatchId, BatchLog
@@ -31,17 +33,19 @@ Start = Literal["earliest", "latest"] | Mapping[int, int]
 
 # A folder topic's offsets hold the batch number above the 33 bits that count a task's rows.
 _ROWS_PER_TASK = 1 << 33
-# Tasks are numbered below this, so no job's own partitions reach it.
-_FIRST_SIDE_PARTITION = 1 << 31
+# Tasks are numbered below this, so writers whose partitions start this far apart never meet.
+_PARTITIONS_PER_WRITER = 1 << 31
 
 BATCH_BYTES_SETTING = "spark.tillcast.batchBytes"
 _BATCH_BYTES_PER_TASK = 128 << 20
+BATCH_MESSAGES_PER_TASK = 250_000
 
+# What a Kafka producer sends at most unless told otherwise, and room for a record's header in it.
+_KAFKA_REQUEST_BYTES = 1 << 20
+_KAFKA_HEADER_BYTES = 128
 
-class Topic(Protocol):
-    # Whether Spark reports the metrics observed on rows while they are written to this topic.
-    observable: ClassVar[bool]
 
+class Topic(Protocol):
     def read(self, spark: SparkSession, missing_ok: bool = False) -> DataFrame:
         """Every message that the topic holds now. With ``missing_ok``, a new folder is empty."""
 
@@ -51,11 +55,17 @@ class Topic(Protocol):
     def fix_start(self, spark: SparkSession, start: Start) -> Start:
         """Restate ``start`` so that it means the same messages after a restart."""
 
+    def in_batches_of(self, spark: SparkSession, messages: int) -> "Topic":
+        """This topic, followed at most so many ``messages`` at a time instead of by its default."""
+
+    def refusal(self, messages: DataFrame) -> Column | None:
+        """Why the topic won't take a row of ``messages``, else null. None if it takes anything."""
+
     def write(self, messages: DataFrame, batch: BatchId | None = None) -> None:
         """Append messages, raising an error if that fails."""
 
-    def side_entrance(self) -> "Topic":
-        """Where to write now and then to a topic that a running job writes as well."""
+    def side_entrance(self, writer: str = "") -> "Topic":
+        """Where ``writer`` writes now and then to a topic that a running job writes as well."""
 
 
 @dataclass(frozen=True)
@@ -64,13 +74,14 @@ class KafkaTopic:
 
     ``options`` go to the connector unchanged, such as ``maxOffsetsPerTrigger`` or
     ``kafka.security.protocol``. Delivery is at least once: a replayed batch is sent again.
+    Readers take a backlog in batches sized to the cluster. Messages over a mebibyte are refused;
+    set ``kafka.max.request.size`` to the broker's limit if that is another.
     """
 
     servers: str
     name: str
     options: Mapping[str, str] = field(default_factory=dict, repr=False)
     connector: str = "kafka"
-    observable: ClassVar[bool] = False
 
     def __str__(self) -> str:
         return f"kafka://{self.servers}/{self.name}"
@@ -79,7 +90,22 @@ class KafkaTopic:
         return self._load(spark.read, "earliest")
 
     def follow(self, spark: SparkSession, start: Start = "earliest") -> DataFrame:
-        return self._load(spark.readStream, start)
+        bound = BATCH_MESSAGES_PER_TASK * parallelism(spark)
+        return self._load(spark.readStream.option("maxOffsetsPerTrigger", bound), start)
+
+    def read_between(
+        self, spark: SparkSession, first: Mapping[int, int], until: Mapping[int, int]
+    ) -> DataFrame:
+        """The messages from each partition's ``first`` offset ``until`` before another."""
+        return self._load(spark.read.option("endingOffsets", json.dumps({self.name: until})), first)
+
+    def in_batches_of(self, spark: SparkSession, messages: int) -> Topic:
+        return replace(self, options={**self.options, "maxOffsetsPerTrigger": str(messages)})
+
+    def refusal(self, messages: DataFrame) -> Column:
+        limit = int(self.options.get("kafka.max.request.size", _KAFKA_REQUEST_BYTES))
+        size = F.octet_length("payload") + or_zero(F.octet_length(_key_of(messages)))
+        return F.when(size > limit - _KAFKA_HEADER_BYTES, "too_large")
 
     def fix_start(self, spark: SparkSession, start: Start) -> Start:
         """The connector itself stores its first offsets with the stream's progress."""
@@ -91,7 +117,7 @@ class KafkaTopic:
         )
         records.write.save(format=self.connector, mode="append", **self._options(topic=self.name))
 
-    def side_entrance(self) -> Topic:
+    def side_entrance(self, writer: str = "") -> Topic:
         return self
 
     def read_options(self, start: Start) -> dict[str, str]:
@@ -120,12 +146,14 @@ class FolderTopic:
     Readers take a backlog in batches sized to the cluster. With ``split_backlog`` off they take
     all that is there, which keeps files that were added together in one batch. There is no broker
     to keep time, so a message with a ``later_than`` is stamped after that, whatever the clock says.
+    Messages may be of any size unless ``max_payload_bytes`` is set.
     """
 
     path: str
     split_backlog: bool = True
     first_partition: int = 0
-    observable: ClassVar[bool] = True
+    max_payload_bytes: int | None = None
+    batch_files: int | None = None
 
     def __str__(self) -> str:
         return self.path
@@ -137,17 +165,25 @@ class FolderTopic:
         return reader.parquet(self.path)
 
     def follow(self, spark: SparkSession, start: Start = "earliest") -> DataFrame:
-        messages = follow_parquet(spark, self.path, MESSAGE_SCHEMA, self.split_backlog)
-        start = self.fix_start(spark, start)
-        if start == "earliest" or not start:
-            return messages
-        # One row per topic partition.
-        firsts = spark.createDataFrame(pa.table({"part": [*start], "first": [*start.values()]}))
-        return (
-            messages.join(F.broadcast(firsts), F.col("msg_partition") == F.col("part"), "left")
-            .where(F.col("first").isNull() | (F.col("msg_offset") >= F.col("first")))
-            .select(*messages.columns)
-        )
+        bounds = (self.split_backlog, self.batch_files)
+        messages = follow_parquet(spark, self.path, MESSAGE_SCHEMA, *bounds)
+        return from_start(messages, self.fix_start(spark, start))
+
+    def in_batches_of(self, spark: SparkSession, messages: int) -> Topic:
+        """Files are taken whole, so a batch gets as many as fit if all are as full as the fullest.
+
+        Only the files that are there now can be measured.
+        """
+        sizes = self.read(spark, missing_ok=True).groupBy("_metadata.file_path").count()
+        fullest = sizes.agg(F.max("count")).first()[0] or messages
+        if fullest > messages:
+            raise ValueError(f"a file of {self} holds {fullest} messages; stage the backlog first")
+        return replace(self, batch_files=messages // fullest)
+
+    def refusal(self, messages: DataFrame) -> Column | None:
+        if self.max_payload_bytes is None:
+            return None
+        return F.when(F.octet_length("payload") > self.max_payload_bytes, "too_large")
 
     def fix_start(self, spark: SparkSession, start: Start) -> Start:
         if start != "latest":
@@ -158,7 +194,7 @@ class FolderTopic:
         log = BatchLog(messages.sparkSession, self.path)
         # Only a stream's batch can be a replay. Two one-off writes that race must not pass for one.
         store = log.append if batch else log.append_new
-        batch = batch or BatchId("one-off writes", max(log.batch_numbers(), default=-1) + 1)
+        batch = batch or log.next_one_off()
         row_in_task = F.monotonically_increasing_id() % _ROWS_PER_TASK
         arrival = F.current_timestamp()
         if "later_than" in messages.columns:
@@ -172,9 +208,10 @@ class FolderTopic:
         )
         store(records, batch)
 
-    def side_entrance(self) -> Topic:
+    def side_entrance(self, writer: str = "") -> Topic:
         """A folder within the topic, with batch numbers and partitions of its own."""
-        return FolderTopic(f"{self.path}/side", first_partition=_FIRST_SIDE_PARTITION)
+        first = (1 + zlib.crc32(writer.encode()) // 2) * _PARTITIONS_PER_WRITER
+        return replace(self, path=f"{self.path}/side{writer}", first_partition=first)
 
 
 def open_topic(address: str) -> Topic:
@@ -194,7 +231,11 @@ def batch_bytes(spark: SparkSession) -> int:
 
 
 def follow_parquet(
-    spark: SparkSession, path: str, schema: str, split_backlog: bool = True
+    spark: SparkSession,
+    path: str,
+    schema: str,
+    split_backlog: bool = True,
+    batch_files: int | None = None,
 ) -> DataFrame:
     """Stream a Parquet file or a growing folder. No file is ever too old to be read."""
     if files.is_file(spark, path):
@@ -203,11 +244,27 @@ def follow_parquet(
     elif not files.exists(spark, path):
         files.make_folder(spark, path)
     reader = spark.readStream.schema(schema).options(recursiveFileLookup=True, maxFileAge="36500d")
-    if split_backlog:
+    if batch_files:
+        reader = reader.option("maxFilesPerTrigger", batch_files)
+    elif split_backlog:
         reader = reader.option("maxBytesPerTrigger", batch_bytes(spark))
     return reader.parquet(path)
 
 
+def from_start(messages: DataFrame, start: Start) -> DataFrame:
+    """The ``messages`` at or after a fixed ``start``."""
+    if start == "earliest" or not start:
+        return messages
+    # One row per topic partition.
+    table = pa.table({"part": [*start], "first": [*start.values()]})
+    firsts = F.broadcast(messages.sparkSession.createDataFrame(table))
+    return (
+        messages.join(firsts, F.col("msg_partition") == F.col("part"), "left")
+        .where(F.col("first").isNull() | (F.col("msg_offset") >= F.col("first")))
+        .select(*messages.columns)
+    )
+
+
 def next_offsets(messages: DataFrame) -> dict[int, int]:
     """The offset just past the highest one in ``messages``, for each topic partition."""
     ends = messages.groupBy("msg_partition").agg(F.max("msg_offset") + 1)

@@ -8,7 +8,8 @@ from tillcast.functions.times import HOUR, bucket_start, utc_month
 from tillcast.operators.history import REVENUES
 from tillcast.operators.messages import read_forecasts
 from tillcast.operators.sales import HORIZONS
-from tillcast.sources.batch_log import BatchId, BatchLog
+from tillcast.sources.batch_log import BatchId
+from tillcast.sources.history import History
 from tillcast.sources.topics import ARRIVAL, POSITION, Start, Topic
 from tillcast.sources.versioned_table import VersionedTable
 from tillcast.streaming.memory import start_job_once_per_record
@@ -26,15 +27,16 @@ def start_history(
     *,
     start: Start = "earliest",
     once_per_record: bool = False,
+    merge_every: int | None = None,
 ) -> StreamingQuery:
     """Append every forecast to the table at ``history``, skipping what is no JSON object.
 
     Superseded forecasts stay. So does a record that was delivered twice, unless
-    ``once_per_record`` is set.
+    ``once_per_record`` is set. With ``merge_every``, that many batches at a time are merged.
     """
     forecasts = read_forecasts(follow(spark, source, run, start))
     launch = start_job_once_per_record if once_per_record else start_job
-    return launch(forecasts, BatchLog(spark, history).append, run)
+    return launch(forecasts, History(spark, history, merge_every).append, run)
 
 
 def last_per_day(history: DataFrame) -> DataFrame:

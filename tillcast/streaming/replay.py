@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tillcast.functions.times import from_epoch_micros, instant
+from tillcast.functions.times import day_start, from_epoch_micros, instant, utc_day
 from tillcast.sources import files
 from tillcast.sources.scratch import scratch_folder
 from tillcast.sources.topics import FolderTopic, follow_parquet
@@ -23,6 +23,12 @@ def even_cuts(rows: DataFrame, time: str, instalments: int) -> list[datetime]:
     return [from_epoch_micros(first + (last - first + 1) * step // instalments) for step in steps]
 
 
+def period_starts(rows: DataFrame, time: str, period: str) -> list[datetime]:
+    """The start of every UTC ``week`` or ``month`` that has a row, in order."""
+    starts = rows.select(F.unix_micros(day_start(F.trunc(utc_day(time), period)))).distinct()
+    return sorted(from_epoch_micros(start) for (start,) in starts.collect())
+
+
 class Replay:
     """A table cut into instalments by time, which appear one by one in a folder that jobs follow.
 

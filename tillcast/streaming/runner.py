@@ -1,15 +1,14 @@
 """What all streaming jobs share: saved progress, triggers, state settings and set-aside rows."""
 
 import json
-from collections.abc import Callable, Iterator, Mapping
-from contextlib import contextmanager
+from collections.abc import Callable, Mapping
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tillcast.session import SHUFFLE_PARTITIONS, parallelism
+from tillcast.session import FILTERABLE_TIMES, SHUFFLE_PARTITIONS, parallelism, with_settings
 from tillcast.sources import files
 from tillcast.sources.batch_log import BatchId, BatchLog
 from tillcast.sources.scratch import cached, scratch_scope
@@ -17,6 +16,8 @@ from tillcast.sources.topics import Start, Topic
 
 BatchHandler = Callable[[DataFrame, BatchId], None]
 
+COUNT_STATE_ROWS = "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows"
+
 # What jobs use unless the session says otherwise. Running sums can outgrow the heap, so state
 # goes to RocksDB, which saves only what changed. A batch is cached too briefly to compress it.
 _DEFAULT_SETTINGS = {
@@ -24,10 +25,10 @@ _DEFAULT_SETTINGS = {
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+    COUNT_STATE_ROWS: "false",
     "spark.sql.inMemoryColumnarStorage.compressed": "false",
     "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
-    "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+    **FILTERABLE_TIMES,
 }
 
 
@@ -37,19 +38,31 @@ class Run:
 
     Starting a job again with the same ``progress`` folder continues it. By default it runs until
     it is stopped, starting a batch every ``interval`` or as soon as the last one is done. With
-    ``catch_up`` it ends once it has read what was there at the start.
+    ``catch_up`` it ends once it has read what was there at the start. Batches are bounded to suit
+    the cluster, or to ``batch_messages`` messages of each topic if that is given.
     """
 
     progress: str
     catch_up: bool = False
     interval: str | None = None
+    batch_messages: int | None = None
+
+    @property
+    def checkpoint(self) -> str:
+        return f"{self.progress}/checkpoint"
+
+    @property
+    def start_file(self) -> str:
+        return f"{self.progress}/start.json"
 
 
 # The shape of most jobs: they read one topic and keep one table at the given path.
 TableJob = Callable[[SparkSession, Topic, str, Run], StreamingQuery]
 
 
-def start_job(rows: DataFrame, handle: BatchHandler, run: Run) -> StreamingQuery:
+def start_job(
+    rows: DataFrame, handle: BatchHandler, run: Run, settings: Mapping[str, str] | None = None
+) -> StreamingQuery:
     """Pass each micro-batch of new or changed ``rows`` to ``handle``.
 
     If ``handle`` fails, the job stops and repeats that batch when it is started again.
@@ -61,12 +74,12 @@ def start_job(rows: DataFrame, handle: BatchHandler, run: Run) -> StreamingQuery
     def handle_numbered(batch_rows: DataFrame, number: int) -> None:
         # Spark turns adaptive execution off for stateful streams, but what a handler does with
         # a batch is ordinary batch work, whose joins need it against skew.
-        with _settings(batch_rows.sparkSession, {"spark.sql.adaptive.enabled": "true"}):
+        with with_settings(batch_rows.sparkSession, {"spark.sql.adaptive.enabled": "true"}):
             handle(batch_rows, BatchId(job, number))
 
     writer = (
         rows.writeStream.outputMode("update")
-        .option("checkpointLocation", f"{run.progress}/checkpoint")
+        .option("checkpointLocation", run.checkpoint)
         .foreachBatch(handle_numbered)
     )
     if run.catch_up:
@@ -77,27 +90,43 @@ def start_job(rows: DataFrame, handle: BatchHandler, run: Run) -> StreamingQuery
     # A stream keeps the settings that it starts with, its number of state partitions for good.
     defaults = {**_DEFAULT_SETTINGS, SHUFFLE_PARTITIONS: str(parallelism(spark))}
     unset = {key: value for key, value in defaults.items() if spark.conf.get(key, None) is None}
-    with _settings(spark, unset):
+    with with_settings(spark, {**unset, **(settings or {})}):
         return writer.start()
 
 
-def start_job_with_set_aside(
-    rows: DataFrame, handle: BatchHandler, set_aside: DataFrame, table: str, run: Run
+def start_job_with_branch(
+    rows: DataFrame,
+    branch: DataFrame,
+    handle: Callable[[DataFrame, DataFrame, BatchId], None],
+    run: Run,
+    settings: Mapping[str, str] | None = None,
 ) -> StreamingQuery:
-    """Like :func:`start_job`, also appending the ``set_aside`` stream to the table at ``table``.
+    """Like :func:`start_job`, also giving ``handle`` the same batch of a second stream.
 
     Both travel through one query, so one saved position covers them and they can't drift apart.
     """
-    log = BatchLog(rows.sparkSession, table)
-    aside = F.col("set_aside")
+    other = F.col("branch")
 
     def split(both: DataFrame, batch: BatchId) -> None:
         with cached(both):
-            log.append(both.where(aside.isNotNull()).select("set_aside.*"), batch)
-            handle(both.where(aside.isNull()).drop("set_aside"), batch)
+            main = both.where(other.isNull()).drop("branch")
+            handle(main, both.where(other.isNotNull()).select("branch.*"), batch)
 
-    packed = set_aside.select(F.struct("*").alias("set_aside"))
-    return start_job(rows.unionByName(packed, allowMissingColumns=True), split, run)
+    packed = branch.select(F.struct("*").alias("branch"))
+    return start_job(rows.unionByName(packed, allowMissingColumns=True), split, run, settings)
+
+
+def start_job_with_set_aside(
+    rows: DataFrame, handle: BatchHandler, set_aside: DataFrame, table: str, run: Run
+) -> StreamingQuery:
+    """Like :func:`start_job`, also appending the ``set_aside`` stream to the table at ``table``."""
+    log = BatchLog(rows.sparkSession, table)
+
+    def handle_both(main: DataFrame, aside: DataFrame, batch: BatchId) -> None:
+        log.append(aside, batch)
+        handle(main, batch)
+
+    return start_job_with_branch(rows, set_aside, handle_both, run)
 
 
 def start_changelog(rows: DataFrame, table: str, run: Run) -> StreamingQuery:
@@ -107,25 +136,17 @@ def start_changelog(rows: DataFrame, table: str, run: Run) -> StreamingQuery:
 
 def follow(spark: SparkSession, source: Topic, run: Run, start: Start = "earliest") -> DataFrame:
     """``source`` as a stream. ``start`` only counts on a job's first run, and is then kept."""
-    path = f"{run.progress}/start.json"
-    if not files.exists(spark, path):
-        files.create_file(spark, path, json.dumps(source.fix_start(spark, start)).encode())
-    saved = json.loads(files.read_bytes(spark, path))
+    if not files.exists(spark, run.start_file):
+        fixed = json.dumps(source.fix_start(spark, start))
+        files.create_file(spark, run.start_file, fixed.encode())
+    if run.batch_messages:
+        source = source.in_batches_of(spark, run.batch_messages)
+    return source.follow(spark, saved_start(spark, run))
+
+
+def saved_start(spark: SparkSession, run: Run) -> Start:
+    """Where a job began reading."""
+    saved = json.loads(files.read_bytes(spark, run.start_file))
     if isinstance(saved, dict):
-        saved = {int(partition): offset for partition, offset in saved.items()}
-    return source.follow(spark, saved)
-
-
-@contextmanager
-def _settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
-    before = {key: spark.conf.get(key, None) for key in values}
-    try:
-        for key, value in values.items():
-            spark.conf.set(key, value)
-        yield
-    finally:
-        for key, value in before.items():
-            if value is None:
-                spark.conf.unset(key)
-            else:
-                spark.conf.set(key, value)
+        return {int(partition): offset for partition, offset in saved.items()}
+    return saved

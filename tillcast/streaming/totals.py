@@ -60,6 +60,14 @@ class Lateness:
         return days.withColumn("create_date", F.col("window.start")).drop("window")
 
 
+def judge_sales(messages: DataFrame, strict: bool, lateness: Lateness | None) -> DataFrame:
+    """Decode ``messages``, with a ``reason`` only for those that a job with these rules skips."""
+    decoded = decode_sales(messages)
+    if lateness:
+        return lateness.mark(decoded)
+    return decoded if strict else decoded.withColumn("reason", F.lit(None).cast("string"))
+
+
 def start_closed_days(
     spark: SparkSession, source: Topic, table: str, set_aside: str, run: Run, lateness: Lateness
 ) -> StreamingQuery:
