@@ -22,6 +22,7 @@ from tillcast.models.basic import Multipliers
 from tillcast.models.store import save_model
 from tillcast.operators.sales import Grain
 from tillcast.sources.batch_log import BatchLog
+from tillcast.sources.publishing import Refusals
 from tillcast.sources.tables import SCHEMAS
 from tillcast.sources.topics import FolderTopic, follow_parquet
 from tillcast.streaming import forecasting
@@ -166,10 +167,15 @@ def test_a_failed_write_fails_the_batch_and_the_restart_repeats_it(job):
 
 
 def test_a_message_too_large_to_send_is_reported_and_the_rest_go_out(job, caplog):
+    job.outlet = forecasting.Outlet(FolderTopic(job.output.path, max_payload_bytes=1_000_000))
     job.feed.send(sale("x" * 1_100_000, NINE, 1), sale("a", NINE, 1))
     job.catch_up()
+    forget_last_commit(job.folder / "progress")
+    job.catch_up()
     assert [message["Id_salon"] for message in published(job.spark, job.output)] == ["a"]
-    assert "1 messages are null or over 1000000 bytes" in caplog.text
+    assert "batch 0: 1 messages were not published" in caplog.text
+    [kept] = Refusals(job.spark, f"{job.run.progress}/refusals").read().collect()
+    assert (kept.reason, kept.row.id_salon, kept.row.total) == ("too_large", "x" * 1_100_000, 1.0)
 
 
 def test_starting_at_the_end_is_decided_once(job):

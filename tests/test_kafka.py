@@ -17,10 +17,14 @@ from tests.builders import at, frame, sale
 from tests.compare import rows_of
 from tillcast.batch.sending import publish_history
 from tillcast.models.basic import MID_RANGE
-from tillcast.sources.topics import FolderTopic, KafkaTopic, open_topic
+from tillcast.session import parallelism
+from tillcast.sources import files
+from tillcast.sources.publishing import Refusals
+from tillcast.sources.topics import BATCH_MESSAGES_PER_TASK, FolderTopic, KafkaTopic, open_topic
 from tillcast.streaming.forecasting import Outlet, start_forecasts
 from tillcast.streaming.replay import play
-from tillcast.streaming.runner import Run
+from tillcast.streaming.runner import Run, follow, start_job
+from tillcast.streaming.saved_state import SavedState
 
 
 @pytest.fixture(scope="module")
@@ -35,10 +39,11 @@ def session(spark):
             yield b"key", json.dumps(self.options).encode(), 2, 17, datetime(2025, 7, 1, tzinfo=UTC)
 
     class StreamReader(SimpleDataSourceStreamReader):
-        """Delivers the option ``value`` as the topic's only message."""
+        """Delivers the option ``value``, or else all options, as the topic's only message."""
 
         def __init__(self, options):
-            self.record = (None, options["value"].encode(), 0, 0, datetime(2025, 7, 1, tzinfo=UTC))
+            value = options.get("value") or json.dumps(dict(options))
+            self.record = (None, value.encode(), 0, 0, datetime(2025, 7, 1, tzinfo=UTC))
 
         def initialOffset(self):
             return {"offset": 0}
@@ -133,3 +138,35 @@ def test_the_forecast_job_runs_from_topic_to_topic(session, tmp_path):
 
     _, record = json.loads((tmp_path / "log").read_text())
     assert list(json.loads(record["value"]).values()) == ["a", "2025-07-01", 50.0, 12.0]
+
+
+@pytest.mark.parametrize("batch_messages", [None, 5])
+def test_a_streams_batches_have_a_default_bound(session, tmp_path, batch_messages):
+    topic, seen = KafkaTopic("one:9092", "sales", connector="stand_in"), []
+    run = Run(str(tmp_path), batch_messages=batch_messages)
+    play(start_job(follow(session, topic, run), lambda rows, _: seen.extend(rows.collect()), run))
+    default = BATCH_MESSAGES_PER_TASK * parallelism(session)
+    assert json.loads(seen[0].payload)["maxoffsetspertrigger"] == str(batch_messages or default)
+
+
+def test_what_a_job_consumed_is_read_by_its_saved_offsets(session, tmp_path):
+    # The saved progress of a job on Kafka, made up for the test in the connector's format.
+    logs = {
+        "sources/0/0": '\0v1\n{"sales":{"0":3}}',
+        "offsets/4": 'v1\n{}\n{"sales":{"0":9}}',
+        "commits/4": "v1\n{}",
+    }
+    for name, text in logs.items():
+        files.create_file(session, f"{tmp_path}/checkpoint/{name}", text.encode())
+    topic = KafkaTopic("one:9092", "sales", connector="stand_in")
+    options = json.loads(SavedState(session, Run(str(tmp_path))).consumed(topic).first().payload)
+    assert options["startingoffsets"] == '{"sales": {"0": 3}}'
+    assert options["endingoffsets"] == '{"sales": {"0": 9}}'
+
+
+@pytest.mark.parametrize(("options", "sent"), [({}, 0), ({"kafka.max.request.size": "2000000"}, 1)])
+def test_key_and_value_count_towards_the_brokers_limit(session, tmp_path, options, sent):
+    topic = KafkaTopic("one:9092", "forecasts", {"log": f"{tmp_path}/log", **options}, "stand_in")
+    rows = frame(session, [(0, None, "x" * 600_000, None, None, 1.0, 1.0)], "forecast_log")
+    assert publish_history(rows, topic, f"{tmp_path}/refusals") == sent
+    assert Refusals(session, f"{tmp_path}/refusals").exist() == (not sent)

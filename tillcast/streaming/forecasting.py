@@ -1,6 +1,7 @@
 """The main job: sale messages in, running totals, one forecast out for every total that changed."""
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,17 +12,19 @@ from tillcast.functions.times import from_epoch_micros, utc_month
 from tillcast.models.basic import Model
 from tillcast.models.releases import ReleaseSchedule, read_releases, releases_during
 from tillcast.models.store import load_model_or_placeholder
-from tillcast.operators.history import FORECAST_KEY
-from tillcast.operators.messages import accepted, decode_sales, encode_forecasts, rejected
+from tillcast.operators.history import FORECAST_KEY, join_on_key
+from tillcast.operators.messages import accepted, encode_forecasts, rejected
 from tillcast.operators.sales import Grain, sale_totals, usable_sales
 from tillcast.sources.batch_log import BatchId, BatchLog
+from tillcast.sources.history import History
 from tillcast.sources.publishing import publish
 from tillcast.sources.scratch import cached
 from tillcast.sources.tables import SCHEMAS
-from tillcast.sources.topics import Start, Topic
+from tillcast.sources.topics import POSITION, Start, Topic
 from tillcast.sources.versioned_table import VersionedTable
-from tillcast.streaming.runner import Run, follow, start_job, start_job_with_set_aside
-from tillcast.streaming.totals import Lateness
+from tillcast.streaming.figures import BatchFigures
+from tillcast.streaming.runner import BatchHandler, Run, follow, start_job, start_job_with_branch
+from tillcast.streaming.totals import Lateness, judge_sales
 
 
 @dataclass(frozen=True)
@@ -29,20 +32,31 @@ class Outlet:
     """Where forecasts go: a topic and, if ``history`` is set, a table that keeps them all.
 
     A message has only the four published fields. The history also keeps the full key, the sum
-    and the batch, and is written first, so that nothing is published that it doesn't hold.
+    and the batch, and is written first, so that nothing is published that it doesn't hold. With
+    ``merge_every``, the job merges the history whenever that many batches have gathered. What the
+    topic refuses is kept at ``refusals``, by default a folder of that name in the job's progress.
     """
 
     topic: Topic
     history: str | None = None
+    refusals: str | None = None
+    merge_every: int | None = None
 
-    def send(self, forecasts: DataFrame, batch: BatchId) -> None:
-        if self.history:
-            stamped = forecasts.withColumn("written_at", F.current_timestamp())
-            forecasts = BatchLog(forecasts.sparkSession, self.history).append(stamped, batch)
-        self.publish(forecasts, batch)
+    def sender(self, spark: SparkSession, run: Run) -> BatchHandler:
+        """What one run of a job calls with the forecasts of each batch."""
+        history = self.history and History(spark, self.history, self.merge_every)
+        outlet = replace(self, refusals=self.refusals or f"{run.progress}/refusals")
+
+        def send(forecasts: DataFrame, batch: BatchId) -> None:
+            if history:
+                stamped = forecasts.withColumn("written_at", F.current_timestamp())
+                forecasts = history.append(stamped, batch)
+            outlet.publish(forecasts, batch)
+
+        return send
 
     def publish(self, forecasts: DataFrame, batch: BatchId) -> None:
-        publish(encode_forecasts(forecasts), self.topic, batch)
+        publish(encode_forecasts(forecasts), self.topic, batch, self.refusals)
 
     def latest(self, spark: SparkSession) -> DataFrame:
         """The last forecast sent for each key."""
@@ -62,6 +76,8 @@ def start_forecasts(
     quarantine: str | None = None,
     lateness: Lateness | None = None,
     starting_totals: str | None = None,
+    figures: str | None = None,
+    trace: str | None = None,
 ) -> StreamingQuery:
     """Sum sales per salon and time, and publish a new forecast whenever a sum changes.
 
@@ -77,26 +93,45 @@ def start_forecasts(
         quarantine: Leave them out and append them, with the reason, to the table at this path.
         lateness: Also leave out sales that are too late or too early, and release old sums.
         starting_totals: A table from :func:`store_starting_totals`, at the same grain.
+        figures: Where to keep the :class:`BatchFigures` of every batch.
+        trace: A table to append each message's position and key to, for :func:`answers`.
     """
     if isinstance(model, str):
         model = load_model_or_placeholder(spark, model)
-    decoded = decode_sales(follow(spark, source, run, start))
-    if lateness:
-        decoded = lateness.mark(decoded)
-        totals = lateness.totals(accepted(decoded), grain)
-    else:
-        totals = sale_totals(accepted(decoded) if strict or quarantine else decoded, grain)
+    send = outlet.sender(spark, run)
+    decoded = judge_sales(follow(spark, source, run, start), strict or bool(quarantine), lateness)
+    totals = (lateness.totals if lateness else sale_totals)(accepted(decoded), grain)
 
     def forecast(changed: DataFrame, batch: BatchId) -> None:
         if not starting_totals:
-            outlet.send(model.forecast(changed), batch)
+            send(model.forecast(changed), batch)
             return
         with cached(changed):
-            outlet.send(model.forecast(_add_starting_totals(changed, starting_totals)), batch)
+            send(model.forecast(_add_starting_totals(changed, starting_totals)), batch)
 
-    if quarantine:
-        return start_job_with_set_aside(totals, forecast, rejected(decoded), quarantine, run)
-    return start_job(totals, forecast, run)
+    def forecast_and_record(changed: DataFrame, messages: DataFrame, batch: BatchId) -> None:
+        if quarantine:
+            BatchLog(spark, quarantine).append(rejected(messages), batch)
+        if trace:
+            key = ("id_salon", Grain(grain).key_time().alias("create_date"))
+            BatchLog(spark, trace).append(accepted(messages).select(*POSITION, *key), batch)
+        forecast(changed, batch)
+        if figures:
+            BatchFigures(spark, figures).count(messages, changed, batch)
+
+    if not (quarantine or figures or trace):
+        return start_job(totals, forecast, run)
+    payload_if_rejected = F.when(F.col("reason").isNotNull(), F.col("payload"))
+    recorded = decoded.withColumn("payload", payload_if_rejected).drop("message_key")
+    branch = recorded if figures or trace else rejected(decoded)
+    launch = partial(start_job_with_branch, totals, branch, forecast_and_record, run)
+    return BatchFigures(spark, figures).watch(launch, run) if figures else launch()
+
+
+def answers(spark: SparkSession, trace: str, history: str) -> DataFrame:
+    """Each traced message, with the batch that took it and the forecast made there for its key."""
+    messages, forecasts = (BatchLog(spark, path).read() for path in (trace, history))
+    return join_on_key(messages, forecasts, key=("batch_id", *FORECAST_KEY))
 
 
 def store_starting_totals(archive: DataFrame, path: str, grain: Grain) -> None:
@@ -116,6 +151,7 @@ def start_rollover_forecasts(
     """
     last_received = F.max("received_at").alias("received_at")
     totals = sale_totals(usable_sales(receipts), Grain.DAY, last_received)
+    send = outlet.sender(receipts.sparkSession, run)
 
     def forecast(changed: DataFrame, batch: BatchId) -> None:
         table = changed.sparkSession.read.schema(SCHEMAS["model_releases"]).parquet(releases)
@@ -124,7 +160,7 @@ def start_rollover_forecasts(
             span = changed.agg(F.min(moment), F.max(moment)).first()
             relevant = releases_during(table, *(from_epoch_micros(end or 0) for end in span))
             schedule = ReleaseSchedule(read_releases(relevant), "received_at")
-            outlet.send(schedule.forecast(changed), batch)
+            send(schedule.forecast(changed), batch)
 
     return start_job(totals, forecast, run)
 
