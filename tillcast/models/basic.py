@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillcast.functions.numbers import finite_or_null
-from tillcast.functions.times import day_label, second_label
+from tillcast.functions.times import day_label, second_label, utc_clock
 from tillcast.operators.sales import HORIZONS
 
 # The ranges that the placeholder draws its factors from, per horizon.
@@ -58,10 +58,12 @@ class Placeholder(Model):
     """Stands in while there is no model: the sum times a random factor, with no skill at all.
 
     Factors come from a hash of ``seed|horizon|salon|time`` rather than a random generator, so a
-    retried task, a replayed batch or another system arrives at the very same numbers.
+    retried task, a replayed batch or another system arrives at the very same numbers. Every key
+    has its own, unless ``whole_seconds`` cuts the time as sale messages do.
     """
 
     seed: int = 42
+    whole_seconds: bool = False
     scored_by = "placeholder"
 
     def score(self, totals: DataFrame) -> DataFrame:
@@ -74,7 +76,6 @@ class Placeholder(Model):
 
     def _draw(self, horizon: str) -> Column:
         """A number that is uniform on [0, 1) across keys."""
-        text = F.concat_ws(
-            "|", F.lit(f"{self.seed}|{horizon}"), "id_salon", second_label("create_date")
-        )
+        time = (second_label if self.whole_seconds else utc_clock)("create_date").cast("string")
+        text = F.concat_ws("|", F.lit(f"{self.seed}|{horizon}"), "id_salon", time)
         return F.conv(F.substring(F.md5(text), 1, 8), 16, 10).cast("long") / 2**32

@@ -103,7 +103,7 @@ def train_levels(
     """
     raw = materialize(daily_revenue(dated(sales, last=through)))
     typical_day = raw.agg(F.percentile_approx(F.abs("revenue"), 0.5)).first()[0] or 0.0
-    daily = _cap_spikes(raw, typical_day)
+    daily = cap_spikes(raw, typical_day)
     _levels(daily, through, half_life_days).write.parquet(table)
 
     month = HORIZONS["month"] * DAY
@@ -126,7 +126,7 @@ def train_levels(
     return SalonLevels(files.absolute(sales.sparkSession, table), day_weights, typical_day)
 
 
-def _cap_spikes(daily: DataFrame, typical_day: float) -> DataFrame:
+def cap_spikes(daily: DataFrame, typical_day: float) -> DataFrame:
     """Limit each day to its salon's ``ceiling``, so that one till error can't set a level."""
     salon = Window.partitionBy("id_salon")
     own_median = F.when(

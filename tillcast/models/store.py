@@ -8,6 +8,7 @@ from pyspark.sql import SparkSession
 
 from tillcast.models.basic import Model, Placeholder
 from tillcast.models.python_model import PythonModel
+from tillcast.models.spark_ml import SparkMlModel
 from tillcast.sources import files
 
 log = logging.getLogger(__name__)
@@ -29,14 +30,14 @@ def save_model(spark: SparkSession, model: object, path: str) -> None:
 def load_model(spark: SparkSession, path: str) -> Model:
     """Load a model file, raising ``FileNotFoundError`` or :class:`DamagedModelError`.
 
-    This package's own models score with Spark expressions; all others run as Python.
+    This package's own models score with Spark expressions, and a folder is taken as a saved Spark
+    ML pipeline. All other models run as Python.
     """
     if not files.exists(spark, path):
         raise FileNotFoundError(f"model file {path} is missing")
     if not files.is_file(spark, path):
-        raise DamagedModelError(f"model file {path} is damaged: it is a folder")
-    if files.size(spark, path) > MAX_MODEL_BYTES:
-        raise ValueError(f"model file {path} is over {MAX_MODEL_BYTES} bytes, too large to send")
+        return _load_pipeline(spark, path)
+    _check_size(spark, path)
     pickled = files.read_bytes(spark, path)
     try:
         model = pickle.loads(pickled)
@@ -60,3 +61,18 @@ def load_model_or_placeholder(spark: SparkSession, path: str, seed: int = 42) ->
     except (FileNotFoundError, DamagedModelError) as problem:
         log.warning("%s; forecasting with the placeholder", problem)
         return Placeholder(seed)
+
+
+def _load_pipeline(spark: SparkSession, folder: str) -> Model:
+    if not files.exists(spark, f"{folder}/stages"):
+        raise DamagedModelError(f"model file {folder} is damaged: it is a folder with no pipeline")
+    _check_size(spark, f"{folder}/stages")
+    try:
+        return SparkMlModel.load(spark, folder)
+    except Exception as error:
+        raise DamagedModelError(f"model folder {folder} is damaged: {error!r}") from error
+
+
+def _check_size(spark: SparkSession, path: str) -> None:
+    if files.size(spark, path) > MAX_MODEL_BYTES:
+        raise ValueError(f"model file {path} is over {MAX_MODEL_BYTES} bytes, too large to send")

@@ -36,7 +36,7 @@ FORECAST_COLUMNS = (*FORECAST_KEY, "date_predict", "total", *REVENUES)
 def forecast_baseline(spark: SparkSession, data_dir: str, seed: int = 42) -> DataFrame:
     """Repeatable placeholder forecasts for every salon and timestamp."""
     totals = sale_totals(archived_sales(spark, data_dir))
-    return Placeholder(seed).forecast(totals).select(*FORECAST_COLUMNS)
+    return Placeholder(seed, whole_seconds=True).forecast(totals).select(*FORECAST_COLUMNS)
 
 
 def forecast_model(spark: SparkSession, data_dir: str, model_path: str | None = None) -> DataFrame:

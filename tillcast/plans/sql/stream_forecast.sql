@@ -4,4 +4,4 @@ SELECT * EXCLUDE (time),
            AS revenue_month,
        total * (5 + 2 * (('0x' || md5(concat_ws('|', '42|week', id_salon, time))[:8])::BIGINT / 2 ** 32))
            AS revenue_week
-FROM (SELECT *, strftime(create_date, '%Y-%m-%d %H:%M:%S') AS time FROM streamed_totals)
+FROM (SELECT *, create_date::VARCHAR AS time FROM streamed_totals)
