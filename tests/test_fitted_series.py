@@ -77,8 +77,8 @@ def test_smoothing_steps_through_every_day(sales):
     assert_rows(outlooks.smoothing_outlook(sales, RUN_DATE), expected)
 
 
-@pytest.mark.parametrize(("passes", "max_collected_spans"), [(20, 10**6), (3, 0)])
-def test_day_factors_in_memory_and_on_the_cluster(sales, passes, max_collected_spans):
+@pytest.mark.parametrize("passes", [20, 3])
+def test_day_factors(sales, passes):
     sold = [(salon, time.date()) for salon, time, _ in rows_of(sales)]
     by_salon, by_day = Counter(s for s, _ in sold), Counter(d for _, d in sold)
     spans = {salon: [day for other, day in sold if other == salon] for salon in by_salon}
@@ -94,7 +94,7 @@ def test_day_factors_in_memory_and_on_the_cluster(sales, passes, max_collected_s
         factor = {day: by_day[day] / sum(level[s] for s in active[day]) for day in active}
     mean = sum(factor.values()) / len(factor)
     expected = [(day, len(active[day]), by_day[day], factor[day] / mean) for day in active]
-    assert_rows(day_factors(sales, passes, max_collected_spans), expected)
+    assert_rows(day_factors(sales, passes), expected)
 
 
 def test_segments_beat_quartiles_and_suit_their_salons(sample_sales):

@@ -1,31 +1,25 @@
 """How busy each calendar day was across the chain, net of salons opening and closing."""
 
-from collections.abc import Callable
-
 import numpy as np
-import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillcast.functions.numbers import constants
 from tillcast.functions.times import utc_day
 from tillcast.sources.scratch import materialize, scratch_scope
 
-MAX_COLLECTED_SPANS = 250_000
-
 
 @scratch_scope()
-def day_factors(
-    sales: DataFrame, passes: int = 20, max_collected_spans: int = MAX_COLLECTED_SPANS
-) -> DataFrame:
+def day_factors(sales: DataFrame, passes: int = 20) -> DataFrame:
     """Fit ``sales on a day = the day's factor x the levels of its active salons``.
 
     A salon is active from its first sale to its last. Levels and factors are refitted in turn
     for ``passes`` passes, and the factors are scaled to average 1.
 
     Salons that share a first and last day can be treated as one, so Spark first reduces the
-    sales to one row per such span and one per day. Up to ``max_collected_spans`` spans are then
-    fitted in memory; with more, every pass is a Spark job over the spans.
+    sales to one row per such span and one per day. Every pass is then a Spark job over the spans,
+    and only one figure per day reaches the driver.
     """
     days = sales.select("id_salon", F.unix_date(utc_day("create_date")).alias("day"))
     per_day = days.groupBy("day").count().toArrow().to_pandas()
@@ -41,13 +35,12 @@ def day_factors(
         .groupBy("start", "end")
         .agg(F.count("*").alias("salons"), F.sum("sales").alias("sales"))
     )
-    sum_by_day = _daily_summer(spans, len(sale_counts), max_collected_spans)
 
-    active_salons = sum_by_day(lambda part: part["salons"]).round().astype("int64")
+    active_salons = _sum_by_day(spans, F.col("salons"), len(sale_counts)).round().astype("int64")
     active = active_salons > 0
     factors = active.astype(float)
     for _ in range(passes):
-        levels = sum_by_day(_span_levels(factors))
+        levels = _sum_by_day(spans, _span_levels(factors), len(sale_counts))
         factors = np.divide(sale_counts, levels, out=np.zeros_like(factors), where=sale_counts > 0)
 
     columns = {
@@ -59,35 +52,14 @@ def day_factors(
     return sales.sparkSession.createDataFrame(pa.table(columns))
 
 
-SpanValue = Callable[[pd.DataFrame], pd.Series]
-
-
-def _span_levels(factors: np.ndarray) -> SpanValue:
+def _span_levels(factors: np.ndarray) -> Column:
     """The level of a span's salons: their sales over the factors of the span's days."""
-    up_to = np.concatenate([[0.0], np.cumsum(factors)])
-    return lambda part: part["sales"] / (up_to[part["end"]] - up_to[part["start"]])
-
-
-def _daily_summer(
-    spans: DataFrame, day_count: int, max_collected: int
-) -> Callable[[SpanValue], np.ndarray]:
-    """A function that adds up a value of each span over the days that the span covers."""
-
-    def steps(part: pd.DataFrame, value: SpanValue) -> np.ndarray:
-        weights = np.asarray(value(part), dtype=float)
-        rises = np.bincount(part["start"].to_numpy(int), weights, day_count + 1)
-        return rises - np.bincount(part["end"].to_numpy(int), weights, day_count + 1)
-
-    if spans.count() <= max_collected:
-        collected = spans.toArrow().to_pandas()
-        return lambda value: np.cumsum(steps(collected, value))[:day_count]
-
-    def on_cluster(value: SpanValue) -> np.ndarray:
-        def task_steps(parts):
-            total = sum((steps(part, value) for part in parts), np.zeros(day_count + 1))
-            yield pd.DataFrame({"day": np.arange(day_count + 1), "step": total})
+    up_to = constants(np.concatenate([[0.0], np.cumsum(factors)]))
+    return F.col("sales") / (up_to[F.col("end")] - up_to[F.col("start")])
 
-        summed = spans.mapInPandas(task_steps, "day BIGINT, step DOUBLE").groupBy("day").sum("step")
-        return np.cumsum([step for _, step in sorted(summed.collect())])[:day_count]
 
-    return on_cluster
+def _sum_by_day(spans: DataFrame, value: Column, day_count: int) -> np.ndarray:
+    """Add up a value of each span over the days that the span covers."""
+    steps = F.explode(F.create_map(F.col("start"), value, F.col("end"), -value))
+    days, sums = spans.select(steps).groupBy("key").sum("value").toArrow().columns
+    return np.cumsum(np.bincount(days.to_numpy(), sums.to_numpy()))[:day_count]

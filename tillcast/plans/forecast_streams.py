@@ -30,7 +30,7 @@ from tillcast.streaming.forecasting import (
     store_starting_totals,
 )
 from tillcast.streaming.learning import start_online_learning
-from tillcast.streaming.replay import even_cuts, play, running
+from tillcast.streaming.replay import Replay, even_cuts, period_starts, play, running
 
 _DAY_NAMES = ("monday", "tuesday", "wednesday", "thursday", "friday", "saturday", "sunday")
 
@@ -83,9 +83,10 @@ def stream_model_rollover(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_online_learning(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stream the receipts and refit the model after every batch: one release per batch."""
+    """Stream the receipts a month per batch and refit the model after each: one release a month."""
     work = Workspace(spark, "learning")
-    replay = in_arrival_order(spark, data_dir, "salon_receipts", instalments=5)
+    receipts = read_table(spark, data_dir, "salon_receipts")
+    replay = Replay(receipts, "received_at", period_starts(receipts, "received_at", "month")[1:])
     play(start_online_learning(replay.stream(), work.path("releases"), work.run()), replay)
     releases = BatchLog(spark, work.path("releases")).read()
     factors = {f"{day}_factor": F.col("weekday_factors")[n] for n, day in enumerate(_DAY_NAMES)}
