@@ -4,7 +4,7 @@ A window function gives all rows of a key to one task. Here keys that would over
 cut into sorted chunks instead, and each chunk is told the result of the chunks before it.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
@@ -47,7 +47,7 @@ def with_running(
     materialized rows rather than the result of expensive work.
     """
     if not keys:
-        return _fold_in_chunks(rows, name, fold, value, keys, order)
+        return _fold_in_chunks(rows, fold, {name: value}, keys, order)
     tasks = parallelism(rows.sparkSession)
     bucket = F.pmod(F.xxhash64(*keys), tasks * _BUCKETS_PER_TASK)
     sizes = dict(rows.groupBy(bucket).count().collect())
@@ -57,7 +57,7 @@ def with_running(
     running = fold.aggregate(value).over(_preceding(keys, order))
     if not crowded:
         return rows.withColumn(name, running)
-    split = _fold_in_chunks(rows.where(bucket.isin(crowded)), name, fold, value, keys, order)
+    split = _fold_in_chunks(rows.where(bucket.isin(crowded)), fold, {name: value}, keys, order)
     return rows.where(~bucket.isin(crowded)).withColumn(name, running).unionByName(split)
 
 
@@ -70,8 +70,16 @@ def with_previous(
 
 def with_position(rows: DataFrame, order: Sequence[Column | str]) -> DataFrame:
     """Add ``position``, which numbers all rows in ``order`` from 0 without gaps."""
-    counted = with_running(rows, "position", SUM, F.lit(1), keys=(), order=order)
-    return counted.withColumn("position", or_zero("position"))
+    return with_counts(rows, order, {"position": F.lit(True)})
+
+
+def with_counts(
+    rows: DataFrame, order: Sequence[Column | str], conditions: Mapping[str, Column]
+) -> DataFrame:
+    """Add a column per condition: how many rows before this one in ``order`` meet it."""
+    ones = {name: condition.cast("int") for name, condition in conditions.items()}
+    counted = _fold_in_chunks(rows, SUM, ones, (), order)
+    return counted.withColumns({name: or_zero(name) for name in conditions})
 
 
 def exact_percentiles(
@@ -102,9 +110,8 @@ def _preceding(keys: Sequence[str], order: Sequence[Column | str]) -> WindowSpec
 
 def _fold_in_chunks(
     rows: DataFrame,
-    name: str,
     fold: Fold,
-    value: Column,
+    values: Mapping[str, Column],
     keys: Sequence[str],
     order: Sequence[Column | str],
 ) -> DataFrame:
@@ -119,18 +126,21 @@ def _fold_in_chunks(
     )
     chunk_key = ["_chunk", *keys]
     # Only one key can run across each border, so at most one row per chunk is broadcast.
+    earlier_chunks, earlier_rows = _preceding(keys, ["_chunk"]), _preceding(chunk_key, order)
     carried = (
         chunks.groupBy(*chunk_key)
-        .agg(fold.aggregate(value).alias("_whole"))
+        .agg(*(fold.aggregate(value).alias(name) for name, value in values.items()))
         .select(
             F.struct(*chunk_key).alias("_chunk_key"),
-            fold.aggregate("_whole").over(_preceding(keys, ["_chunk"])).alias("_carried"),
+            *(fold.aggregate(name).over(earlier_chunks).alias(f"_carried_{name}") for name in values),
         )
-        .where(F.col("_carried").isNotNull())
+        .dropna("all", subset=[f"_carried_{name}" for name in values])
     )
+    inside = {f"_inside_{n}": fold.aggregate(value).over(earlier_rows) for n, value in values.items()}
+    whole = (fold.combine(F.col(f"_carried_{n}"), F.col(f"_inside_{n}")).alias(n) for n in values)
     return (
         chunks.repartitionById(tasks, "_chunk")
-        .withColumn("_inside", fold.aggregate(value).over(_preceding(chunk_key, order)))
+        .withColumns(inside)
         .join(F.broadcast(carried), F.struct(*chunk_key) == F.col("_chunk_key"), "left")
-        .select(*rows.columns, fold.combine(F.col("_carried"), F.col("_inside")).alias(name))
+        .select(*rows.columns, *whole)
     )
