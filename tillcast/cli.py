@@ -15,24 +15,36 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tillcast.batch import sending, upkeep
+from tillcast.batch import resizing, salon_ids, sending, upkeep
+from tillcast.batch.auditing import audit_delivery
 from tillcast.batch.backfill import backfill
 from tillcast.batch.catching_up import republish_missed
-from tillcast.batch.daily_totals import DailyTotals
+from tillcast.batch.daily_totals import DailyTotals, daily_table
+from tillcast.batch.exact_totals import ExactTotals
 from tillcast.batch.retraining import retrain_monthly
+from tillcast.models.basic import Model
 from tillcast.models.salon_models import train_levels
-from tillcast.models.store import load_model, save_model
+from tillcast.models.store import load_model, load_model_or_placeholder, save_model
+from tillcast.models.trees import train_trees
+from tillcast.operators.downsampling import downsample_chart
 from tillcast.operators.repairs import repair_sales
 from tillcast.operators.sales import Grain, usable_sales
 from tillcast.plans.catalog import QUERIES
 from tillcast.session import build_session
+from tillcast.sources.backlog import stage_backlog
+from tillcast.sources.batch_log import BatchLog
+from tillcast.sources.history import History, Lookup
+from tillcast.sources.publishing import Refusals
 from tillcast.sources.tables import SCHEMAS
-from tillcast.sources.topics import Start, follow_parquet, open_topic
+from tillcast.sources.topics import ARRIVAL, Start, follow_parquet, open_topic
 from tillcast.sources.versioned_table import VersionedTable
 from tillcast.streaming import alerts, dashboard, forecasting, totals
+from tillcast.streaming.figures import BatchFigures
 from tillcast.streaming.ingest import start_ingest
 from tillcast.streaming.learning import start_online_learning
 from tillcast.streaming.runner import Run, TableJob
+from tillcast.streaming.saved_state import SavedState
+from tillcast.streaming.tiers import Tiers, start_tiered_forecasts
 
 Command = Callable[[SparkSession, Namespace], StreamingQuery | DataFrame | None]
 
@@ -87,15 +99,31 @@ def build_parser() -> argparse.ArgumentParser:
         return sub
 
     sub = _streaming(add("forecast", _forecast, "input_topic", "output_topic"), start=True)
-    sub.add_argument("--model", default="model/model.pkl", help="model file (default: %(default)s)")
-    sub.add_argument("--require-model", action="store_true", help="fail rather than fall back")
+    _forecasting(sub)
     sub.add_argument("--grain", type=Grain, choices=list(Grain), default=Grain.INSTANT)
-    sub.add_argument("--history", help="table that keeps every forecast with its sum and batch")
     sub.add_argument("--quarantine", help="table for unusable messages, which then touch no sum")
     sub.add_argument("--lateness-days", type=float, help="ignore later sales and bound the state")
     sub.add_argument("--archive", help="receipts whose sums the running totals start from")
+    sub.add_argument("--figures", help="folder that keeps the figures of every batch")
+    sub.add_argument("--trace", help="table that records which batch took each message")
+
+    sub = _streaming(add("forecast-tiered", _tiered, "input_topic", "output_topic", "table"))
+    _forecasting(sub)
+    sub.add_argument("--idle-hours", type=float, default=48, help="when a sum moves to the table")
+    sub.add_argument("--shards-per-day", type=int, help="state rows for the keys of one day")
+
+    sub = _printing(add("resize", _resize, "input_topic", "old_progress", "new_progress"))
+    sub.add_argument("partitions", type=int)
+    sub.add_argument("--grain", type=Grain, choices=list(Grain), default=Grain.INSTANT)
+    sub.add_argument("--strict", action="store_true", help="the job ran with a quarantine")
+    sub.add_argument("--lateness-days", type=float, help="the limit that the job ran with")
+    _printing(add("read-state", _read_state, "progress"))
+    _printing(add("read-figures", _read_figures, "figures"))
+    sub = add("stage-backlog", _stage_backlog, "topic", "folder")
+    sub.add_argument("--batch-messages", type=int, required=True)
 
     sub = _streaming(add("history", _history, "topic", "table"), start=True)
+    sub.add_argument("--merge-every", type=int, help="merge the history after so many batches")
     sub.add_argument("--once-per-record", action="store_true", help="drop repeated deliveries")
     _streaming(add("ingest", _ingest, "topic", "table", "quarantine"))
     sub = _streaming(add("closed-days", _closed_days, "topic", "table", "set_aside"))
@@ -111,7 +139,10 @@ def build_parser() -> argparse.ArgumentParser:
     sub = add("send-sales", _send_sales, "receipts", "topic")
     sub.add_argument("--set-aside", help="table for the rows that can't be sent")
     add("send-repaired", _send_repaired, "quarantine", "topic")
-    add("send-forecasts", _send_forecasts, "history", "topic")
+    sub = add("send-forecasts", _send_forecasts, "history", "topic")
+    sub.add_argument("--refusals", help="folder for the forecasts that the topic refuses")
+    add("resend", _resend, "refusals", "topic")
+    _printing(add("audit-delivery", _audit_delivery, "history", "topic"))
     sub = add("republish", _republish, "input_topic", "output_topic", "model")
     sub.add_argument("--to", type=open_topic, help="publish here instead of to the output topic")
     sub = add("backfill", _backfill, "receipts", "table", "model")
@@ -119,10 +150,22 @@ def build_parser() -> argparse.ArgumentParser:
     sub.add_argument("--last", type=date.fromisoformat, help="last day to replace")
     sub = add("merge-totals", _merge_totals, "topic", "table")
     sub.add_argument("--archive", help="receipts to create the table from, if it doesn't exist")
+    add("merge-ids", _merge_ids, "table", "salons", "output_topic", "model")
+    sub = _printing(add("exact-totals", _exact_totals, "table"))
+    sub.add_argument("--add", help="receipts to take in first")
+    sub.add_argument("--period", choices=("day", "week", "month", "quarter", "year"), default="day")
+    add("merge-history", _merge_history, "history")
+    sub = _printing(add("look-up", _look_up, "history"))
+    sub.add_argument("--salon")
+    sub.add_argument("--first", type=date.fromisoformat, help="first day of sales")
+    sub.add_argument("--last", type=date.fromisoformat, help="last day of sales")
+    sub = _printing(add("downsample", _downsample, "history"))
+    sub.add_argument("--points", type=int, default=500, help="most points per line")
     sub = add("compact", _compact, "history", "table")
     sub.add_argument("--keep-revisions-from", type=datetime.fromisoformat, required=True)
     sub = add("train", _train, "receipts", "model")
     sub.add_argument("--through", type=date.fromisoformat, required=True, help="last day to use")
+    sub.add_argument("--trees", action="store_true", help="train boosted trees into a model folder")
     sub = _printing(add("retrain", _retrain, "receipts", "releases"))
     sub.add_argument("--since", type=date.fromisoformat, default=date.min, help="first run date")
 
@@ -144,17 +187,49 @@ def _forecast(spark: SparkSession, options: Namespace) -> StreamingQuery:
     return forecasting.start_forecasts(
         spark,
         options.input_topic,
-        forecasting.Outlet(options.output_topic, options.history),
+        _outlet(options),
         _run(options),
-        load_model(spark, options.model) if options.require_model else options.model,
+        _model(spark, options),
         grain=options.grain,
         start=options.start,
         quarantine=options.quarantine,
         lateness=_lateness(options),
         starting_totals=starting_totals,
+        figures=options.figures,
+        trace=options.trace,
     )
 
 
+def _tiered(spark: SparkSession, options: Namespace) -> StreamingQuery:
+    """Forecast with no limit on lateness in bounded state, by moving idle sums to a table."""
+    tiers = Tiers(options.table, timedelta(hours=options.idle_hours), options.shards_per_day)
+    return start_tiered_forecasts(
+        spark, options.input_topic, _outlet(options), _run(options), _model(spark, options), tiers
+    )
+
+
+def _resize(spark: SparkSession, options: Namespace) -> DataFrame:
+    """Move a stopped job's sums to another number of partitions, and show any that are wrong."""
+    folders = (options.old_progress, options.new_progress)
+    rules = {"grain": options.grain, "strict": options.strict, "lateness": _lateness(options)}
+    return resizing.resize_job(spark, options.input_topic, *folders, options.partitions, **rules)
+
+
+def _read_state(spark: SparkSession, options: Namespace) -> DataFrame:
+    """Show the running sums that the forecast job has saved."""
+    return SavedState(spark, Run(options.progress)).sums()
+
+
+def _read_figures(spark: SparkSession, options: Namespace) -> DataFrame:
+    """Show the figures of the forecast job's batches, newest first."""
+    return BatchFigures(spark, options.figures).read().orderBy(F.desc("batch_id"))
+
+
+def _stage_backlog(spark: SparkSession, options: Namespace) -> None:
+    """Copy a topic to a folder whose files are small enough for --batch-messages."""
+    stage_backlog(options.topic.read(spark), options.folder, options.batch_messages)
+
+
 def _history(spark: SparkSession, options: Namespace) -> StreamingQuery:
     """Append every forecast on the output topic to a history table."""
     return dashboard.start_history(
@@ -164,6 +239,7 @@ def _history(spark: SparkSession, options: Namespace) -> StreamingQuery:
         _run(options),
         start=options.start,
         once_per_record=options.once_per_record,
+        merge_every=options.merge_every,
     )
 
 
@@ -215,7 +291,17 @@ def _send_repaired(spark: SparkSession, options: Namespace) -> None:
 
 def _send_forecasts(spark: SparkSession, options: Namespace) -> None:
     """Publish a stored forecast history to the output topic."""
-    sending.publish_history(spark.read.parquet(options.history), options.topic)
+    sending.publish_history(_stored(spark, options.history), options.topic, options.refusals)
+
+
+def _resend(spark: SparkSession, options: Namespace) -> None:
+    """Send the refused messages that the topic takes by now, each once."""
+    Refusals(spark, options.refusals).resend(options.topic)
+
+
+def _audit_delivery(spark: SparkSession, options: Namespace) -> DataFrame:
+    """Name the forecasts of a history that the output topic has lost or doubled."""
+    return audit_delivery(_stored(spark, options.history), options.topic)
 
 
 def _republish(spark: SparkSession, options: Namespace) -> None:
@@ -239,9 +325,43 @@ def _merge_totals(spark: SparkSession, options: Namespace) -> None:
     stored.merge(options.topic.read(spark))
 
 
+def _merge_ids(spark: SparkSession, options: Namespace) -> None:
+    """Move the daily totals of misspelt ids to the right salon, and publish the corrections."""
+    table, salons = daily_table(spark, options.table), spark.read.parquet(options.salons)
+    salon_ids.merge_ids(table, salons, options.output_topic, load_model(spark, options.model))
+
+
+def _exact_totals(spark: SparkSession, options: Namespace) -> DataFrame:
+    """Keep and show revenue totals that are the same to the last bit in every run."""
+    stored = ExactTotals(spark, options.table)
+    if options.add:
+        stored.add(spark.read.parquet(options.add))
+    return stored.read(options.period)
+
+
+def _merge_history(spark: SparkSession, options: Namespace) -> None:
+    """Merge a history's old batches, so that look-ups read little of it."""
+    History(spark, options.history).merge()
+
+
+def _look_up(spark: SparkSession, options: Namespace) -> DataFrame:
+    """Show a history's forecasts for a salon, a range of days or both."""
+    history = History(spark, options.history)
+    lookup = Lookup(options.salon, options.first, options.last)
+    history.effort(lookup)
+    return history.find(lookup)
+
+
+def _downsample(spark: SparkSession, options: Namespace) -> DataFrame:
+    """Reduce a history to a fixed number of chart points."""
+    history = _stored(spark, options.history)
+    order = {"arrival": ARRIVAL} if "broker_time" in history.columns else {}
+    return downsample_chart(history, options.points, **order)
+
+
 def _compact(spark: SparkSession, options: Namespace) -> None:
     """Take a forecast history into a table that keeps only current and recent forecasts."""
-    additions = spark.read.parquet(options.history)
+    additions = _stored(spark, options.history)
     table = VersionedTable(spark, options.table)
     upkeep.compact_history(table, options.keep_revisions_from, additions)
 
@@ -249,8 +369,11 @@ def _compact(spark: SparkSession, options: Namespace) -> None:
 def _train(spark: SparkSession, options: Namespace) -> None:
     """Train a model file for the forecast job; its table of salons is stored next to it."""
     sales = usable_sales(spark.read.parquet(options.receipts))
-    model = train_levels(sales, options.through, f"{options.model}.levels")
-    save_model(spark, model, options.model)
+    if options.trees:
+        train_trees(sales, options.through, options.model)
+    else:
+        model = train_levels(sales, options.through, f"{options.model}.levels")
+        save_model(spark, model, options.model)
 
 
 def _retrain(spark: SparkSession, options: Namespace) -> DataFrame:
@@ -271,20 +394,45 @@ def _read_topic(spark: SparkSession, options: Namespace) -> DataFrame:
 
 def _read_table(spark: SparkSession, options: Namespace) -> DataFrame:
     """Show a table that one of the jobs keeps."""
-    versioned = VersionedTable(spark, options.table)
-    return versioned.read() if versioned.exists() else spark.read.parquet(options.table)
+    return _stored(spark, options.table)
 
 
 def _unused_folders(spark: SparkSession, options: Namespace) -> None:
-    """Name the folders that a versioned table no longer reads, for a retention job."""
-    for folder in VersionedTable(spark, options.table).unused_folders():
-        print(folder)
+    """Name the folders that a table or a history no longer reads, for a retention job."""
+    for kind in (VersionedTable, BatchLog):
+        for folder in kind(spark, options.table).unused_folders():
+            print(folder)
+
+
+def _stored(spark: SparkSession, path: str) -> DataFrame:
+    versioned, batches = VersionedTable(spark, path), BatchLog(spark, path)
+    if versioned.exists():
+        return versioned.read()
+    return batches.read() if batches.batch_numbers() else spark.read.parquet(path)
+
+
+def _forecasting(sub: argparse.ArgumentParser) -> None:
+    sub.add_argument("--model", default="model/model.pkl", help="model path (default: %(default)s)")
+    sub.add_argument("--require-model", action="store_true", help="fail rather than fall back")
+    sub.add_argument("--history", help="table that keeps every forecast with its sum and batch")
+    sub.add_argument("--merge-every", type=int, help="merge the history after so many batches")
+    sub.add_argument("--refusals", help="folder for what the topic refuses (default: in --progress)")
+
+
+def _outlet(options: Namespace) -> forecasting.Outlet:
+    tables = (options.history, options.refusals)
+    return forecasting.Outlet(options.output_topic, *tables, options.merge_every)
+
+
+def _model(spark: SparkSession, options: Namespace) -> Model:
+    return (load_model if options.require_model else load_model_or_placeholder)(spark, options.model)
 
 
 def _streaming(sub: argparse.ArgumentParser, start: bool = False) -> argparse.ArgumentParser:
     sub.add_argument("--progress", required=True, help="folder for the job's progress and state")
     sub.add_argument("--catch-up", action="store_true", help="stop once the backlog is read")
     sub.add_argument("--interval", help="time between batches, such as '30 seconds'")
+    sub.add_argument("--batch-messages", type=int, help="most messages of a topic in one batch")
     if start:
         about = 'earliest (default), latest, or first offsets such as {"0": 17}'
         sub.add_argument("--start", type=_start, default="earliest", help=about)
@@ -298,7 +446,7 @@ def _printing(sub: argparse.ArgumentParser) -> argparse.ArgumentParser:
 
 
 def _run(options: Namespace) -> Run:
-    return Run(options.progress, options.catch_up, options.interval)
+    return Run(options.progress, options.catch_up, options.interval, options.batch_messages)
 
 
 def _lateness(options: Namespace) -> totals.Lateness | None:

@@ -12,6 +12,7 @@ from tillcast.plans import (
     forecasts,
     history,
     messages,
+    operations,
     revenue,
     sale_streams,
 )
@@ -23,6 +24,7 @@ _MODULES = (
     sale_streams,
     dashboard_streams,
     drills,
+    operations,
     messages,
     forecasts,
     history,

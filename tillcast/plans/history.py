@@ -1,20 +1,34 @@
 """Queries on the stored history of forecasts."""
 
+from collections.abc import Mapping
 from datetime import UTC, date, datetime
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tillcast.batch.upkeep import compact_history
+from tillcast.functions.times import DAY, within_days
 from tillcast.operators import evaluation, history, reconciliation
+from tillcast.operators.downsampling import downsample_chart
 from tillcast.plans.inputs import LAST_MONTH_CASE, LAST_WEEK_CASE, Workspace, archived_sales
+from tillcast.sources.batch_log import BatchId
+from tillcast.sources.history import History, Lookup
 from tillcast.sources.tables import read_table
 from tillcast.sources.versioned_table import VersionedTable
+from tillcast.streaming.replay import period_starts
 
 # The time for which the history's deployment ran.
 DEPLOYED_FROM = datetime(2025, 4, 14, tzinfo=UTC)
 DEPLOYED_UNTIL = datetime(2025, 6, 1, tzinfo=UTC)
 KEEP_REVISIONS_FROM = datetime(2025, 5, 18, tzinfo=UTC)
 CALIBRATE_THROUGH = date(2025, 5, 3)
+LOOKUPS = {
+    "salon": Lookup("salon_007"),
+    "day": Lookup(first=date(2025, 5, 9), last=date(2025, 5, 9)),
+    "salon_week": Lookup("salon_001", date(2025, 5, 22), date(2025, 5, 28)),
+    "all": Lookup(),
+}
 
 
 def batch_counts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -32,6 +46,34 @@ def forecast_series(spark: SparkSession, data_dir: str) -> DataFrame:
     return history.forecast_series(_log(spark, data_dir)).drop("create_date")
 
 
+def downsample_forecast_chart(spark: SparkSession, data_dir: str, size: int = 500) -> DataFrame:
+    """The dashboard's chart in a fixed number of real points per line, which keep its shape."""
+    return downsample_chart(_log(spark, data_dir), size)
+
+
+def history_lookup(
+    spark: SparkSession, data_dir: str, lookups: Mapping[str, Lookup] = LOOKUPS
+) -> DataFrame:
+    """Store the history week by week, merge it, and look up rows by salon and by date.
+
+    The first week is offered again after the merge. What each look-up had to read is logged.
+    """
+    rows, store = _log(spark, data_dir), History(spark, Workspace(spark, "lookup").path("history"))
+    mondays = [start.date() for start in period_starts(rows, "written_at", "week")]
+    loads = [rows.where(within_days("written_at", day, day + 6 * DAY)) for day in mondays] or [rows]
+    for number, load in enumerate(loads):
+        store.append(load, BatchId("weekly loads", number))
+    store.merge()
+    store.batches.remove_own_unused()
+    store.append(loads[0], BatchId("weekly loads", 0))
+
+    def answer(name: str) -> DataFrame:
+        store.effort(lookups[name])
+        return store.find(lookups[name]).select(F.lit(name).alias("lookup"), "*")
+
+    return reduce(DataFrame.unionByName, map(answer, lookups))
+
+
 def forecast_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
     """The forecast that each salon had at the start of every week."""
     return history.forecasts_as_of_mondays(_log(spark, data_dir))

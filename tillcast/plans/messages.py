@@ -6,12 +6,15 @@ from pyspark.sql import functions as F
 from tillcast.batch.catching_up import republish_missed
 from tillcast.batch.sending import publish_history, publish_sales
 from tillcast.functions import wire
+from tillcast.functions.numbers import or_zero
 from tillcast.models.basic import MID_RANGE
 from tillcast.operators import lateness, messages, repairs, topic_audits
+from tillcast.operators.history import REVENUES, join_on_key
 from tillcast.operators.messages import FORECAST_FIELDS, SALE_FIELDS
 from tillcast.plans.inputs import Workspace, messaged_sales, stored_topic
+from tillcast.sources.publishing import Refusals
 from tillcast.sources.tables import read_table
-from tillcast.sources.topics import POSITION
+from tillcast.sources.topics import POSITION, FolderTopic
 
 
 def encode_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -59,6 +62,36 @@ def publish_forecasts(spark: SparkSession, data_dir: str) -> DataFrame:
     return _with_fields(published, wire.FORECAST_SCHEMA, FORECAST_FIELDS)
 
 
+def refused_forecasts(spark: SparkSession, data_dir: str, max_bytes: int = 400) -> DataFrame:
+    """Publish the history under a size limit, then lift it and resend: each refused forecast."""
+    work = Workspace(spark, "refusals")
+    history, topic = read_table(spark, data_dir, "forecast_log"), work.topic("output")
+    limited = FolderTopic(topic.path, max_payload_bytes=max_bytes)
+    publish_history(history, limited, work.path("refusals"))
+    refusals = Refusals(spark, work.path("refusals"))
+    # The second call finds nothing left to send.
+    refusals.resend(topic)
+    refusals.resend(topic)
+
+    if refusals.exist():
+        refused = refusals.read().select("row.*", "reason", "payload_bytes")
+    else:
+        blanks = {"reason": F.lit(""), "payload_bytes": F.lit(0).cast("long")}
+        refused = history.limit(0).withColumns(blanks)
+    key = ("id_salon", "date_predict")
+    delivered = messages.read_forecasts(topic.read(spark)).groupBy(*key).count()
+    return join_on_key(refused, delivered, key=key).select(
+        "batch_id",
+        "id_salon",
+        "create_date",
+        "date_predict",
+        *REVENUES,
+        "reason",
+        "payload_bytes",
+        or_zero("count").alias("delivered_count"),
+    )
+
+
 def republish_missed_forecasts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish a forecast for every salon and day that the output topic left missing or stale."""
     destination = Workspace(spark, "catch-up").topic("output")

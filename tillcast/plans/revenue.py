@@ -1,9 +1,12 @@
 """Queries on the archive of receipts: totals, reports and patterns."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from tillcast.batch import upkeep
-from tillcast.batch.daily_totals import DailyTotals
+from tillcast.batch import salon_ids, upkeep
+from tillcast.batch.daily_totals import DailyTotals, daily_table
+from tillcast.batch.exact_totals import ExactTotals
+from tillcast.models.basic import MID_RANGE
 from tillcast.operators import (
     day_factors,
     lateness,
@@ -14,6 +17,7 @@ from tillcast.operators import (
     segments,
     sketches,
 )
+from tillcast.operators.messages import FORECAST_FIELDS, read_forecasts
 from tillcast.plans.inputs import LAST_MONTH_CASE, RUN_DATE, Workspace, archived_sales
 from tillcast.sources.tables import read_table
 
@@ -38,6 +42,30 @@ def merge_daily_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     return totals.read()
 
 
+def reproducible_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each salon's days and months, summed exactly, so that no bit depends on the order of rows."""
+    totals = ExactTotals(spark, Workspace(spark, "exact-totals").path("table"))
+    totals.add(read_table(spark, data_dir, "salon_receipts"))
+    return totals.read("day").unionByName(totals.read("month"))
+
+
+def merge_salon_ids(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Move the daily sums of misspelt ids to the right salon: each correction as it was published."""
+    work = Workspace(spark, "salon-ids")
+    totals, topic = daily_table(spark, work.path("table")), work.topic("output")
+    totals.replace(sales.daily_revenue(archived_sales(spark, data_dir)))
+    salon_ids.merge_ids(totals, read_table(spark, data_dir, "salons"), topic, MID_RANGE)
+    corrections = salon_ids.recorded_corrections(totals).select(
+        "id_salon",
+        F.col("sale_date").cast("string").alias("date_predict"),
+        "action",
+        "old_total",
+        F.col("revenue").alias("total"),
+    )
+    published = read_forecasts(topic.read(spark, missing_ok=True)).select(*FORECAST_FIELDS)
+    return corrections.join(published, ["id_salon", "date_predict"])
+
+
 def revenue_by_period(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each salon's actual weeks and months, with the growth from the period before."""
     return revenue.revenue_by_period(archived_sales(spark, data_dir))
