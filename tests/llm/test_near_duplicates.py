@@ -8,7 +8,7 @@ import pyarrow as pa
 import pytest
 
 from tests.llm.corpus import ODD_TEXTS, documents, prose, sample_rows, words_of
-from tillcast.llm import dart_minhash, queries
+from tillcast.llm import dart_minhash, near_duplicates, queries
 from tillcast.llm.components import connected_components
 from tillcast.llm.near_duplicates import Similarity, drop_near_duplicates, near_duplicate_classes
 from tillcast.llm.texts import Texts
@@ -109,6 +109,27 @@ def test_classes_match_a_comparison_of_all_pairs(spark, bands):
     assert {row.doc_id: row.class_id for row in found} == brute_force(rows)
 
 
+@pytest.mark.parametrize("own_words", [[70], range(30, 96)], ids=["alike", "varied"])
+def test_pages_with_one_template_are_settled_without_tiles(spark, monkeypatch, own_words):
+    """Pages match if their own parts are short enough together. Some also have a near copy."""
+    monkeypatch.delattr(near_duplicates, "_links_in_tiles")
+    draw, template = random.Random(1), prose(1, 400)
+    texts = [f"{template} {prose(100 + at, draw.choice(own_words))}" for at in range(150)]
+    rows = list(enumerate(texts + [f"{text} again" for text in texts[::3]]))
+    found = near_duplicate_classes(documents(spark, rows)).collect()
+    assert {row.doc_id: row.class_id for row in found} == brute_force(rows)
+
+
+def test_pages_assembled_from_common_parts_lose_no_link(spark):
+    """Every part is common here, so the prefix filter leaves much for the tiles."""
+    draw, parts = random.Random(2), [prose(at, 30 + at) for at in range(22)]
+    rows = [(at, " ".join(sorted(draw.sample(parts, 13)))) for at in range(300)]
+    found = near_duplicate_classes(documents(spark, rows), Similarity(tile_bytes=40_000)).collect()
+    expected = brute_force(rows)
+    assert {row.doc_id: row.class_id for row in found} == expected
+    assert 100 < len(set(expected.values())) < 295
+
+
 def test_one_row_of_each_class_stays(spark):
     text = prose(1, 200)
     rows = [(3, text), (3, text), (4, edited(text, 1, 1)), (None, text), (5, None), (6, None)]

@@ -5,9 +5,11 @@ No step forms all pairs of a bucket, and no bucket is capped:
 1. Exact copies are set aside. One document for each distinct text goes into the bands' buckets.
 2. Every member of a bucket is compared with the bucket's first document. That joins a group of
    near copies, however large, with about one comparison per member.
-3. A bucket whose other members still lie in several classes is open. Members with too much text of
-   their own to match anyone leave it. The rest are compared in tiles of bounded size, skipping
-   pairs already in one class, and a tile returns only the links that join classes.
+3. A bucket whose other members still lie in several classes is open, as with pages that share a
+   template. An exact prefix filter regroups those members by the rare shingles that a match would
+   have to share, which leaves most of them without a partner. Step 2 is repeated for these groups.
+4. What is open after that is compared in tiles of bounded size, skipping pairs already in one
+   class, and a tile returns only the links that join classes.
 """
 
 from collections.abc import Iterator
@@ -17,7 +19,7 @@ from functools import partial
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillcast.llm import arrays, dart_minhash, frames, tasks
@@ -85,11 +87,23 @@ def _roots(texts: DataFrame, similarity: Similarity) -> DataFrame:
     candidates = frames.store(texts.join(wanted, "doc_id"))
 
     classes = connected_components(_links_to_pivots(members, candidates, similarity))
-    links = classes.union(copies.select("doc_id", "first"))
-    unsettled = _open_members(members, classes)
+    unsettled = _open_members(members, classes).select("doc_id", "class_id").distinct()
     if not unsettled.isEmpty():
-        links = links.union(_links_in_tiles(unsettled, candidates, similarity))
-    return connected_components(links.toDF("a", "b"))
+        classes = _settle(frames.store(candidates.join(unsettled, "doc_id")), classes, similarity)
+    return connected_components(classes.union(copies.select("doc_id", "first")).toDF("a", "b"))
+
+
+def _settle(texts: DataFrame, classes: DataFrame, similarity: Similarity) -> DataFrame:
+    """The links of ``classes``, and enough others to join all matches among the open ``texts``."""
+    members, texts = _prefix_members(texts, similarity), texts.drop("class_id")
+    if members.isEmpty():
+        return classes
+    strangers = members.where(F.col("class_id") != F.col("pivot_class"))
+    classes = connected_components(_links_to_pivots(strangers, texts, similarity).union(classes))
+    unsettled = _open_members(members.drop("class_id"), classes)
+    if unsettled.isEmpty():
+        return classes
+    return classes.union(_links_in_tiles(unsettled, texts, similarity))
 
 
 @frames.stored
@@ -152,19 +166,74 @@ def _open_members(members: DataFrame, classes: DataFrame) -> DataFrame:
     others = frames.store(
         others.select("bucket", "doc_id", F.coalesce("root", "doc_id").alias("class_id"))
     )
-    mixed = others.groupBy("bucket").agg((F.min("class_id") < F.max("class_id")).alias("mixed"))
+    mixed = others.groupBy("bucket").agg(_is_mixed())
     return others.join(frames.store(mixed.where("mixed")), "bucket", "left_semi")
 
 
+@frames.stored
+def _prefix_members(texts: DataFrame, similarity: Similarity) -> DataFrame:
+    """Buckets of several classes, such that any two ``texts`` that match share one.
+
+    Put all shingles in order from the rarest on. Two texts overlap by no more than the ``rest`` of
+    either one's weight from their first common shingle. So a shingle can only be that first one
+    for partners of up to some weight, and the lighter text of a pair must allow for its own.
+    """
+    texts = texts.withColumn("row", F.monotonically_increasing_id())
+    schema = "doc_id BIGINT, class_id BIGINT, row BIGINT, bucket BIGINT, part DOUBLE, weight DOUBLE"
+    columns = texts.select("doc_id", "class_id", "row", "text")
+    shingles = frames.store(tasks.map_blocks(columns, partial(_shingle_rows, similarity), schema))
+    shared = shingles.groupBy("bucket").agg(F.count("*").alias("holders"), _is_mixed())
+
+    threshold, weight, rest = similarity.threshold - 2 * _ROUNDING, F.col("weight"), F.col("rest")
+    from_commonest = Window.partitionBy("row").orderBy(F.desc("holders"), "bucket")
+    prefixes = frames.store(
+        shingles.join(frames.store(shared.where("mixed").drop("mixed")), "bucket")
+        .withColumn("rest", F.sum("part").over(from_commonest))
+        .where(rest >= threshold * weight)
+    )
+    heaviest_partner = rest * (1 + threshold) / threshold - weight
+    # The text with the least of its own is the likeliest to match the others.
+    pivots = prefixes.groupBy("bucket").agg(
+        F.min(F.when(weight <= heaviest_partner, weight)).alias("lightest"),
+        F.max(F.struct(rest / weight, "doc_id", "class_id")).alias("best"),
+        _is_mixed(),
+    )
+    pivot = (F.col("best.doc_id").alias("pivot"), F.col("best.class_id").alias("pivot_class"))
+    return (
+        prefixes.join(frames.store(pivots.where("mixed AND lightest IS NOT NULL")), "bucket")
+        .where(F.col("lightest") <= heaviest_partner)
+        .select("bucket", "doc_id", "class_id", *pivot)
+    )
+
+
+def _shingle_rows(
+    similarity: Similarity, doc_ids: pa.Array, classes: pa.Array, rows: pa.Array, strings: pa.Array
+) -> Iterator[tasks.Columns]:
+    sets = dart_minhash.shingles(Texts.of(strings), similarity.shingle_words)
+    owners = arrays.owners(sets.offsets)
+    yield {
+        "doc_id": doc_ids.take(owners),
+        "class_id": classes.take(owners),
+        "row": rows.take(owners),
+        "bucket": sets.elements.view(np.int64),
+        "part": sets.weights,
+        "weight": sets.sums()[owners],
+    }
+
+
+def _is_mixed() -> Column:
+    return (F.min("class_id") < F.max("class_id")).alias("mixed")
+
+
 def _links_in_tiles(members: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
     """Compare the members of open buckets, tile by tile.
 
     A bucket's largest class is cut into tiles numbered below zero, and the others into tiles from
     zero on. Each of the latter meets itself and all tiles of a lower number.
     """
-    texts = _could_match(texts.join(members, "doc_id", "left_semi"), similarity)
-    members = members.join(texts.select("doc_id", F.octet_length("text").alias("size")), "doc_id")
-    members = members.distinct().join(_tilings(members, similarity.tile_bytes), "bucket")
+    sizes = texts.select("doc_id", F.octet_length("text").alias("size"))
+    members = frames.store(members.join(sizes, "doc_id").distinct())
+    members = members.join(_tilings(members, similarity.tile_bytes), "bucket")
 
     in_main = F.col("class_id") == F.col("main")
     main_tiles, other_tiles, draw = F.col("main_tiles"), F.col("other_tiles"), F.xxhash64("doc_id")
@@ -184,44 +253,21 @@ def _links_in_tiles(members: DataFrame, texts: DataFrame, similarity: Similarity
     return tasks.map_groups(meetings, ["bucket", "low", "high"], step, _LINKS)
 
 
-@frames.stored
-def _could_match(texts: DataFrame, similarity: Similarity) -> DataFrame:
-    """The texts that have the threshold's share of their weight in shingles that others have."""
-    texts = frames.store(texts).withColumn("text_tag", F.xxhash64("text"))
-    schema = "doc_id BIGINT, text_tag BIGINT, shingle BIGINT, share DOUBLE"
-    shares = frames.store(tasks.map_blocks(texts, partial(_shares, similarity), schema))
-    shared = frames.store(shares.groupBy("shingle").count().where("count > 1"))
-    per_text = shares.join(shared, "shingle").groupBy("doc_id", "text_tag")
-    sums = per_text.agg(F.sum("share").alias("sum"))
-    enough = sums.where(F.col("sum") >= similarity.threshold - _ROUNDING)
-    return texts.join(enough, ["doc_id", "text_tag"], "left_semi").drop("text_tag")
-
-
-def _shares(
-    similarity: Similarity, doc_ids: pa.Array, strings: pa.Array, tags: pa.Array
-) -> Iterator[tasks.Columns]:
-    sets = dart_minhash.shingles(Texts.of(strings), similarity.shingle_words)
-    rows = arrays.owners(sets.offsets)
-    yield {
-        "doc_id": doc_ids.take(rows),
-        "text_tag": tags.take(rows),
-        "shingle": sets.elements.view(np.int64),
-        "share": sets.weights / sets.sums()[rows],
-    }
-
-
 @frames.stored
 def _tilings(members: DataFrame, tile_bytes: int) -> DataFrame:
-    """For each bucket with several classes, its ``main`` class and its numbers of tiles."""
-    sizes = members.groupBy("bucket", "class_id").agg(F.sum("size").alias("size"))
+    """For each bucket, its ``main`` class and its numbers of tiles. Of equal buckets, one stays."""
+    sizes = members.groupBy("bucket", "class_id").agg(
+        F.sum("size").alias("size"), F.bit_xor(F.xxhash64("doc_id", "size")).alias("roster")
+    )
     largest = F.max(F.struct("size", "class_id"))
     rest = F.sum("size") - F.max("size")
     tilings = sizes.groupBy("bucket").agg(
         largest["class_id"].alias("main"),
         F.ceil(F.max("size") / tile_bytes).alias("main_tiles"),
         F.ceil(rest / tile_bytes).alias("other_tiles"),
+        F.bit_xor("roster").alias("roster"),
     )
-    return tilings.where(F.col("other_tiles") > 0)
+    return tilings.dropDuplicates(["main", "main_tiles", "other_tiles", "roster"])
 
 
 def _join_classes(similarity: Similarity, class_ids: pa.Array, strings: pa.Array) -> tasks.Columns:
