@@ -9,7 +9,9 @@ from pyspark.sql import functions as F
 
 from tests.llm.corpus import ODD_TEXTS, documents, prose
 from tillcast.llm import collocations
-from tillcast.llm.collocations import frequent_phrases, mine_collocations, parse_corpus
+from tillcast.llm.collocations import mine_collocations
+from tillcast.llm.phrase_counts import frequent_phrases, parse_corpus
+from tillcast.session import with_settings
 
 
 def count_directly(rows: list[tuple], max_words: int = 4) -> Counter:
@@ -64,10 +66,11 @@ def docs(spark, rows):
 
 
 @pytest.mark.parametrize(
-    ("max_words", "spacing", "filter_bits"), [(4, 1, 1 << 20), (4, 5, 64), (2, 3, 1 << 20)]
+    ("max_words", "spacing", "filter_bits"), [(4, 1, 1 << 20), (4, 5, 64), (5, 3, 1 << 20)]
 )
 def test_counts_are_exact_for_any_chunks_and_filter(docs, rows, max_words, spacing, filter_bits):
-    found = frequent_phrases(parse_corpus(docs, max_words, spacing), max_words, 3, filter_bits)
+    with with_settings(docs.sparkSession, {"spark.sql.execution.arrow.maxRecordsPerBatch": "20"}):
+        found = frequent_phrases(parse_corpus(docs, max_words, spacing), max_words, 3, filter_bits)
     counts = count_directly(rows, max_words).items()
     expected = [(lang, " ".join(words), count) for (lang, words), count in counts if count >= 3]
     assert sorted(found.collect()) == sorted(expected)
@@ -101,7 +104,7 @@ def test_scores_of_counts_whose_products_pass_64_bits(spark):
     count, left, right = 2**62 - 1, 2**62 + 1, 2**63 - 1
     rows = [("en", "a b", count), ("en", "a", left), ("en", "b", right)]
     counts = spark.createDataFrame(rows, "lang STRING, phrase STRING, count BIGINT")
-    assert collocations.score_phrases(counts).first().score == 2_000_000 * count // (left + right)
+    assert collocations.score_phrases(counts, counts).first().score == 2_000_000 * count // (left + right)
 
 
 def test_tables_without_words_give_no_rows(spark):

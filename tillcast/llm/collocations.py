@@ -1,32 +1,15 @@
 """Find the phrases whose words occur together far more often than apart, in each language.
 
-Phrases are counted inside the distinct chunks of a :mod:`prefix-free parse
-<tillcast.llm.prefix_free>`, weighted by the chunk's frequency, so repeated text is read once.
-Only the chunk that owns a phrase's first word counts it, so overlaps add nothing twice.
-
-Counting goes by length. A phrase can only be frequent if it is so without its first word and
-without its last, and a bit filter of those shorter phrases keeps most others out of the shuffle.
-The filter has a bounded size. When it fills up it lets more pass, and the counts stay exact.
+Phrases are :mod:`counted <tillcast.llm.phrase_counts>` inside the distinct chunks of a
+:mod:`prefix-free parse <tillcast.llm.prefix_free>`, and the frequent ones are scored with joins.
 """
 
-from collections.abc import Iterator
-from functools import partial, reduce
-
-import numpy as np
-import pyarrow as pa
-from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from xxhash import xxh3_64_intdigest
 
-from tillcast.llm import arrays, frames, prefix_free, tasks
-from tillcast.llm.texts import Texts, Words
+from tillcast.llm.phrase_counts import frequent_phrases, parse_corpus
 from tillcast.session import parallelism
 
-# 16 MB, which rules out nine in ten rare phrases while up to 14 million are frequent.
-MAX_FILTER_BITS = 1 << 27
-_FILTER_BITS_PER_PHRASE = 64
-
 
 def mine_collocations(
     docs: DataFrame,
@@ -47,7 +30,8 @@ def mine_collocations(
     """
     dictionary = parse_corpus(docs, max_words)
     counts = frequent_phrases(dictionary, max_words, min_count)
-    scored = score_phrases(counts).join(_nested(counts, nested_percent), ["lang", "phrase"], "anti")
+    free = counts.join(_nested(counts, nested_percent), ["lang", "phrase"], "anti")
+    scored = score_phrases(free, counts)
     sizes = dictionary.groupBy("lang").agg(
         F.sum(F.col("owns") * F.col("frequency")).alias("lang_words")
     )
@@ -55,35 +39,15 @@ def mine_collocations(
     return ranked.select("lang", "rank", *scored.columns[1:], "lang_words")
 
 
-def parse_corpus(docs: DataFrame, max_words: int, spacing: int = 32) -> DataFrame:
-    """The dictionary of ``docs``, in chunks that overlap enough for phrases of ``max_words``."""
-    if max_words < 2:
-        raise ValueError("a phrase has at least two words")
-    return prefix_free.parse(docs, max_words - 1, spacing)
-
-
-def frequent_phrases(
-    dictionary: DataFrame, max_words: int, min_count: int, max_filter_bits: int = MAX_FILTER_BITS
-) -> DataFrame:
-    """``lang``, ``phrase`` and ``count`` of all words and phrases that occur ``min_count`` times."""
-    context = dictionary.sparkSession.sparkContext
-    levels = [_count_phrases(dictionary, 1, min_count, None)]
-    for size in range(2, max_words + 1):
-        shorter = context.broadcast(_bit_filter(levels[-1], size - 1, max_filter_bits))
-        levels.append(_count_phrases(dictionary, size, min_count, shorter))
-        shorter.unpersist()
-    return reduce(DataFrame.unionByName, levels)
-
-
-def score_phrases(counts: DataFrame) -> DataFrame:
-    """Add ``left_count``, ``right_count`` and ``score`` to the phrases of two or more words.
+def score_phrases(phrases: DataFrame, counts: DataFrame) -> DataFrame:
+    """Give ``phrases`` of several words a ``score``, and ``left_count`` and ``right_count``.
 
     The score is the Dice coefficient of the two parts at the phrase's weakest cut, in millionths
     and rounded down. Of equally weak cuts the first counts.
     """
     words = F.split("phrase", " ")
     cut = F.col("cut")
-    cuts = counts.where(F.size(words) > 1).withColumn(
+    cuts = phrases.where(F.size(words) > 1).withColumn(
         "cut", F.explode(F.sequence(F.lit(1), F.size(words) - 1))
     )
     parts = {"left": F.slice(words, 1, cut), "right": F.slice(words, cut + 1, F.size(words))}
@@ -102,80 +66,6 @@ def score_phrases(counts: DataFrame) -> DataFrame:
     )
 
 
-@frames.stored
-def _count_phrases(
-    dictionary: DataFrame, size: int, min_count: int, shorter: Broadcast | None
-) -> DataFrame:
-    def step(*columns: pa.Array) -> Iterator[tasks.Columns]:
-        yield _weighted_phrases(*columns, size, shorter and shorter.value)
-
-    chunks = dictionary.select("lang", "chunk", "owns", "frequency")
-    return (
-        tasks.map_blocks(chunks, step, "lang STRING, phrase BINARY, count BIGINT")
-        .groupBy("lang", F.col("phrase").cast("string").alias("phrase"))
-        .agg(F.sum("count").alias("count"))
-        .where(F.col("count") >= min_count)
-    )
-
-
-def _weighted_phrases(
-    langs: pa.Array,
-    chunks: pa.Array,
-    owns: pa.Array,
-    frequencies: pa.Array,
-    size: int,
-    shorter: np.ndarray | None,
-) -> tasks.Columns:
-    """The phrases of ``size`` words that a block of chunks owns, each once with its weight."""
-    texts = Texts.of(chunks)
-    words = Words(texts, prefix_free.WORD_BYTES)
-    firsts = arrays.ranges(words.offsets[:-1], np.clip(words.counts - size + 1, 0, owns.to_numpy()))
-    pieces = arrays.offsets_of(texts.data[words.ends] == prefix_free.FULL_STOP)
-    firsts = firsts[pieces[firsts] == pieces[firsts + size - 1]]
-    if shorter is not None:
-        cells, bits = _filter_places(langs, words, size - 1, len(shorter))
-        passes = shorter[cells] & bits != 0
-        firsts = firsts[passes[firsts] & passes[firsts + 1]]
-
-    rows, starts = arrays.owners(words.offsets)[firsts], words.starts[firsts]
-    phrases = texts.cut(starts, words.ends[firsts + size - 1] - starts).to_arrow()
-    found = pa.table({"lang": langs.take(rows), "phrase": phrases, "weight": frequencies.take(rows)})
-    summed = found.group_by(["lang", "phrase"], use_threads=False).aggregate([("weight", "sum")])
-    return dict(zip(("lang", "phrase", "count"), (part.combine_chunks() for part in summed.columns)))
-
-
-def _bit_filter(phrases: DataFrame, size: int, max_bits: int) -> np.ndarray:
-    """Cells of 64 bits, in which each of the ``phrases`` of ``size`` words has set one."""
-    cell_count = max(1, min(_FILTER_BITS_PER_PHRASE * phrases.count(), max_bits) // 64)
-    step = partial(_set_bits, size=size, cell_count=cell_count)
-    marks = tasks.map_blocks(phrases.select("lang", "phrase"), step, "cell INT, bits BIGINT")
-    cells, bits = marks.groupBy("cell").agg(F.bit_or("bits")).toArrow().columns
-    table = np.zeros(cell_count, np.int64)
-    table[cells.to_numpy()] = bits.to_numpy()
-    return table
-
-
-def _set_bits(
-    langs: pa.Array, phrases: pa.Array, size: int, cell_count: int
-) -> Iterator[tasks.Columns]:
-    words = Words(Texts.of(phrases), prefix_free.WORD_BYTES)
-    cells, bits = _filter_places(langs, words, size, cell_count)
-    yield {"cell": cells[::size], "bits": bits[::size]}
-
-
-def _filter_places(
-    langs: pa.Array, words: Words, size: int, cell_count: int
-) -> tuple[np.ndarray, np.ndarray]:
-    """The filter's cell and bit for the ``size`` words from every position, in their language."""
-    names = langs.cast(pa.large_binary()).dictionary_encode()
-    salts = np.array([xxh3_64_intdigest(name) for name in names.dictionary.to_pylist()], np.uint64)
-    salt_of_word = np.repeat(salts[names.indices.to_numpy()], words.counts)
-    salted = words.vocabulary_hashes()[0][words.ids] ^ salt_of_word
-    places = arrays.scramble(arrays.rolling_hashes(salted, size)) % np.uint64(64 * cell_count)
-    cells, bits = np.divmod(places.view(np.int64), 64)
-    return cells, 1 << bits
-
-
 def _nested(counts: DataFrame, percent: int) -> DataFrame:
     """The phrases that lie inside a longer one with at least ``percent`` of their count."""
     words, length, first = F.split("phrase", " "), F.col("length"), F.col("first")

@@ -63,14 +63,18 @@ def map_blocks(
     step: Callable[..., Iterable[Columns]],
     schema: str,
     block_bytes: int = BLOCK_BYTES,
+    gather: Callable[[Iterator[Columns]], Iterable[Columns]] = iter,
 ) -> DataFrame:
-    """Replace each block of rows by those that ``step`` yields for the block's columns."""
+    """Replace each block of rows by those that ``step`` yields for the block's columns.
+
+    ``gather`` may regroup what the blocks of one task yield before it leaves the task.
+    """
     fields, arrow_schema = _prepare(rows, schema)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for block in _blocks(batch.columns, block_bytes):
-                yield from (_as_batch(part, arrow_schema) for part in step(*block))
+        blocks = (block for batch in batches for block in _blocks(batch.columns, block_bytes))
+        parts = gather(part for block in blocks for part in step(*block))
+        yield from (_as_batch(part, arrow_schema) for part in parts)
 
     return rows.mapInArrow(run, fields)
 
@@ -105,6 +109,20 @@ def map_groups(
     return rows.groupBy(*keys).applyInArrow(run, fields)
 
 
+def fold_groups(
+    rows: DataFrame, keys: Sequence[str], step: Callable[..., Columns], schema: str
+) -> DataFrame:
+    """Replace each group by what ``step`` makes of its key and of its rows, a batch at a time."""
+    fields, arrow_schema = _prepare(rows, schema)
+
+    def run(
+        key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]
+    ) -> Iterator[pa.RecordBatch]:
+        yield _as_batch(step(*key, batches), arrow_schema)
+
+    return rows.groupBy(*keys).applyInArrow(run, fields)
+
+
 def _prepare(rows: DataFrame, schema: str) -> tuple[StructType, pa.Schema]:
     _supply_library(rows.sparkSession)
     fields = StructType.fromDDL(schema)
