@@ -46,6 +46,8 @@ SALE_CASES = [
     (b"{}", NOTHING, "missing_field"),
     (sale("s", "soon", 1), ("s", None, 1.0), "malformed"),
     (sale("s", "today", 1), ("s", None, 1.0), "malformed"),
+    (sale("s", "09:00:00", 1), ("s", None, 1.0), "malformed"),
+    (sale("09:00", "2999-01-01", 1), ("09:00", at("2999-01-01"), 1.0), None),
     (sale("s", "2024-02-30 09:00:00", 1), ("s", None, 1.0), "malformed"),
     (sale("s", "14/07/2025 09:30", 1), ("s", None, 1.0), "malformed"),
     (sale("s", 1709283600000, 1), ("s", None, 1.0), "malformed"),

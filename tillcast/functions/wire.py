@@ -1,12 +1,13 @@
 """The JSON formats of the two topics."""
 
 from collections.abc import Callable
+from datetime import UTC, datetime
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from tillcast.functions.numbers import finite_or_null
-from tillcast.functions.times import second_label
+from tillcast.functions.times import DAY, instant, second_label
 
 # The fields of a sale message and of a forecast message. Keys are case-sensitive.
 SALE_SCHEMA = "Id_salon STRING, create_date TIMESTAMP, total DOUBLE"
@@ -28,6 +29,7 @@ _SHORT_ISO_TIMES = {
     "timestampFormat": "yyyy-MM-dd'T'HH:mm[XXX][X]",
     "enableDateTimeParsingFallback": "true",
 }
+_BARE_TIME = r"\s*(T\d|\d\d?:)"
 _JSON_STRING = r'"((?:[^"\\]++|\\.)*+)"'
 
 
@@ -52,6 +54,25 @@ def parse_message(payload: Column, schema: str) -> Column:
     return _once(_parse(payload.cast("string"), schema), second_look)
 
 
+def parse_sale(payload: Column) -> Column:
+    """:func:`parse_message` for a sale, in which a time of day without a date can't be read.
+
+    Spark would date it today, which gives a replay another key. Older sales need no second look.
+    """
+    recently = instant(datetime.now(UTC) - 2 * DAY)
+
+    def checked(text: Column, sale: Column) -> Column:
+        suspect = (sale["create_date"] >= recently) & text.rlike(f'"{_BARE_TIME}')
+        is_bare = suspect & parse_as_text(text)["create_date"].rlike(f"^{_BARE_TIME}")
+        undated = sale.withField("create_date", F.lit(None).cast("timestamp")).withField(FLAW, text)
+        return F.when(is_bare, undated).otherwise(sale)
+
+    def parse(text: Column) -> Column:
+        return _once(parse_message(text, SALE_SCHEMA), lambda sale: checked(text, sale))
+
+    return _once(payload.cast("string"), parse)
+
+
 def parse_as_text(text: Column) -> Column:
     """A JSON object as a map from its top-level keys to their values as text; otherwise null."""
     return F.from_json(text, "MAP<STRING, STRING>", _READ_OPTIONS)

@@ -24,7 +24,7 @@ def decode_sales(messages: DataFrame) -> DataFrame:
     sale = F.col("parsed")
     # Epoch numbers in the wrong unit give years that no later step could print or store.
     on_calendar = sale["create_date"].between(instant(datetime.min), instant(datetime.max))
-    decoded = _with_parsed(messages, wire.SALE_SCHEMA).withColumns(
+    decoded = _with_parsed(messages, wire.parse_sale(F.col("payload"))).withColumns(
         {
             "id_salon": sale["Id_salon"],
             "create_date": F.when(on_calendar, sale["create_date"]),
@@ -69,7 +69,7 @@ def decode_forecasts(messages: DataFrame) -> DataFrame:
     """
     forecast = F.col("parsed")
     decoded = (
-        _with_parsed(messages, wire.FORECAST_SCHEMA)
+        _with_parsed(messages, wire.parse_message(F.col("payload"), wire.FORECAST_SCHEMA))
         .where(forecast.isNotNull())
         .withColumns(
             {
@@ -127,10 +127,9 @@ def encode_forecasts(forecasts: DataFrame) -> DataFrame:
     )
 
 
-def _with_parsed(messages: DataFrame, schema: str) -> DataFrame:
+def _with_parsed(messages: DataFrame, parsed: Column) -> DataFrame:
     """Add the ``parsed`` payload, as the output of a generator.
 
     Spark would otherwise copy the JSON parsing into every later filter that reads a field.
     """
-    parsed = wire.parse_message(F.col("payload"), schema)
     return messages.withColumn("parsed", F.explode(F.array(parsed)))
