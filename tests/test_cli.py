@@ -67,6 +67,8 @@ def test_send_train_forecast_and_read_back(spark, run, data_root, tmp_path, caps
         "closed-days {sales} {here}/out {here}/aside --lateness-days 2 {once}",
         "unanswered-alerts {sales} {forecasts} {here}/out {once}",
         "forecast {sales} {here}/topic --archive {receipts} --history {here}/out {once}",
+        "forecast-tiered {sales} {here}/topic {here}/out --idle-hours 24 {once}",
+        "exact-totals {here}/out --add {receipts} --period year",
         "merge-totals {sales} {here}/out --archive {receipts}",
         "backfill {receipts} {here}/out {here}/model.pkl --first 2025-06-01",
         "send-forecasts {data}/forecast_log.parquet {here}/out",
@@ -90,6 +92,26 @@ def test_the_rollover_job_scores_with_what_the_learner_released(spark, run, tmp_
     assert {row.release_id for row in used.collect()} == {None, 0}
 
 
+def test_drain_inspect_resize_merge_and_audit(spark, run, tmp_path):
+    def count(line: str) -> int:
+        output = tmp_path / line.split()[0]
+        run(f"{line} --output {output}")
+        return spark.read.parquet(str(output)).count()
+
+    run("stage-backlog {sales} {here}/in --batch-messages 600")
+    run(
+        "forecast {here}/in {here}/out --history {here}/log --figures {here}/figures "
+        "--batch-messages 600 --progress {here}/job --catch-up"
+    )
+    run("merge-history {here}/log")
+    run("resend {here}/job/refusals {here}/out")
+    assert count("read-figures {here}/figures") >= 2
+    assert count("resize {here}/in {here}/job {here}/larger 6") == 0
+    assert 0 < count("look-up {here}/log --salon salon_001") < count("read-state {here}/larger")
+    assert count("audit-delivery {here}/log {here}/out") == 0
+    assert count("downsample {here}/log --points 10") == 20
+
+
 def test_a_required_model_must_exist(run):
     with pytest.raises(FileNotFoundError):
         run("forecast {sales} {here}/out --progress {here}/job --require-model --model {here}/none")
