@@ -3,13 +3,16 @@
 import base64
 import gzip
 import hashlib
+import random
+import time
 import tracemalloc
 import zlib
+from itertools import groupby
 
 import pytest
 from pyspark.sql import functions as F
 
-from tests.llm.corpus import prose
+from tests.llm.corpus import prose, sha256
 from tillcast.llm import fixity, warc
 
 ARCHIVES = "archive STRING, replica STRING, content BINARY"
@@ -149,6 +152,47 @@ def test_folders_are_audited_from_trees_built_apart(spark, records, tmp_path):
     ]
 
 
+@pytest.mark.parametrize("pack", [bytes, gzip.compress])
+def test_a_header_may_be_of_any_size(pack):
+    uri, notes = "http://site.example/" + "x" * 70_000, "Note: made up\r\n" * 1000
+    record = f"WARC/1.1\r\nWARC-Target-URI: {uri}\r\n{notes}Content-Length: 2\r\n\r\nhi\r\n\r\n"
+    [found] = warc._stretches(pack(record.encode()))
+    assert (found.condition, found.target_uri) == ("sound", uri)
+
+
+def test_a_header_that_never_ends_is_read_once():
+    started = time.thread_time()
+    assert [part.condition for part in warc._stretches(b"WARC/1.1\r\n" * 200_000)] == ["unreadable"]
+    assert time.thread_time() - started < 5
+
+
+def test_the_descent_finds_what_a_flat_comparison_of_records_does(spark, records):
+    draw = random.Random(1)
+
+    def rotted(parts):
+        return [flipped(part, 900) if draw.random() < 0.05 else part for part in parts]
+
+    pairs = {f"file {n}": (east := rotted(records[:60]), rotted(east)) for n in range(8)}
+    rows = [(name, side, b"".join(parts)) for name in pairs for side, parts in zip("ew", pairs[name])]
+    archives = spark.createDataFrame(rows, ARCHIVES).withColumn("digest", F.lit(1))
+    report = fixity.audit(fixity.build_trees(archives), "ew").collect()
+
+    offsets = [sum(map(len, records[:count])) for count in range(60)]
+    for name, (east, west) in pairs.items():
+        assert findings(report, name) == {
+            (side, "shared damage" if east[n] == west[n] else "bad digest", offset)
+            for side, parts in zip("ew", (east, west))
+            for n, offset in enumerate(offsets)
+            if parts[n] != records[n]
+        }
+        nodes = {offset: hashlib.sha256(part).hexdigest() for offset, part in zip(offsets, east)}
+        for width in fixity.RANGE_BYTES:
+            ranges = groupby(nodes.items(), lambda node: node[0] - node[0] % width)
+            nodes = {at: sha256(",".join(f"{o}:{d}" for o, d in inside)) for at, inside in ranges}
+        assert {row.root for row in report if row[:2] == (name, "e")} == {nodes[0]}
+    assert {row.status for row in report} >= {"shared damage", "bad digest"}
+
+
 def test_no_archives_give_an_empty_report(spark):
     archives = spark.createDataFrame([], f"{ARCHIVES}, offset INT, digest INT")
     assert fixity.audit(fixity.build_trees(archives), ["a", "b"]).count() == 0

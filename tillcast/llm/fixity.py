@@ -42,7 +42,8 @@ class Trees:
 def build_trees(archives: DataFrame) -> Trees:
     """The trees of the files in ``archives`` (``archive``, ``replica``, ``content``).
 
-    A null name is the empty name. A row that is repeated counts once.
+    A null name is the empty name. A row that is repeated counts once. Other columns are ignored,
+    whatever their names, and no rows give empty trees.
     """
     names = {name: F.coalesce(F.col(name).cast("string"), F.lit("")) for name in _FILE}
     records = frames.store(index_records(archives.withColumns(names)))
@@ -69,8 +70,9 @@ def audit(trees: Trees, replicas: Sequence[str]) -> DataFrame:
     - ``missing``: it has the good record nowhere; the row shows where the others have it;
     - ``differs``: its record is sound but outvoted, or in a tie with another sound one.
 
-    A file that a replica lacks is one ``missing file`` row. A file with no finding is ``intact``,
-    which includes damage that all replicas share; ``Trees.records`` shows that.
+    Bytes that fail their own checks and are the same in every replica that has the file are
+    ``shared damage``, for which there is no good copy. A file that a replica lacks is one
+    ``missing file`` row, and a file with no finding is ``intact``.
     """
     roots = trees.roots.where(F.col("replica").isin(*replicas))
     holders = roots.groupBy("archive").agg(F.collect_set("replica").alias("holders"))
@@ -81,6 +83,7 @@ def audit(trees: Trees, replicas: Sequence[str]) -> DataFrame:
             differing.select("archive", "holders", F.col("offset").alias("branch"))
         )
     findings = _findings(frames.store(_under(trees.records, branches, RANGE_BYTES[0]).distinct()))
+    findings = findings.union(_shared_damage(trees.records, holders).select(findings.columns))
 
     expected = holders.select("archive", F.explode(F.lit(list(replicas))).alias("replica"))
     files = expected.join(roots.select(*_FILE, F.col("digest").alias("root")), _FILE, "left")
@@ -106,6 +109,16 @@ def _disagreements(nodes: DataFrame) -> DataFrame:
     return places.where(F.col("mixed") | (F.col("present") < F.size("holders")))
 
 
+def _shared_damage(records: DataFrame, holders: DataFrame) -> DataFrame:
+    damaged = records.where(F.col("condition") != "sound").distinct().join(holders, "archive")
+    copies = F.count("*").over(Window.partitionBy("archive", "offset", "digest"))
+    return (
+        damaged.where(F.array_contains("holders", F.col("replica")))
+        .withColumns({"copies": copies, "status": F.lit("shared damage")})
+        .where(F.col("copies") == F.size("holders"))
+    )
+
+
 def _findings(records: DataFrame) -> DataFrame:
     """Judge the records of the ranges that differ."""
     place, version = ["archive", "offset"], ["archive", "offset", "digest"]

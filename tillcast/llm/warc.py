@@ -24,9 +24,7 @@ RECORDS = (
 _GZIP_START = b"\x1f\x8b\x08"
 _START = re.compile(_GZIP_START + rb"|WARC/1\.")
 _RECORD_END = b"\r\n\r\n"
-_HEADER = re.compile(rb"WARC/1\.[01]\r\n((?:[^\r\n]{1,65536}+\r\n){1,256}+)\r\n")
-# Nothing longer can match _HEADER.
-_HEADER_BYTES = 10 + 256 * (65536 + 2) + 2
+_HEADER = re.compile(rb"WARC/1\.[01]\r\n(?P<fields>(?:[^\r\n]++\r\n)*+)(?P<blank>\r\n)?")
 # A chunk inflates to at most about a thousand times its size.
 _CHUNK_BYTES = 1 << 14
 
@@ -76,7 +74,8 @@ def index_records(archives: DataFrame) -> DataFrame:
     Every byte lies in one stretch. Its ``condition`` is ``sound`` for a record that passes its own
     checks, ``bad digest`` if its block doesn't match the digest in its header, and ``unreadable``
     for bytes up to the next thing that looks like a record. A null or empty file is one stretch of
-    length 0, which is ``empty``. Gzipped records of any size are checked as they are inflated.
+    length 0, which is ``empty``. Headers and records may be of any size, and gzipped blocks are
+    checked as they are inflated. Other columns of ``archives`` are ignored.
     """
     columns = (F.col(name).cast("string") for name in ("archive", "replica"))
     return tasks.map_blocks(
@@ -106,10 +105,15 @@ def _index(names: pa.Array, replicas: pa.Array, contents: pa.Array) -> Iterator[
 
 
 def _stretches(data: bytes) -> Iterator[_Stretch]:
-    done = offset = 0
+    done = offset = ruled_out = 0
     while start := _START.search(data, offset):
-        read = _read_member if start[0] == _GZIP_START else _read_record
-        if not (record := read(data, start.start())):
+        record = None
+        if start[0] == _GZIP_START:
+            record = _read_member(data, start.start())
+        elif start.start() >= ruled_out and (lines := _HEADER.match(data, start.start())):
+            # A later start among these lines would share their end and their length field.
+            record, ruled_out = _read_record(data, lines), lines.end()
+        if not record:
             offset = start.end()
             continue
         if record.offset > done:
@@ -147,24 +151,25 @@ class _Header:
         return self._stated.rstrip("=") in forms
 
 
-def _read_header(data: bytes, offset: int) -> _Header | None:
-    if not (header := _HEADER.match(data, offset)):
+def _read_header(header: re.Match | None) -> _Header | None:
+    if not (header and header["blank"]):
         return None
-    lines = (line.partition(":") for line in header[1].decode(errors="replace").split("\r\n"))
+    text = header["fields"].decode(errors="replace")
+    lines = (line.partition(":") for line in text.split("\r\n"))
     fields = {name.lower(): value.strip() for name, _, value in lines}
     if not re.fullmatch("[0-9]{1,18}", fields.get("content-length", "")):
         return None
     return _Header(fields, header.end())
 
 
-def _read_record(data: bytes, offset: int) -> _Stretch | None:
-    if not (header := _read_header(data, offset)):
+def _read_record(data: bytes, lines: re.Match) -> _Stretch | None:
+    if not (header := _read_header(lines)):
         return None
     end = header.end + header.block_length
     if not data.startswith(_RECORD_END, end):
         return None
     header.take(memoryview(data)[header.end : end])
-    return header.stretch(offset, end + len(_RECORD_END))
+    return header.stretch(lines.start(), end + len(_RECORD_END))
 
 
 def _read_member(data: bytes, offset: int) -> _Stretch | None:
@@ -191,9 +196,9 @@ def _read_pieces(pieces: Iterable[bytes]) -> _Header | None:
     for piece in pieces:
         searched = max(len(head) - len(_RECORD_END), 0)
         head += piece
-        if head.find(_RECORD_END, searched) >= 0 or len(head) >= _HEADER_BYTES:
+        if head.find(_RECORD_END, searched) >= 0 or not b"WARC/".startswith(head[:5]):
             break
-    if not (header := _read_header(head, 0)):
+    if not (header := _read_header(_HEADER.match(head))):
         return None
     left, ending = header.block_length, b""
     for piece in chain([memoryview(head)[header.end :]], map(memoryview, pieces)):
