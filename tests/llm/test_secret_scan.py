@@ -1,5 +1,6 @@
 """Every credential here is made up for the tests."""
 
+import ast
 import base64
 import random
 import re
@@ -58,12 +59,43 @@ def literals_in(text):
         'a = "VALUE"\nb = a\nconnect(user=name, pwd=b)',
         'RAW=VALUE\nDB_PASS="${RAW}"\n',
         "it's set by pwd = 'VALUE', isn't it",
+        "Server=x;Pwd=VALUE;",
+        'open("Pwd=VALUE;User Id=sam")',
+        "DB_PWD=VALUE ./run.sh",
+        "app:\n  private_key: |\n    VALUE\r\n  port: 80\n",
+        'pwd = (\n    "VALUE"\n)',
+        '{"pwd":\n    "VALUE"}',
     ],
 )
 def test_a_literal_is_found_by_the_name_that_it_reaches(source):
     assert literals_in(source.replace("VALUE", VALUE)) == [VALUE]
 
 
+def test_a_dollar_sign_and_a_digit_begin_no_variable():
+    assert literals_in(f"DB_PWD=$2b{VALUE}\nDB_PASS=$OTHER_PASS_2") == [f"$2b{VALUE}"]
+
+
+def test_literals_equal_those_that_pythons_own_parser_leads_to():
+    draw = random.Random(1)
+    for _ in range(200):
+        names, lines = [], []
+        for name in draw.choices(["a", "b", "host", "pwd", "db_pass"], k=6):
+            literals = [repr(f"{VALUE}{draw.random()}") for _ in range(3)]
+            value = " + ".join(draw.choices(literals + names, k=draw.randint(1, 3)))
+            lines.append(draw.choice([f"{name} = {value}", f"{name}: str = (\n    {value}\n)"]))
+            names.append(name)
+
+        reached, expected = {}, set()
+        for statement in ast.parse("\n".join(lines)).body:
+            nodes = list(ast.walk(statement.value))
+            found = {node.value for node in nodes if isinstance(node, ast.Constant)}
+            found = found.union(*(reached[node.id] for node in nodes if isinstance(node, ast.Name)))
+            name = next(ast.iter_child_nodes(statement)).id
+            reached[name] = found
+            expected |= found if name in ("pwd", "db_pass") else set()
+        assert set(literals_in("\n".join(lines))) == expected
+
+
 def test_a_key_over_several_lines_is_one_literal():
     body = base64.encodebytes(random.Random(1).randbytes(400)).decode()
     key = f"-----BEGIN MADE UP KEY-----\n{body}-----END MADE UP KEY-----"
@@ -110,6 +142,7 @@ def test_parts_are_judged_by_the_value_that_they_fold_into():
         'pwd = "<your-pass-here>"',
         'pwd = "${DB_PASS_2024}"',
         'pwd = "xxxxxxxxxxxx"',
+        'secret:\n  "VALUE": 1',
         "The secret: nobody knows what lies beyond.",
     ],
 )
@@ -122,6 +155,7 @@ def test_harmless_text_is_left_alone(source):
     [
         *("a=a+a\n", "(", "x=", "x=(", "pwd:", "<a>", "setA(", "a = str(", "x+"),
         *("token=", "key=", "key=value=", "pwd=Zk3!", "ENV@a,"),
+        *("pwd=a;", "A=", " a: |\n", "x=(\n", "; a b"),
         *('\\"', '"a" ', '""" \n', "'\\\n", '="\n'),
     ],
 )

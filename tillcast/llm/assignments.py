@@ -2,8 +2,9 @@
 
 One lexer covers the forms that most languages share: ``name = value``, ``name: value``,
 ``name := value``, ``"name" => value``, typed declarations, ``table["name"] = value``, setter calls,
-``#define``, ``ENV``, XML elements, and ``name``/``value`` pairs. A value may be a literal, a name
-assigned earlier, a concatenation or interpolation of those, or the default of a lookup.
+``#define``, ``ENV``, a variable set for one command, XML elements, YAML blocks, connection strings,
+and ``name``/``value`` pairs. A value may be a literal, a name assigned earlier, a concatenation or
+interpolation of those, or the default of a lookup.
 """
 
 import re
@@ -28,8 +29,14 @@ _TOKEN = re.compile(
 )
 _RUN = re.compile(r"(?P<run>\S*+)(?P<line_end>[ \t]*+(?:\#|\r?\n|\Z))?")
 # An unquoted value neither begins nor ends like code.
-_CODE_START = re.compile(r"[\w.]++[(\[]|[A-Za-z_]\w*+(?:\.[A-Za-z_]\w*+)++$|[=:(\[{<$%*&!]")
+_CODE_START = re.compile(
+    r"[\w.]++[(\[]|[A-Za-z_]\w*+(?:\.[A-Za-z_]\w*+)++$|[=:(\[{<%*&!]|\$(?!\d\w)"
+)
 _CODE_ENDINGS = tuple(",;({[")
+_BLOCK = re.compile(r"[|>][+-]?[ \t]*+\r?\n(?P<indent>[ \t]++)(?P<lines>\S.*+(?:\n(?P=indent).*+)*+)")
+# Two or more settings joined by semicolons, as connection strings have them, quoted or not.
+_SETTING = re.compile(r"""(?<!\w)(\w++)=([^\s;"'`]++)""")
+_SETTINGS = re.compile(r"""(?<!\w)\w++=[^\s;"'`]*+(?P<more>; ?\w++(?: \w++)?=[^\s;"'`]*+)*+""")
 _INTERPOLATION = re.compile(r"[$#]?\{(\w+)\}|\$(\w+)")
 _SETTER = re.compile(r"(?:^|\.)(?:set|with)_?([A-Za-z]\w*)$")
 
@@ -69,7 +76,7 @@ _END = _Token("mark", "\n", None)
 
 
 def assignments(text: str) -> Iterator[Assignment]:
-    """Every assignment whose value is constant, in the order of the text."""
+    """Every assignment whose value is constant."""
     return _Reader(text).read()
 
 
@@ -80,13 +87,12 @@ class _Run:
         found = _RUN.match(text, start)
         self.start, self.end = found.span("run")
         self._text = text
-        self._ends_value = found["line_end"] is not None and not text.endswith(
-            _CODE_ENDINGS, self.start, self.end
-        )
+        self._ends_line = found["line_end"] is not None
+        self._is_code = text.endswith(_CODE_ENDINGS, self.start, self.end)
 
-    def value_from(self, start: int) -> Constant | None:
-        """The rest of the run, if it is the last thing on its line and isn't code."""
-        if start == self.end or not self._ends_value:
+    def value_from(self, start: int, anywhere: bool) -> Constant | None:
+        """The rest of the run, if it isn't code and ends its line or may stand ``anywhere``."""
+        if start == self.end or self._is_code or not (self._ends_line or anywhere):
             return None
         if _CODE_START.match(self._text, start, self.end):
             return None
@@ -126,6 +132,7 @@ class _Reader:
         self._tokens = [_Token(found.lastgroup, found[0], found) for found in _TOKEN.finditer(text)]
         self._constants: dict[str, Constant] = {}
         self._run = _Run(text, len(text))
+        self._block_end = 0
 
     def read(self) -> Iterator[Assignment]:
         label, label_at = None, 0
@@ -145,6 +152,14 @@ class _Reader:
             label, label_at = value.span if name.lower() in ("name", "key") else None, at
             self._constants[name] = value
             yield Assignment(name, value)
+        yield from self._connection_settings()
+
+    def _connection_settings(self) -> Iterator[Assignment]:
+        lists = (found for found in _SETTINGS.finditer(self._text) if found["more"])
+        for settings in lists if "=" in self._text else ():
+            for setting in _SETTING.finditer(self._text, *settings.span()):
+                if not _CODE_START.match(setting[2]):
+                    yield Assignment(setting[1], self._literal(*setting.span(2)))
 
     def _token(self, at: int) -> _Token:
         return self._tokens[at] if 0 <= at < len(self._tokens) else _END
@@ -154,7 +169,8 @@ class _Reader:
         if token.kind == "assign":
             is_annotation = token.text == ":" and self._token(at + 2).text == "="
             name = None if is_annotation and self._is_spaced(at + 2) else self._target(at - 1)
-            return name, name and self._value(at + 1)
+            in_shell = token.text == "=" and name and name.isupper() and not self._is_spaced(at)
+            return name, name and self._value(at + 1, bool(in_shell))
         if token.kind == "element":
             return token.match["tag"], self._literal(*token.match.span("content"))
         if token.text in _DIRECTIVES and self._token(at + 1).kind == "word":
@@ -179,23 +195,41 @@ class _Reader:
             return token.match["body"]
         return _plain_name(token.text) if token.kind == "word" else None
 
-    def _value(self, at: int) -> Constant | None:
+    def _value(self, at: int, in_shell: bool = False) -> Constant | None:
         """An expression, or else the unquoted rest of a line as configuration files have it."""
-        token = self._token(at)
-        if value := self._expression(at):
+        token, following = self._token(at), self._token(at + 1)
+        # A string that opens the next line is the value, unless it is a key or a docstring.
+        if token.text == "\n" and following.kind == "string" and not following.match["long"]:
+            at += self._token(at + 2).kind != "assign"
+        if value := self._expression(at) or self._block(token):
             return value
         if token.kind != "string" and token.match:
             start = token.match.start()
             if not self._run.start <= start < self._run.end:
                 self._run = _Run(self._text, start)
-            return self._run.value_from(start)
+            return self._run.value_from(start, in_shell)
         return None
 
+    def _block(self, token: _Token) -> Constant | None:
+        """The indented lines after ``|`` or ``>``, unless they lie in such a block themselves."""
+        if token.text not in ("|", ">") or token.match.start() < self._block_end:
+            return None
+        if not (block := _BLOCK.match(self._text, token.match.start())):
+            return None
+        start, lines = block.start("lines"), block["lines"].rstrip()
+        self._block_end = start + len(lines)
+        alphabet = frozenset("".join(map(str.strip, lines.splitlines())))
+        return Constant(len(lines), alphabet, (start, self._block_end))
+
     def _expression(self, at: int) -> Constant | None:
         parts = []
+        # Within a bracket that opens at the end of a line, the expression runs over lines.
+        over_lines = self._token(at).text == "(" and self._token(at + 1).text == "\n"
+        at += 2 * over_lines
         while True:
             part, at = self._term(at)
             parts += [part] if part else []
+            at += over_lines and self._token(at).text == "\n"
             if self._token(at).text in ("+", ".", "||", "??", "or"):
                 at += 1 + (self._token(at + 1).text == "\n")
             elif not (part and self._token(at).kind == "string"):

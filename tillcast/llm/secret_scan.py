@@ -68,6 +68,7 @@ def find_secrets(docs: DataFrame, min_score: float = 0.5) -> DataFrame:
     a pattern's span holds it already.
 
     Null and empty texts have no spans. Rows are scanned one by one, in time linear in their length.
+    A column named ``spans`` is replaced, and all others are kept.
     """
     text = F.make_valid_utf8(frames.text())
     return tasks.add_columns(docs, partial(_scan_block, min_score), [text], _SPANS)
