@@ -1,10 +1,14 @@
 """All addresses, numbers and conditions here are made up for the tests."""
 
+import math
 import random
 import re
+from collections import Counter, defaultdict
+
+import pytest
 
 from tests.llm.corpus import ODD_TEXTS, documents, prose, sample_rows, sha256
-from tillcast.llm import queries
+from tillcast.llm import queries, sanitisation
 from tillcast.llm.identifiers import IDENTIFIERS, Kind
 from tillcast.llm.sanitisation import Policy, mask_personal_data, sanitise
 
@@ -95,6 +99,58 @@ def test_two_texts_are_enough_to_disclose_an_entity_and_one_is_not(spark):
     ]
 
 
+def disclosing_terms(texts, max_disclosure):
+    """For each text, its terms that disclose one of its addresses, from the counts of all pairs."""
+    copies, holders = Counter(texts), defaultdict(set)
+    addresses = {text: set(re.findall(r"\S+@\S+", text)) for text in copies}
+    terms = {text: set(re.findall(r"\w+", text)) for text in copies}
+    for text in copies:
+        for item in addresses[text] | terms[text]:
+            holders[item].add(text)
+
+    def share(some):
+        return sum(copies[text] for text in some) / len(texts)
+
+    def discloses(term, address):
+        both, information = holders[term] & holders[address], -math.log(share(holders[address]))
+        pmi = math.log(share(both) / share(holders[term])) + information
+        return pmi >= max_disclosure * information and len(both) * pmi > math.log(len(texts)) + 1e-9
+
+    def exposed(text):
+        words = set(text.split()) - addresses[text]
+        return {word for word in words for address in addresses[text] if discloses(word, address)}
+
+    return {text: exposed(text) for text in copies}
+
+
+@pytest.mark.parametrize("crowd", [2, sanitisation.CROWD])
+def test_term_spans_equal_those_from_all_pairs(spark, monkeypatch, crowd):
+    monkeypatch.setattr(sanitisation, "CROWD", crowd)
+    draw = random.Random(4)
+
+    def page(people):
+        words = [f"name{n}" for n in people if draw.random() < 0.7]
+        words += [f"word{draw.randrange(150)}" for _ in range(4)]
+        return " ".join(words + [f"u{n}@mail.example" for n in people if draw.random() < 0.8])
+
+    texts = [page(draw.sample(range(90), size)) for size in [0, 1, 1, 2, 4] * 40 + [30, 30, 60]]
+    texts += draw.choices(texts, k=40)
+    expected = disclosing_terms(texts, 0.85)
+    for row in sanitise(documents(spark, texts), Policy(0.85)).collect():
+        found = {row.text[span.start : span.end] for span in row.spans if span.kind == "term"}
+        assert found == expected[row.text]
+    assert 30 < sum(map(bool, expected.values())) < 170
+
+
+def test_a_directory_is_not_paired_with_each_of_its_addresses(spark):
+    """All pairs would be 800 million rows here."""
+    people = [f"name{n} u{n}@mail.example" for n in range(20_000)]
+    docs = documents(spark, [" ".join(people), " ".join(people[1:]), *people])
+    masked = Counter(row.text for row in mask_personal_data(docs).collect())
+    entry = "<REDACTED> <EMAIL>"
+    assert masked == {entry: 20_000, **{" ".join([entry] * size): 1 for size in (20_000, 19_999)}}
+
+
 def test_other_entities_can_be_protected(spark):
     texts = [f"{prose(at, 6, 8)} takes veltrazol for Blightpox" for at in range(5)]
     texts += [f"{prose(at, 6, 8)} takes time for tea" for at in range(60)]

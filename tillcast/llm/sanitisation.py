@@ -13,12 +13,16 @@ from dataclasses import dataclass, field
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tillcast.functions.numbers import or_zero
 from tillcast.llm import frames
 from tillcast.llm.identifiers import IDENTIFIERS, Kind, find_matches, might_match
 
 TERM = Kind("term", r"[\p{L}\p{M}\p{N}]++")
 REMOVED = "<REDACTED>"
 
+# A text with more entities than this is a directory, whose words aren't paired with each of them.
+CROWD = 16
+
 _SPANS = "ARRAY<STRUCT<kind: STRING, start: BIGINT, `end`: BIGINT>>"
 
 
@@ -59,6 +63,8 @@ def sanitise(docs: DataFrame, policy: Policy = Policy()) -> DataFrame:
 
     A null text has no spans and stays null. Results depend on the text alone, so null and repeated
     ids make no difference; repeated texts count in the probabilities but are one piece of evidence.
+
+    Input columns named like a result are replaced, and all others kept. No rows give no rows.
     """
     key = F.unhex(F.md5(frames.text()))
     findings = _findings(docs.select(frames.text().alias("text")), policy)
@@ -96,6 +102,7 @@ def _exposed_terms(
 ) -> DataFrame:
     """By ``key``, each ``term`` that discloses an entity of its text, and its ``new`` form."""
     entities = _entities(mentions.join(suspects.select("key", "copies"), "key"), policy.min_texts)
+    entities = _with_circles(entities)
     texts = suspects.join(entities, "key", "left_semi")
     terms = frames.store(texts.select("key", F.explode(_terms(policy)).alias("term")))
     risks = _disclosures(terms, entities, corpus, policy)
@@ -117,17 +124,47 @@ def _entities(mentions: DataFrame, min_texts: int) -> DataFrame:
     directory of thousands of addresses is paired with its words only once.
     """
     mentions = frames.store(mentions.select("key", "copies", "kind", "value").distinct())
-    halves = (F.bit_xor(F.xxhash64(F.lit(half), "key")).alias(half) for half in ("a", "b"))
     values = mentions.groupBy("kind", "value").agg(
         F.count("*").alias("texts"),
         F.sum("copies").alias("n_entity"),
-        F.struct(*halves).alias("entity"),
+        _set_of_texts().alias("entity"),
     )
     frequent = frames.store(values.where(F.col("texts") >= min_texts))
     named = mentions.join(frequent, ["kind", "value"])
     return named.select("key", "copies", "entity", "n_entity").distinct()
 
 
+def _with_circles(entities: DataFrame) -> DataFrame:
+    """In directories, let one *circle* stand for all entities that are in the very same ones.
+
+    A circle's counts with a term are what each of its members gets from directories. Its own
+    ``n_entity`` is that of its rarest member, the easiest to disclose, and ``n_most`` that of its
+    commonest. In other texts an entity stands for itself, and names its ``circle``.
+    """
+    none = F.lit(None).cast(entities.schema["entity"].dataType.simpleString()).alias("circle")
+    entities = entities.withColumn("n_most", F.col("n_entity"))
+    directories = frames.store(entities.groupBy("key").count().where(F.col("count") > CROWD))
+    if directories.isEmpty():
+        return entities.select("*", none)
+
+    listed = frames.store(entities.join(directories, "key", "left_semi"))
+    members = listed.groupBy("entity", "n_entity").agg(_set_of_texts().alias("circle"))
+    members = frames.store(members)
+    circles = members.groupBy("circle").agg(
+        F.min_by("entity", "n_entity").alias("entity"), F.max("n_entity").alias("n_most")
+    )
+    stand_ins = listed.drop("n_most").join(frames.store(circles), "entity")
+    stand_ins = stand_ins.withColumns({"entity": F.col("circle"), "circle": none})
+    others = entities.join(directories, "key", "left_anti")
+    others = others.join(members.drop("n_entity"), "entity", "left")
+    return frames.store(others.unionByName(stand_ins))
+
+
+def _set_of_texts() -> Column:
+    """Aggregate: 128 bits that name a group's set of distinct keys."""
+    return F.struct(*(F.bit_xor(F.xxhash64(F.lit(half), "key")).alias(half) for half in "ab"))
+
+
 @frames.stored
 def _disclosures(
     terms: DataFrame, entities: DataFrame, corpus: DataFrame, policy: Policy
@@ -136,21 +173,31 @@ def _disclosures(
     log_size = math.log(max(corpus.count(), 1))
     frequencies = corpus.select(F.explode(_terms(policy)).alias("term")).groupBy("term").count()
     frequencies = frames.store(frequencies.where(F.col("count") >= policy.min_texts))
-    information = log_size - F.ln("n_entity")
-    allowed = policy.max_disclosure * information
 
-    def pmi(together: Column) -> Column:
-        return F.ln(together / F.col("count")) + information
+    def pmi(together: Column | str, n_entity: str) -> Column:
+        return F.ln(together) - F.ln("count") + log_size - F.ln(n_entity)
+
+    def discloses(together: Column | str, n_entity: str) -> Column:
+        return pmi(together, n_entity) >= policy.max_disclosure * (log_size - F.ln(n_entity))
 
     # A term can't be with an entity more often than the entity occurs, which rules out common ones.
     pairs = terms.join(frequencies, "term").join(entities, "key")
-    pairs = pairs.where(pmi(F.col("n_entity")) >= allowed)
-    counts = pairs.groupBy("entity", "term", "n_entity", "count").agg(
+    pairs = pairs.where(discloses("n_most", "n_most"))
+    counts = pairs.groupBy("entity", "circle", "term", "n_entity", "count").agg(
         F.count("*").alias("texts"), F.sum("copies").alias("together")
     )
-    disclosed, texts = pmi(F.col("together")), F.col("texts")
-    risky = (disclosed >= allowed) & (texts >= policy.min_texts) & (texts * disclosed > log_size)
-    return counts.where(risky).select("entity", "term")
+    counts = frames.store(counts)
+    shares = counts.select("entity", "term", "texts", "together")
+    shares = shares.toDF("circle", "term", "more_texts", "more_together")
+    in_circle = F.col("circle").isNotNull()
+    whole = counts.where(in_circle).join(shares, ["circle", "term"], "left")
+    whole = whole.unionByName(counts.where(~in_circle), allowMissingColumns=True)
+
+    texts, together = (F.col(name) + or_zero(f"more_{name}") for name in ("texts", "together"))
+    beyond_chance = (texts >= policy.min_texts) & (texts * pmi(together, "n_entity") > log_size)
+    risky = whole.where(discloses(together, "n_entity") & beyond_chance)
+    affected = F.explode(F.array_compact(F.array("entity", "circle")))
+    return risky.select(affected.alias("entity"), "term").distinct()
 
 
 def _terms(policy: Policy) -> Column:
