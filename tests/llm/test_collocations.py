@@ -33,7 +33,8 @@ def mine_directly(rows: list[tuple], min_count: int, top: int) -> list[tuple]:
         frequent = {" ".join(w): (w, n) for w, n in own.items() if len(w) > 1 and n >= min_count}
         found = []
         for phrase, (words, count) in frequent.items():
-            around = (n for p, (_, n) in frequent.items() if p != phrase and f" {phrase} " in f" {p} ")
+            longer = (other for other in frequent if other != phrase)
+            around = (frequent[other][1] for other in longer if f" {phrase} " in f" {other} ")
             if 100 * max(around, default=0) < 80 * count:
                 cuts = [(own[words[:k]], own[words[k:]]) for k in range(1, len(words))]
                 parts = min(cuts, key=lambda cut: 2_000_000 * count // sum(cut))
@@ -88,8 +89,8 @@ def test_a_shared_passage_is_in_the_dictionary_once(spark):
     """Each copy starts at another position, which cuts at fixed distances wouldn't survive."""
     passage = prose(1, 5000)
     docs = documents(spark, [f"{prose(n + 2, n)} {passage}" for n in range(50)])
-    owns = F.col("owns")
-    stored, counted = parse_corpus(docs, 4).agg(F.sum(owns), F.sum(owns * F.col("frequency"))).first()
+    dictionary, owns = parse_corpus(docs, 4), F.col("owns")
+    stored, counted = dictionary.agg(F.sum(owns), F.sum(owns * F.col("frequency"))).first()
     assert counted == 50 * 5000 + sum(range(50))
     assert stored < counted / 15
 
@@ -104,7 +105,8 @@ def test_scores_of_counts_whose_products_pass_64_bits(spark):
     count, left, right = 2**62 - 1, 2**62 + 1, 2**63 - 1
     rows = [("en", "a b", count), ("en", "a", left), ("en", "b", right)]
     counts = spark.createDataFrame(rows, "lang STRING, phrase STRING, count BIGINT")
-    assert collocations.score_phrases(counts, counts).first().score == 2_000_000 * count // (left + right)
+    [scored] = collocations.score_phrases(counts, counts).collect()
+    assert scored.score == 2_000_000 * count // (left + right)
 
 
 def test_tables_without_words_give_no_rows(spark):

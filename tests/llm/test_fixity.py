@@ -173,7 +173,7 @@ def test_the_descent_finds_what_a_flat_comparison_of_records_does(spark, records
         return [flipped(part, 900) if draw.random() < 0.05 else part for part in parts]
 
     pairs = {f"file {n}": (east := rotted(records[:60]), rotted(east)) for n in range(8)}
-    rows = [(name, side, b"".join(parts)) for name in pairs for side, parts in zip("ew", pairs[name])]
+    rows = [(n, side, b"".join(parts)) for n in pairs for side, parts in zip("ew", pairs[n])]
     archives = spark.createDataFrame(rows, ARCHIVES).withColumn("digest", F.lit(1))
     report = fixity.audit(fixity.build_trees(archives), "ew").collect()
 

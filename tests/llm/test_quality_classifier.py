@@ -2,7 +2,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from tests.llm.corpus import ODD_TEXTS, documents, prose
+from tests.llm.corpus import ODD_TEXTS, documents, prose, sample_rows
 from tillcast.llm import ordinal, quality_classifier, queries
 
 RATINGS = "doc_id BIGINT, grade DOUBLE"
@@ -39,6 +39,25 @@ def test_held_out_documents_are_selected_correctly(spark, data_root):
     assert (graded["expected_grade"] - graded["grade"]).abs().mean() < 0.1
 
 
+def test_the_query_grades_every_document_and_agrees_with_the_labels(spark, sample_dir):
+    found = {row.doc_id: row for row in queries.quality_grades(spark, sample_dir).collect()}
+    assert found.keys() == {doc["doc_id"] for doc in sample_rows(sample_dir)}
+    assert all(2 * row.tail_probability <= row.expected_grade + 1e-9 for row in found.values())
+    labels = sample_rows(sample_dir, "labels")
+    agreed = [found[row["doc_id"]].kept == (row["quality"] > row["toxic"]) for row in labels]
+    assert np.mean(agreed) > 0.95
+
+
+def test_a_very_long_text_is_graded_to_its_end(spark):
+    texts = [prose(at, 40) + " spam!!" * (at % 2 * 10) for at in range(40)]
+    ratings = spark.createDataFrame([(at, 1.0 - at % 2) for at in range(40)], RATINGS)
+    model = quality_classifier.train(documents(spark, texts), ratings, hash_bits=12)
+    long = prose(99, 400_000)
+    graded = quality_classifier.grade(documents(spark, [long, long + " spam!!" * 200_000]), model)
+    clean, spoilt = graded.orderBy("doc_id").select("score").collect()
+    assert spoilt.score < clean.score
+
+
 def test_odd_ratings_and_texts_and_the_bounds_of_the_sample(spark):
     texts = [prose(at, 40) + " spam!!" * (at % 3 * 10) for at in range(90)] + ODD_TEXTS
     rated = [(at, 2.0 - at % 3) for at in range(90)]

@@ -44,7 +44,7 @@ def test_any_blocks_give_the_direct_result(spark, block_entries):
     np.testing.assert_allclose([row.whitened for row in found[: len(points)]], expected, atol=1e-7)
     np.testing.assert_allclose(model.explained, shares)
     assert [row.whitened for row in found[len(points) :]] == [None] * len(UNUSABLE)
-    assert {(row["index"], row.found, row.vector) for row in found} == {("index", "found", "vector")}
+    assert all(row[name] == name for row in found for name in ("index", "found", "vector"))
     assert whitening.identity_error(white) < 1e-9 < 1 < whitening.identity_error(rows, "embedding")
     assert whitening.whiten(rows.limit(0), model).collect() == []
 

@@ -33,7 +33,9 @@ _CODE_START = re.compile(
     r"[\w.]++[(\[]|[A-Za-z_]\w*+(?:\.[A-Za-z_]\w*+)++$|[=:(\[{<%*&!]|\$(?!\d\w)"
 )
 _CODE_ENDINGS = tuple(",;({[")
-_BLOCK = re.compile(r"[|>][+-]?[ \t]*+\r?\n(?P<indent>[ \t]++)(?P<lines>\S.*+(?:\n(?P=indent).*+)*+)")
+_BLOCK = re.compile(
+    r"[|>][+-]?[ \t]*+\r?\n(?P<indent>[ \t]++)(?P<lines>\S.*+(?:\n(?P=indent).*+)*+)"
+)
 # Two or more settings joined by semicolons, as connection strings have them, quoted or not.
 _SETTING = re.compile(r"""(?<!\w)(\w++)=([^\s;"'`]++)""")
 _SETTINGS = re.compile(r"""(?<!\w)\w++=[^\s;"'`]*+(?P<more>; ?\w++(?: \w++)?=[^\s;"'`]*+)*+""")

@@ -3,6 +3,7 @@
 from collections.abc import Callable, Iterator, Mapping
 from contextlib import contextmanager
 from functools import wraps
+from threading import Lock
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,6 +16,8 @@ Operator = Callable[[DataFrame], DataFrame]
 SPANS = "ARRAY<STRUCT<start: BIGINT, `end`: BIGINT>>"
 
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_writers: dict[SparkSession, tuple[int, str]] = {}
+_counting = Lock()
 
 
 def text() -> Column:
@@ -116,7 +119,7 @@ def stored(build: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
         path = f"{scratch_folder(spark, build.__name__.strip('_')).path}/data"
         with scratch_scope():
             result = build(rows, *args, **options)
-            with _setting(spark, _SHUFFLE_CLEANUP, "true"):
+            with _releasing_shuffles(spark):
                 result.write.parquet(path, compression="zstd")
         return spark.read.schema(result.schema).parquet(path)
 
@@ -134,10 +137,18 @@ def total(rows: DataFrame, amount: Column) -> int:
 
 
 @contextmanager
-def _setting(spark: SparkSession, name: str, value: str) -> Iterator[None]:
-    before = spark.conf.get(name)
-    spark.conf.set(name, value)
+def _releasing_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Keep the clean-up on while any thread writes a phase; the last one out restores it."""
+    with _counting:
+        writers, before = _writers.get(spark) or (0, spark.conf.get(_SHUFFLE_CLEANUP))
+        _writers[spark] = writers + 1, before
+        spark.conf.set(_SHUFFLE_CLEANUP, "true")
     try:
         yield
     finally:
-        spark.conf.set(name, before)
+        with _counting:
+            writers, before = _writers.pop(spark)
+            if writers > 1:
+                _writers[spark] = writers - 1, before
+            else:
+                spark.conf.set(_SHUFFLE_CLEANUP, before)

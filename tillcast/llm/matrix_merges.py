@@ -100,7 +100,8 @@ def _merge_matrix(
         busy = best != _NO_MERGE
         if not busy.all():
             yield names[~busy], matrix[~busy]
-            names, matrix, ranks, at, best = (part[busy] for part in (names, matrix, ranks, at, best))
+            names, matrix, ranks = names[busy], matrix[busy], ranks[busy]
+            at, best = at[busy], best[busy]
 
         rows = np.arange(len(names))
         matrix, ranks = _compact(matrix, at), _compact(ranks, at)

@@ -45,7 +45,7 @@ def parse_corpus(docs: DataFrame, max_words: int, spacing: int = 32) -> DataFram
 def frequent_phrases(
     dictionary: DataFrame, max_words: int, min_count: int, max_filter_bits: int = MAX_FILTER_BITS
 ) -> DataFrame:
-    """``lang``, ``phrase`` and ``count`` of the words and phrases that occur ``min_count`` times."""
+    """``lang``, ``phrase`` and ``count`` of all that occurs at least ``min_count`` times."""
     spark = dictionary.sparkSession
     by_size = math.ceil(frames.total(dictionary, F.col("owns")) / _WORDS_PER_BUCKET)
     count = partial(_count, dictionary, max(by_size, parallelism(spark)), min_count)

@@ -28,10 +28,10 @@ def character_classes() -> np.ndarray:
     """
     codes = np.r_[:0xD800, 0xE000 : sys.maxunicode + 1]
     every_character = codes.astype("<u4").tobytes().decode("utf-32-le")
-    plain_bytes = {bytes([byte]): byte for byte in range(256)}
+    ranks = {bytes([byte]): byte for byte in range(256)}
     classes = np.full(sys.maxunicode + 1, _OTHER, np.uint8)
     for kind, pattern in _CLASS_PATTERNS.items():
-        sieve = tiktoken.Encoding("", pat_str=pattern, mergeable_ranks=plain_bytes, special_tokens={})
+        sieve = tiktoken.Encoding("", pat_str=pattern, mergeable_ranks=ranks, special_tokens={})
         classes[_code_points(bytes(sieve.encode_ordinary(every_character)))] = kind
     return classes
 

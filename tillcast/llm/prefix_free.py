@@ -48,7 +48,9 @@ def parse(docs: DataFrame, window: int, spacing: int) -> DataFrame:
     return chunks.groupBy("lang", "chunk", "owns").agg(F.count("*").alias("frequency"))
 
 
-def _chunks(langs: pa.Array, strings: pa.Array, window: int, spacing: int) -> Iterator[tasks.Columns]:
+def _chunks(
+    langs: pa.Array, strings: pa.Array, window: int, spacing: int
+) -> Iterator[tasks.Columns]:
     texts = Texts.of(strings).lowered()
     words = Words(texts, WORD_BYTES)
     if not len(words):

@@ -14,8 +14,9 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillcast.functions.numbers import constants
 from tillcast.llm import frames
-from tillcast.llm.block_matrices import RowBlocks, constants, numbered
+from tillcast.llm.block_matrices import RowBlocks, numbered
 from tillcast.sources.scratch import scratch_scope
 
 # The covariance of this many dimensions takes 128 MB.
@@ -121,7 +122,9 @@ def exact_deviation(fitted: DataFrame, model: Whitening, column: str = "embeddin
 
 
 @scratch_scope()
-def _moments(rows: DataFrame, column: str, block_entries: int) -> tuple[int, np.ndarray, np.ndarray]:
+def _moments(
+    rows: DataFrame, column: str, block_entries: int
+) -> tuple[int, np.ndarray, np.ndarray]:
     """The number, mean and covariance of the usable vectors."""
     vector = F.col("vector")
     vectors = rows.select(_vector(column).alias("vector"))
