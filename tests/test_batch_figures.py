@@ -18,7 +18,8 @@ from tillcast.streaming.totals import Lateness
 WEEKLY_FIGURES_AND_STATE_BOUNDS = with_shared_steps("""
 WITH judged AS (
     SELECT *, date_trunc('week', broker_time)::DATE AS week, create_date::DATE AS day, CASE
-        WHEN NOT coalesce(id_salon IS NOT NULL AND day IS NOT NULL AND abs(total) < 1e16, false) THEN 'rejected'
+        WHEN NOT coalesce(id_salon IS NOT NULL AND day IS NOT NULL AND abs(total) < 1e16, false)
+            THEN 'rejected'
         WHEN create_date < broker_time - INTERVAL 8 DAY THEN 'late'
         WHEN create_date > broker_time + INTERVAL 1 DAY THEN 'early' END AS fate
     FROM decoded_sales

@@ -33,7 +33,7 @@ def test_differences_equal_a_full_comparison(spark, caplog, capacity, from_summa
     draw = random.Random(2)
     sent = [(f"s{draw.randrange(50)}", "d", float(draw.randrange(60)), None) for _ in range(5000)]
     sent += [("hot", "d", 1.0, 1.0)] * 2500 + [("a", None, 1.0, None), (None, None, None, None)]
-    shifted = [(None, "a", 1.0, None), ("a", None, None, 1.0), ("a", None, 1.0000000000000002, None)]
+    shifted = [(None, "a", 1.0, None), ("a", None, None, 1.0), ("a", None, 1 + 2**-52, None)]
     received = sent[150:-900] + draw.sample(sent, 150) + shifted * 3
 
     frames = (frame(spark, rows, CONTENT).repartition(3) for rows in (sent, received))
@@ -71,12 +71,14 @@ def test_a_receipt_of_any_size_is_sent_or_set_aside(spark, tmp_path, limit, reas
     topic = FolderTopic(f"{tmp_path}/topic", max_payload_bytes=limit)
     sent = publish_sales(sales, topic, f"{tmp_path}/aside")
     assert sent == topic.read(spark).count() == 3 - len(reasons)
-    assert sorted(row.reason for row in spark.read.parquet(f"{tmp_path}/aside").collect()) == reasons
+    set_aside = spark.read.parquet(f"{tmp_path}/aside").collect()
+    assert sorted(row.reason for row in set_aside) == reasons
 
 
 def test_a_refusal_with_nowhere_to_go_is_an_error(spark, tmp_path):
+    topic = FolderTopic(f"{tmp_path}/t", max_payload_bytes=200)
     with pytest.raises(ValueError, match="refuses 1 messages"):
-        publish_history(history(spark, "a", "x" * 500), FolderTopic(f"{tmp_path}/t", max_payload_bytes=200))
+        publish_history(history(spark, "a", "x" * 500), topic)
     assert not (tmp_path / "t").exists()
 
 
@@ -84,7 +86,8 @@ def test_refusals_are_resent_once_as_the_limit_rises(spark, tmp_path, monkeypatc
     def topic(limit: int | None) -> FolderTopic:
         return FolderTopic(f"{tmp_path}/topic", max_payload_bytes=limit)
 
-    salons, refusals = ["a", "m" * 300, "m" * 300, "x" * 900], Refusals(spark, f"{tmp_path}/refusals")
+    salons = ["a", "m" * 300, "m" * 300, "x" * 900]
+    refusals = Refusals(spark, f"{tmp_path}/refusals")
     assert publish_history(history(spark, *salons), topic(200), f"{tmp_path}/refusals") == 1
     assert [refusals.resend(topic(limit)) for limit in (200, 500, 500)] == [0, 2, 0]
     assert [kept.row.id_salon for kept in refusals.pending().collect()] == salons[-1:]

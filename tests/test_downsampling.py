@@ -17,13 +17,15 @@ from tillcast.sources.tables import read_table
 def downsample_line(points: list[tuple], size: int) -> list[tuple]:
     if len(points) <= size:
         return points
-    numbered = groupby(enumerate(points[1:-1]), lambda item: item[0] * (size - 2) // (len(points) - 2))
+    inner = points[1:-1]
+    numbered = groupby(enumerate(inner), lambda item: item[0] * (size - 2) // len(inner))
     buckets = [[point for _, point in bucket] for _, bucket in numbered]
     kept = [points[0]]
     for bucket, ahead in zip(buckets, [*buckets[1:], points[-1:]]):
         (x, y), (far_x, far_y) = kept[-1], (Fraction(sum(axis), len(ahead)) for axis in zip(*ahead))
         extremes = sorted(pick(bucket, key=lambda point: point[1]) for pick in (min, max))
-        kept.append(max(extremes, key=lambda p: abs((x - far_x) * (p[1] - y) - (x - p[0]) * (far_y - y))))
+        areas = [abs((x - far_x) * (p[1] - y) - (x - p[0]) * (far_y - y)) for p in extremes]
+        kept.append(extremes[areas.index(max(areas))])
     return [*kept, points[-1]]
 
 
@@ -31,7 +33,7 @@ def downsample_directly(history: list[tuple], size: int) -> list[tuple]:
     def finite(value: float | None) -> Fraction | None:
         return Fraction(value) if value is not None and math.isfinite(value) else None
 
-    rows = [(batch, salon, time, finite(m), finite(w)) for batch, _, salon, time, _, m, w in history]
+    rows = [(n, salon, time, finite(m), finite(w)) for n, _, salon, time, _, m, w in history]
     rows.sort(key=lambda row: [(value is not None, value) for value in row])
     return [
         (series, position, float(revenue))

@@ -55,8 +55,8 @@ def groups() -> list[list]:
         # Ties at every alignment to the digits: bare, and broken either way by a distant crumb.
         base = draw.choice([-1, 1]) * math.ldexp(1 + draw.randrange(3) * 2.0**-52, power)
         cases += [[base, math.ldexp(1, power - 53), crumb] for crumb in (0.0, TINIEST, -TINIEST)]
-        cases.append([math.ldexp(draw.uniform(-1, 1), power - draw.randrange(99)) for _ in range(9)])
-    cases += [[math.nextafter(2.0**n, side)] for n in range(-1056, 1024, 32) for side in (0, LARGEST)]
+        cases += [[math.ldexp(draw.uniform(-1, 1), power - draw.randrange(99)) for _ in range(9)]]
+    cases += [[math.nextafter(2.0**n, to)] for n in range(-1056, 1024, 32) for to in (0, LARGEST)]
     return cases + [list(struct.unpack("5d", draw.randbytes(40))) for _ in range(200)]
 
 
@@ -66,10 +66,10 @@ def test_sums_are_exact_and_rounded_once(spark, groups, merged):
     rows = frame(spark, pairs, "key INT, value DOUBLE").repartition(7)
     sums = exact.exact_sums(rows, ["key"], "value")
     if merged:
-        parts = exact.exact_sums(rows.withColumn("part", F.spark_partition_id()), ["key", "part"], "value")
-        sums = exact.merge_sums(parts, ["key"])
+        parts = rows.withColumn("part", F.spark_partition_id())
+        sums = exact.merge_sums(exact.exact_sums(parts, ["key", "part"], "value"), ["key"])
     result = exact.rounded(sums)
-    found = {key: (count, repr(finite), repr(total)) for key, count, finite, total in rows_of(result)}
+    found = {key: (count, *map(repr, totals)) for key, count, *totals in rows_of(result)}
     assert found == dict(enumerate(map(expected, groups)))
     assert "Python" not in result._jdf.queryExecution().executedPlan().toString()
 
@@ -79,7 +79,8 @@ def test_digits_whose_sum_passes_64_bits(spark):
     parts = spark.range(1000).selectExpr(
         "0 AS key", "1L AS row_count", "0D AS special", f"map(0, {2**62 + 1}L) AS digits"
     )
-    assert exact.rounded(exact.merge_sums(parts, ["key"])).first().total == float(1000 * (2**62 + 1))
+    merged = exact.merge_sums(parts, ["key"])
+    assert exact.rounded(merged).first().total == float(1000 * (2**62 + 1))
 
 
 @pytest.mark.parametrize("tables", ["sample_dir", "awkward_dir"])
@@ -95,7 +96,8 @@ def test_days_and_months_of_the_archive(spark, request, tables):
 
 
 def test_loads_may_be_cut_anywhere(spark, sample_dir, tmp_path):
-    receipts, totals = read_table(spark, sample_dir, "salon_receipts"), ExactTotals(spark, str(tmp_path))
+    receipts = read_table(spark, sample_dir, "salon_receipts")
+    totals = ExactTotals(spark, str(tmp_path))
     for part in (1, 0):
         totals.add(receipts.where(F.pmod(F.hash("total"), 2) == part).repartition(3))
     at_once = reproducible_totals(spark, sample_dir).where("period = 'month'")

@@ -55,9 +55,9 @@ def test_folders_stay_few_and_loads_offered_again_add_nothing(spark, tmp_path):
         history.append(load(spark, 0, 1), BatchId("other job", 0))
 
 
-def test_an_interrupted_merge_loses_nothing_and_other_runs_folders_stay(spark, tmp_path, monkeypatch):
-    for number in range(3):
-        History(spark, str(tmp_path)).append(load(spark, number, number + 1), BatchId("job", number))
+def test_a_broken_merge_loses_nothing_and_other_runs_folders_stay(spark, tmp_path, monkeypatch):
+    for n in range(3):
+        History(spark, str(tmp_path)).append(load(spark, n, n + 1), BatchId("job", n))
     history = History(spark, str(tmp_path))
     with monkeypatch.context() as crash, pytest.raises(ZeroDivisionError):
         crash.setattr(files, "rename", lambda *_: 1 / 0)

@@ -154,5 +154,6 @@ def test_a_long_release_table_is_cut_down_to_the_time_in_question(spark):
 @pytest.mark.parametrize(("whole_seconds", "different"), [(False, 3), (True, 1)])
 def test_keys_within_one_second_draw_their_own_factors(spark, whole_seconds, different):
     times = ("2025-07-01 09:00:00", "2025-07-01 09:00:00.25", "2025-07-01 09:00:00.250001")
-    scored = Placeholder(whole_seconds=whole_seconds).score(sales_frame(spark, [("a", t, 1.0) for t in times]))
+    sums = sales_frame(spark, [("a", time, 1.0) for time in times])
+    scored = Placeholder(whole_seconds=whole_seconds).score(sums)
     assert len({row.revenue_month for row in scored.collect()}) == different

@@ -62,7 +62,8 @@ def test_a_resized_job_goes_on_from_the_saved_sums_and_positions(jobs):
 
     assert jobs.resize("new", "newer", 1) == []
     unusual = [("a", at(DAY), 4, 113.0), ("b", at(DAY), 1, math.nan), (None, None, 1, None)]
-    assert_rows(jobs.state("newer").sums(), unusual + [(f"s{n}", at(DAY), 1, 1.0 * n) for n in range(60)])
+    untouched = [(f"s{n}", at(DAY), 1, 1.0 * n) for n in range(60)]
+    assert_rows(jobs.state("newer").sums(), unusual + untouched)
     with pytest.raises(FileExistsError):
         jobs.state("old").resize(jobs.state("new").run, 2)
 
@@ -91,5 +92,6 @@ def test_every_difference_from_the_messages_is_reported(jobs, tmp_path, caplog):
     jobs.feed.send(sale("not read yet", DAY, 5))
 
     found = check_saved_sums(jobs.spark, jobs.feed.topic, f"{tmp_path}/old").drop("create_date")
-    assert_rows(found, [("changed", 1, 2.0, 1, 2.000001), ("gone", 1, 3.0, 0, None), (None, 0, None, 1, 4.0)])
+    one_sided = [("gone", 1, 3.0, 0, None), (None, 0, None, 1, 4.0)]
+    assert_rows(found, [("changed", 1, 2.0, 1, 2.000001), *one_sided])
     assert "3 sums saved in" in caplog.text

@@ -14,7 +14,7 @@ FIRST, SECOND = "2024-03-01", "2024-03-02"
 
 
 @pytest.mark.parametrize("crash_in", [(VersionedTable, "replace"), (salon_ids, "publish_once")])
-def test_sums_move_once_and_are_published_once_despite_a_crash(spark, tmp_path, monkeypatch, crash_in):
+def test_sums_move_and_are_published_once_despite_a_crash(spark, tmp_path, monkeypatch, crash_in):
     salons = frame(spark, [("a",), ("b",), ("B",), ("é",)], "id_salon STRING")
     staying = [("B", FIRST, 1.0), ("É", FIRST, 1.0), ("\ta", FIRST, 1.0), ("a", "2024-05-01", 1.0)]
     moving = [("a", FIRST, 10.0), (" A", FIRST, 20.0), ("a ", FIRST, 40.0), ("A", SECOND, 0.0)]

@@ -20,7 +20,8 @@ from tillcast.plans.operations import HELD_OUT_DAYS, train_and_serve_trees
 from tillcast.plans.sql import with_shared_steps
 
 STREAMED_OUTCOMES = with_shared_steps("""
-SELECT *, coalesce(sum(total) OVER (salon RANGE BETWEEN 1 FOLLOWING AND 30 FOLLOWING), 0) AS actual_month,
+SELECT *, coalesce(sum(total) OVER (salon RANGE BETWEEN 1 FOLLOWING AND 30 FOLLOWING), 0)
+           AS actual_month,
        coalesce(sum(total) OVER (salon RANGE BETWEEN 1 FOLLOWING AND 7 FOLLOWING), 0) AS actual_week
 FROM (SELECT id_salon, sale_date, sum(total) AS total FROM sales GROUP BY ALL)
 WINDOW salon AS (PARTITION BY id_salon ORDER BY sale_date - DATE '1970-01-01')
@@ -46,7 +47,8 @@ def test_the_trees_tell_fading_salons_from_steady_ones(spark, model):
     sums = sales_frame(spark, [("s10", "2025-07-01", 11_000.0), ("s11", "2025-07-01", 11_500.0)])
     steady, fading = model.forecast(sums).orderBy("id_salon").collect()
     assert steady.revenue_month == pytest.approx(30 * 11_000, rel=0.1)
-    assert fading.revenue_week == pytest.approx(11_500 * sum(0.98**n for n in range(1, 8)), rel=0.25)
+    fading_week = 11_500 * sum(0.98**n for n in range(1, 8))
+    assert fading.revenue_week == pytest.approx(fading_week, rel=0.25)
     assert sum(isinstance(stage, GBTRegressionModel) for stage in model.pipeline.stages) == 2
 
 
@@ -82,4 +84,5 @@ def test_served_trees_stay_close_to_a_two_month_mean(spark, sample_dir, sample_s
     for horizon, days in (("month", 30), ("week", 7)):
         actual = f"actual_{horizon}"
         error = sum(abs(row[f"revenue_{horizon}"] - row[actual]) for row in held_out)
-        assert error < 1.15 * sum(abs(days * mean_day[row.id_salon] - row[actual]) for row in held_out)
+        bar = sum(abs(days * mean_day[row.id_salon] - row[actual]) for row in held_out)
+        assert error < 1.15 * bar

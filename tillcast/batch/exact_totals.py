@@ -13,14 +13,15 @@ _DAY_KEY = ("id_salon", "sale_date")
 
 
 class ExactTotals:
-    """Each salon's UTC days as exact sums. No receipt is left out: null ids and times form groups."""
+    """Each salon's UTC days as exact sums of all receipts. Null ids and times form groups."""
 
     def __init__(self, spark: SparkSession, path: str) -> None:
         self.table = daily_table(spark, path)
 
     def add(self, receipts: DataFrame) -> None:
         """Take in more ``receipts``. How they are cut into loads changes no bit of any total."""
-        days = exact_sums(receipts.withColumn("sale_date", utc_day("create_date")), _DAY_KEY, "total")
+        dated = receipts.withColumn("sale_date", utc_day("create_date"))
+        days = exact_sums(dated, _DAY_KEY, "total")
         base = self.table.current()
         if base.folders:
             self.table.merge(days, partial(merge_sums, keys=_DAY_KEY), base=base)

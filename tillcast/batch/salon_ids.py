@@ -90,7 +90,10 @@ def _corrections(stored: DataFrame, moving: DataFrame) -> DataFrame:
         *((F.col(name) + or_zero(f"old.{name}")).alias(name) for name in figures),
     )
     giving = moving.select(
-        *_DAY_KEY, F.lit("withdrawn").alias("action"), F.col("revenue").alias("old_total"), "merged_into"
+        *_DAY_KEY,
+        F.lit("withdrawn").alias("action"),
+        F.col("revenue").alias("old_total"),
+        "merged_into",
     )
     return receiving.unionByName(giving, allowMissingColumns=True)
 

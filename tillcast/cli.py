@@ -416,7 +416,7 @@ def _forecasting(sub: argparse.ArgumentParser) -> None:
     sub.add_argument("--require-model", action="store_true", help="fail rather than fall back")
     sub.add_argument("--history", help="table that keeps every forecast with its sum and batch")
     sub.add_argument("--merge-every", type=int, help="merge the history after so many batches")
-    sub.add_argument("--refusals", help="folder for what the topic refuses (default: in --progress)")
+    sub.add_argument("--refusals", help="folder for refused forecasts (default: in --progress)")
 
 
 def _outlet(options: Namespace) -> forecasting.Outlet:
@@ -425,7 +425,8 @@ def _outlet(options: Namespace) -> forecasting.Outlet:
 
 
 def _model(spark: SparkSession, options: Namespace) -> Model:
-    return (load_model if options.require_model else load_model_or_placeholder)(spark, options.model)
+    load = load_model if options.require_model else load_model_or_placeholder
+    return load(spark, options.model)
 
 
 def _streaming(sub: argparse.ArgumentParser, start: bool = False) -> argparse.ArgumentParser:

@@ -83,15 +83,15 @@ def train_trees(
     with ThreadPoolExecutor(len(HORIZONS)) as pool:
         regressors = list(pool.map(fit, HORIZONS))
     revenues = {
-        f"revenue_{horizon}": f"if(total IS NULL, NULL, {days} * scale * greatest({horizon}_ratio, 0))"
-        for horizon, days in HORIZONS.items()
+        f"revenue_{h}": f"if(total IS NULL, NULL, {days} * scale * greatest({h}_ratio, 0))"
+        for h, days in HORIZONS.items()
     }
     pipeline = PipelineModel([*preparation, *regressors, _adding(revenues)])
     save_pipeline(spark, pipeline, folder, profiles.where(F.col("period") == 0).drop("period"))
 
 
 def _profiles(daily: DataFrame) -> DataFrame:
-    """Each salon as it stood at the end of every ``period``; the last is 0, and older ones higher."""
+    """Each salon as it stood at the end of every ``period``, counted back from 0."""
     own_period = F.floor(F.col("age") / _PERIOD_DAYS)
     days_back = F.col("age") - _PERIOD_DAYS * F.col("period")
     days = F.greatest(F.max(days_back) + 1, F.lit(_MIN_LEVEL_DAYS))
@@ -116,7 +116,8 @@ def _cases(daily: DataFrame, profiles: DataFrame) -> DataFrame:
         "total": F.col("revenue"),
         "period": F.floor(F.col("age") / _PERIOD_DAYS) + 1,
     }
-    return with_outcomes(daily).withColumns(as_scored).join(profiles, ["id_salon", "period"], "left")
+    days = with_outcomes(daily).withColumns(as_scored)
+    return days.join(profiles, ["id_salon", "period"], "left")
 
 
 def _preparation(typical_day: float) -> list[Transformer]:

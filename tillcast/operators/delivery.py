@@ -26,7 +26,9 @@ _PART_MASK = (1 << 31) - 1
 Fingerprint = tuple[int, ...]
 
 
-def delivery_differences(history: DataFrame, received: DataFrame, capacity: int = 10_000) -> DataFrame:
+def delivery_differences(
+    history: DataFrame, received: DataFrame, capacity: int = 10_000
+) -> DataFrame:
     """Every content whose ``history_count`` and ``topic_count`` differ, and its ``finding``.
 
     A content is the four published fields, with revenues that aren't finite as null. The finding
@@ -82,7 +84,7 @@ def decode_difference(one: DataFrame, other: DataFrame, width: int) -> set[Finge
     cells = defaultdict(lambda: [0] * (len(_PARTS) + 2))
 
     def add(place: tuple[int, int], times: int, values: list[int]) -> None:
-        cells[place] = [held + times * value for held, value in zip(cells[place], values, strict=True)]
+        cells[place] = [held + times * value for held, value in zip(cells[place], values)]
 
     for sign, summary in ((1, one), (-1, other)):
         for table, cell, *sums in summary.collect():
@@ -109,7 +111,7 @@ def _with_fingerprints(contents: DataFrame) -> DataFrame:
     # The hash skips nulls, so it is told where they are.
     fields = (*FORECAST_FIELDS, *(F.col(name).isNull() for name in FORECAST_FIELDS))
     hashes = [F.xxhash64(F.lit(seed), *fields) for seed in (1, 2)]
-    parts = (F.shiftright(value, bits).bitwiseAND(_PART_MASK) for value in hashes for bits in (0, 32))
+    parts = (F.shiftright(value, n).bitwiseAND(_PART_MASK) for value in hashes for n in (0, 32))
     return contents.withColumns(dict(zip(_PARTS, parts, strict=True)))
 
 

@@ -10,7 +10,7 @@ An *exact sum* is a row with three columns:
 - ``row_count``, which includes the rows whose value is null;
 - ``digits``, the sum of the finite values as a map from places to non-zero digits. They lie from
   -2**31 to below 2**31, which gives every number exactly one form, led by a digit of its sign;
-- ``special``, the ordinary sum of what isn't finite: NaN, an infinity, zero, or null without values.
+- ``special``, the sum of what isn't finite: NaN, an infinity, zero, or null without values.
 """
 
 from collections.abc import Sequence
@@ -46,7 +46,8 @@ def exact_sums(rows: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
 def merge_sums(sums: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Add up the exact ``sums`` that share a key, losing nothing."""
     is_first = or_zero("place") == 0
-    limbs = sums.select("*", F.posexplode_outer("digits").alias("place", "band", "high")).withColumns(
+    digits = F.posexplode_outer("digits").alias("place", "band", "high")
+    limbs = sums.select("*", digits).withColumns(
         {
             "row_count": F.when(is_first, F.col("row_count")),
             "band": or_zero("band"),
@@ -62,7 +63,7 @@ def rounded(sums: DataFrame) -> DataFrame:
     """Replace the exact ``sums`` by the doubles ``finite_total`` and ``total``.
 
     ``finite_total`` is the sum of the finite values, rounded once to the nearest double with ties
-    to even. ``total`` also follows SQL: null without values, and NaN or infinite if they make it so.
+    to even. ``total`` also follows SQL: null without values, and NaN or infinite with such.
     """
     top = F.col("top")
 

@@ -126,17 +126,17 @@ def _fold_in_chunks(
     )
     chunk_key = ["_chunk", *keys]
     # Only one key can run across each border, so at most one row per chunk is broadcast.
-    earlier_chunks, earlier_rows = _preceding(keys, ["_chunk"]), _preceding(chunk_key, order)
+    earlier_chunks, before = _preceding(keys, ["_chunk"]), _preceding(chunk_key, order)
     carried = (
         chunks.groupBy(*chunk_key)
-        .agg(*(fold.aggregate(value).alias(name) for name, value in values.items()))
+        .agg(*(fold.aggregate(value).alias(n) for n, value in values.items()))
         .select(
             F.struct(*chunk_key).alias("_chunk_key"),
-            *(fold.aggregate(name).over(earlier_chunks).alias(f"_carried_{name}") for name in values),
+            *(fold.aggregate(n).over(earlier_chunks).alias(f"_carried_{n}") for n in values),
         )
-        .dropna("all", subset=[f"_carried_{name}" for name in values])
+        .dropna("all", subset=[f"_carried_{n}" for n in values])
     )
-    inside = {f"_inside_{n}": fold.aggregate(value).over(earlier_rows) for n, value in values.items()}
+    inside = {f"_inside_{n}": fold.aggregate(value).over(before) for n, value in values.items()}
     whole = (fold.combine(F.col(f"_carried_{n}"), F.col(f"_inside_{n}")).alias(n) for n in values)
     return (
         chunks.repartitionById(tasks, "_chunk")

@@ -50,7 +50,7 @@ def reproducible_totals(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def merge_salon_ids(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Move the daily sums of misspelt ids to the right salon: each correction as it was published."""
+    """Move the daily sums of misspelt ids to the right salon: each correction as published."""
     work = Workspace(spark, "salon-ids")
     totals, topic = daily_table(spark, work.path("table")), work.topic("output")
     totals.replace(sales.daily_revenue(archived_sales(spark, data_dir)))

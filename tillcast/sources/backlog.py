@@ -1,4 +1,4 @@
-"""Lay out an exported topic as small files, so that a stream can take it a bounded part at a time."""
+"""Lay out an exported topic as small files, so that a stream can take it in bounded batches."""
 
 import re
 import time

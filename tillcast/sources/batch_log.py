@@ -112,7 +112,7 @@ class BatchLog:
         self._write(partial(write_clustered, rows, cluster_by, size), self._part_folder(merged))
 
     def merge_every(self, batches: int | None, cluster_by: Sequence[str]) -> None:
-        """For a running job: merge once ``batches`` have gathered, and clear up after the last time.
+        """For a running job: merge once ``batches`` have gathered, and clear up the last merge.
 
         Readers so have the time from one merge to the next to finish with the folders replaced.
         """

@@ -28,7 +28,7 @@ class Lookup:
 
 @dataclass(frozen=True)
 class Effort:
-    """The rows that a look-up ``found``, that its scans ``read``, and that are ``stored`` in all."""
+    """The rows that a look-up ``found``, that its scans ``read``, and that are ``stored``."""
 
     found: int
     read: int

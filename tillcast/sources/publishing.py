@@ -33,7 +33,7 @@ def publish(
         with cached(messages) if batch else nullcontext():
             sent, refused = messages.agg(F.count_if(reason.isNull()), F.count(reason)).first()
             if refused and not refusals:
-                raise ValueError(f"{topic} refuses {refused} messages; name a table to keep them in")
+                raise ValueError(f"{topic} refuses {refused} messages; name a table for them")
             if refused:
                 Refusals(messages.sparkSession, refusals).keep(messages, reason, batch)
             topic.write(messages.where(reason.isNull()), batch)
@@ -41,7 +41,7 @@ def publish(
     label = f"batch {batch.number}" if batch else "one-off write"
     log.info("%s: published %d messages to %s, which refused %d", label, sent, topic, refused)
     if refused:
-        log.error("%s: %d messages were not published, and are kept in %s", label, refused, refusals)
+        log.error("%s: %d messages were not published; see %s", label, refused, refusals)
     return sent
 
 
@@ -62,7 +62,7 @@ def publish_once(
 
 
 class Refusals:
-    """The rows that a topic refused to take from one sender, and the attempts to send them again."""
+    """The rows that a topic refused from one sender, and the attempts to send them again."""
 
     def __init__(self, spark: SparkSession, path: str) -> None:
         self._kept = BatchLog(spark, f"{path}/kept")
@@ -110,8 +110,8 @@ class Refusals:
             noted = due.withColumnRenamed("batch_id", "refused_in")
             self._resent.append_new(noted, self._resent.next_one_off())
         return sum(
-            publish_once(_oldest_first(self._resent.read_batch(number)), topic, self._ledger, number)
-            for number in self._resent.batch_numbers()
+            publish_once(_oldest_first(self._resent.read_batch(n)), topic, self._ledger, n)
+            for n in self._resent.batch_numbers()
         )
 
 

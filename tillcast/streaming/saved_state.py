@@ -45,12 +45,13 @@ class SavedState:
         return sums.withColumn("create_date", F.col("create_date.start")) if is_window else sums
 
     def consumed(self, source: Topic) -> DataFrame:
-        """The messages that the finished batches took from ``source``, which must still have them."""
+        """The messages that the finished batches took from ``source``, if it still has them."""
         position = self._log(f"offsets/{self._last_batch()}")[2]
         if isinstance(source, KafkaTopic):
             first = self._log("sources/0/0")[1]
             return source.read_between(self.spark, first[source.name], position[source.name])
-        entries = self.spark.read.json(f"{self.run.checkpoint}/sources/0", "path STRING, batchId LONG")
+        file_log = f"{self.run.checkpoint}/sources/0"
+        entries = self.spark.read.json(file_log, "path STRING, batchId LONG")
         taken = entries.where(F.col("batchId") <= position["logOffset"]).select("path").distinct()
         paths = (unquote(path) for (path,) in taken.collect())
         messages = self.spark.read.schema(MESSAGE_SCHEMA).parquet(*paths)
