@@ -5,6 +5,7 @@ has no interface for a job's positions, so those are read from its logs, which a
 """
 
 import json
+import logging
 from dataclasses import dataclass
 from urllib.parse import unquote
 
@@ -18,6 +19,8 @@ from tillcast.sources.batch_log import discard
 from tillcast.sources.topics import MESSAGE_SCHEMA, KafkaTopic, Topic, follow_parquet, from_start
 from tillcast.streaming.runner import Run, saved_start, start_job
 
+log = logging.getLogger(__name__)
+
 
 @dataclass(frozen=True)
 class SavedState:
@@ -72,6 +75,10 @@ class SavedState:
 
         work = files.OwnFolder(self.spark, target.progress, "resizing")
         loaded = self._load_sums(work.path, offsets[1]["conf"])
+        written = loaded._log("offsets/0")[1]["conf"][SHUFFLE_PARTITIONS]
+        if written != str(partitions):
+            log.warning("the session imposes %s state partitions, not %d", written, partitions)
+            offsets[1]["conf"][SHUFFLE_PARTITIONS] = written
         new_commit = loaded._log("commits/0")
         new_commit[1]["nextBatchWatermarkMs"] = commit[1]["nextBatchWatermarkMs"]
 
