@@ -1,6 +1,7 @@
 """Both ways of removing repeats, against one direct search."""
 
 import random
+from functools import partial
 
 import pytest
 
@@ -14,7 +15,7 @@ from tests.llm.corpus import (
     spans_of,
     words_of,
 )
-from tillcast.llm import queries
+from tillcast.llm import fingerprints, queries
 from tillcast.llm.substring_dedup import remove_repeated_passages
 from tillcast.llm.suffix_dedup import remove_repeated_bytes
 
@@ -37,7 +38,7 @@ ROWS = [
     (21, "na " * 2000 + "hey"),
     *((30 + i, f"{prose(30 + i, 6)} {SHARED_LINE} {prose(i, 6)}") for i in range(60)),
 ]
-MANY_HOPS = {"bucket_entries": 3000, "fan_out": 3}
+MANY_LEVELS = {"bucket_entries": 3000, "fan_out": 3}
 
 
 def repeated_places(sequences, width):
@@ -70,7 +71,7 @@ def random_rows(seed):
 
 
 @pytest.mark.parametrize(
-    ("rows", "window", "sizing"), [(ROWS, 50, {}), (ROWS, 50, MANY_HOPS), (random_rows(1), 2, {})]
+    ("rows", "window", "sizing"), [(ROWS, 50, {}), (ROWS, 50, MANY_LEVELS), (random_rows(1), 2, {})]
 )
 def test_passages_match_a_direct_search(spark, rows, window, sizing):
     found = remove_repeated_passages(documents(spark, rows), window, **sizing).collect()
@@ -87,7 +88,7 @@ def test_passages_match_a_direct_search(spark, rows, window, sizing):
     ("rows", "length", "sizing"),
     [
         (ROWS, 50, {}),
-        (ROWS, 50, {"bucket_bytes": 600, **MANY_HOPS}),
+        (ROWS, 50, {"bucket_bytes": 600, **MANY_LEVELS}),
         (random_rows(2), 7, {"bucket_bytes": 100}),
         (random_rows(3), 1, {}),
     ],
@@ -102,6 +103,25 @@ def test_bytes_match_a_direct_search(spark, rows, length, sizing):
         assert row.kept_bytes == bytes(remainder(data, removed))
 
 
+def test_a_passage_in_every_document_crowds_no_group(spark, monkeypatch):
+    per_group, map_blocks, largest = fingerprints._per_group, fingerprints.tasks.map_blocks, 150
+
+    def bounded(rows, buckets, width, step, schema):
+        def checked(number, entries):
+            if len(entries.keys) > largest:
+                raise OverflowError(f"a group has {len(entries.keys)} entries")
+            return step(number, entries)
+
+        return per_group(rows, buckets, width, checked, schema)
+
+    # Each document is a block of its own, so only the levels above can combine their one window.
+    monkeypatch.setattr(fingerprints, "_per_group", bounded)
+    monkeypatch.setattr(fingerprints.tasks, "map_blocks", partial(map_blocks, block_bytes=1))
+    docs = documents(spark, [prose(1, 50)] * 4 * largest)
+    found = remove_repeated_passages(docs, bucket_entries=2500, fan_out=8).orderBy("doc_id")
+    assert [row.n_removed for row in found.collect()] == [0] + [50] * (4 * largest - 1)
+
+
 def test_the_passage_query_matches_a_direct_search(spark, sample_dir):
     sequences = [(doc["doc_id"], tuple(words_of(doc["text"]))) for doc in sample_rows(sample_dir)]
     expected = [

@@ -36,13 +36,25 @@ def test_a_failed_phase_leaves_no_tables_behind(spark):
     assert set(shared.rglob("*.parquet")) == before
 
 
-def test_results_are_the_same_when_every_reading_task_fails_once(spark):
+def test_only_rows_that_a_retry_could_reorder_are_stored_again(spark):
+    table = frames.store(spark.range(20))
+    scan = table.where("id > 3").select((F.col("id") * 2).alias("id"))
+    assert frames.repeatable(scan) is scan
+    for rows in (scan.repartition(3, "id"), scan.withColumn("draw", F.rand()), scan.distinct()):
+        copy = frames.repeatable(rows)
+        assert copy.inputFiles() and not set(copy.inputFiles()) & set(table.inputFiles())
+        assert sorted(row.id for row in copy.collect()) == list(range(8, 40, 2))
+
+
+@pytest.mark.parametrize("shuffled", [False, True])
+def test_results_are_the_same_when_every_reading_task_fails_once(spark, shuffled):
     def fail_first_attempt(strings):
         if TaskContext.get().attemptNumber() == 0:
             raise OSError("this task was lost on purpose")
         return {"text": strings}
 
     docs = frames.store(documents(spark, [f"{prose(at, 20)} {prose(99, 60)}" for at in range(30)]))
+    docs = docs.repartition(3, "doc_id") if shuffled else docs
     flaky = tasks.add_columns(docs, fail_first_attempt, [F.col("text")], "text STRING")
     rows = remove_repeated_passages(flaky).orderBy("doc_id").collect()
     assert [row.n_removed for row in rows] == [0] + [60] * 29

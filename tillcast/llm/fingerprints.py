@@ -1,13 +1,15 @@
 """Compare fingerprints of text positions across a whole corpus.
 
 There are about as many fingerprints as words, so a Spark row for each would be several times
-larger than the text. They travel in compressed packets instead. Spark shuffles the packets into
-buckets of bounded size, each bucket is counted by itself, and its findings return the same way.
+larger than the text. A row holds arrays instead: a block's entries for one range of buckets.
+
+The comparison is a tree of aggregations. Each group, from a block of texts up to a whole bucket,
+settles the entries that its own documents decide, and passes every key on for its first document
+only. No group is fed by many more than ``fan_out`` others, however common a passage is.
 """
 
 import math
 from collections.abc import Callable, Iterator
-from dataclasses import dataclass
 from functools import partial
 from itertools import pairwise
 from typing import NamedTuple
@@ -22,21 +24,14 @@ from tillcast.llm import arrays, frames, tasks
 from tillcast.llm.texts import Texts
 
 BUCKET_ENTRIES = 1 << 20
-# The most packets that one block is cut into. More buckets than this are reached in several hops.
+# The most rows that one group is cut into. More buckets than this add a level to the tree.
 FAN_OUT = 1024
 
-_ENTRY = np.dtype(
-    [
-        ("key", "<u8"),
-        ("doc_id", "<i8"),
-        ("text_tag", "<i4"),
-        ("position", "<i4"),
-        ("bucket", "<u4"),
-        ("settled", "?"),
-    ]
-)
 _BUCKETS_PER_TASK = 2
-_PACKETS = "target INT, entries INT, packet BINARY"
+_ROWS = (
+    "bucket_range INT, origin BIGINT, keys ARRAY<BIGINT>, doc_ids ARRAY<BIGINT>, "
+    "text_tags ARRAY<INT>, positions ARRAY<INT>, buckets ARRAY<INT>, settled ARRAY<BOOLEAN>"
+)
 _POSITIONS = "doc_id BIGINT, text_tag INT, positions ARRAY<INT>"
 
 
@@ -83,97 +78,128 @@ def repeated_positions(
 ) -> DataFrame:
     """For rows of :func:`keyed_texts`, their keys and the ``positions`` that ``rule`` reports.
 
-    A block sends each key only for its first document and settles the others itself, so even a
-    passage in every document adds to its buckets just once per block. ``bytes_per_entry`` is the
-    expected text per fingerprint, and only sizes the buckets. A task must read the same rows in the
-    same order when it is retried, as it does from a table.
+    A position may be listed more than once. ``bytes_per_entry`` is the expected text per
+    fingerprint, and only sizes the buckets. What a block settles depends on the texts in it, so
+    ``texts`` are stored first unless a retried task is sure to read the same blocks again.
     """
+    texts = frames.repeatable(texts)
     entries = frames.total(texts, F.octet_length("text")) / bytes_per_entry
-    network = _Network(max(1, math.ceil(entries / bucket_entries)), fan_out)
-    sent = tasks.map_blocks(texts, partial(_send, fingerprint, rule, network), _PACKETS)
-    reports = network.deliver(sent, partial(_count, rule, network), _PACKETS)
-    return network.deliver(reports, _list_by_document, _POSITIONS)
-
-
-@dataclass(frozen=True)
-class _Network:
-    """Takes entries to their buckets, in hops that each cut a block into ``fan_out`` packets."""
-
-    buckets: int
-    fan_out: int
-
-    @property
-    def strides(self) -> list[int]:
-        """For each hop, how many buckets share a packet."""
-        strides = [1]
-        while strides[0] * self.fan_out < self.buckets:
-            strides.insert(0, strides[0] * self.fan_out)
-        return strides
-
-    def address(self, entries: np.ndarray, routes: np.ndarray) -> None:
-        entries["bucket"] = arrays.scramble(routes) % np.uint64(self.buckets)
-
-    def post(self, entries: np.ndarray) -> tasks.Columns:
-        return _pack(entries, self.strides[0])
-
-    def deliver(self, packets: DataFrame, step: Callable, schema: str) -> DataFrame:
-        """Replace the entries of each bucket by what ``step`` makes of them."""
-        for stride, next_stride in pairwise(self.strides):
-            # A task that is run again may cut other packets, but sends each entry the same way.
-            task = F.col("target") * stride + F.spark_partition_id() % stride
-            packets = packets.withColumn("task", task).repartitionById(self.buckets, "task")
-            packets = packets.drop("task").sortWithinPartitions("target")
-            forward = partial(_forward, next_stride)
-            packets = tasks.map_blocks(packets, forward, _PACKETS, 4 * tasks.BLOCK_BYTES)
-        packets = packets.repartitionById(math.ceil(self.buckets / _BUCKETS_PER_TASK), "target")
-        return tasks.map_groups(packets, ["target"], lambda *bucket: step(_unpack(*bucket)), schema)
-
-
-def _send(
+    buckets = max(1, math.ceil(entries / bucket_entries))
+    widths = [1]
+    while widths[0] * fan_out < buckets:
+        widths.insert(0, widths[0] * fan_out)
+
+    def per_bucket(rows: DataFrame, step: Callable, schema: str) -> DataFrame:
+        for width, narrower in pairwise(widths):
+            combine = partial(_combine, rule, buckets, narrower)
+            rows = _per_group(rows, buckets, width, combine, _ROWS)
+        return _per_group(rows, buckets, 1, step, schema)
+
+    from_block = partial(_from_block, fingerprint, rule, buckets, widths[0])
+    rows = tasks.map_blocks(texts, from_block, _ROWS)
+    reports = per_bucket(rows, partial(_conclude, rule, buckets, widths[0]), _ROWS)
+    return per_bucket(reports, _list_by_document, _POSITIONS)
+
+
+class _Entries(NamedTuple):
+    """Fingerprints with their documents. A ``settled`` one is reported, and needs no key."""
+
+    keys: np.ndarray
+    doc_ids: np.ndarray
+    text_tags: np.ndarray
+    positions: np.ndarray
+    buckets: np.ndarray
+    settled: np.ndarray
+
+    def take(self, chosen: np.ndarray) -> "_Entries":
+        return _Entries(*(column[chosen] for column in self))
+
+    def union(self, *others: "_Entries") -> "_Entries":
+        return _Entries(*map(np.concatenate, zip(self, *others)))
+
+    def as_rows(self, width: int, origin: int) -> tasks.Columns:
+        """One row for each range of ``width`` buckets."""
+        groups, ranges = pd.factorize(self.buckets // width)
+        order = np.argsort(groups.astype(np.min_scalar_type(len(ranges))), kind="stable")
+        offsets = arrays.offsets_of(np.bincount(groups, minlength=len(ranges)))
+        lists = (arrays.as_lists(column, offsets) for column in self.take(order))
+        labels = {"bucket_range": ranges, "origin": np.full(len(ranges), origin)}
+        return labels | dict(zip(self._fields, lists))
+
+
+def _per_group(rows: DataFrame, buckets: int, width: int, step: Callable, schema: str) -> DataFrame:
+    """Salt each range of ``width`` buckets into as many groups by origin, and apply ``step``.
+
+    It gets a group's number and entries. The number keeps the salt, so as the next origin it sends
+    the rows of ``fan_out`` groups to each group of the next level.
+    """
+
+    def run(numbers: pa.Array, *lists: pa.Array) -> tasks.Columns:
+        columns = (column.flatten().to_numpy(zero_copy_only=False) for column in lists)
+        return step(numbers[0].as_py(), _Entries(*columns))
+
+    number = (F.col("bucket_range") * width + F.pmod("origin", F.lit(width))).cast("int")
+    rows = rows.select(number.alias("group"), number.alias("number"), *_Entries._fields)
+    rows = rows.repartitionById(math.ceil(buckets / _BUCKETS_PER_TASK), "group")
+    return tasks.map_groups(rows, ["group"], run, schema)
+
+
+def _from_block(
     fingerprint: Callable[[Texts], Fingerprints],
     rule: Rule,
-    network: _Network,
+    buckets: int,
+    width: int,
     doc_ids: pa.Array,
     tags: pa.Array,
     strings: pa.Array,
 ) -> Iterator[tasks.Columns]:
-    prints = fingerprint(Texts.of(strings))
-    entries = np.zeros(len(prints.key), _ENTRY)
-    entries["key"], entries["position"] = prints.key, prints.position
-    entries["doc_id"] = docs = doc_ids.to_numpy()[prints.row]
-    entries["text_tag"] = tags.to_numpy()[prints.row]
-    network.address(entries, prints.route)
-
-    first, last = _document_range(prints.key, docs)
-    settled = _as_reports(entries[rule(docs, first, last)], network)
-    yield network.post(np.concatenate([entries[docs == first], settled]))
-
-
-def _forward(stride: int, _: pa.Array, *packets: pa.Array) -> Iterator[tasks.Columns]:
-    yield _pack(_unpack(*packets), stride)
-
-
-def _count(rule: Rule, network: _Network, entries: np.ndarray) -> tasks.Columns:
-    reported = entries["settled"].copy()
-    unsettled = ~reported
-    docs = entries["doc_id"][unsettled]
-    reported[unsettled] = rule(docs, *_document_range(entries["key"][unsettled], docs))
-    return network.post(_as_reports(entries[reported], network))
-
-
-def _as_reports(entries: np.ndarray, network: _Network) -> np.ndarray:
-    """Settled entries need no key any more, and travel by document."""
-    entries["key"], entries["settled"] = 0, True
-    network.address(entries, entries["doc_id"])
-    return entries
-
-
-def _list_by_document(entries: np.ndarray) -> tasks.Columns:
-    order = np.lexsort((entries["text_tag"], entries["doc_id"]))
-    docs, tags, positions = (entries[name][order] for name in ("doc_id", "text_tag", "position"))
-    opens = np.ones(len(entries), bool)
+    prints, doc_ids, tags = fingerprint(Texts.of(strings)), doc_ids.to_numpy(), tags.to_numpy()
+    entries = _Entries(
+        keys=prints.key.view(np.int64),
+        doc_ids=doc_ids[prints.row],
+        text_tags=tags[prints.row],
+        positions=prints.position.astype(np.int32),
+        buckets=_bucket_of(prints.route, buckets),
+        settled=np.zeros(len(prints.key), bool),
+    )
+    origin = int(_bucket_of(doc_ids[:1] ^ tags[:1], width)[0])
+    yield _combine(rule, buckets, width, origin, entries)
+
+
+def _combine(rule: Rule, buckets: int, width: int, group: int, entries: _Entries) -> tasks.Columns:
+    firsts, reports = _settle(rule, buckets, entries)
+    return firsts.union(reports).as_rows(width, group)
+
+
+def _conclude(rule: Rule, buckets: int, width: int, group: int, entries: _Entries) -> tasks.Columns:
+    """A whole bucket has seen all that there is of its keys, so only its reports go on."""
+    _, reports = _settle(rule, buckets, entries)
+    return reports.as_rows(width, group)
+
+
+def _settle(rule: Rule, buckets: int, entries: _Entries) -> tuple[_Entries, _Entries]:
+    """The entries of each key's first document, and those reported, now bucketed by document."""
+    pending = entries.take(~entries.settled)
+    first, last = _document_range(pending.keys, pending.doc_ids)
+    found = pending.take(rule(pending.doc_ids, first, last))
+    reports = found._replace(
+        keys=np.zeros_like(found.keys),
+        buckets=_bucket_of(found.doc_ids, buckets),
+        settled=np.ones_like(found.settled),
+    )
+    return pending.take(pending.doc_ids == first), reports.union(entries.take(entries.settled))
+
+
+def _bucket_of(values: np.ndarray, buckets: int) -> np.ndarray:
+    return (arrays.scramble(values) % np.uint64(buckets)).astype(np.int32)
+
+
+def _list_by_document(_: int, entries: _Entries) -> tasks.Columns:
+    order = np.lexsort((entries.text_tags, entries.doc_ids))
+    docs, tags = entries.doc_ids[order], entries.text_tags[order]
+    opens = np.ones(len(docs), bool)
     opens[1:] = (docs[1:] != docs[:-1]) | (tags[1:] != tags[:-1])
-    lists = arrays.as_lists(positions, np.append(np.flatnonzero(opens), len(entries)))
+    lists = arrays.as_lists(entries.positions[order], np.append(np.flatnonzero(opens), len(docs)))
     return {"doc_id": docs[opens], "text_tag": tags[opens], "positions": lists}
 
 
@@ -185,26 +211,3 @@ def _document_range(keys: np.ndarray, docs: np.ndarray) -> tuple[np.ndarray, np.
     np.minimum.at(first, groups, docs)
     np.maximum.at(last, groups, docs)
     return first[groups], last[groups]
-
-
-def _pack(entries: np.ndarray, stride: int) -> tasks.Columns:
-    """One packet for each ``stride`` buckets, compressed byte plane by byte plane."""
-    groups, targets = pd.factorize(entries["bucket"] // stride)
-    order = np.argsort(groups.astype(np.min_scalar_type(len(targets))), kind="stable")
-    rows = entries.view(np.uint8).reshape(-1, _ENTRY.itemsize).take(order, axis=0)
-    counts = np.bincount(groups, minlength=len(targets))
-    offsets, codec = arrays.offsets_of(counts), pa.Codec("zstd")
-    packets = [
-        codec.compress(rows[start:end].T.tobytes(), asbytes=True)
-        for start, end in zip(offsets, offsets[1:])
-    ]
-    return {"target": targets, "entries": counts, "packet": packets}
-
-
-def _unpack(counts: pa.Array, packets: pa.Array) -> np.ndarray:
-    offsets, codec = arrays.offsets_of(counts.to_numpy()), pa.Codec("zstd")
-    rows = np.empty((offsets[-1], _ENTRY.itemsize), np.uint8)
-    for packet, start, end in zip(packets, offsets, offsets[1:]):
-        planes = codec.decompress(packet.as_buffer(), (end - start) * _ENTRY.itemsize)
-        rows[start:end] = np.frombuffer(planes, np.uint8).reshape(_ENTRY.itemsize, -1).T
-    return rows.reshape(-1).view(_ENTRY)

@@ -132,6 +132,18 @@ def store(rows: DataFrame) -> DataFrame:
     return rows
 
 
+def repeatable(rows: DataFrame) -> DataFrame:
+    """``rows`` such that a retried task reads the same ones in the same order.
+
+    A filtered and projected scan of files is so already. Anything else is stored.
+    """
+    source = plan = rows._jdf.queryExecution().optimizedPlan()
+    while source.nodeName() in ("Project", "Filter"):
+        source = source.child()
+    is_scan = source.nodeName() == "LogicalRelation" and rows.inputFiles()
+    return rows if is_scan and plan.deterministic() else store(rows)
+
+
 def total(rows: DataFrame, amount: Column) -> int:
     return rows.agg(F.sum(amount)).first()[0] or 0
 
