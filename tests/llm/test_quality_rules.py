@@ -1,5 +1,6 @@
 import random
-from collections import Counter
+import string
+from collections import Counter, defaultdict
 
 import numpy as np
 import pytest
@@ -23,6 +24,38 @@ def counts_of(text):
     return (*counts, len(words) < 10 or 100 * len(repeats) > 20 * len(words))
 
 
+def signals_of(text):
+    n_words, word_chars, symbols, duplicate_lines, *_ = counts_of(text)
+    return {
+        "n_words": n_words,
+        "word_length": word_chars / n_words,
+        "symbols_per_word": symbols / n_words,
+        "capital_share": sum(char in string.ascii_uppercase for char in text) / word_chars,
+        "punctuation_share": sum(char in string.punctuation for char in text) / word_chars,
+        "duplicate_line_share": duplicate_lines / sum(map(any, map(words_of, text.split("\n")))),
+    }
+
+
+def exact_quartiles(peers):
+    columns = {name: [peer[name] for peer in peers] for name in peers[0]}
+    return {
+        name: np.quantile(values, [0.25, 0.5, 0.75], method="inverted_cdf")
+        for name, values in columns.items()
+    }
+
+
+def within_fences(signals, quartiles, error):
+    """The verdict if each quartile is off by the share ``error``, in the lenient direction."""
+    noise = max(1, (quartiles["n_words"][1] * (1 + error) / signals["n_words"]) ** 0.5)
+    for signal in quality_rules.SIGNALS:
+        low, _, high = quartiles[signal.name] * [1 - error, 1, 1 + error]
+        margin = 3 * max((high - low) * noise, signal.least_spread)
+        least = low - margin if signal.has_lower_limit else 0
+        if not least <= signals[signal.name] <= high + margin:
+            return False
+    return True
+
+
 def tagged(seed):
     """A text in which every fourth word is a hash tag."""
     words = prose(seed, 120).split()
@@ -87,3 +120,24 @@ def test_the_query_counts_exactly_and_agrees_with_the_labels(spark, data_root):
     judged = [(found[row["doc_id"]], row["quality"]) for row in sample_rows(data_dir, "labels")]
     assert np.mean([row.kept for row, good in judged if good and not row.base_failed]) > 0.99
     assert np.mean([row.kept for row, good in judged if not good]) < 0.02
+
+
+def test_the_query_keeps_what_exact_quartiles_keep(spark, sample_dir):
+    kept = {row.doc_id for row in queries.quality_verdicts(spark, sample_dir).collect() if row.kept}
+    docs = [doc for doc in sample_rows(sample_dir) if not counts_of(doc["text"])[-1]]
+    peers = defaultdict(list)
+    for doc in docs:
+        doc["signals"] = signals_of(doc["text"])
+        doc["groups"] = [(doc["lang"], doc["source"]), (doc["lang"],), ()]
+        for group in doc["groups"]:
+            peers[group].append(doc["signals"])
+    quartiles = {group: exact_quartiles(rows) for group, rows in peers.items() if len(rows) >= 50}
+
+    def kept_with(error):
+        limits = (next(filter(None, map(quartiles.get, doc["groups"]))) for doc in docs)
+        judged = zip(docs, limits)
+        return {doc["doc_id"] for doc, own in judged if within_fences(doc["signals"], own, error)}
+
+    surely, at_most = (kept_with(sign * quantile_sketch.RELATIVE_ERROR) for sign in (-1, 1))
+    assert surely <= kept <= at_most
+    assert len(at_most - surely) <= 2 < len(docs) - len(at_most)
