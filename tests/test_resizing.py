@@ -10,6 +10,7 @@ from tests.compare import assert_rows
 from tillcast.batch.resizing import check_saved_sums, resize_job
 from tillcast.models.basic import Multipliers
 from tillcast.operators.sales import Grain
+from tillcast.session import SHUFFLE_PARTITIONS
 from tillcast.sources import files
 from tillcast.sources.topics import FolderTopic
 from tillcast.streaming.forecasting import Outlet, start_forecasts
@@ -95,3 +96,21 @@ def test_every_difference_from_the_messages_is_reported(jobs, tmp_path, caplog):
     one_sided = [("gone", 1, 3.0, 0, None), (None, 0, None, 1, 4.0)]
     assert_rows(found, [("changed", 1, 2.0, 1, 2.000001), *one_sided])
     assert "3 sums saved in" in caplog.text
+
+
+def test_a_session_that_imposes_its_number_of_partitions_loses_no_sum(jobs, monkeypatch, caplog):
+    settings = type(jobs.spark.conf)
+    change = settings.set
+
+    def change_others(conf, key, value):
+        if key != SHUFFLE_PARTITIONS:
+            change(conf, key, value)
+
+    monkeypatch.setattr(settings, "set", change_others)
+    sales = [sale(f"s{n}", DAY, n) for n in range(60)]
+    jobs.feed.send(*sales)
+    jobs.catch_up("old")
+    assert jobs.resize("old", "new", 7) == []
+    assert "imposes 4 state partitions, not 7" in caplog.text
+    jobs.feed.send(*sales)
+    assert dict(jobs.catch_up("new")) == {f"s{n}": 2 * n for n in range(60)}
