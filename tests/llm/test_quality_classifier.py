@@ -1,13 +1,47 @@
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from tests.llm.corpus import ODD_TEXTS, documents, prose, sample_rows
 from tillcast.llm import ordinal, quality_classifier, queries
+from tillcast.llm.texts import Texts
 
 RATINGS = "doc_id BIGINT, grade DOUBLE"
 
 
+def dense_features(texts, rated, grades):
+    """A row for each text, of the features that go with the ``grades`` of the ``rated`` rows."""
+    sparse = quality_classifier.hashed_features(Texts.of(pa.array(texts)), 18)
+    used, columns = np.unique(sparse.columns, return_inverse=True)
+    matrix = np.zeros((len(texts), len(used)), np.float32)
+    matrix[np.arange(len(texts)).repeat(np.diff(sparse.offsets)), columns] = sparse.values
+    examples = matrix[rated].astype(float)
+    together = np.abs((grades - grades.mean()) / grades.std() @ examples)
+    relevance = np.clip(together / np.linalg.norm(examples, axis=0).clip(1e-9) - 2.5, 0, 4)
+    return matrix[:, relevance > 0] * relevance[relevance > 0]
+
+
+def newton_tails(matrix, rated, grades, penalty=0.3):
+    """Each row's chances of the grades 1 and 2 or better, from a fit by Newton's method."""
+    cuts = [np.c_[matrix, np.tile(-unit, (len(matrix), 1))] for unit in np.eye(2)]
+    lower = np.where((grades == 2)[:, None], cuts[1][rated], cuts[0][rated])
+    upper = np.where((grades == 0)[:, None], cuts[0][rated], cuts[1][rated])
+    ridge = np.r_[np.full(matrix.shape[1], penalty), 0, 0]
+    point = np.r_[np.zeros(matrix.shape[1]), -0.1, 0.1]
+    for _ in range(15):
+        a = np.where(grades > 0, 1 / (1 + np.exp(-lower @ point)), 1)
+        b = np.where(grades < 2, 1 / (1 + np.exp(-upper @ point)), 0)
+        by_a, by_b = a * (1 - a) / (a - b), b * (1 - b) / (a - b)
+        slopes = by_a[:, None] * lower - by_b[:, None] * upper
+        hessian = np.diag(ridge) + slopes.T @ slopes
+        hessian += upper.T * (by_b * (1 - 2 * b)) @ upper - lower.T * (by_a * (1 - 2 * a)) @ lower
+        step = np.linalg.solve(hessian, slopes.sum(axis=0) - ridge * point)
+        point += step
+    assert np.abs(step).max() < 1e-6
+    return [1 / (1 + np.exp(-cut @ point)) for cut in cuts]
+
+
 def test_the_fit_recovers_the_weights_and_thresholds_behind_the_ratings():
     draw, count = np.random.default_rng(1), 20_000
     weights, thresholds = np.array([1.5, -2.0, 0.0]), np.array([-1.0, 0.5, 2.0])
@@ -22,6 +56,13 @@ def test_the_fit_recovers_the_weights_and_thresholds_behind_the_ratings():
     assert model.expected_grades(np.array([-50.0, 50.0])) == pytest.approx([1, 5])
 
 
+def test_without_features_the_fit_gives_the_shares_of_the_grades():
+    rows = ordinal.SparseRows(np.zeros(0, np.int32), np.zeros(0, np.float32), np.zeros(5, np.int64))
+    model = ordinal.fit(rows, np.array([0, 1, 2, 2]), 8, penalty=0.3, iterations=60)
+    assert model.weights.tolist() == [0] * 8
+    assert model.tails(np.zeros(1))[0] == pytest.approx([1, 0.75, 0.5])
+
+
 def test_held_out_documents_are_selected_correctly(spark, data_root):
     data_dir = str(data_root / "sf0.1")
     docs = queries.read_corpus_table(spark, data_dir)
@@ -48,6 +89,19 @@ def test_the_query_grades_every_document_and_agrees_with_the_labels(spark, sampl
     assert np.mean(agreed) > 0.95
 
 
+def test_the_query_matches_a_dense_fit(spark, sample_dir):
+    docs = sorted(sample_rows(sample_dir), key=lambda doc: doc["doc_id"])
+    labels = sample_rows(sample_dir, "labels")
+    rated = np.searchsorted([doc["doc_id"] for doc in docs], [row["doc_id"] for row in labels])
+    grades = np.array([row["quality"] + 1 - row["toxic"] for row in labels])
+    matrix = dense_features([doc["text"] for doc in docs], rated, grades)
+    fair, best = newton_tails(matrix, rated, grades)
+
+    found = queries.quality_grades(spark, sample_dir).toPandas().sort_values("doc_id")
+    assert found["tail_probability"].to_numpy() == pytest.approx(best, abs=0.01)
+    assert found["expected_grade"].to_numpy() == pytest.approx(fair + best, abs=0.01)
+
+
 def test_a_very_long_text_is_graded_to_its_end(spark):
     texts = [prose(at, 40) + " spam!!" * (at % 2 * 10) for at in range(40)]
     ratings = spark.createDataFrame([(at, 1.0 - at % 2) for at in range(40)], RATINGS)

@@ -6,13 +6,13 @@ One score is shared by all grades, and ordered thresholds cut it:
 
 from collections import deque
 from collections.abc import Callable, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 
 from tillcast.llm import arrays
 
-_HISTORY = 10
+_HISTORY = 40
 
 
 @dataclass(frozen=True)
@@ -73,6 +73,20 @@ def fit(
     grades, levels = np.unique(ratings, return_inverse=True)
     if len(grades) < 2:
         return OrdinalModel(grades, np.zeros(0), np.zeros(width))
+    # A column without entries keeps the weight 0. Leaving those out makes a long history cheap.
+    used = np.bincount(features.columns, minlength=width) > 0
+    narrow = replace(features, columns=(np.cumsum(used, dtype=np.int32) - 1)[features.columns])
+    weights = np.zeros(width)
+    weights[used], thresholds = _fit_levels(narrow, levels, used.sum(), penalty, iterations)
+    return OrdinalModel(grades, thresholds, weights)
+
+
+def _fit_levels(
+    features: SparseRows, levels: np.ndarray, width: int, penalty: float, iterations: int
+) -> tuple[np.ndarray, np.ndarray]:
+    """The weights and thresholds for ``levels`` that are numbered from 0."""
+    # Scores are centred for the fit, or every change of a weight would have to move the thresholds.
+    means = features.transposed_times(np.full(len(levels), 1 / len(levels)), width)
 
     def unpack(point: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The thresholds are a start and the logarithms of the gaps, which keeps them in order."""
@@ -80,7 +94,8 @@ def fit(
 
     def objective(point: np.ndarray) -> tuple[float, np.ndarray]:
         weights, thresholds = unpack(point)
-        scores, bounds = features.times(weights), np.r_[-np.inf, thresholds, np.inf]
+        scores = features.times(weights) - means @ weights
+        bounds = np.r_[-np.inf, thresholds, np.inf]
         lower, upper = scores - bounds[levels], scores - bounds[levels + 1]
         # A grade's chance is sigmoid(lower) - sigmoid(upper), here as a product that can't cancel.
         gap = bounds[levels + 1] - bounds[levels]
@@ -91,14 +106,15 @@ def fit(
         by_bound = np.bincount(levels, by_lower, len(bounds))
         by_bound += np.bincount(levels + 1, by_upper, len(bounds))
         by_step = -np.cumsum(by_bound[-2:0:-1])[::-1] * np.append(1, np.diff(thresholds))
-        by_weight = features.transposed_times(by_lower + by_upper, width) + penalty * weights
+        by_score = by_lower + by_upper
+        by_weight = features.transposed_times(by_score - by_score.mean(), width) + penalty * weights
         return loss.sum() + penalty / 2 * weights @ weights, np.append(by_weight, by_step)
 
     shares = arrays.offsets_of(np.bincount(levels))[1:-1] / len(levels)
     thresholds = np.log(shares / (1 - shares))
     start = np.r_[np.zeros(width), thresholds[0], np.log(np.diff(thresholds))]
     weights, thresholds = unpack(_minimise(objective, start, iterations))
-    return OrdinalModel(grades, thresholds, weights)
+    return weights, thresholds + means @ weights
 
 
 def _sigmoid(values: np.ndarray) -> np.ndarray:
