@@ -71,7 +71,8 @@ def random_rows(seed):
 
 
 @pytest.mark.parametrize(
-    ("rows", "window", "sizing"), [(ROWS, 50, {}), (ROWS, 50, MANY_LEVELS), (random_rows(1), 2, {})]
+    ("rows", "window", "sizing"),
+    [(ROWS, 50, {}), (ROWS, 50, MANY_LEVELS), (random_rows(1), 2, {})],
 )
 def test_passages_match_a_direct_search(spark, rows, window, sizing):
     found = remove_repeated_passages(documents(spark, rows), window, **sizing).collect()
