@@ -106,6 +106,15 @@ def look_up(
     return keyed.join(packed.hint(strategy), same, "left").drop(wanted), found
 
 
+def look_up_some(
+    some: DataFrame, others: DataFrame, table: DataFrame, keys: Mapping[str, Column]
+) -> tuple[DataFrame, str]:
+    """Like :func:`look_up` for a table in two parts. ``others`` have no match and don't move."""
+    joined, found = look_up(some, table, keys)
+    no_match = F.lit(None).cast(joined.schema[found].dataType)
+    return joined.union(others.withColumn(found, no_match)), found
+
+
 def stored(build: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
     """Make a function of a DataFrame write its result to the shared folder and read it back.
 

@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 
 from tillcast.llm import arrays, dart_minhash, frames, tasks
 from tillcast.llm.components import connected_components
+from tillcast.llm.key_filter import KeyFilter
 from tillcast.llm.texts import Texts
 
 _LINKS = "a BIGINT, b BIGINT"
@@ -59,8 +60,11 @@ def near_duplicate_classes(docs: DataFrame, similarity: Similarity = Similarity(
     """
     texts = docs.select(frames.doc_id().alias("doc_id"), frames.text().alias("text"))
     roots = _roots(texts.where(F.col("doc_id").isNotNull()), similarity)
-    joined, found = frames.look_up(docs, roots, {"node": frames.doc_id()})
-    class_id = F.coalesce(F.col(found)["root"], frames.doc_id())
+    linked, node = KeyFilter(roots.select("node")), frames.doc_id()
+    joined, found = frames.look_up_some(
+        linked.passing(docs, node), linked.failing(docs, node), roots, {"node": node}
+    )
+    class_id = F.coalesce(F.col(found)["root"], node)
     return joined.withColumn("class_id", class_id).drop(found)
 
 
@@ -85,8 +89,9 @@ def _roots(texts: DataFrame, similarity: Similarity) -> DataFrame:
     firsts = frames.store(signed.groupBy("digest").agg(F.min("doc_id").alias("first")))
     copies = signed.join(firsts, "digest")
     members = _bucket_members(copies.where(F.col("doc_id") == F.col("first")))
-    wanted = members.select("doc_id").distinct().hint("shuffle_hash")
-    candidates = frames.store(texts.join(wanted, "doc_id"))
+    wanted = members.select("doc_id")
+    likely = KeyFilter(wanted).passing(texts, F.col("doc_id"))
+    candidates = frames.store(likely.join(wanted.distinct().hint("shuffle_hash"), "doc_id"))
 
     classes = connected_components(_links_to_pivots(members, candidates, similarity))
     unsettled = _open_members(members, classes).select("doc_id", "class_id").distinct()
