@@ -6,9 +6,10 @@ import re
 from collections import Counter, defaultdict
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.llm.corpus import ODD_TEXTS, documents, prose, sample_rows, sha256
-from tillcast.llm import queries, sanitisation
+from tillcast.llm import frames, queries, sanitisation
 from tillcast.llm.identifiers import IDENTIFIERS, Kind
 from tillcast.llm.sanitisation import Policy, mask_personal_data, sanitise
 
@@ -159,6 +160,21 @@ def test_other_entities_can_be_protected(spark):
     assert first.text == f"{prose(0, 6, 8)} takes <REDACTED> for <CONDITION>"
 
 
+def test_clean_texts_are_not_joined_and_not_lost_where_a_hint_is_null(spark, monkeypatch):
+    look_up, joined = frames.look_up, []
+
+    def watched(rows, *args):
+        joined.extend(row.doc_id for row in rows.collect())
+        return look_up(rows, *args)
+
+    monkeypatch.setattr(frames, "look_up", watched)
+    condition = Kind("condition", "blightpox", lambda text: F.when(text.contains("pox"), True))
+    docs = documents(spark, ["has blightpox", "no pox", "well", "", None])
+    masked = mask_personal_data(docs, Policy(protected=[condition])).orderBy("doc_id").collect()
+    assert [row.text for row in masked] == ["has <CONDITION>", "no pox", "well", "", None]
+    assert sorted(joined) == [0, 1]
+
+
 def test_the_query_matches_the_plain_patterns_and_runs_no_python(spark, sample_dir):
     query = queries.personal_data_spans(spark, sample_dir)
     found = {row.doc_id: row for row in query.collect()}

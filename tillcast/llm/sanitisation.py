@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from tillcast.functions.numbers import or_zero
 from tillcast.llm import frames
 from tillcast.llm.identifiers import IDENTIFIERS, Kind, find_matches, might_match
+from tillcast.llm.key_filter import KeyFilter
 
 TERM = Kind("term", r"[\p{L}\p{M}\p{N}]++")
 REMOVED = "<REDACTED>"
@@ -68,7 +69,10 @@ def sanitise(docs: DataFrame, policy: Policy = Policy()) -> DataFrame:
     """
     key = F.unhex(F.md5(frames.text()))
     findings = _findings(docs.select(frames.text().alias("text")), policy)
-    joined, found = frames.look_up(docs, findings, {"key": key})
+    suspect = might_match(frames.text(), policy.protected).eqNullSafe(True)
+    joined, found = frames.look_up_some(
+        docs.where(suspect), docs.where(~suspect), findings, {"key": key}
+    )
     spans = F.coalesce(F.col(found)["spans"], F.array().cast(_SPANS))
     sanitised = frames.replace_spans(F.col("text"), F.col(found)["edits"], lambda edit: edit["new"])
     return joined.withColumns({"spans": spans, "sanitised": sanitised}).drop(found)
@@ -171,7 +175,10 @@ def _disclosures(
 ) -> DataFrame:
     """The pairs of ``entity`` and ``term`` that ``policy`` forbids."""
     log_size = math.log(max(corpus.count(), 1))
-    frequencies = corpus.select(F.explode(_terms(policy)).alias("term")).groupBy("term").count()
+    # Every document counts, but only towards the terms that stand beside a recurring entity.
+    uses = corpus.select(F.explode(_terms(policy)).alias("term"))
+    uses = KeyFilter(terms.select("term")).passing(uses, F.col("term"))
+    frequencies = uses.groupBy("term").count()
     frequencies = frames.store(frequencies.where(F.col("count") >= policy.min_texts))
 
     def pmi(together: Column | str, n_entity: str) -> Column:
