@@ -21,6 +21,10 @@ from tillcast.streaming.runner import Run, saved_start, start_job
 
 log = logging.getLogger(__name__)
 
+# Executors keep a stopped stream's stores open for a while, with a local copy of all its state.
+# A stream that ends after a batch or two has no use for them, so it closes them as it commits.
+SHORT_LIVED = {"spark.sql.streaming.stateStore.unloadOnCommit": "true"}
+
 
 @dataclass(frozen=True)
 class SavedState:
@@ -100,7 +104,7 @@ class SavedState:
         stream = follow_parquet(self.spark, f"{folder}/sums", sums.schema, split_backlog=False)
         # Each key has one row, and these two keep it in the same form as a count and a sum.
         held = stream.groupBy("id_salon", "create_date").agg(F.max("sale_count"), F.sum("total"))
-        loading = Run(f"{folder}/loading", catch_up=True)
+        loading, settings = Run(f"{folder}/loading", catch_up=True), settings | SHORT_LIVED
         start_job(held, lambda rows, _: discard(rows), loading, settings).awaitTermination()
         return SavedState(self.spark, loading)
 
