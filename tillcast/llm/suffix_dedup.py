@@ -25,6 +25,7 @@ from pyspark.sql import functions as F
 from tillcast.llm import arrays, fingerprints, frames, tasks
 from tillcast.llm.difference_cover import suffix_array
 from tillcast.llm.texts import Texts
+from tillcast.session import parallelism
 
 _FRAGMENTS = (
     "bucket BIGINT, doc_id BIGINT, text_tag INT, start INT, size INT, fragment BINARY, "
@@ -34,6 +35,7 @@ _REPEATS = "doc_id BIGINT, text_tag INT, start INT, `end` INT"
 _RESULT = f"n_bytes BIGINT, n_removed BIGINT, removed_bytes {frames.SPANS}, kept_bytes BINARY"
 # A long stretch of one repeated pattern has one anchor, and is cut after this many windows.
 _FRAGMENT_WINDOWS = 256
+_BUCKETS_PER_TASK = 16
 
 
 def remove_repeated_bytes(
@@ -74,15 +76,23 @@ def _repeats(texts: DataFrame, length: int, bucket_bytes: int, sizing: dict) ->
     fragments = frames.store(
         tasks.map_blocks(candidates, partial(_cut_fragments, length, buckets), _FRAGMENTS)
     )
-    balanced = _relieve_crowded(fragments, length, buckets, 2 * bucket_bytes)
+    balanced, buckets = _relieve_crowded(fragments, length, buckets, 2 * bucket_bytes)
+    # The tasks grow in number with the corpus, not in size, whatever the session's partitions.
+    sorters = max(math.ceil(buckets / _BUCKETS_PER_TASK), parallelism(texts.sparkSession))
+    balanced = balanced.repartition(min(sorters, buckets), "bucket")
     repeats = tasks.map_groups(balanced, ["bucket"], partial(_search_bucket, length), _REPEATS)
     return repeats.groupBy("doc_id", "text_tag").agg(
         F.collect_list(F.struct("start", "end")).alias("spans")
     )
 
 
-def _relieve_crowded(fragments: DataFrame, length: int, buckets: int, limit: int) -> DataFrame:
-    """Spread the buckets above ``limit`` over new buckets, by the hash of each whole window."""
+def _relieve_crowded(
+    fragments: DataFrame, length: int, buckets: int, limit: int
+) -> tuple[DataFrame, int]:
+    """Spread the buckets above ``limit`` over new buckets, by the hash of each whole window.
+
+    Returns the fragments and the new number of buckets.
+    """
     unsettled = ~F.col("settled")
     sizes = fragments.where(unsettled).groupBy("bucket").agg(
         F.sum("size").alias("bytes"), F.sum(F.col("size") - length + 1).alias("windows")
@@ -90,7 +100,7 @@ def _relieve_crowded(fragments: DataFrame, length: int, buckets: int, limit: int
     crowded = frames.store(sizes.where(F.col("bytes") > limit))
     windows = frames.total(crowded, F.col("windows"))
     if not windows:
-        return fragments
+        return fragments, buckets
     extra = math.ceil(2 * windows * length / limit)
     split = tasks.map_blocks(
         fragments.join(crowded, "bucket", "left_semi").drop("bucket"),
@@ -98,7 +108,8 @@ def _relieve_crowded(fragments: DataFrame, length: int, buckets: int, limit: int
         _FRAGMENTS,
         tasks.BLOCK_BYTES // 8,
     )
-    return fragments.join(crowded, "bucket", "left_anti").unionByName(frames.store(split))
+    others = fragments.join(crowded, "bucket", "left_anti")
+    return others.unionByName(frames.store(split)), buckets + extra
 
 
 def _anchor_length(length: int) -> int:
